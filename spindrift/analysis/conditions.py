@@ -195,7 +195,8 @@ def monthly_climatology(observations: DataFrame) -> DataFrame:
         F.max(height).alias("max_m"),
         (F.sum((height >= HIGH_WAVES_M).cast("long") * count) / F.sum(count)).alias("high_share"),
     )
-    return totals.join(exact_quantiles(histogram, month, "wvht", percentiles, "count"), month).select(
+    spread = exact_quantiles(histogram, month, "wvht", percentiles, weight="count")
+    return totals.join(spread, month).select(
         *month, "observations", "years_covered", "mean_m", *percentiles, "max_m", "high_share"
     )
 
@@ -224,7 +225,8 @@ def hourly_gap_fill(observations: DataFrame, max_gap: timedelta = timedelta(hour
     end = F.coalesce(next_time, time + F.lit(MICROSECOND))
     hours = (
         readings.withColumns({"first": first_hour_from(time), "last": first_hour_from(end) - 1})
-        .withColumn("block", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(block_hours)))))
+        .where(first <= last)
+        .withColumn("block", F.explode(F.sequence(first, last, F.lit(block_hours))))
         .withColumn("hour", F.explode(F.sequence(block, F.least(last, block + block_hours - 1))))
         .withColumn("hour_start", period_start(F.col("hour"), HOUR))
     )

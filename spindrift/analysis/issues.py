@@ -129,10 +129,14 @@ def long_swell_windows(
     swell, period, wind_sea = map(
         F.col, ("swell_wave_height", "swell_wave_period", "wind_wave_height")
     )
-    good_hours = issued_ahead(forecasts).where(
-        (swell >= min_height_m) & (period >= min_period_s) & (wind_sea.isNull() | (wind_sea < swell))
-    )
-    unbroken = Runs(ISSUE, "valid_time", lambda a, b: a["valid_time"] + F.lit(HOUR) == b["valid_time"])
+    is_clean = wind_sea.isNull() | (wind_sea < swell)
+    is_long_swell = (swell >= min_height_m) & (period >= min_period_s)
+    good_hours = issued_ahead(forecasts).where(is_long_swell & is_clean)
+
+    def is_next_hour(previous: Column, current: Column) -> Column:
+        return current["valid_time"] - previous["valid_time"] == F.lit(HOUR)
+
+    unbroken = Runs(ISSUE, "valid_time", is_next_hour)
     folds = {"peak_swell_m": highest(swell), "longest_period_s": highest(period)}
     return (
         unbroken.summarise(good_hours, folds)

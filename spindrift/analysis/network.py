@@ -153,7 +153,9 @@ def _spells(cells: DataFrame) -> DataFrame:
         cells.withColumn("week", F.floor(F.col("hour") / _HOURS_PER_WEEK))
         .withColumn("spell", F.col("hour") - F.row_number().over(in_week))
         .groupBy("station_id", "week", "spell")
-        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.max("wvht").alias("peak_m"))
+        .agg(
+            F.min("hour").alias("first"), F.max("hour").alias("last"), F.max("wvht").alias("peak_m")
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
 

@@ -276,7 +276,7 @@ def approx_distinct_forecast_keys(spark: SparkSession, data_dir: str) -> DataFra
 def approx_height_percentiles_by_coast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per station and month, and estimate height percentiles from those."""
     data = StagedDataset(spark, data_dir)
-    table = data.scratch_warehouse().versioned("height_summaries")
+    table = data.scratch_warehouse().small("height_summaries")
     stored = table.replace(sketches.height_summaries(data.observations, data.stations))
     return sketches.height_percentiles(stored)
 

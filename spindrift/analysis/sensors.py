@@ -90,8 +90,9 @@ def quality_flags(
         return is_near & (F.col("wvht") > 2 * other["wvht"])
 
     unchanging = Runs(["station_id"], "timestamp", lambda a, b: a["waves"] == b["waves"], ["waves"])
+    on_compass = F.col("mwd").between(0, 360) & F.col("wdir").between(0, 360)
     flagged = {
-        "bad_bearing": checked.where(~F.col("mwd").between(0, 360) | ~F.col("wdir").between(0, 360)),
+        "bad_bearing": checked.where(~on_compass),
         "spike": flanked.where(towers_over("previous") & towers_over("next")),
         "stuck": unchanging.members(readings.withColumn("waves", F.struct(*waves)), stuck_readings),
     }

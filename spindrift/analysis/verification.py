@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindrift.functions import compass
 from spindrift.functions.errors import correlation, error, mean_absolute, root_mean_square
-from spindrift.functions.time import MINUTE, elapsed, hour_floor, month_start
+from spindrift.functions.time import HOUR, MINUTE, elapsed, hour_floor, month_start
 from spindrift.functions.values import all_present, at_least_zero
 from spindrift.models.staged_dataset import issued_ahead
 from spindrift.operators.latest import top_per_key
@@ -27,7 +27,7 @@ from spindrift.operators.ordered import (
     week_chunks,
 )
 from spindrift.operators.shape import union_all
-from spindrift.schemas import POINT, TEXT_MEASURES
+from spindrift.schemas import FORECASTS, POINT, TEXT_MEASURES
 
 # The buoy measure that each forecast variable predicts.
 COUNTERPARTS = {
@@ -102,15 +102,17 @@ def accuracy_cube(scored: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def errors_of_all_variables(pairs: DataFrame) -> DataFrame:
-    """Bias and mean absolute error per variable and lead day; directions go the short way round."""
+    """Bias and mean absolute error per variable and lead day; directions wrap at north."""
+    directions = [name for name in COUNTERPARTS if name.endswith("direction")]
+    bearings = directions + [COUNTERPARTS[name] for name in directions]
+
+    def to_bearing(name: str) -> Column:
+        convert = compass.compass_to_degrees if name in TEXT_MEASURES else compass.valid_bearing
+        return convert(F.col(name))
 
     def variable_error(variable: str) -> Column:
-        measure = COUNTERPARTS[variable]
-        if not variable.endswith("direction"):
-            return error(F.col(measure), F.col(variable))
-        to_bearing = compass.compass_to_degrees if measure in TEXT_MEASURES else compass.valid_bearing
-        predicted = compass.valid_bearing(F.col(variable))
-        return compass.bearing_difference(to_bearing(F.col(measure)), predicted)
+        difference = compass.bearing_difference if variable in directions else error
+        return difference(F.col(COUNTERPARTS[variable]), F.col(variable))
 
     def scores(variable: str) -> Column:
         return F.struct(
@@ -121,7 +123,8 @@ def errors_of_all_variables(pairs: DataFrame) -> DataFrame:
         )
 
     return (
-        pairs.select("lead_day", *(variable_error(name).alias(name) for name in COUNTERPARTS))
+        pairs.withColumns({name: to_bearing(name) for name in bearings})
+        .select("lead_day", *(variable_error(name).alias(name) for name in COUNTERPARTS))
         .groupBy("lead_day")
         .agg(F.inline(F.array(*map(scores, COUNTERPARTS))))
         .where(F.col("pairs") > 0)
@@ -374,13 +377,14 @@ def forecast_at_observations(
     )
     hour = hour_floor(F.col("timestamp"))
     readings = in_force.where("is_reading").select("station_id", "timestamp", "wvht", "latest.*")
-    for name, valid_time in {"start": hour, "end": hour + F.lit(timedelta(hours=1))}.items():
-        key = [*POINT, "forecast_issued_at", "valid_time"]
-        values = forecasts.select(*key, F.col("wave_height").alias(name))
-        readings = readings.withColumn("valid_time", valid_time).join(values.hint("merge"), key, "left")
+    key = list(FORECASTS.key)
+    for name, valid_time in {"start": hour, "end": hour + F.lit(HOUR)}.items():
+        # Staging has left the forecasts partitioned and sorted by this key, so they stay in place.
+        values = forecasts.select(*key, F.col("wave_height").alias(name)).hint("merge")
+        readings = readings.withColumn("valid_time", valid_time).join(values, key, "left")
 
     start, end = F.col("start"), F.col("end")
-    share = elapsed(hour, F.col("timestamp"), timedelta(hours=1))
+    share = elapsed(hour, F.col("timestamp"), HOUR)
     return readings.select(
         "station_id",
         "timestamp",
@@ -412,7 +416,7 @@ def trailing_bias_correction(
         .select(
             *station_issues.columns,
             F.coalesce("history_pairs", F.lit(0)).alias("history_pairs"),
-            F.coalesce(F.col("history_errors") / F.col("history_pairs"), F.lit(0.0)).alias("bias_m"),
+            F.coalesce(F.try_divide("history_errors", "history_pairs"), F.lit(0.0)).alias("bias_m"),
         )
     )
     predictions = issued_ahead(forecasts).where(all_present("wave_height"))

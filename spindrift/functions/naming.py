@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from spindrift.functions.time import parse_pull_stamp
 
-OBSERVATION_PREFIX = "buoy_"
-FORECAST_PREFIX = "marine_"
 SUFFIX = ".parquet"
 
 
@@ -33,7 +31,7 @@ def station_from_path(path: Column) -> Column:
     return F.split_part(base_name(path), F.lit("_"), F.lit(2))
 
 
-def issued_at_from_path(path: Column, prefix: str = FORECAST_PREFIX) -> Column:
+def issued_at_from_path(path: Column, prefix: str) -> Column:
     """The time in a name that is exactly `PREFIX` + stamp + `.parquet`; otherwise null."""
     between = rf"\A{re.escape(prefix)}(.*){re.escape(SUFFIX)}\z"
     return parse_pull_stamp(F.regexp_extract(base_name(path), between, 1))

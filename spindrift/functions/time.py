@@ -6,7 +6,7 @@ zone, which moves times that fall into a daylight-saving gap. These functions ne
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,16 +23,19 @@ _ISO_MINUTE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 _PULL_STAMP = r"\A(?!0000)(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """`moment` as a zoneless UTC wall clock; a zoneless value is taken to be UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    """The current time as a zoneless UTC wall clock."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current UTC wall clock."""
+    return as_utc(datetime.now(UTC))
 
 
 def time_literal(moment: datetime) -> Column:
-    """`moment` as a UTC wall clock; a zoneless value is taken to be UTC already."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A constant column of `moment` as a UTC wall clock."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
 
 
 def period_number(time: Column, length: timedelta) -> Column:

@@ -117,7 +117,7 @@ def robust_calibration(
     residual, size = F.col("residual"), F.abs("residual")
     is_inlier = size <= threshold_m
     pull = F.when(is_inlier, residual).otherwise(F.signum(residual) * threshold_m)
-    weights = {"inlier": is_inlier.cast("double"), "outlier": F.when(~is_inlier, threshold_m / size)}
+    weights = {"inlier": is_inlier.cast("int"), "outlier": F.when(~is_inlier, threshold_m / size)}
     moments = [
         F.coalesce(_weighted_mean(weight * factor), F.lit(0.0)).alias(f"{kind}_{power}")
         for kind, weight in weights.items()

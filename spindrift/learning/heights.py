@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spindrift.functions.errors import mean_absolute
 from spindrift.functions.values import at_least_zero
 from spindrift.session import checkpoint, concurrently
-from spindrift.storage.tables import VersionedTable
+from spindrift.storage.tables import Table
 from spindrift.storage.warehouse import Warehouse
 
 # The network's figures weigh as much as this many of a station's own pairs.
@@ -109,24 +109,27 @@ class HeightModel:
         return self._with_errors(forecasts).select(*forecasts.columns, *bounds)
 
     def with_probability(self, forecasts: DataFrame, threshold_m: float) -> DataFrame:
-        """Add the `probability` of reaching a height, from a logistic curve through the quantiles."""
+        """Add the `probability` of reaching a height, by a logistic fit to the quantiles."""
         width = F.greatest(_height_at("high") - _height_at("low"), F.lit(1e-3))
         spread = width / (2 * math.log(1 / _TAIL - 1))
-        probability = 1 / (1 + F.exp((threshold_m - _height_at("median")) / spread))
-        return self._with_errors(forecasts).select(*forecasts.columns, probability.alias("probability"))
+        odds_against = F.exp((threshold_m - _height_at("median")) / spread)
+        probability = (1 / (1 + odds_against)).alias("probability")
+        return self._with_errors(forecasts).select(*forecasts.columns, probability)
 
     def _with_errors(self, forecasts: DataFrame) -> DataFrame:
         unlearned = {"low": -UNLEARNED_HALF_WIDTH, "median": 0.0, "high": UNLEARNED_HALF_WIDTH}
         return self._look_up(self.correct(forecasts), "errors", "lead_day", unlearned)
 
-    def _look_up(self, rows: DataFrame, part: str, key: str, unlearned: dict[str, float]) -> DataFrame:
+    def _look_up(
+        self, rows: DataFrame, part: str, key: str, unlearned: dict[str, float]
+    ) -> DataFrame:
         """Join a part of the model; its row with a null key stands in for keys that it lacks."""
         table = self._table(part).read()
         general = table.where(F.col(key).isNull()).select(*unlearned).dropna().first()
         return rows.join(table, key, "left").fillna(general.asDict() if general else unlearned)
 
-    def _table(self, part: str) -> VersionedTable:
-        return self.warehouse.versioned(f"height_model_{part}")
+    def _table(self, part: str) -> Table:
+        return self.warehouse.small(f"height_model_{part}")
 
 
 def score_correction(corrected: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def examples(observations: DataFrame) -> DataFrame:
         hourly.withColumn("block", F.explode(blocks))
         .withColumns({"inputs": F.array(*differences), "actual_m": F.max(current).over(ahead)})
         .where(F.col("block") == F.floor(hour / _BLOCK_HOURS))
-        .select("station_id", period_start(hour, HOUR).alias("hour_start"), current, "actual_m", "inputs")
+        .withColumn("hour_start", period_start(hour, HOUR))
+        .select("station_id", "hour_start", current, "actual_m", "inputs")
     )
 
 

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def linear_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the line from forecast to observed height per station and lead day, and return it."""
     data = StagedDataset(spark, data_dir)
-    table = data.scratch_warehouse().versioned("linear_calibration")
+    table = data.scratch_warehouse().small("linear_calibration")
     return table.replace(calibration.linear_calibration(data.scored_pairs))
 
 
@@ -118,9 +118,8 @@ def _cuts(data: StagedDataset) -> DataFrame:
 
 def _height_model(data: StagedDataset) -> tuple[heights.HeightModel, DataFrame, DataFrame]:
     """A newly learned height correction, the pairs that it learned from, and the held-out ones."""
-    pairs = data.scored_pairs.select(
-        *PAIR_KEY, "lead_day", F.col("wvht").alias("observed_m"), F.col("wave_height").alias("raw_m")
-    )
+    named = data.scored_pairs.withColumnsRenamed({"wvht": "observed_m", "wave_height": "raw_m"})
+    pairs = named.select(*PAIR_KEY, "lead_day", "observed_m", "raw_m")
     marked = checkpoint(mark_held_out(pairs, _cuts(data), F.col("observed_at")))
     training = marked.where(~F.col("held_out"))
     model = heights.HeightModel(data.scratch_warehouse())
@@ -130,5 +129,5 @@ def _height_model(data: StagedDataset) -> tuple[heights.HeightModel, DataFrame,
 
 def _report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
     """Store a model's figures beside it, and publish them as the view `name`."""
-    publish(name, warehouse.versioned(name).replace(figures))
+    publish(name, warehouse.small(name).replace(figures))
     log.info("Published %s from %s", name, warehouse.root)

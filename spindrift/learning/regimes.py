@@ -41,9 +41,7 @@ def assign_regimes(observations: DataFrame, count: int = 6, seed: int = 1) -> Da
     point = F.array(*scaled).alias("point")
     # Equal sea states are clustered as one weighted point.
     points = checkpoint(kept.groupBy(*DIMENSIONS).count().select(point, "count"))
-    estimator = KMeans(k=count, weightCol="count", seed=seed, maxIter=50, tol=0.01)
-    model = estimator.fit(points.withColumn("features", array_to_vector("point")))
-    centres = _fill_up(points, [centre.tolist() for centre in model.clusterCenters()], count)
+    centres = _fill_up(points, _k_means(points, count, seed), count)
     return kept.select("*", point).select(*kept.columns, _nearest(sorted(centres)).alias("regime"))
 
 
@@ -53,6 +51,19 @@ def describe_regimes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("regime").agg(F.count("*").alias("observations"), *centre)
 
 
+def _k_means(points: DataFrame, count: int, seed: int) -> Centres:
+    # Spark's k-means fails if its seeding finds fewer than k points. Each seeding step finds at
+    # least one more, and with no more points than clusters there is nothing to fit.
+    few = points.take(count + 1)
+    if len(few) <= count:
+        return [row.point for row in few]
+    estimator = KMeans(
+        k=count, weightCol="count", seed=seed, initSteps=count - 1, maxIter=50, tol=0.01
+    )
+    model = estimator.fit(points.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _squared_distances(centres: Centres) -> Column:
     def to(centre: list[float]) -> Column:
         return sum(F.pow(F.col("point")[axis] - value, 2) for axis, value in enumerate(centre))

@@ -27,12 +27,12 @@ def labelled(observations: DataFrame) -> DataFrame:
 def learn(training: DataFrame) -> LogisticRegressionModel:
     """Fit the classifier to the rows that have a `known_label`."""
     index = F.array_position(F.lit(list(STEEPNESS_LABELS)), F.col("known_label")) - 1
-    examples = training.where(all_present("known_label")).select(*INPUTS, index.alias("label"))
-    # A nearly weightless example of each class keeps the fit defined when some have no data.
-    prior = training.sparkSession.range(len(STEEPNESS_LABELS), numPartitions=1).select(
-        *(F.lit(1.0).alias(name) for name in INPUTS), F.col("id").alias("label")
+    examples = training.where(all_present("known_label")).select(
+        *INPUTS, index.alias("label"), F.lit(1.0).alias("weight")
     )
-    weighted = examples.withColumn("weight", F.lit(1.0)).union(prior.withColumn("weight", F.lit(1e-6)))
+    # A nearly weightless example of each class keeps the fit defined when some have no data.
+    classes = training.sparkSession.range(len(STEEPNESS_LABELS), numPartitions=1)
+    weighted = examples.union(classes.select(*(F.lit(1.0) for _ in INPUTS), "id", F.lit(1e-6)))
     estimator = LogisticRegression(family="multinomial", weightCol="weight", maxIter=30, tol=1e-4)
     return estimator.fit(weighted.select(_features(), "label", "weight"))
 

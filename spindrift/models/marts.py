@@ -106,8 +106,9 @@ def match_by_hour(
     if stations is not None:
         on += POINT
         hourly = hourly.join(stations.select("station_id", *POINT), "station_id")
-    # Both sides grow with the history and compress so well that Spark could take one for small.
-    paired = forecast_rows.join(hourly.hint("merge"), on)
+    # Both sides grow with the history, yet compress so well that Spark might broadcast one. The
+    # hint rules that out, and hashing each task's few observations saves sorting the forecasts.
+    paired = forecast_rows.join(hourly.hint("shuffle_hash"), on)
     return paired.withColumnRenamed("timestamp", "observed_at")
 
 

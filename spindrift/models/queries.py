@@ -62,7 +62,7 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw_tables(spark, data_dir)
     staged = {series: stage(series, rows) for series, rows in raw.items()}
     quality.publish_offenders(staged)
-    return quality.compare_with_raw(staged, raw)
+    return quality.count_failures(staged, raw)
 
 
 def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:

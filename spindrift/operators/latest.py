@@ -37,6 +37,16 @@ def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Data
     return rows.join(relevant, list(key), "left_anti").select(*rows.columns)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Like `left.join(right, key, how)`, except that a null in the key matches null."""
+    twins = {name: f"_right_{name}" for name in key}
+    same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
+    return joined.drop(*twins.values())
+
+
 def merge_changes(
     target: DataFrame, changes: DataFrame, key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
@@ -46,19 +56,12 @@ def merge_changes(
     `unchanged` (matched without a difference) or `untouched` (not in `changes`).
     """
     old = target.select(*key, F.struct(*values).alias("_old"))
-    new = changes.select(
-        *(F.col(name).alias(f"_new_{name}") for name in key), F.struct(*values).alias("_new")
-    )
-    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key)
+    new = changes.select(*key, F.struct(*values).alias("_new"))
     outcome = (
         F.when(F.col("_new").isNull(), "untouched")
         .when(F.col("_old").isNull(), "inserted")
         .when(F.col("_old") == F.col("_new"), "unchanged")
         .otherwise("updated")
     )
-    merged = old.join(new, same_key, "full").select(
-        *(F.coalesce(f"_new_{name}", name).alias(name) for name in key),
-        F.coalesce("_new", "_old").alias("_values"),
-        outcome.alias("outcome"),
-    )
-    return merged.select(*key, "_values.*", "outcome")
+    merged = join_null_safe(old, new, key, "full").withColumn("_values", F.coalesce("_new", "_old"))
+    return merged.select(*key, "_values.*", outcome.alias("outcome"))

@@ -91,7 +91,10 @@ def running(
     chunk_key = [*key, "_chunk"]
     chunked = rows.withColumn("_chunk", chunk)
 
-    across = frames(key, ["_chunk"]) | dict.fromkeys(overall, Window.partitionBy(*key))
+    every_chunk = earlier(key, [F.asc("_chunk")]).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    across = frames(key, ["_chunk"]) | dict.fromkeys(overall, every_chunk)
     carried = (
         chunked.groupBy(*chunk_key)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
@@ -103,7 +106,9 @@ def running(
         name: folds[name].combine(F.col(name), folds[name].aggregate(folds[name].value).over(frame))
         for name, frame in frames(chunk_key, order).items()
     }
-    return chunked.join(carried.hint("merge"), chunk_key).withColumns(completed).drop("_chunk")
+    # The join shuffles the rows by chunk, which is also what the windows need.
+    joined = chunked.join(carried.hint("shuffle_hash"), chunk_key)
+    return joined.withColumns(completed).drop("_chunk")
 
 
 def trailing(

@@ -12,17 +12,9 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindrift.functions.time import run_id, time_literal, utc_now
+from spindrift.functions.time import as_utc, run_id, time_literal, utc_now
 from spindrift.operators.latest import without_known
-from spindrift.schemas import (
-    FEED_RESPONSES,
-    FORECAST_RESPONSES,
-    FORECASTS,
-    OBSERVATIONS,
-    POINT,
-    VARIABLES,
-    Series,
-)
+from spindrift.schemas import INPUT_TABLES, POINT, VARIABLES, Series
 from spindrift.sources.feeds import FEEDS
 from spindrift.sources.http import Client
 from spindrift.storage.warehouse import Warehouse
@@ -69,13 +61,14 @@ def fetch(
     Repeating a run with the same `pulled_at` asks only for what it has not stored yet.
     """
     table = warehouse.responses(series)
-    table.create(FEED_RESPONSES if series is OBSERVATIONS else FORECAST_RESPONSES)
-    time = time_literal(pulled_at or utc_now().replace(microsecond=0))
+    table.create(INPUT_TABLES[series.response_table])
+    pulled_at = as_utc(pulled_at) if pulled_at else utc_now().replace(microsecond=0)
+    time = time_literal(pulled_at)
     stamped = requests.withColumns({"pulled_at": time, "run_id": run_id(time)})
-    periods = table.periods_of(stamped)
 
     def stored() -> DataFrame:
-        return table.read(periods).where(F.col("pulled_at") == time)
+        same_period = table.read([table.period_holding(pulled_at.date())])
+        return same_period.where(F.col("pulled_at") == time)
 
     table.append(client.fetch(without_known(stamped, stored(), requests.drop("url").columns)))
     return stored()

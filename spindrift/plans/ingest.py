@@ -6,6 +6,7 @@ skipped before parsing, so a rerun, after a stop or over old input, leaves one c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from spindrift import schemas
 from spindrift.operators.latest import without_known
 from spindrift.schemas import FORECASTS, LONG, OBSERVATIONS, POINT_PULL, STATION_PULL, Series
-from spindrift.session import checkpoint
+from spindrift.session import cached, checkpoint, concurrently
 from spindrift.sources import documents, feeds
 from spindrift.sources.snapshots import Snapshots, pulled_snapshots
 from spindrift.storage.warehouse import Warehouse
@@ -38,13 +39,13 @@ _SAVED_PULLS = {
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What one run did: the pulls it `saved`, with their counts, and the responses it `rejected`."""
+    """The pulls that one run `saved`, with their counts, and the responses that it `rejected`."""
 
     saved: DataFrame
     rejected: DataFrame
 
     def totals(self) -> dict[str, int]:
-        """Pulls saved, lines read per feed if there are feeds, rows saved, and responses rejected."""
+        """Pulls saved, lines read from each text feed, rows saved, and responses rejected."""
         counts = [name for name, kind in self.saved.dtypes if kind == "bigint"]
         sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
         saved = self.saved.agg(F.count("*").alias("pulls"), *sums).first()
@@ -73,16 +74,18 @@ def ingest_feeds(
     Turn `quarantine_absent` off if a missing response may still come.
     """
     fresh = without_known(responses, saved_pulls(warehouse, OBSERVATIONS), STATION_PULL)
-    lines = feeds.parse_lines(fresh)
-    summary = checkpoint(feeds.summarise_pulls(lines))
-
-    rejected = feeds.rejected_responses(summary)
-    kept = rejected if quarantine_absent else rejected.where(F.col("reason") != "absent")
-    quarantine_feeds(warehouse, kept, responses)
-
-    counted = feeds.usable_pulls(summary).withColumnRenamed("merged_rows", "row_count")
-    saved = counted.select(*_SAVED_PULLS[OBSERVATIONS].names)
-    warehouse.snapshots(OBSERVATIONS).append(feeds.merge_feeds(lines), receipts=saved)
+    snapshots = warehouse.snapshots(OBSERVATIONS)
+    with cached(feeds.parse_lines(fresh)) as lines:
+        summary = checkpoint(feeds.summarise_pulls(lines))
+        counted = feeds.usable_pulls(summary).withColumnRenamed("merged_rows", "row_count")
+        saved = counted.select(*_SAVED_PULLS[OBSERVATIONS].names)
+        rejected = feeds.rejected_responses(summary)
+        kept = rejected if quarantine_absent else rejected.where(F.col("reason") != "absent")
+        concurrently(
+            warehouse.spark,
+            lambda: snapshots.append(feeds.merge_feeds(lines), receipts=saved),
+            lambda: quarantine_feeds(warehouse, kept, responses),
+        )
     return IngestReport(saved, rejected)
 
 
@@ -97,18 +100,23 @@ def quarantine_feeds(warehouse: Warehouse, rejected: DataFrame, responses: DataF
 def ingest_documents(warehouse: Warehouse, responses: DataFrame) -> IngestReport:
     """Save the hours of every new, usable forecast response beside all earlier pulls."""
     fresh = without_known(responses, saved_pulls(warehouse, FORECASTS), POINT_PULL)
-    parsed = screen_documents(warehouse, fresh)
-    saved = documents.usable_documents(parsed)
-    warehouse.snapshots(FORECASTS).append(documents.forecast_hours(parsed), receipts=saved)
-    return IngestReport(saved, documents.rejected_documents(parsed).select(*POINT_PULL, "reason"))
+    snapshots = warehouse.snapshots(FORECASTS)
+    return screen_documents(warehouse, fresh, lambda pulls, hours: snapshots.append(hours, pulls))
 
 
-def screen_documents(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Parse forecast responses once, quarantine the unusable ones, and return them all, parsed."""
+def screen_documents(
+    warehouse: Warehouse, responses: DataFrame, store: Callable[[DataFrame, DataFrame], object]
+) -> IngestReport:
+    """Parse responses once; `store` the usable pulls and their hours, and quarantine the rest."""
     body_if_rejected = F.when(F.col("verdict") != "ok", F.col("body"))
     parsed = checkpoint(documents.parse_documents(responses).withColumn("body", body_if_rejected))
-    warehouse.quarantine(FORECASTS).append_new(documents.rejected_documents(parsed), POINT_PULL)
-    return parsed
+    usable, rejected = documents.usable_documents(parsed), documents.rejected_documents(parsed)
+    concurrently(
+        warehouse.spark,
+        lambda: store(usable, documents.forecast_hours(parsed)),
+        lambda: warehouse.quarantine(FORECASTS).append_new(rejected, POINT_PULL),
+    )
+    return IngestReport(usable, rejected.select(*POINT_PULL, "reason"))
 
 
 def ingest(warehouse: Warehouse, series: Series, responses: DataFrame) -> IngestReport:

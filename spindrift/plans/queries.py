@@ -73,7 +73,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load new files halfway through their arrival, at its end, and once more; describe each file."""
+    """Load new files halfway through the arrivals, at their end and again; describe each file."""
     data = Dataset(spark, data_dir)
     warehouse = data.scratch_warehouse()
 
@@ -113,8 +113,7 @@ def newest_snapshot_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the five models, and return a summary of each."""
     data = Dataset(spark, data_dir)
-    # Read with the schema that the files really have, so that the build can check it.
-    raw = {series: spark.read.parquet(data.location(series.raw_table)) for series in BOTH_SERIES}
+    raw = {series: data.read_as_stored(series.raw_table) for series in BOTH_SERIES}
     build.build_models(data.scratch_warehouse(), raw, data.stations)
     return build.summarise_models(spark)
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
-from spindrift.operators.latest import keep_latest, merge_changes
+from spindrift.operators.latest import join_null_safe, keep_latest, merge_changes
 from spindrift.operators.ordered import running, total, week_chunks
 from spindrift.operators.runs import Runs
 from spindrift.schemas import LOAD_ORDER, MEASURES, OBSERVATIONS, PAIR_KEY, Series
-from spindrift.session import checkpoint, concurrently
-from spindrift.storage.tables import Period, VersionedTable
+from spindrift.session import checkpoint, for_each
+from spindrift.storage.tables import Period, Table, VersionedTable
 
 
 class CompactionMismatch(Exception):
@@ -69,12 +69,12 @@ def refresh_accuracy(
         F.col("wave_height_error_m").alias("old_wave_error_m"),
         F.col("swell_height_error_m").alias("old_swell_error_m"),
     )
-    compared = fresh.join(before.hint("merge"), list(PAIR_KEY), "left")
+    compared = join_null_safe(fresh, before.hint("merge"), PAIR_KEY, "left")
     changed = checkpoint(compared.where(~readings.eqNullSafe(F.col("old_readings"))))
 
     touched = table.periods_of(changed)
     if touched:
-        kept = table.read(touched).join(changed, list(PAIR_KEY), "left_anti")
+        kept = join_null_safe(table.read(touched), changed, PAIR_KEY, "left_anti")
         table.replace_periods(changed.select(*fresh.columns).unionByName(kept))
     return changed.select(
         *PAIR_KEY,
@@ -86,19 +86,20 @@ def refresh_accuracy(
     )
 
 
-def compact(series: Series, raw: DataFrame, target: VersionedTable) -> DataFrame:
-    """Write only the current raw rows to `target`, check that they stage alike, and return them."""
+def compact(series: Series, raw: DataFrame, target: Table) -> DataFrame:
+    """Replace `target` by only the current rows of `raw`, and return them.
 
-    def write_and_fingerprint() -> Row:
-        written = target.replace(keep_latest(raw, series.key, LOAD_ORDER))
-        return fingerprint(stage(series, written))
+    The target may be the table that `raw` was read from. The written rows count only after they
+    have been read back and found to stage exactly as `raw` does.
+    """
 
-    before, after = concurrently(
-        raw.sparkSession, lambda: fingerprint(stage(series, raw)), write_and_fingerprint
-    )
-    if before != after:
-        raise CompactionMismatch(f"{target.path} stages to {after}, its source to {before}")
-    return target.read()
+    def verify(written: DataFrame) -> None:
+        staged = [stage(series, rows) for rows in (raw, written)]
+        before, after = for_each(raw.sparkSession, fingerprint, staged)
+        if before != after:
+            raise CompactionMismatch(f"{target.path} would stage to {after} instead of {before}")
+
+    return target.replace(keep_latest(raw, series.key, LOAD_ORDER), check=verify)
 
 
 def fingerprint(rows: DataFrame) -> Row:

@@ -84,8 +84,9 @@ RAW_FORECASTS = record(
     _row_no=LONG,
 )
 
+STATIONS_TABLE = "buoy_stations"
 INPUT_TABLES = {
-    "buoy_stations": STATIONS,
+    STATIONS_TABLE: STATIONS,
     "buoy_feeds": FEED_RESPONSES,
     "forecast_documents": FORECAST_RESPONSES,
     "buoy_snapshots": OBSERVATION_FILES,
@@ -100,7 +101,9 @@ class Series:
     """What jobs that treat observations and forecasts alike need to know about either."""
 
     name: str
+    response_table: str
     snapshot_table: str
+    file_prefix: str
     raw_table: str
     staging_model: str
     record_schema: T.StructType
@@ -114,7 +117,9 @@ class Series:
 
 OBSERVATIONS = Series(
     name="observations",
+    response_table="buoy_feeds",
     snapshot_table="buoy_snapshots",
+    file_prefix="buoy_",
     raw_table="raw_buoy_observations",
     staging_model="stg_buoy_observations",
     record_schema=OBSERVATION_RECORD,
@@ -127,7 +132,9 @@ OBSERVATIONS = Series(
 )
 FORECASTS = Series(
     name="forecasts",
+    response_table="forecast_documents",
     snapshot_table="forecast_snapshots",
+    file_prefix="marine_",
     raw_table="raw_marine_forecasts",
     staging_model="stg_marine_forecasts",
     record_schema=FORECAST_RECORD,

@@ -1,18 +1,25 @@
-"""A folder of input tables, each a Parquet file or folder called `NAME.parquet`."""
+"""A folder of input tables.
+
+Each is a Parquet file or folder called `NAME.parquet`. The root of a warehouse serves as well:
+its stations, responses and raw tables have the same names and columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindrift.schemas import INPUT_TABLES, Series
+from spindrift.schemas import FORECASTS, INPUT_TABLES, OBSERVATIONS, STATIONS_TABLE, Series
 from spindrift.session import scratch_folder
 from spindrift.storage.folders import Folder
+from spindrift.storage.tables import Table
 from spindrift.storage.warehouse import Warehouse
 
 # From this much input on, a history of some years fills daily partitions with full-sized files.
 DAILY_PARTITIONS_FROM_BYTES = 256 * 2**30
 # A backlog is worked off in batches of this size, so a restart repeats at most one of them.
 STREAM_BATCH_BYTES = 256 * 2**30
+# By default a stream passes over a file that is copied in with a week-old modification time.
+ANY_AGE = "36500d"
 
 
 class Dataset:
@@ -20,39 +27,49 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
 
     def location(self, table: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        """Where a table lies as plain Parquet."""
+        return f"{self.folder.path}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         """A whole table."""
+        if stored := self._in_warehouse(table):
+            return stored.read().select(*INPUT_TABLES[table].names)
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.location(table))
 
+    def read_as_stored(self, table: str) -> DataFrame:
+        """A table with the columns and types that it really has, so that they can be checked."""
+        if stored := self._in_warehouse(table):
+            return stored.read()
+        return self.spark.read.parquet(self.location(table))
+
     def stream(self, table: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """A table as a stream of its present and future files."""
         path = self.location(table)
-        if Folder(self.spark, path).is_file():
+        if stored := self._in_warehouse(table):
+            path = f"{stored.path}/write=*/period=*/*.parquet"
+        elif self.folder.is_file(f"{table}.parquet"):
             # The file source follows folders and patterns only, so a lone file becomes a pattern.
             path = self.location(f"{{{table}}}")
         reader = self.spark.readStream.schema(INPUT_TABLES[table])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(path)
 
     @property
     def stations(self) -> DataFrame:
         """The configured stations."""
-        return self.read("buoy_stations")
+        return self.read(STATIONS_TABLE)
 
     @property
     def feeds(self) -> DataFrame:
         """The fetched weather and wave text responses."""
-        return self.read("buoy_feeds")
+        return self.read(OBSERVATIONS.response_table)
 
     @property
     def documents(self) -> DataFrame:
         """The fetched forecast responses."""
-        return self.read("forecast_documents")
+        return self.read(FORECASTS.response_table)
 
     def landed(self, series: Series) -> DataFrame:
         """The snapshot files waiting to be loaded, one row each."""
@@ -64,6 +81,11 @@ class Dataset:
 
     def scratch_warehouse(self) -> Warehouse:
         """An empty warehouse in the session's shared folder, partitioned to suit this much data."""
-        is_large = Folder(self.spark, self.folder).size_in_bytes() >= DAILY_PARTITIONS_FROM_BYTES
+        is_large = self.folder.size_in_bytes() >= DAILY_PARTITIONS_FROM_BYTES
         root = scratch_folder(self.spark, "warehouse")
         return Warehouse(self.spark, root, "day" if is_large else "month")
+
+    def _in_warehouse(self, table: str) -> Table | None:
+        if self.folder.exists(f"{table}.parquet") or not self.folder.exists(table):
+            return None
+        return Warehouse(self.spark, self.folder.path).inputs().get(table)

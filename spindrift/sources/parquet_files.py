@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from spindrift import schemas
 from spindrift.functions.time import utc_wall_time
 from spindrift.operators.shape import conform, empty
+from spindrift.sources.dataset import ANY_AGE
 from spindrift.storage.folders import Folder
 
 # Sent along with the tasks, so that executors need no copy of the package.
@@ -50,10 +51,13 @@ def read_drifting(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
             for content in batch["content"]:
                 yield from _cast(_decode(content), wanted).to_batches(_ROWS_PER_BATCH)
 
-    return conform(_binary_files(spark, folder).select("content").mapInArrow(decode, schema), schema)
+    decoded = _binary_files(spark, folder).select("content").mapInArrow(decode, schema)
+    return conform(decoded, schema)
 
 
-def read_landing(spark: SparkSession, folder: str, series: schemas.Series, prefix: str) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, series: schemas.Series, prefix: str
+) -> DataFrame:
     """One row per `PREFIX*.parquet` file below `folder`, in the form that the loader takes.
 
     `records` is null for a file that cannot be decoded or holds text where numbers belong.
@@ -67,8 +71,7 @@ def stream_landing(
 ) -> DataFrame:
     """Like `read_landing`, as a stream that opens each file once, however late it comes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    # By default, a file that is copied in with an old modification time would be passed over.
-    return _pack(reader.load(folder, maxFileAge="36500d", **_listing(prefix)), series)
+    return _pack(reader.load(folder, maxFileAge=ANY_AGE, **_listing(prefix)), series)
 
 
 def _listing(prefix: str) -> dict[str, str]:
@@ -110,7 +113,7 @@ def _pack(files: DataFrame, series: schemas.Series) -> DataFrame:
                 identity = batch.slice(index, 1).drop_columns("content").columns
                 yield pa.record_batch([*identity, *contents(content)], schema=output)
 
-    arrived_at = utc_wall_time(F.col("modificationTime"))
+    arrived_at = utc_wall_time(F.col("modificationTime")).alias("arrived_at")
     return files.select("path", arrived_at, "content").mapInArrow(decode, packed)
 
 

@@ -54,7 +54,8 @@ def read_document_files(
 def _read_bodies(
     spark: SparkSession, folder: str, pattern: str, pulled_at: datetime | None
 ) -> DataFrame:
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True)
     path = F.col("_metadata.file_path")
     stamped = parse_pull_stamp(F.regexp_extract(path, r".*(\d{8}T\d{6}Z)", 1))
     unknown = F.raise_error(F.concat(F.lit("No pull time is known for "), path))

@@ -56,42 +56,29 @@ def file_order() -> list[Column]:
     return [naming.base_name(F.col("file_path")), F.col("file_path")]
 
 
-def landed_observations(landed: DataFrame) -> Snapshots:
-    """The observation snapshots among landed files; the station is read from each file's name."""
-    path = F.col("file_path")
-    named = landed.where(naming.is_snapshot_name(path, naming.OBSERVATION_PREFIX))
-    status = F.when(F.col("records").isNull(), "unreadable").otherwise("ok")
-    identity = {"station_id": naming.station_from_path(path), "status": status}
-    return _unpack(OBSERVATIONS, named.withColumns(identity))
-
-
-def landed_forecasts(
+def landed_snapshots(
+    series: Series,
     landed: DataFrame,
-    prefix: str = naming.FORECAST_PREFIX,
+    prefix: str | None = None,
     default_point: tuple[float, float] = DEFAULT_POINT,
 ) -> Snapshots:
-    """The forecast snapshots among landed files; the issue time is read from each file's name."""
-    path = F.col("file_path")
-    point = {
-        name: F.when(all_present(*POINT), F.col(name)).otherwise(default)
-        for name, default in zip(POINT, default_point)
-    }
-    status = (
-        F.when(F.col("forecast_issued_at").isNull(), "bad_stamp")
-        .when(F.col("records").isNull(), "unreadable")
-        .otherwise("ok")
-    )
-    identified = (
-        landed.where(naming.is_snapshot_name(path, prefix))
-        .withColumns({**point, "forecast_issued_at": naming.issued_at_from_path(path, prefix)})
-        .withColumn("status", status)
-    )
-    return _unpack(FORECASTS, identified)
+    """The snapshots among landed files: those called `PREFIX*.parquet`.
 
-
-def landed_snapshots(series: Series, landed: DataFrame) -> Snapshots:
-    """The snapshots of either series among landed files, under the usual names."""
-    return landed_observations(landed) if series is OBSERVATIONS else landed_forecasts(landed)
+    Only its name tells an observation file's station and a forecast file's issue time.
+    """
+    path, prefix = F.col("file_path"), prefix or series.file_prefix
+    status = F.when(F.col("records").isNull(), "unreadable").otherwise("ok")
+    if series is OBSERVATIONS:
+        identity = {"station_id": naming.station_from_path(path)}
+    else:
+        identity = {
+            name: F.when(all_present(*POINT), F.col(name)).otherwise(default)
+            for name, default in zip(POINT, default_point)
+        }
+        identity["forecast_issued_at"] = naming.issued_at_from_path(path, prefix)
+        status = F.when(F.col("forecast_issued_at").isNull(), "bad_stamp").otherwise(status)
+    named = landed.where(naming.is_snapshot_name(path, prefix))
+    return _unpack(series, named.withColumns(identity).withColumn("status", status))
 
 
 def pulled_snapshots(series: Series, pulls: DataFrame, rows: DataFrame) -> Snapshots:
@@ -102,11 +89,11 @@ def pulled_snapshots(series: Series, pulls: DataFrame, rows: DataFrame) -> Snaps
     """
     if series is OBSERVATIONS:
         site = F.col("station_id")
-        prefix = F.concat(F.lit(naming.OBSERVATION_PREFIX), site, F.lit("_"))
+        prefix = F.concat(F.lit(series.file_prefix), site, F.lit("_"))
         names = {"row_no": "_row_no"}
     else:
         site = F.concat_ws(",", *POINT)
-        prefix = F.lit(naming.FORECAST_PREFIX)
+        prefix = F.lit(series.file_prefix)
         names = {"row_no": "_row_no", "pulled_at": "forecast_issued_at", "timestamp": "valid_time"}
     name = F.concat(prefix, pull_stamp(F.col("pulled_at")), F.lit(naming.SUFFIX))
     exact_time = F.col("pulled_at").cast("string")

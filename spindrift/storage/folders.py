@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,11 +11,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._new_path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _at(self, name: str = ""):
+    def _at(self, name: str = "") -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
@@ -31,9 +32,14 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern, which may span several levels."""
+        found = self._files.globStatus(self._at(pattern))
+        if not found:
+            return []
+        # Joined in the JVM, since fetching the entries one by one takes several calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._at(pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def make_folder(self, name: str) -> None:
         """Create an empty folder and its parents."""

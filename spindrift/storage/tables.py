@@ -1,21 +1,22 @@
 """Parquet tables that a stopped job never leaves half changed.
 
-Every change is one ordinary Spark write into a new folder, and it counts from the moment Spark
-marks that folder with `_SUCCESS`::
+Every change is one ordinary Spark write into a new folder, and it counts from the moment that
+folder gets its empty marker file::
 
-    TABLE/write=00000007-3fa1c2d9/_layout.json
     TABLE/write=00000007-3fa1c2d9/period=2024-03-10/part-....parquet
-    TABLE/write=00000007-3fa1c2d9/_SUCCESS
+    TABLE/write=00000007-3fa1c2d9/_layout.json
+    TABLE/write=00000007-3fa1c2d9/_COMMITTED
 
-Nothing stored is renamed, overwritten or deleted, so readers are never disturbed and object
-stores work as well as HDFS. A table has one writer at a time.
+Nothing stored is renamed, overwritten or deleted, so readers are never disturbed and no atomic
+rename is asked of the file system. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import Literal
 
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from spindrift.functions.time import month_start
 from spindrift.operators.latest import without_known
 from spindrift.operators.shape import empty, require_schema
+from spindrift.session import concurrently
 from spindrift.storage.folders import Folder
 
 Grain = Literal["day", "month"]
@@ -33,13 +35,15 @@ Grain = Literal["day", "month"]
 Period = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Ends the name of a write that holds the whole table and so supersedes all before it.
+_WHOLE = "-whole"
 
 
 class Table:
     """Rows partitioned by the day or month of `time_column` and sorted by `sort_by` in each file.
 
-    Without a `time_column` the table has no partitions. `grain` applies to a new table; an
-    existing one keeps the grain that it was written with.
+    Without a `time_column` the table has no partitions and can only be replaced whole. `grain`
+    applies to a new table; an existing one keeps the grain that it was written with.
     """
 
     def __init__(
@@ -57,14 +61,14 @@ class Table:
         self.sort_by = sort_by
         self.grain: Grain = self._layout()["grain"] if self.exists() else grain
 
+    def writes(self) -> list[str]:
+        """The folder names of all committed writes, oldest first."""
+        return [name.split("/")[0] for name in self.folder.matching("write=*/_COMMITTED")]
+
     def exists(self) -> bool:
-        """Whether any write has been completed."""
+        """Whether any write has been committed."""
         return bool(self.writes())
 
-    def writes(self) -> list[str]:
-        """The folder names of the completed writes, oldest first."""
-        return [name.split("/")[0] for name in self.folder.matching("write=*/_SUCCESS")]
-
     def schema(self) -> T.StructType:
         """The table's columns."""
         return T.StructType.fromJson(self._layout()["schema"])
@@ -72,7 +76,8 @@ class Table:
     def create(self, schema: T.StructType) -> None:
         """Make the table, empty, unless it exists."""
         if not self.exists():
-            self.folder.write_text(f"{self._begin_write(schema)}/_SUCCESS", "")
+            with self._change(schema):
+                pass
 
     def period(self) -> Column:
         """The period that a row belongs to."""
@@ -83,6 +88,10 @@ class Table:
         """The period that a day belongs to."""
         return day if self.grain == "day" else day.replace(day=1)
 
+    def periods_of(self, rows: DataFrame) -> list[Period]:
+        """The periods in which `rows` fall: at most one per calendar day, however many rows."""
+        return [row[0] for row in rows.select(self.period()).distinct().collect()]
+
     def falls_in(self, periods: Collection[Period]) -> Column:
         """Whether a row has a time in one of the periods; a scan can skip all that is older."""
         dates = sorted(filter(None, periods))
@@ -91,125 +100,135 @@ class Table:
         is_recent = F.col(self.time_column) >= F.lit(dates[0]).cast("timestamp_ntz")
         return is_recent & self.period().isin(dates)
 
-    def periods_of(self, rows: DataFrame) -> list[Period]:
-        """The periods in which `rows` fall: at most one per calendar day, however many rows."""
-        return [row[0] for row in rows.select(self.period()).distinct().collect()]
-
     def partitions(self) -> dict[Period, list[str]]:
         """The folders that hold each period's current rows."""
-        return {period: self._current(names) for period, names in self._written().items()}
-
-    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes. Only the given `periods` are listed."""
-        if self.time_column is None:
-            names = self._current(self.writes())
-        else:
-            stored = self.partitions()
-            wanted = stored if periods is None else set(periods)
-            names = sorted(name for period in wanted for name in stored.get(period, ()))
-        if not names:
-            return empty(self.spark, self.schema())
-        reader = self.spark.read.schema(self.schema()).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _current(self, names: list[str]) -> list[str]:
-        """Which of the folders written for the same rows, oldest first, still count."""
-        raise NotImplementedError
-
-    def _written(self) -> dict[Period, list[str]]:
-        completed = set(self.writes())
+        live = set(self._live_writes())
         found: dict[Period, list[str]] = {}
         for name in self.folder.matching("write=*/period=*"):
             write, value = name.split("/period=")
-            if write in completed:
+            if write in live:
                 period = None if value == _NULL_PARTITION else date.fromisoformat(value)
                 found.setdefault(period, []).append(name)
         return found
 
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """The rows as of now, unaffected by later writes; only those of `periods`, if given."""
+        return self._scan(self._current_folders(periods), self.schema())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        rebalance: bool = True,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Replace the whole table at once, and return it as stored.
+
+        Rows that come from a table with the same periods need no shuffle to `rebalance` them.
+        `check` sees the written rows before they count, and can refuse them by raising.
+        """
+        with self._change(rows.schema, _WHOLE) as write:
+            self._write(write, rows, rebalance)
+            if check:
+                check(self._scan([write], rows.schema))
+        return self.read()
+
+    def superseded(self) -> list[str]:
+        """The folders that hold only earlier versions, for a retention policy to remove."""
+        committed, live = self.writes(), set(self._live_writes())
+        periods = self.folder.matching("write=*/period=*")
+        replaced = {name for name in periods if name.split("/")[0] in live}
+        names = (set(committed) - live) | (replaced - set(self._current_folders()))
+        return sorted(f"{self.path}/{name}" for name in names)
+
+    def _live_writes(self) -> list[str]:
+        writes = self.writes()
+        start = max((i for i, name in enumerate(writes) if name.endswith(_WHOLE)), default=0)
+        return writes[start:]
+
+    def _current_folders(self, periods: Collection[Period] | None = None) -> list[str]:
+        if self.time_column is None:
+            return self._live_writes()
+        stored = self.partitions()
+        wanted = stored if periods is None else set(periods)
+        return sorted(name for period in wanted for name in stored.get(period, ()))
+
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            return empty(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+
     def _layout(self) -> dict:
         writes = self.writes()
         if not writes:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return json.loads(self.folder.read_text(f"{writes[-1]}/_layout.json"))
 
-    def _begin_write(self, schema: T.StructType) -> str:
+    @contextmanager
+    def _change(self, schema: T.StructType, suffix: str = "") -> Iterator[str]:
+        """Name a new folder, and commit it if the block ends without an error."""
         numbers = [int(name.removeprefix("write=").split("-")[0]) for name in self.writes()]
-        write = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        write = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
+        yield write
         layout = {"grain": self.grain, "schema": schema.toNullable().jsonValue()}
         self.folder.write_text(f"{write}/_layout.json", json.dumps(layout))
-        return write
+        self.folder.write_text(f"{write}/_COMMITTED", "")
 
-    def _finish_write(self, write: str, rows: DataFrame) -> None:
+    def _write(self, write: str, rows: DataFrame, rebalance: bool = True) -> None:
         if self.time_column is None:
-            writer = rows.write
-        else:
-            # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
-            arranged = rows.withColumn("period", self.period()).hint("rebalance", "period")
-            ordered = arranged.sortWithinPartitions("period", *self.sort_by)
-            writer = ordered.write.partitionBy("period")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").parquet(f"{self.path}/{write}")
+            rows.write.parquet(f"{self.path}/{write}")
+            return
+        placed = rows.withColumn("period", self.period())
+        # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
+        arranged = placed.hint("rebalance", "period") if rebalance else placed
+        ordered = arranged.sortWithinPartitions("period", *self.sort_by)
+        ordered.write.partitionBy("period").parquet(f"{self.path}/{write}")
 
 
 class AppendTable(Table):
-    """A table that only grows; it is the union of its writes."""
-
-    def _current(self, names: list[str]) -> list[str]:
-        return names
+    """A table that grows by whole batches; it is the union of its writes."""
 
     def append(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
         """Add `rows` by column name, all or none of them.
 
-        `receipts` describe what the rows came from, such as files or pulls. They are stored first
-        but count only once the rows do, so the two can never disagree, wherever a job stops.
+        `receipts` describe what the rows came from, such as files or pulls. They count from the
+        same moment as the rows, so the two can never disagree, wherever a job stops.
         """
         if self.exists():
             schema = self.schema()
             require_schema(rows, schema, self.path)
             rows = rows.select(*schema.names)
-        write = self._begin_write(rows.schema)
-        if receipts is not None:
-            receipts.write.parquet(f"{self.path}/_receipts/{write}")
-        self._finish_write(write, rows)
+        with self._change(rows.schema) as write:
+            jobs = [lambda: self._write(write, rows)]
+            if receipts is not None:
+                jobs.append(lambda: receipts.write.parquet(f"{self.path}/_receipts/{write}"))
+            concurrently(self.spark, *jobs)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose non-null key is not stored yet, so that a repeated call adds none."""
-        self.append(without_known(rows, self.read(), key) if self.exists() else rows)
+        if self.exists():
+            rows = without_known(rows, self.read(self.periods_of(rows)), key)
+        self.append(rows)
 
     def receipts(self, schema: T.StructType) -> DataFrame:
-        """The receipts of all completed writes."""
-        writes = sorted(set(self.writes()) & set(self._receipt_folders()))
-        if not writes:
-            return empty(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/_receipts/{write}" for write in writes))
-
-    def _receipt_folders(self) -> list[str]:
-        return [name.split("/")[1] for name in self.folder.matching("_receipts/write=*")]
+        """The receipts of all committed appends; they outlive a replacement of the rows."""
+        committed = {f"_receipts/{write}" for write in self.writes()}
+        return self._scan(sorted(committed & set(self.folder.matching("_receipts/*"))), schema)
 
 
 class VersionedTable(Table):
     """A table whose periods get replaced; each is read from the newest write that holds it."""
 
-    def _current(self, names: list[str]) -> list[str]:
-        return names[-1:]
+    def partitions(self) -> dict[Period, list[str]]:
+        """The one folder that holds each period's current rows."""
+        return {period: names[-1:] for period, names in super().partitions().items()}
 
     def replace_periods(self, rows: DataFrame, also_clear: Collection[Period] = ()) -> None:
         """Replace, all at once, the periods in which `rows` fall; others stay as stored.
 
         Periods in `also_clear` are replaced even if that leaves them without rows.
         """
-        write = self._begin_write(rows.schema)
-        for period in also_clear:
-            self.folder.make_folder(f"{write}/period={period or _NULL_PARTITION}")
-        self._finish_write(write, rows)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table at once, and return it as stored."""
-        self.replace_periods(rows, also_clear=self.partitions())
-        return self.read()
-
-    def superseded(self) -> list[str]:
-        """The folders that only hold earlier versions, for a retention policy to remove."""
-        versions = self._written().values() if self.time_column else [self.writes()]
-        return sorted(f"{self.path}/{name}" for names in versions for name in names[:-1])
+        with self._change(rows.schema) as write:
+            self._write(write, rows)
+            for period in also_clear:
+                self.folder.make_folder(f"{write}/period={period or _NULL_PARTITION}")

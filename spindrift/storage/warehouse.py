@@ -7,8 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from spindrift.schemas import OBSERVATIONS, POINT_PULL, STATION_PULL, Series
-from spindrift.storage.tables import AppendTable, Grain, VersionedTable
+from spindrift.schemas import (
+    BOTH_SERIES,
+    OBSERVATIONS,
+    POINT_PULL,
+    STATION_PULL,
+    STATIONS_TABLE,
+    Series,
+)
+from spindrift.storage.tables import AppendTable, Grain, Table, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -24,32 +31,46 @@ class Warehouse:
     grain: Grain = "day"
 
     def location(self, name: str) -> str:
-        """The path of a table, saved model or stream checkpoint."""
+        """The path of a table or saved model."""
         return f"{self.root}/{name}"
 
+    def stations(self) -> Table:
+        """The configured stations."""
+        return self.small(STATIONS_TABLE)
+
     def responses(self, series: Series) -> AppendTable:
         """Everything fetched, failures included, as it came."""
-        return self.appended(f"responses_{series.name}", "pulled_at")
+        return self.appended(series.response_table, "pulled_at")
 
     def quarantine(self, series: Series) -> AppendTable:
         """The unusable responses, each with its body and the reason."""
-        return self.appended(f"quarantine_{series.name}", "pulled_at")
+        return self.appended(f"quarantined_{series.response_table}", "pulled_at")
 
     def snapshots(self, series: Series) -> AppendTable:
         """The parsed rows of every pull, sorted so that one pull is found by file statistics."""
         pull = STATION_PULL if series is OBSERVATIONS else POINT_PULL
-        return self.appended(f"snapshots_{series.name}", "pulled_at", [*pull, "row_no"])
+        return self.appended(f"pulled_{series.name}", "pulled_at", [*pull, "row_no"])
 
     def raw(self, series: Series) -> AppendTable:
         """Every row ever loaded, repeats and corrections included."""
         return self.appended(series.raw_table, series.partition_time)
 
+    def inputs(self) -> dict[str, Table]:
+        """The tables that reports and streams start from, by name."""
+        return {
+            STATIONS_TABLE: self.stations(),
+            **{series.response_table: self.responses(series) for series in BOTH_SERIES},
+            **{series.raw_table: self.raw(series) for series in BOTH_SERIES},
+        }
+
+    def small(self, name: str) -> Table:
+        """A table without partitions, which is always replaced whole."""
+        return Table(self.spark, self.location(name))
+
     def appended(self, name: str, time_column: str, sort_by: Sequence[str] = ()) -> AppendTable:
-        """A table that only grows."""
+        """A table that grows."""
         return AppendTable(self.spark, self.location(name), time_column, self.grain, sort_by)
 
-    def versioned(
-        self, name: str, time_column: str | None = None, grain: Grain | None = None
-    ) -> VersionedTable:
+    def versioned(self, name: str, time_column: str, grain: Grain | None = None) -> VersionedTable:
         """A table that is replaced whole or by period; `grain` overrides the warehouse's."""
         return VersionedTable(self.spark, self.location(name), time_column, grain or self.grain)

@@ -6,13 +6,16 @@ to the other without loading anything twice.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.plans.ingest import ingest_feeds, screen_documents
 from spindrift.plans.load import load, raw_table
 from spindrift.schemas import FEED_RESPONSES, FORECASTS, OBSERVATIONS, STATION_PULL, Series
-from spindrift.sources import documents, feeds
+from spindrift.sources import feeds
+from spindrift.sources.parquet_files import stream_landing
 from spindrift.sources.snapshots import landed_snapshots, pulled_snapshots
 from spindrift.storage.warehouse import Warehouse
 from spindrift.streaming.job import StreamJob
@@ -41,11 +44,12 @@ def feed_ingest(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
 def forecast_ingest(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     """Append the hours of each usable forecast response straight to the raw table, once."""
 
-    def take(batch: DataFrame) -> None:
-        parsed = screen_documents(warehouse, batch)
-        pulls, hours = documents.usable_documents(parsed), documents.forecast_hours(parsed)
+    def load_pulls(pulls: DataFrame, hours: DataFrame) -> None:
         load(warehouse, pulled_snapshots(FORECASTS, pulls, hours), only_new=True)
 
+    def take(batch: DataFrame) -> None:
+        screen_documents(warehouse, batch, load_pulls)
+
     return StreamJob("forecast_ingest", responses, take, raw_table(warehouse, FORECASTS))
 
 
@@ -55,4 +59,11 @@ def snapshot_load(warehouse: Warehouse, series: Series, landed: DataFrame) -> St
     def take(batch: DataFrame) -> None:
         load(warehouse, landed_snapshots(series, batch), only_new=True)
 
-    return StreamJob("snapshot_load", landed.drop("file_columns"), take, raw_table(warehouse, series))
+    table = raw_table(warehouse, series)
+    return StreamJob("snapshot_load", landed.drop("file_columns"), take, table)
+
+
+def watch(warehouse: Warehouse, series: Series, folder: str) -> StreamJob:
+    """Like `snapshot_load`, for the Parquet files that appear anywhere below a folder."""
+    landed = stream_landing(warehouse.spark, folder, series, series.file_prefix)
+    return replace(snapshot_load(warehouse, series, landed), name="landing_folder")

@@ -27,9 +27,9 @@ def current_conditions(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 
 def latest_forecast(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """The newest issue for each point and hour; reloading an older issue never displaces it."""
-    key = (*POINT, "valid_time")
-    rows = with_whole_key(FORECASTS, raw).select(*key, "forecast_issued_at", *VARIABLES, *LOAD_ORDER)
-    return _latest_rows(warehouse, "live_forecasts", rows, key, ("forecast_issued_at", *LOAD_ORDER))
+    key, order = (*POINT, "valid_time"), ("forecast_issued_at", *LOAD_ORDER)
+    rows = with_whole_key(FORECASTS, raw).select(*key, *order, *VARIABLES)
+    return _latest_rows(warehouse, "live_forecasts", rows, key, order)
 
 
 def hourly_heights(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
@@ -53,7 +53,8 @@ def hourly_heights(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     hours = _table_like(warehouse, "live_hourly_heights", "hour_start", summarise([]))
 
     def take(batch: DataFrame) -> None:
-        hours.replace_periods(summarise(merge_latest(readings, batch, OBSERVATIONS.key, LOAD_ORDER)))
+        touched = merge_latest(readings, batch, OBSERVATIONS.key, LOAD_ORDER)
+        hours.replace_periods(summarise(touched))
 
     return StreamJob("hourly_heights", rows, take, hours)
 

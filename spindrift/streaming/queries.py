@@ -16,14 +16,14 @@ from spindrift.streaming import alerts, intake, live
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge weather and wave responses as they arrive."""
     data = Dataset(spark, data_dir)
-    job = intake.feed_ingest(data.scratch_warehouse(), data.stream("buoy_feeds"))
+    job = intake.feed_ingest(data.scratch_warehouse(), data.stream(OBSERVATIONS.response_table))
     return job.drain().drop("row_no", "wtmp_dup", "pull_stamp")
 
 
 def stream_forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the hours of forecast responses to the raw table as they arrive."""
     data = Dataset(spark, data_dir)
-    job = intake.forecast_ingest(data.scratch_warehouse(), data.stream("forecast_documents"))
+    job = intake.forecast_ingest(data.scratch_warehouse(), data.stream(FORECASTS.response_table))
     return job.drain().select(*FORECASTS.key, "_row_no", *FORECASTS.values)
 
 

@@ -21,7 +21,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files), union_by_name=True).to_view(name)
         return connection.sql(with_shared_relations(sql)).to_arrow_table()
 
 
