@@ -25,6 +25,7 @@ from spindrift.functions.values import all_present
 from spindrift.operators.ordered import highest, lowest, running, total, trailing, week_chunks
 from spindrift.operators.quantiles import exact_quantiles
 from spindrift.operators.runs import Runs
+from spindrift.operators.shape import union_tagged
 
 HIGH_WAVES_M = 2.0
 EULER_GAMMA = 0.5772156649
@@ -36,20 +37,15 @@ def station_coverage(observation_keys: DataFrame, stations: DataFrame) -> DataFr
     Only keys matter, so the input may be raw rows. Nulls in a key group together and count.
     """
     time = F.col("timestamp")
-    observed = (
-        observation_keys.select("station_id", time)
-        .distinct()
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("observations"),
-            F.min(time).alias("earliest"),
-            F.max(time).alias("latest"),
-            F.count_distinct(time.cast("date")).alias("days_observed"),
-        )
+    observed = observation_keys.select("station_id", time).distinct()
+    entries = union_tagged("entry", {"observed": observed, "listed": stations.select("station_id")})
+    return entries.groupBy("station_id").agg(
+        F.bool_or(F.col("entry") == "listed").alias("listed"),
+        F.count_if(F.col("entry") == "observed").alias("observations"),
+        F.min(time).alias("earliest"),
+        F.max(time).alias("latest"),
+        F.count_distinct(time.cast("date")).alias("days_observed"),
     )
-    listed = stations.select("station_id", F.lit(True).alias("listed"))
-    absent = {"listed": False, "observations": 0, "days_observed": 0}
-    return listed.join(observed, "station_id", "full").fillna(absent)
 
 
 def hourly(observations: DataFrame) -> DataFrame:

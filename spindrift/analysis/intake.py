@@ -62,7 +62,8 @@ def header_changes(responses: DataFrame) -> DataFrame:
 def wave_disagreement(responses: DataFrame) -> DataFrame:
     """Per station and field of both feeds: what preferring the wave feed changes or loses."""
     shared = [name.lower() for name in feeds.SHARED_FIELDS]
-    matches = feeds.match_lines(feeds.usable_lines(feeds.parse_lines(responses)), shared)
+    lines = feeds.usable_lines(feeds.parse_lines(responses))
+    matches = feeds.with_weather(lines, shared).where(F.isnotnull("partner_no"))
     per_field = [
         F.struct(
             F.lit(field).alias("field_name"),

@@ -14,6 +14,7 @@ from spindrift.functions.errors import correlation
 from spindrift.functions.time import HOUR, period_number, period_start
 from spindrift.functions.values import all_present
 from spindrift.operators.components import connected_components
+from spindrift.operators.joins import measured
 from spindrift.operators.latest import top_per_key
 from spindrift.operators.nearby import join_within
 from spindrift.schemas import POINT
@@ -27,7 +28,7 @@ def neighbours(stations: DataFrame, radius_km: float) -> DataFrame:
     """Each `station_id` with every `neighbour` within the radius, itself included."""
     others = stations.select(F.col("station_id").alias("neighbour"), *POINT)
     near = join_within(stations.select("station_id", *POINT), others, radius_km)
-    return near.select("station_id", "neighbour")
+    return measured(near.select("station_id", "neighbour"))
 
 
 def nearest_stations(

@@ -21,7 +21,7 @@ def parse_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per usable pull, the lines in each feed and the rows that their merge keeps."""
     lines = feeds.parse_lines(Dataset(spark, data_dir).feeds)
-    return feeds.usable_pulls(feeds.summarise_pulls(lines))
+    return feeds.line_counts(feeds.merge_pulls(lines))
 
 
 def feed_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,10 +273,12 @@ def approx_distinct_forecast_keys(spark: SparkSession, data_dir: str) -> DataFra
     return sketches.forecast_repeats(StagedDataset(spark, data_dir).keyed(FORECASTS))
 
 
-def approx_height_percentiles_by_coast(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_height_percentiles_by_coast(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Store a sketch per station and month, and estimate height percentiles from those."""
     data = StagedDataset(spark, data_dir)
-    table = data.scratch_warehouse().small("height_summaries")
+    table = data.warehouse(into).small("height_summaries")
     stored = table.replace(sketches.height_summaries(data.observations, data.stations))
     return sketches.height_percentiles(stored)
 

@@ -17,17 +17,12 @@ from spindrift.functions.errors import correlation, error, mean_absolute, root_m
 from spindrift.functions.time import HOUR, MINUTE, elapsed, hour_floor, month_start
 from spindrift.functions.values import all_present, at_least_zero
 from spindrift.models.staged_dataset import issued_ahead
+from spindrift.operators.joins import measured
 from spindrift.operators.latest import top_per_key
-from spindrift.operators.ordered import (
-    highest,
-    running,
-    total,
-    trailing,
-    value_chunks,
-    week_chunks,
-)
-from spindrift.operators.shape import union_all
+from spindrift.operators.ordered import highest, running, total, trailing, value_chunks, week_chunks
+from spindrift.operators.shape import union_all, union_tagged
 from spindrift.schemas import FORECASTS, POINT, TEXT_MEASURES
+from spindrift.session import checkpoint
 
 # The buoy measure that each forecast variable predicts.
 COUNTERPARTS = {
@@ -189,57 +184,51 @@ def hour_only_accuracy(forecasts: DataFrame, observations: DataFrame) -> DataFra
     """Score every forecast against every observation of its hour, wherever either is.
 
     For one site this summarises the accuracy mart; over many it is the baseline that knows
-    nothing of place. The pairs are never formed. With an hour's distinct heights in order, each
-    differs from all smaller ones of the other side by its height times their count, less their
-    sum, so running totals give the exact absolute error.
+    nothing of place. The pairs are never formed: equal heights are counted, pooled into bands of
+    heights, and the bands pooled into hours, each time keeping the exact absolute error.
     """
     height, predicted, seen = F.col("height"), F.col("predicted"), F.col("seen")
-
-    def tally(rows: DataFrame, hour: Column, value: str, is_forecast: bool) -> DataFrame:
-        return rows.select(
-            hour.alias("valid_time"),
-            F.col(value).isNotNull().alias("has_height"),
-            F.coalesce(value, F.lit(0.0)).alias("height"),
-            F.lit(int(is_forecast)).alias("predicted"),
-            F.lit(int(not is_forecast)).alias("seen"),
-        )
-
+    hour = hour_floor(F.col("timestamp")).alias("valid_time")
+    sides = {
+        "predicted": forecasts.select("valid_time", F.col("wave_height").alias("height")),
+        "seen": observations.select(hour, F.col("wvht").alias("height")),
+    }
     heights = (
-        tally(forecasts, F.col("valid_time"), "wave_height", True)
-        .union(tally(observations, hour_floor(F.col("timestamp")), "wvht", False))
+        union_tagged("side", sides)
         .where(all_present("valid_time"))
-        .groupBy("valid_time", "has_height", "height")
-        .agg(F.sum(predicted).alias("predicted"), F.sum(seen).alias("seen"))
+        .groupBy("valid_time", "height")
+        .agg(*(F.count_if(F.col("side") == side).alias(f"all_{side}") for side in sides))
+        .withColumns({side: F.when(height.isNotNull(), F.col(f"all_{side}")) for side in sides})
+        .withColumns({f"{side}_sum": F.col(side) * height for side in sides})
+        .withColumns({"distance": F.lit(0.0), "band": value_chunks("height", resolution=4)})
     )
-    ranked = running(
-        heights,
-        ["valid_time", "has_height"],
-        ["height"],
-        value_chunks("height", resolution=8),
-        before={
-            "predicted_below": total(predicted),
-            "predicted_sum": total(predicted * height),
-            "seen_below": total(seen),
-            "seen_sum": total(seen * height),
-        },
+    bands = _pool_heights(heights, ["valid_time", "band"], "height")
+    hours = _pool_heights(bands, ["valid_time"], "band").select(
+        "valid_time",
+        (F.col("all_predicted") * F.col("all_seen")).alias("pairs"),
+        F.coalesce(predicted * seen, F.lit(0)).alias("scored_pairs"),
+        (F.try_divide("seen_sum", seen) - F.try_divide("predicted_sum", predicted)).alias("bias_m"),
+        F.try_divide("distance", predicted * seen).alias("mae_m"),
     )
-    underestimates = seen * (height * F.col("predicted_below") - F.col("predicted_sum"))
-    overestimates = predicted * (height * F.col("seen_below") - F.col("seen_sum"))
+    return hours.where(F.col("pairs") > 0)
 
-    def scored(value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("has_height"), value)), F.lit(0))
 
-    def mean_height(count: Column) -> Column:
-        return F.try_divide(scored(count * height), scored(count))
+def _pool_heights(pools: DataFrame, key: list[str], order: str) -> DataFrame:
+    """Merge each key's pools, which hold ever greater heights along `order`.
 
-    scored_pairs = scored(predicted) * scored(seen)
-    per_hour = ranked.groupBy("valid_time").agg(
-        (F.sum(predicted) * F.sum(seen)).alias("pairs"),
-        scored_pairs.alias("scored_pairs"),
-        (mean_height(seen) - mean_height(predicted)).alias("bias_m"),
-        F.try_divide(scored(underestimates + overestimates), scored_pairs).alias("mae_m"),
-    )
-    return per_hour.where(F.col("pairs") > 0)
+    A pool has the count and sum of each side's heights, and the total `distance` between the two
+    sides. Its heights exceed all those of the pools before it, so their distance from those
+    follows from the counts and sums alone.
+    """
+    lower = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def excess(side: str, other: str) -> Column:
+        count_below, sum_below = F.sum(other).over(lower), F.sum(f"{other}_sum").over(lower)
+        return F.coalesce(F.col(f"{side}_sum") * count_below - F.col(side) * sum_below, F.lit(0.0))
+
+    distance = F.col("distance") + excess("seen", "predicted") + excess("predicted", "seen")
+    totals = (F.sum(name).alias(name) for name in pools.drop(*key, order).columns)
+    return pools.withColumn("distance", distance).groupBy(key).agg(*totals)
 
 
 def skill_against_persistence(
@@ -265,7 +254,7 @@ def skill_against_persistence(
     forecast = root_mean_square(F.col("error_m"))
     persistence = root_mean_square(error(F.col("wvht"), F.col("baseline")))
     return (
-        scored.join(baselines, _STATION_ISSUE)
+        scored.join(measured(baselines), _STATION_ISSUE)
         .groupBy("lead_time_hours")
         .agg(
             F.count("*").alias("pairs"),
@@ -285,22 +274,20 @@ def verification_coverage(
     """
     point, hour = list(POINT), [*POINT, "valid_time"]
     places = stations.select("station_id", *POINT)
-    station_hours = observation_keys.groupBy(
-        "station_id", hour_floor(F.col("timestamp")).alias("valid_time")
-    ).agg(F.max("timestamp").alias("seen_at"))
-    observed = station_hours.join(places, "station_id").groupBy(hour).agg(
-        F.max("seen_at").alias("seen_at")
+    observed = checkpoint(
+        observation_keys.join(places, "station_id")
+        .groupBy(*POINT, hour_floor(F.col("timestamp")).alias("valid_time"))
+        .agg(F.max("timestamp").alias("seen_at"))
     )
-    last_seen = station_hours.groupBy("station_id").agg(F.max("seen_at").alias("last_seen"))
-    sites = (
-        places.join(last_seen, "station_id", "left")
+    sites = measured(
+        union_all([places, observed])
         .groupBy(point)
-        .agg(F.count("*").alias("stations"), F.max("last_seen").alias("last_seen"))
+        .agg(F.count("station_id").alias("stations"), F.max("seen_at").alias("last_seen"))
     )
     per_hour = (
         forecast_keys.groupBy(hour)
         .agg(F.count_distinct("forecast_issued_at").alias("forecasts"))
-        .join(observed, hour, "left")
+        .join(observed.hint("shuffle_hash"), hour, "left")
         .join(sites, point, "left")
     )
     state = (
@@ -343,7 +330,7 @@ def daily_peak_errors(
     predicted = peaks(coming, issue, "valid_time", "wave_height", min_forecast_hours).alias("f")
     seen = peaks(observations, ["station_id"], "timestamp", "wvht", min_readings)
     located = seen.join(stations.select("station_id", *POINT), "station_id").alias("o")
-    return predicted.join(located, [*POINT, "peak_date"]).select(
+    return predicted.join(located.hint("shuffle_hash"), [*POINT, "peak_date"]).select(
         *_STATION_ISSUE,
         "peak_date",
         F.col("f.m").alias("forecast_peak_m"),
@@ -420,7 +407,7 @@ def trailing_bias_correction(
         )
     )
     predictions = issued_ahead(forecasts).where(all_present("wave_height"))
-    return predictions.join(biases, [*POINT, "forecast_issued_at"]).select(
+    return predictions.join(measured(biases), [*POINT, "forecast_issued_at"]).select(
         *_STATION_ISSUE,
         "valid_time",
         "history_pairs",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -73,9 +74,9 @@ def _init(spark: SparkSession, options: Options) -> None:
         listed = spark.read.load(options.stations, "csv" if is_csv else "parquet", header=True)
         print(f"stations: {warehouse.stations().replace(conform(listed, STATIONS)).count()}")
     for series in BOTH_SERIES:
-        load.raw_table(warehouse, series)
         if options.adopt:
             load.adopt(warehouse, series, Dataset(spark, options.adopt).raw(series))
+        print(f"{series.raw_table}: {load.raw_table(warehouse, series).read().count()}")
 
 
 def _fetch(spark: SparkSession, options: Options) -> None:
@@ -160,7 +161,9 @@ def _sql(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query over a folder of input tables or a warehouse."""
-    _emit(named_queries()[options.name](spark, options.folder), options)
+    query = named_queries()[options.name]
+    stores = "into" in inspect.signature(query).parameters
+    _emit(query(spark, options.folder, **({"into": options.into} if stores else {})), options)
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
@@ -224,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_init)
     option("--stations", help="the station list, as Parquet or as a .csv file with a header")
-    option("--adopt", metavar="FOLDER", help="a folder of input tables whose raw rows to copy")
+    option("--adopt", metavar="FOLDER", help="start new raw tables as copies of those there")
     option("--grain", choices=["day", "month"], default="day", help="the size of a partition")
 
     option = command(_fetch, _pull_time_options)
@@ -254,6 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_query, _output_options, warehouse=False)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     option("folder", help="a folder of input tables, or a warehouse")
+    option("--into", help="a warehouse for what the query stores; by default a scratch one")
     return parser
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spindrift.functions.errors import root_mean_square, varies
 from spindrift.functions.values import at_least_zero
+from spindrift.operators.joins import measured, sized
 from spindrift.operators.latest import top_per_key
 from spindrift.operators.shape import union_all
 from spindrift.session import checkpoint
@@ -182,12 +183,13 @@ def _until_settled(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], max_steps: int
 ) -> DataFrame:
     """Apply `step` to the rows that it has not marked `settled`; return every row's last state."""
-    finished = []
+    finished, state = [], measured(state)
     for _ in range(max_steps):
         stepped = checkpoint(step(state))
         finished.append(stepped.where("settled"))
-        state = stepped.where(~F.col("settled").eqNullSafe(True))
-        if state.isEmpty():
+        unsettled = stepped.where(~F.col("settled").eqNullSafe(True))
+        if not (remaining := unsettled.count()):
             return union_all(finished)
+        state = sized(unsettled, remaining)
     log.warning("Some stations did not settle in %d steps and keep their last fit.", max_steps)
-    return union_all([*finished, state])
+    return union_all([*finished, unsettled])

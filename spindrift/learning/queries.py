@@ -1,7 +1,8 @@
 """The calibrations and learned models over a folder of input tables.
 
 A model learns from the first three quarters of each station's record and returns its predictions
-for the rest. It is saved, with its held-out scores, in a new warehouse in the shared folder.
+for the rest. It is saved, with its held-out scores, in the warehouse at `into`, or else in a new
+one in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from spindrift.learning import calibration, heights, nowcast, regimes, steepness
 from spindrift.learning.holdout import mark_held_out, station_cuts
 from spindrift.models.staged_dataset import StagedDataset
 from spindrift.models.staging import publish
+from spindrift.operators.joins import measured
 from spindrift.schemas import OBSERVATIONS, PAIR_KEY
 from spindrift.session import checkpoint, concurrently
 from spindrift.storage.warehouse import Warehouse
@@ -23,10 +25,10 @@ from spindrift.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def linear_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_calibration(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Write the line from forecast to observed height per station and lead day, and return it."""
     data = StagedDataset(spark, data_dir)
-    table = data.scratch_warehouse().small("linear_calibration")
+    table = data.warehouse(into).small("linear_calibration")
     return table.replace(calibration.linear_calibration(data.scored_pairs))
 
 
@@ -40,26 +42,28 @@ def robust_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.robust_calibration(StagedDataset(spark, data_dir).scored_pairs)
 
 
-def learned_height_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_height_correction(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Corrected wave heights for the held-out pairs."""
-    model, _, held_out = _height_model(StagedDataset(spark, data_dir))
+    model, _, held_out = _height_model(StagedDataset(spark, data_dir), into)
     corrected = model.correct(held_out)
     _report(model.warehouse, "height_correction_scores", heights.score_correction(corrected))
     return corrected.select(*PAIR_KEY, "observed_m", "raw_m", "corrected_m")
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """90 percent ranges of wave height for the held-out pairs."""
-    model, training, held_out = _height_model(StagedDataset(spark, data_dir))
+    model, training, held_out = _height_model(StagedDataset(spark, data_dir), into)
     model.learn_errors(training)
     ranged = model.with_range(held_out)
     _report(model.warehouse, "height_range_scores", heights.score_ranges(ranged))
     return ranged.select(*PAIR_KEY, "observed_m", "raw_m", "low_m", "high_m")
 
 
-def high_wave_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_wave_probability(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """The probability of waves of two metres or more for the held-out pairs."""
-    model, training, held_out = _height_model(StagedDataset(spark, data_dir))
+    model, training, held_out = _height_model(StagedDataset(spark, data_dir), into)
     model.learn_errors(training)
     predicted = model.with_probability(held_out, HIGH_WAVES_M)
     scores = heights.score_probabilities(predicted, HIGH_WAVES_M)
@@ -72,10 +76,10 @@ def high_wave_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def steepness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def steepness_classifier(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Predicted steepness for the held-out observations and all without a known label."""
     data = StagedDataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
     labelled = steepness.labelled(data.observations)
     rows = checkpoint(mark_held_out(labelled, _cuts(data), F.col("timestamp")))
     model = steepness.learn(rows.where(~F.col("held_out")))
@@ -88,10 +92,10 @@ def steepness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(*OBSERVATIONS.key, "known_label", "predicted_label")
 
 
-def height_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+def height_nowcast(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Wave heights six hours ahead of the held-out hours, from observations alone."""
     data = StagedDataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
     verifiable = nowcast.examples(data.observations).where(F.isnotnull("actual_m"))
     rows = checkpoint(verifiable.join(_cuts(data), "station_id"))
     model = nowcast.learn(nowcast.known_by(rows, "cut"))
@@ -104,30 +108,33 @@ def height_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted
 
 
-def sea_state_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sea_state_regimes(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Each observation's sea state, one of six; their centres and sizes are written as well."""
     data = StagedDataset(spark, data_dir)
     assigned = regimes.assign_regimes(data.observations)
-    _report(data.scratch_warehouse(), "sea_state_centres", regimes.describe_regimes(assigned))
+    _report(data.warehouse(into), "sea_state_centres", regimes.describe_regimes(assigned))
     return assigned.select(*OBSERVATIONS.key, "regime")
 
 
 def _cuts(data: StagedDataset) -> DataFrame:
-    return station_cuts(data.keyed(OBSERVATIONS))
+    return measured(station_cuts(data.keyed(OBSERVATIONS)))
 
 
-def _height_model(data: StagedDataset) -> tuple[heights.HeightModel, DataFrame, DataFrame]:
+def _height_model(
+    data: StagedDataset, into: str | None
+) -> tuple[heights.HeightModel, DataFrame, DataFrame]:
     """A newly learned height correction, the pairs that it learned from, and the held-out ones."""
     named = data.scored_pairs.withColumnsRenamed({"wvht": "observed_m", "wave_height": "raw_m"})
     pairs = named.select(*PAIR_KEY, "lead_day", "observed_m", "raw_m")
     marked = checkpoint(mark_held_out(pairs, _cuts(data), F.col("observed_at")))
     training = marked.where(~F.col("held_out"))
-    model = heights.HeightModel(data.scratch_warehouse())
+    model = heights.HeightModel(data.warehouse(into))
     model.learn_correction(training)
     return model, training, marked.where("held_out")
 
 
 def _report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
     """Store a model's figures beside it, and publish them as the view `name`."""
-    publish(name, warehouse.small(name).replace(figures))
-    log.info("Published %s from %s", name, warehouse.root)
+    stored = publish(name, warehouse.small(name).replace(figures))
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s in %s: %s", name, warehouse.root, stored.collect())

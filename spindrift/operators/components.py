@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindrift.operators.joins import sized
 from spindrift.session import checkpoint
 
 
@@ -19,21 +20,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `nodes` has a unique bigint column `node`, and `edges` the undirected pairs `a` and `b`.
     """
-    steps: list[DataFrame] = []
+    steps: list[tuple[DataFrame, int]] = []
     edges = checkpoint(_without_repeats(edges))
-    while not edges.isEmpty():
-        leaders = checkpoint(_choose_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        edges = checkpoint(_without_repeats(_follow(_follow(edges, "a", leaders), "b", leaders)))
+    while edge_count := edges.count():
+        leaders, most_nodes = checkpoint(_choose_leaders(edges, seed=len(steps))), 2 * edge_count
+        steps.append((leaders, most_nodes))
+        for end in ("a", "b"):
+            edges = _follow(edges, end, leaders, most_nodes)
+        edges = checkpoint(_without_repeats(edges))
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not steps:
         return labelled
     # Resolving from the last, smallest step backwards keeps the total work linear in the nodes.
     final = steps.pop()
-    for leaders in reversed(steps):
-        final = _follow(leaders, "leader", final)
-    return _follow(labelled, "component", final)
+    for leaders, most_nodes in reversed(steps):
+        final = _follow(leaders, "leader", *final), most_nodes
+    return _follow(labelled, "component", *final)
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -50,8 +53,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, most_nodes: int) -> DataFrame:
     """Replace the node ids in `column` by their leaders, where they have one."""
     moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved"))
-    moved = rows.join(moves, column, "left")
+    moved = rows.join(sized(moves, most_nodes), column, "left")
     return moved.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)

@@ -1,4 +1,4 @@
-"""Resolving repeated keys: keeping the latest row, skipping known keys, and merging changes."""
+"""Resolving repeated keys: keeping the top rows of each, and merging changes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindrift.functions.values import all_of
+from spindrift.operators.joins import join_null_safe
 
 
 def top_per_key(
@@ -27,26 +27,6 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return top_per_key(rows, key, [F.desc(column) for column in order], 1, "_place").drop("_place")
 
 
-def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose non-null key is not in `known`.
-
-    `known` is usually a long history and `rows` a small batch. The history is first cut down to
-    the batch's keys, which lets Spark scan it in place whenever the batch is small enough.
-    """
-    relevant = known.select(*key).join(rows.select(*key).distinct(), list(key), "left_semi")
-    return rows.join(relevant, list(key), "left_anti").select(*rows.columns)
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Like `left.join(right, key, how)`, except that a null in the key matches null."""
-    twins = {name: f"_right_{name}" for name in key}
-    same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
-    return joined.drop(*twins.values())
-
-
 def merge_changes(
     target: DataFrame, changes: DataFrame, key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.functions.time import as_utc, run_id, time_literal, utc_now
-from spindrift.operators.latest import without_known
+from spindrift.operators.joins import without_known
 from spindrift.schemas import INPUT_TABLES, POINT, VARIABLES, Series
 from spindrift.sources.feeds import FEEDS
 from spindrift.sources.http import Client

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift import schemas
-from spindrift.operators.latest import without_known
+from spindrift.functions.values import all_of
+from spindrift.operators.joins import without_known
 from spindrift.schemas import FORECASTS, LONG, OBSERVATIONS, POINT_PULL, STATION_PULL, Series
-from spindrift.session import cached, checkpoint, concurrently
+from spindrift.session import checkpoint, concurrently
 from spindrift.sources import documents, feeds
 from spindrift.sources.snapshots import Snapshots, pulled_snapshots
 from spindrift.storage.warehouse import Warehouse
@@ -66,6 +68,17 @@ def saved_snapshots(warehouse: Warehouse, series: Series) -> Snapshots:
     return pulled_snapshots(series, saved_pulls(warehouse, series), rows)
 
 
+def find_snapshot(warehouse: Warehouse, series: Series, stamp: str, **site: object) -> DataFrame:
+    """The rows of one pull, by its stamp and its `station_id`, or `latitude` and `longitude`.
+
+    Only the partition of the pull's date is opened.
+    """
+    table = warehouse.snapshots(series)
+    same_period = table.read([table.period_holding(datetime.fromisoformat(stamp).date())])
+    wanted = {"pull_stamp": stamp, **site}
+    return same_period.where(all_of(F.col(name) == value for name, value in wanted.items()))
+
+
 def ingest_feeds(
     warehouse: Warehouse, responses: DataFrame, quarantine_absent: bool = True
 ) -> IngestReport:
@@ -75,17 +88,17 @@ def ingest_feeds(
     """
     fresh = without_known(responses, saved_pulls(warehouse, OBSERVATIONS), STATION_PULL)
     snapshots = warehouse.snapshots(OBSERVATIONS)
-    with cached(feeds.parse_lines(fresh)) as lines:
-        summary = checkpoint(feeds.summarise_pulls(lines))
-        counted = feeds.usable_pulls(summary).withColumnRenamed("merged_rows", "row_count")
-        saved = counted.select(*_SAVED_PULLS[OBSERVATIONS].names)
-        rejected = feeds.rejected_responses(summary)
-        kept = rejected if quarantine_absent else rejected.where(F.col("reason") != "absent")
-        concurrently(
-            warehouse.spark,
-            lambda: snapshots.append(feeds.merge_feeds(lines), receipts=saved),
-            lambda: quarantine_feeds(warehouse, kept, responses),
-        )
+    pulls = checkpoint(feeds.merge_pulls(feeds.parse_lines(fresh)))
+
+    counted = feeds.line_counts(pulls).withColumnRenamed("merged_rows", "row_count")
+    saved = counted.select(*_SAVED_PULLS[OBSERVATIONS].names)
+    rejected = feeds.rejected_responses(pulls)
+    kept = rejected if quarantine_absent else rejected.where(F.col("reason") != "absent")
+    concurrently(
+        warehouse.spark,
+        lambda: snapshots.append(feeds.snapshot_rows(pulls), receipts=saved),
+        lambda: quarantine_feeds(warehouse, kept, responses),
+    )
     return IngestReport(saved, rejected)
 
 

@@ -1,7 +1,8 @@
 """The batch jobs run over a folder of input tables.
 
-Each works in a new warehouse in the session's shared folder, leaves the input as it is, and
-returns what it finds in the stored tables afterwards.
+Each leaves its input as it is and returns what it finds in the stored tables afterwards. It works
+in the warehouse at `into`, carrying on from what is stored there, or else in a new one in the
+session's shared folder.
 """
 
 from __future__ import annotations
@@ -27,55 +28,61 @@ from spindrift.sources.snapshots import Snapshots, landed_snapshots, row_columns
 log = logging.getLogger(__name__)
 
 
-def ingest_buoy_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_buoy_feeds(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Save each pull's merged weather and wave lines, and return the saved rows."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
     log.info("Ingested feeds: %s", ingest.ingest_feeds(warehouse, data.feeds))
     return warehouse.snapshots(OBSERVATIONS).read().drop("row_no")
 
 
-def ingest_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_forecast_documents(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Save each forecast response's hours, and return the saved rows."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
     log.info("Ingested forecasts: %s", ingest.ingest_documents(warehouse, data.documents))
     return warehouse.snapshots(FORECASTS).read()
 
 
-def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_rejects(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Quarantine every unusable or absent text response, and return the reasons."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
-    summary = feeds.summarise_pulls(feeds.parse_lines(data.feeds))
-    ingest.quarantine_feeds(warehouse, checkpoint(feeds.rejected_responses(summary)), data.feeds)
+    warehouse = data.warehouse(into)
+    pulls = feeds.judge_pulls(feeds.parse_lines(data.feeds))
+    ingest.quarantine_feeds(warehouse, checkpoint(feeds.rejected_responses(pulls)), data.feeds)
     quarantined = warehouse.quarantine(OBSERVATIONS).read()
     return quarantined.select(*feeds.RESPONSE_KEY, "reason", "line_no")
 
 
-def load_buoy_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all observation snapshots into an empty raw table, and return its rows."""
-    return _load_into_empty(Dataset(spark, data_dir), OBSERVATIONS)
+def load_buoy_snapshots(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+    """Append all observation snapshots to the raw table, and return its rows."""
+    return _load(Dataset(spark, data_dir), OBSERVATIONS, into)
 
 
-def load_forecast_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all forecast snapshots into an empty raw table, and return its rows."""
-    return _load_into_empty(Dataset(spark, data_dir), FORECASTS)
+def load_forecast_snapshots(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
+    """Append all forecast snapshots to the raw table, and return its rows."""
+    return _load(Dataset(spark, data_dir), FORECASTS, into)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Load all snapshots on top of copies of the raw tables; return totals and coverage."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
     for_each(spark, lambda series: load.adopt(warehouse, series, data.raw(series)), BOTH_SERIES)
     reports = load.load_all(warehouse, [_landed(data, series) for series in BOTH_SERIES])
     return load.summarise_load(spark, reports)
 
 
-def incremental_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_snapshot_load(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Load new files halfway through the arrivals, at their end and again; describe each file."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
 
     def load_as_arrived(series: Series) -> DataFrame:
         landed = data.landed(series)
@@ -88,10 +95,12 @@ def incremental_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_source(spark, load_as_arrived)
 
 
-def reload_snapshots_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_snapshots_twice(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Load every file twice, as after a failed run: the raw rows double and staging stays."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
 
     def load_and_measure(series: Series, run_no: int) -> DataFrame:
         load.load(warehouse, _landed(data, series))
@@ -110,18 +119,18 @@ def newest_snapshot_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(Dataset(spark, data_dir), OBSERVATIONS).winners()
 
 
-def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_models(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Build and publish the five models, and return a summary of each."""
     data = Dataset(spark, data_dir)
     raw = {series: data.read_as_stored(series.raw_table) for series in BOTH_SERIES}
-    build.build_models(data.scratch_warehouse(), raw, data.stations)
+    build.build_models(data.warehouse(into), raw, data.stations)
     return build.summarise_models(spark)
 
 
-def feeds_to_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeds_to_accuracy(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Run the whole chain from the fetched responses, and return the accuracy mart."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
     responses = {OBSERVATIONS: data.feeds, FORECASTS: data.documents}
     report = end_to_end.run(warehouse, responses, data.stations)
     for test in report.tests.collect():
@@ -130,40 +139,44 @@ def feeds_to_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.model_table(warehouse, marts.ACCURACY_MART).read()
 
 
-def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_observations(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Store the current observations, merge the landed snapshots in, and return the table."""
     data = Dataset(spark, data_dir)
-    table = data.scratch_warehouse().versioned("current_observations", "timestamp")
-    table.replace(stage(OBSERVATIONS, data.raw(OBSERVATIONS)))
+    table = data.warehouse(into).versioned("current_observations", "timestamp")
+    table.initialise(stage(OBSERVATIONS, data.raw(OBSERVATIONS)))
     return upkeep.upsert(table, _landed(data, OBSERVATIONS).current_rows(), OBSERVATIONS.key)
 
 
-def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_forecasts(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Store the forecasts loaded within an hour of issue, merge the rest in, return the table."""
     data = Dataset(spark, data_dir)
     raw = data.raw(FORECASTS)
     is_prompt = (F.col("_loaded_at") <= F.col("forecast_issued_at") + F.lit(HOUR)).eqNullSafe(True)
-    table = data.scratch_warehouse().versioned("current_forecasts", "forecast_issued_at")
-    table.replace(stage(FORECASTS, raw.where(is_prompt)))
+    table = data.warehouse(into).versioned("current_forecasts", "forecast_issued_at")
+    table.initialise(stage(FORECASTS, raw.where(is_prompt)))
     return upkeep.upsert(table, stage(FORECASTS, raw.where(~is_prompt)), FORECASTS.key)
 
 
-def refresh_accuracy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_accuracy_changes(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Store the accuracy mart, refresh it with the landed snapshots, and return what changed."""
     data = StagedDataset(spark, data_dir)
     forecasts = marts.forecasts(data.forecasts)
     conditions = marts.metric_conditions(data.observations)
-    table = build.model_table(data.scratch_warehouse(), marts.ACCURACY_MART)
-    table.replace(marts.accuracy(forecasts, conditions, data.stations))
+    table = build.model_table(data.warehouse(into), marts.ACCURACY_MART)
+    table.initialise(marts.accuracy(forecasts, conditions, data.stations))
     corrections = _landed(data, OBSERVATIONS).current_rows()
     return upkeep.refresh_accuracy(table, forecasts, corrections, data.stations)
 
 
-def backfill_condition_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_condition_days(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Store conditions by date, rewrite the dates that snapshots touch, and describe each date."""
     data = StagedDataset(spark, data_dir)
-    table = data.scratch_warehouse().versioned(marts.METRIC_CONDITIONS_MART, "timestamp", "day")
-    before = table.replace(marts.metric_conditions(data.observations))
+    table = data.warehouse(into).versioned(marts.METRIC_CONDITIONS_MART, "timestamp", "day")
+    before = table.initialise(marts.metric_conditions(data.observations))
     touched = upkeep.backfill_conditions(table, _landed(data, OBSERVATIONS).current_rows())
 
     is_after = F.col("state") == "after"
@@ -177,10 +190,10 @@ def backfill_condition_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_raw_tables(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Write copies of the raw tables with only their current rows; describe each month."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(into)
 
     def compact(series: Series) -> DataFrame:
         raw = data.raw(series)
@@ -197,10 +210,10 @@ def compact_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_source(spark, compact)
 
 
-def observation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_versions(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Write the correction history of every observation, and return it."""
     data = Dataset(spark, data_dir)
-    table = data.scratch_warehouse().versioned("observation_versions", "timestamp")
+    table = data.warehouse(into).versioned("observation_versions", "timestamp")
     return table.replace(upkeep.observation_history(data.raw(OBSERVATIONS)))
 
 
@@ -208,8 +221,8 @@ def _landed(data: Dataset, series: Series) -> Snapshots:
     return landed_snapshots(series, data.landed(series))
 
 
-def _load_into_empty(data: Dataset, series: Series) -> DataFrame:
-    warehouse = data.scratch_warehouse()
+def _load(data: Dataset, series: Series, into: str | None) -> DataFrame:
+    warehouse = data.warehouse(into)
     log.info("Loaded %s: %s", series.name, load.load(warehouse, _landed(data, series)))
     return warehouse.raw(series).read().select(*row_columns(series))
 

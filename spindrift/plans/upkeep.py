@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
-from spindrift.operators.latest import join_null_safe, keep_latest, merge_changes
+from spindrift.operators.joins import join_null_safe
+from spindrift.operators.latest import keep_latest, merge_changes
 from spindrift.operators.ordered import running, total, week_chunks
 from spindrift.operators.runs import Runs
 from spindrift.schemas import LOAD_ORDER, MEASURES, OBSERVATIONS, PAIR_KEY, Series

@@ -14,6 +14,8 @@ from spindrift.storage.folders import Folder
 from spindrift.storage.tables import Table
 from spindrift.storage.warehouse import Warehouse
 
+# Room for some 150,000 stations.
+BROADCAST_STATIONS_UP_TO_BYTES = 4 * 2**20
 # From this much input on, a history of some years fills daily partitions with full-sized files.
 DAILY_PARTITIONS_FROM_BYTES = 256 * 2**30
 # A backlog is worked off in batches of this size, so a restart repeats at most one of them.
@@ -58,8 +60,14 @@ class Dataset:
 
     @property
     def stations(self) -> DataFrame:
-        """The configured stations."""
-        return self.read(STATIONS_TABLE)
+        """The configured stations, marked for broadcast if they are stored in few enough bytes.
+
+        A join with them then never has to bring a busy station's rows together.
+        """
+        stored = self.folder.matching(f"{STATIONS_TABLE}*")
+        is_small = sum(map(self.folder.size_in_bytes, stored)) <= BROADCAST_STATIONS_UP_TO_BYTES
+        listed = self.read(STATIONS_TABLE)
+        return listed.hint("broadcast") if is_small else listed
 
     @property
     def feeds(self) -> DataFrame:
@@ -79,11 +87,11 @@ class Dataset:
         """The rows loaded so far."""
         return self.read(series.raw_table)
 
-    def scratch_warehouse(self) -> Warehouse:
-        """An empty warehouse in the session's shared folder, partitioned to suit this much data."""
+    def warehouse(self, root: str | None = None) -> Warehouse:
+        """A warehouse partitioned to suit this much data; without `root`, a new scratch one."""
         is_large = self.folder.size_in_bytes() >= DAILY_PARTITIONS_FROM_BYTES
-        root = scratch_folder(self.spark, "warehouse")
-        return Warehouse(self.spark, root, "day" if is_large else "month")
+        root = root or scratch_folder(self.spark, "warehouse")
+        return Warehouse(self.spark, str(root), "day" if is_large else "month")
 
     def _in_warehouse(self, table: str) -> Table | None:
         if self.folder.exists(f"{table}.parquet") or not self.folder.exists(table):

@@ -44,21 +44,20 @@ SNAPSHOT_SCHEMA = record(
     pull_stamp=STRING,
 )
 
-# What can be wrong with a data line, gravest first.
-LINE_FAULTS = ("long_line", "bad_time", "bad_number")
+# What can be wrong with a response, gravest first.
+FAULTS = "absent http_error empty_body bad_header long_line bad_time bad_number".split()
 
 _FIELDS = list(dict.fromkeys(WEATHER_FIELDS + WAVE_FIELDS))
 _LABEL_FIELDS = [name for name in _FIELDS if name.lower() in TEXT_MEASURES]
 _NUMBER_FIELDS = [name for name in _FIELDS if name not in _LABEL_FIELDS]
-_WHITE_SPACE = " \t\r\n"
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
-_NOT_A_NUMBER = float("nan")
+_MALFORMED = float("nan")
 
 
 def header_names(body: Column) -> Column:
     """The field names in a body's first non-blank line, less leading `#`."""
     first_line = F.substring_index(_stripped(body), "\n", 1)
-    return _tokens(F.ltrim(first_line, F.lit("#")))
+    return _tokens(_with_plain_spaces(F.ltrim(first_line, F.lit("#"))))
 
 
 def has_time_fields(header: Column) -> Column:
@@ -120,7 +119,7 @@ def parse_lines(feeds: DataFrame) -> DataFrame:
         F.when(F.col("_index").isNull(), F.col("fault"))
         .when(F.size(tokens) > F.col("_width"), "long_line")
         .when(F.col("timestamp").isNull(), "bad_time")
-        .when(F.array_contains(numbers, _NOT_A_NUMBER), "bad_number")
+        .when(F.array_contains(numbers, _MALFORMED), "bad_number")
     )
     return typed.select(
         *RESPONSE_KEY,
@@ -145,90 +144,113 @@ def usable_lines(lines: DataFrame, together: Sequence[str] = STATION_PULL) -> Da
     return marked.where("_keep").drop("_keep", "fault")
 
 
-def match_lines(lines: DataFrame, weather_columns: Sequence[str]) -> DataFrame:
-    """Each wave line once per weather line of its pull at the same time, as the struct `weather`.
+def with_weather(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each wave line every weather line of its pull and time, one row per partner.
 
-    This is an inner join, written as a window so that it keeps the partitioning by pull.
+    The struct `weather` holds the partner's `line_no` and `columns`, and `partner_no` counts from
+    0. Both are null for weather lines and for wave lines without a partner. This is a join,
+    written as a window so that it keeps the partitioning by pull.
     """
     is_weather = F.col("feed") == WEATHER_FEED
     same_time = Window.partitionBy(*STATION_PULL, "timestamp")
-    partners = F.collect_list(F.when(is_weather, F.struct("line_no", *weather_columns)))
-    waves = lines.withColumn("weather", partners.over(same_time)).where(~is_weather)
-    return waves.withColumn("weather", F.explode("weather"))
+    offer = F.when(is_weather & F.isnotnull("timestamp"), F.struct("line_no", *columns))
+    partners = F.when(~is_weather, F.collect_list(offer).over(same_time))
+    return lines.withColumn("_partners", partners).select(
+        *lines.columns, F.posexplode_outer("_partners").alias("partner_no", "weather")
+    )
+
 
+def merge_pulls(lines: DataFrame) -> DataFrame:
+    """One row per pull: its merged `records`, its line counts, and its `rejects`.
 
-def merge_feeds(lines: DataFrame) -> DataFrame:
-    """The snapshot rows of every usable pull: weather and waves at the times both feeds report.
+    The pull is usable, and the rest is meaningful, only if it has no rejects.
 
-    The wave feed decides the fields that both have, even where it has no value. Its own water
-    temperature, if any, is kept apart as `wtmp_dup`. `row_no` follows the wave feed's order.
+    A record joins weather and waves at a time that both feeds report. The wave feed decides the
+    fields that both have, even where it has no value; its own water temperature, if any, is kept
+    apart as `wtmp_dup`. Records follow the wave feed's order.
     """
-    feed_order = Window.partitionBy(*STATION_PULL).orderBy("line_no", "weather.line_no")
-    return match_lines(usable_lines(lines), WEATHER_COLUMNS).select(
-        *STATION_PULL,
-        F.row_number().over(feed_order).cast("long").alias("row_no"),
+    is_weather, is_wave = ((F.col("feed") == feed) & F.isnotnull("line_no") for feed in FEEDS)
+    has_partner = F.isnotnull("partner_no")
+    merged = F.struct(
+        "line_no",
+        F.col("weather.line_no").alias("weather_line_no"),
         "timestamp",
-        *(f"weather.{name}" for name in WEATHER_COLUMNS),
+        *(F.col("weather")[name].alias(name) for name in WEATHER_COLUMNS),
         *WAVE_COLUMNS,
         F.col("wtmp").alias("wtmp_dup"),
-        pull_stamp(F.col("pulled_at")).alias("pull_stamp"),
+    )
+    matched_weather = F.size(F.collect_set("weather.line_no"))
+    return with_weather(lines, WEATHER_COLUMNS).groupBy(*STATION_PULL).agg(
+        F.sort_array(F.collect_list(F.when(has_partner, merged))).alias("records"),
+        F.count_if(is_weather).alias("met_rows"),
+        F.count_if(is_wave & (~has_partner | (F.col("partner_no") == 0))).alias("wave_rows"),
+        F.count_if(has_partner).alias("merged_rows"),
+        (F.count_if(is_weather) - matched_weather).alias("met_unmatched"),
+        F.count_if(is_wave & ~has_partner).alias("wave_unmatched"),
+        _rejects(),
     )
 
 
-def summarise_pulls(lines: DataFrame) -> DataFrame:
-    """One row per pull: how many lines each feed has and the merge keeps, and what is wrong.
+def judge_pulls(lines: DataFrame) -> DataFrame:
+    """One row per pull with just its `rejects`, which needs no merge."""
+    return lines.groupBy(*STATION_PULL).agg(_rejects())
+
+
+def snapshot_rows(pulls: DataFrame) -> DataFrame:
+    """The records of the usable merged pulls, numbered by `row_no`."""
+    stamped = _usable(pulls).withColumn("pull_stamp", pull_stamp(F.col("pulled_at")))
+    records = stamped.select("*", F.posexplode("records").alias("_index", "_record"))
+    numbered = records.withColumn("row_no", (F.col("_index") + 1).cast("long"))
+    return numbered.select("*", "_record.*").select(*SNAPSHOT_SCHEMA.names)
+
+
+def line_counts(pulls: DataFrame) -> DataFrame:
+    """For each usable merged pull, the lines of each feed and how many the merge kept."""
+    return _usable(pulls).drop("records", "rejects")
 
-    `rejects` lists each failing `feed` with its gravest `reason` and the first `line_no` that
-    shows it. The pull is usable, and the counts are meaningful, when that list is empty.
-    """
-    fault, met, wave = F.col("fault"), F.col("_met"), F.col("_wave")
-
-    def lines_in(feed: str) -> Column:
-        return F.count(F.when(F.col("feed") == feed, F.col("line_no")))
-
-    def gravest_fault(feed: str) -> Column:
-        gravity = F.array_position(F.lit(list(LINE_FAULTS)), fault)
-        reject = F.struct(F.lit(feed).alias("feed"), fault.alias("reason"), "line_no")
-        return F.min_by(reject, F.when(F.col("_faulty") == feed, F.struct(gravity, "line_no")))
-
-    per_time = lines.groupBy(
-        *STATION_PULL, "timestamp", fault, F.when(fault.isNotNull(), F.col("feed")).alias("_faulty")
-    ).agg(
-        lines_in(WEATHER_FEED).alias("_met"),
-        lines_in(WAVE_FEED).alias("_wave"),
-        F.min("line_no").alias("line_no"),
-    )
-    return per_time.groupBy(*STATION_PULL).agg(
-        F.sum(met).alias("met_rows"),
-        F.sum(wave).alias("wave_rows"),
-        F.sum(met * wave).alias("merged_rows"),
-        F.sum(F.when(wave == 0, met).otherwise(0)).alias("met_unmatched"),
-        F.sum(F.when(met == 0, wave).otherwise(0)).alias("wave_unmatched"),
-        F.array_compact(F.array(*map(gravest_fault, FEEDS))).alias("rejects"),
-    )
 
+def rejected_responses(pulls: DataFrame) -> DataFrame:
+    """Each unusable or absent response, with its gravest `reason` and the first `line_no` of it."""
+    return pulls.select(*STATION_PULL, F.inline("rejects"))
 
-def usable_pulls(summary: DataFrame) -> DataFrame:
-    """The line counts of the pulls in a summary whose two responses are both usable."""
-    return summary.where(F.size("rejects") == 0).drop("rejects")
 
+def _usable(pulls: DataFrame) -> DataFrame:
+    return pulls.where(F.size("rejects") == 0)
 
-def rejected_responses(summary: DataFrame) -> DataFrame:
-    """One row per unusable or absent response in a summary, with `reason` and `line_no`."""
-    return summary.select(*STATION_PULL, F.inline("rejects"))
+
+def _rejects() -> Column:
+    """Aggregate over a pull's lines: for each failing response, its feed, reason and line."""
+
+    def gravest(feed: str) -> Column:
+        fault = F.when(F.col("feed") == feed, F.col("fault"))
+        gravity = F.array_position(F.lit(FAULTS), fault)
+        # Both in one number, since the minimum of a struct would make Spark sort all lines.
+        least = F.min(F.shiftleft(gravity, 32) + F.coalesce("line_no", F.lit(0)))
+        reject = F.struct(
+            F.lit(feed).alias("feed"),
+            F.element_at(F.lit(FAULTS), F.shiftright(least, 32).cast("int")).alias("reason"),
+            F.nullif(least % 2**32, F.lit(0)).alias("line_no"),
+        )
+        return F.when(least.isNotNull(), reject)
+
+    return F.array_compact(F.array(*map(gravest, FEEDS))).alias("rejects")
 
 
 def _stripped(body: Column) -> Column:
-    return F.ltrim(body, F.lit(_WHITE_SPACE))
+    return F.ltrim(body, F.lit(" \t\r\n"))
+
+
+def _with_plain_spaces(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
 def _tokens(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"[^{_WHITE_SPACE}]+"), 0)
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _data_lines(body: Column) -> Column:
-    after_units = F.get(F.split(_stripped(body), "\n", 3), 2)
-    return F.regexp_extract_all(after_units, F.lit(f"[^{_WHITE_SPACE}][^\n]*"), 0)
+    lines = F.split(_with_plain_spaces(_stripped(body)), "\n")
+    return F.filter(lines, lambda line, index: (index >= 2) & (F.ltrim(line) != ""))
 
 
 def _positions(header: Column, names: Sequence[str]) -> Column:
@@ -247,9 +269,7 @@ def _response_fault(header: Column) -> Column:
 
 
 def _number(token: Column) -> Column:
-    """The token's value; null if it is missing, and NaN if it is no decimal number."""
-    return (
-        F.when(token.isNull() | token.isin(*MISSING_TOKENS), None)
-        .when(token.rlike(_DECIMAL), token.cast("double"))
-        .otherwise(_NOT_A_NUMBER)
-    )
+    """The token's value; null if it is missing or absent, and NaN if it is no decimal number."""
+    # Signs, points and digits sort before all letters, which spares most tokens one of the tests.
+    is_decimal = (token < "A") & token.rlike(_DECIMAL)
+    return F.when(is_decimal, token.cast("double")).when(~token.isin(*MISSING_TOKENS), _MALFORMED)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spindrift.functions import naming
 from spindrift.functions.time import pull_stamp, utc_wall_time
 from spindrift.functions.values import all_present, nan_to_null
-from spindrift.schemas import FORECASTS, OBSERVATIONS, POINT, TEXT_MEASURES, Series
+from spindrift.schemas import OBSERVATIONS, POINT, TEXT_MEASURES, Series
 
 # Latitude and longitude of a forecast file that does not say which point it is for.
 DEFAULT_POINT = (32.933, -117.391)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindrift.functions.time import month_start
-from spindrift.operators.latest import without_known
+from spindrift.operators.joins import without_known
 from spindrift.operators.shape import empty, require_schema
 from spindrift.session import concurrently
 from spindrift.storage.folders import Folder
@@ -132,6 +132,10 @@ class Table:
                 check(self._scan([write], rows.schema))
         return self.read()
 
+    def initialise(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the table unless it exists, and return it as stored."""
+        return self.read() if self.exists() else self.replace(rows)
+
     def superseded(self) -> list[str]:
         """The folders that hold only earlier versions, for a retention policy to remove."""
         committed, live = self.writes(), set(self._live_writes())

@@ -1,6 +1,7 @@
 """The streaming jobs over a folder of input tables.
 
-Each drains its input into a new warehouse in the session's shared folder and returns the table.
+Each drains its input and returns its table. In the warehouse at `into` it resumes from its saved
+progress; without one, it starts afresh in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -13,58 +14,68 @@ from spindrift.sources.snapshots import row_columns
 from spindrift.streaming import alerts, intake, live
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Merge weather and wave responses as they arrive."""
     data = Dataset(spark, data_dir)
-    job = intake.feed_ingest(data.scratch_warehouse(), data.stream(OBSERVATIONS.response_table))
+    job = intake.feed_ingest(data.warehouse(into), data.stream(OBSERVATIONS.response_table))
     return job.drain().drop("row_no", "wtmp_dup", "pull_stamp")
 
 
-def stream_forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_ingest(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Append the hours of forecast responses to the raw table as they arrive."""
     data = Dataset(spark, data_dir)
-    job = intake.forecast_ingest(data.scratch_warehouse(), data.stream(FORECASTS.response_table))
+    job = intake.forecast_ingest(data.warehouse(into), data.stream(FORECASTS.response_table))
     return job.drain().select(*FORECASTS.key, "_row_no", *FORECASTS.values)
 
 
-def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_load(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Append observation snapshots to the raw table as they land."""
     data = Dataset(spark, data_dir)
     landed = data.stream(OBSERVATIONS.snapshot_table)
-    job = intake.snapshot_load(data.scratch_warehouse(), OBSERVATIONS, landed)
+    job = intake.snapshot_load(data.warehouse(into), OBSERVATIONS, landed)
     return job.drain().select(*row_columns(OBSERVATIONS))
 
 
-def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_conditions(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Keep the metric conditions current with the raw observations."""
     data = Dataset(spark, data_dir)
-    job = live.current_conditions(data.scratch_warehouse(), data.stream(OBSERVATIONS.raw_table))
+    job = live.current_conditions(data.warehouse(into), data.stream(OBSERVATIONS.raw_table))
     return job.drain().drop(*LOAD_ORDER)
 
 
-def stream_hourly_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_heights(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Keep hourly wave height figures current with the raw observations."""
     data = Dataset(spark, data_dir)
-    job = live.hourly_heights(data.scratch_warehouse(), data.stream(OBSERVATIONS.raw_table))
+    job = live.hourly_heights(data.warehouse(into), data.stream(OBSERVATIONS.raw_table))
     return job.drain()
 
 
-def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_forecast(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Keep the newest forecast of every point and hour current with the raw forecasts."""
     data = Dataset(spark, data_dir)
-    job = live.latest_forecast(data.scratch_warehouse(), data.stream(FORECASTS.raw_table))
+    job = live.latest_forecast(data.warehouse(into), data.stream(FORECASTS.raw_table))
     return job.drain().drop(*LOAD_ORDER)
 
 
-def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_accuracy(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Verify forecasts continuously as both raw tables grow."""
     data = Dataset(spark, data_dir)
     streams = data.stream(FORECASTS.raw_table), data.stream(OBSERVATIONS.raw_table)
-    return live.forecast_accuracy(data.scratch_warehouse(), *streams, data.stations).drain()
+    return live.forecast_accuracy(data.warehouse(into), *streams, data.stations).drain()
 
 
-def stream_high_wave_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_wave_alerts(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """Raise an alert for each spell of waves of 2.5 metres or more."""
     data = Dataset(spark, data_dir)
-    job = alerts.high_wave_alerts(data.scratch_warehouse(), data.stream(OBSERVATIONS.raw_table))
+    job = alerts.high_wave_alerts(data.warehouse(into), data.stream(OBSERVATIONS.raw_table))
     return job.drain()

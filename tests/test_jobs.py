@@ -76,6 +76,8 @@ def test_ingest_keeps_one_copy_of_each_pull(spark, warehouse, stop_before_commit
     ingest.ingest_feeds(warehouse, frame(spark, "buoy_feeds", [*first, late]))
     stamps = values(warehouse.snapshots(OBSERVATIONS).read(), "pull_stamp")
     assert stamps == ["20240102T130000Z"] * 2 + ["20240104T000000Z"] * 2
+    found = ingest.find_snapshot(warehouse, OBSERVATIONS, "20240104T000000Z", station_id="04225")
+    assert values(found, "row_no", "wvht") == [(1, 1.6), (2, 1.5)]
     quarantined = warehouse.quarantine(OBSERVATIONS).read()
     assert values(quarantined, "reason", "body") == [("absent", None), ("bad_header", "<html>")]
 

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spindrift.operators import checks, ordered
+from spindrift.operators import checks, joins, ordered
 from spindrift.operators.components import connected_components
-from spindrift.operators.latest import keep_latest, merge_changes, without_known
+from spindrift.operators.latest import keep_latest, merge_changes
 from spindrift.operators.nearby import join_within
 from spindrift.operators.quantiles import exact_quantiles
 from spindrift.operators.runs import Runs
@@ -175,7 +175,16 @@ def test_merge_outcomes(spark):
 
 
 def test_known_keys_are_skipped(spark):
-    assert values(without_known(spark.range(3, 7), spark.range(5), ["id"]), "id") == [5, 6]
+    assert values(joins.without_known(spark.range(3, 7), spark.range(5), ["id"]), "id") == [5, 6]
+
+
+@pytest.mark.parametrize(("size", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_only_a_side_counted_as_small_is_broadcast(spark, monkeypatch, capsys, size, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    joined = spark.range(100).join(joins.measured(spark.range(size)), "id")
+    joined.explain()
+    assert join in capsys.readouterr().out
+    assert joined.count() == size
 
 
 def test_conforming_renames_fills_and_drops(spark):

@@ -59,7 +59,7 @@ def test_key_filters_reach_the_scan_but_value_filters_do_not(spark, mixed_dir, e
 
 def test_feeds_are_deduplicated_validated_and_merged_in_one_shuffle(spark, mixed_dir, explain):
     lines = feeds.parse_lines(Dataset(spark, mixed_dir).feeds)
-    for result in (feeds.merge_feeds(lines), feeds.summarise_pulls(lines)):
+    for result in (feeds.snapshot_rows(feeds.merge_pulls(lines)), feeds.judge_pulls(lines)):
         assert explain(result).count("Exchange") == 1
 
 
