@@ -7,7 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -155,7 +155,7 @@ def _sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL statement over the raw tables and models."""
     warehouse = _warehouse(spark, options)
     load.publish_views(warehouse)
-    build.publish_models(warehouse)
+    build.publish_models(warehouse, options.since)
     _emit(spark.sql(options.statement), options)
 
 
@@ -252,7 +252,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", help="the folder of input tables or landed files; by default the warehouse")
     option("--every", type=float, help="seconds between batches; without it, drain and stop")
 
-    command(_sql, _output_options)("statement")
+    option = command(_sql, _output_options)
+    option("statement")
+    option("--since", type=date.fromisoformat, help="open only the models' periods from this date")
 
     option = command(_query, _output_options, warehouse=False)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

@@ -27,8 +27,11 @@ def labelled(observations: DataFrame) -> DataFrame:
 def learn(training: DataFrame) -> LogisticRegressionModel:
     """Fit the classifier to the rows that have a `known_label`."""
     index = F.array_position(F.lit(list(STEEPNESS_LABELS)), F.col("known_label")) - 1
-    examples = training.where(all_present("known_label")).select(
-        *INPUTS, index.alias("label"), F.lit(1.0).alias("weight")
+    # Equal examples count as one weighted row in each of the fit's passes.
+    examples = (
+        training.where(all_present("known_label"))
+        .groupBy(*INPUTS, index.alias("label"))
+        .agg(F.count("*").cast("double").alias("weight"))
     )
     # A nearly weightless example of each class keeps the fit defined when some have no data.
     classes = training.sparkSession.range(len(STEEPNESS_LABELS), numPartitions=1)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from spindrift.functions.time import DEFAULT_ZONE
-from spindrift.plans.build import build_models, run_tests
+from spindrift.plans.build import run_tests, update_models
 from spindrift.plans.ingest import IngestReport, ingest, saved_snapshots
 from spindrift.plans.load import LoadReport, load
 from spindrift.schemas import BOTH_SERIES, Series
@@ -42,8 +42,7 @@ def run(
         return ingested, load(warehouse, saved_snapshots(warehouse, series), only_new=True)
 
     ingested, loaded = zip(*for_each(warehouse.spark, take_in, BOTH_SERIES))
-    raw = {series: warehouse.raw(series).read() for series in BOTH_SERIES}
-    build_models(warehouse, raw, stations, zone)
+    update_models(warehouse, stations, zone)
     return RunReport(
         dict(zip(BOTH_SERIES, ingested)), dict(zip(BOTH_SERIES, loaded)), run_tests(warehouse)
     )

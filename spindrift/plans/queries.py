@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.time import HOUR, month_start, time_literal
+from spindrift.functions.time import DEFAULT_ZONE, HOUR, month_start, time_literal
 from spindrift.models import marts
 from spindrift.models.staged_dataset import StagedDataset
 from spindrift.models.staging import stage
@@ -119,11 +119,26 @@ def newest_snapshot_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(Dataset(spark, data_dir), OBSERVATIONS).winners()
 
 
-def build_models(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+def build_models(
+    spark: SparkSession, data_dir: str, into: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
     """Build and publish the five models, and return a summary of each."""
     data = Dataset(spark, data_dir)
     raw = {series: data.read_as_stored(series.raw_table) for series in BOTH_SERIES}
-    build.build_models(data.warehouse(into), raw, data.stations)
+    build.build_models(data.warehouse(into), raw, data.stations, zone)
+    return build.summarise_models(spark)
+
+
+def incremental_model_update(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
+    """Build the models, load the landed snapshots, update only what they touch, and summarise."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(into)
+    for_each(spark, lambda series: load.adopt(warehouse, series, data.raw(series)), BOTH_SERIES)
+    build.update_models(warehouse, data.stations)
+    load.load_all(warehouse, [_landed(data, series) for series in BOTH_SERIES], only_new=True)
+    build.update_models(warehouse, data.stations)
     return build.summarise_models(spark)
 
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
+from spindrift.operators.checks import fingerprint
 from spindrift.operators.joins import join_null_safe
 from spindrift.operators.latest import keep_latest, merge_changes
 from spindrift.operators.ordered import running, total, week_chunks
@@ -103,14 +104,6 @@ def compact(series: Series, raw: DataFrame, target: Table) -> DataFrame:
     return target.replace(keep_latest(raw, series.key, LOAD_ORDER), check=verify)
 
 
-def fingerprint(rows: DataFrame) -> Row:
-    """A count and checksum of the rows that do not depend on their order."""
-    # Spark's hash skips nulls, so where they stand is hashed as well.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    checksum = F.sum(row_hash.cast("decimal(38, 0)"))
-    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
-
-
 def observation_history(raw: DataFrame) -> DataFrame:
     """Every version that each observation has had, with the load times between which it held.
 

@@ -37,13 +37,16 @@ Period = date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Ends the name of a write that holds the whole table and so supersedes all before it.
 _WHOLE = "-whole"
+# The underscore hides a write's receipts from anything that reads its rows.
+_RECEIPTS = "_receipts/rows"
 
 
 class Table:
     """Rows partitioned by the day or month of `time_column` and sorted by `sort_by` in each file.
 
     Without a `time_column` the table has no partitions and can only be replaced whole. `grain`
-    applies to a new table; an existing one keeps the grain that it was written with.
+    applies to a new table; an existing one keeps the grain that it was written with. A `note` is
+    committed with every write, for a job to remember how far it has got.
     """
 
     def __init__(
@@ -53,12 +56,14 @@ class Table:
         time_column: str | None = None,
         grain: Grain = "day",
         sort_by: Sequence[str] = (),
+        note: dict | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.time_column = time_column
         self.sort_by = sort_by
+        self.note = note or {}
         self.grain: Grain = self._layout()["grain"] if self.exists() else grain
 
     def writes(self) -> list[str]:
@@ -73,6 +78,10 @@ class Table:
         """The table's columns."""
         return T.StructType.fromJson(self._layout()["schema"])
 
+    def last_note(self) -> dict:
+        """The `note` of whoever wrote last; empty if there is none, or no table."""
+        return self._layout()["note"] if self.exists() else {}
+
     def create(self, schema: T.StructType) -> None:
         """Make the table, empty, unless it exists."""
         if not self.exists():
@@ -93,12 +102,23 @@ class Table:
         return [row[0] for row in rows.select(self.period()).distinct().collect()]
 
     def falls_in(self, periods: Collection[Period]) -> Column:
-        """Whether a row has a time in one of the periods; a scan can skip all that is older."""
-        dates = sorted(filter(None, periods))
+        """Whether a row belongs to one of the periods; a scan can skip all that is older."""
+        time, dates = F.col(self.time_column), sorted(filter(None, periods))
+        is_timeless = time.isNull() & F.lit(None in periods)
         if not dates:
-            return F.lit(False)
-        is_recent = F.col(self.time_column) >= F.lit(dates[0]).cast("timestamp_ntz")
-        return is_recent & self.period().isin(dates)
+            return is_timeless
+        is_recent = time.isNotNull() & (time >= F.lit(dates[0]).cast("timestamp_ntz"))
+        return is_timeless | (is_recent & self.period().isin(dates))
+
+    def periods_from(self, day: date) -> list[Period]:
+        """The stored periods that hold `day` or anything later."""
+        first = self.period_holding(day)
+        return [period for period in self.partitions() if period and period >= first]
+
+    def periods_changed_since(self, write: str) -> list[Period]:
+        """The periods that writes after the named one have touched."""
+        newest = {period: names[-1].split("/")[0] for period, names in self.partitions().items()}
+        return [period for period, name in newest.items() if name > write]
 
     def partitions(self) -> dict[Period, list[str]]:
         """The folders that hold each period's current rows."""
@@ -137,13 +157,18 @@ class Table:
         return self.read() if self.exists() else self.replace(rows)
 
     def superseded(self) -> list[str]:
-        """The folders that hold only earlier versions, for a retention policy to remove."""
-        committed, live = self.writes(), set(self._live_writes())
-        periods = self.folder.matching("write=*/period=*")
-        replaced = {name for name in periods if name.split("/")[0] in live}
-        names = (set(committed) - live) | (replaced - set(self._current_folders()))
+        """Folders of earlier versions and abandoned writes, for a retention policy to remove."""
+        live, in_use = self._live_writes(), set(self._folders_in_use())
+        # Even without rows, the first live write hides older data and the last gives the layout.
+        kept = {name.split("/")[0] for name in in_use} | {live[0], live[-1]}
+        writes = {name for name in self.folder.matching("write=*") if name < live[-1]} - kept
+        periods = set(self.folder.matching("write=*/period=*")) - in_use
+        names = writes | {name for name in periods if name.split("/")[0] in kept}
         return sorted(f"{self.path}/{name}" for name in names)
 
+    def _folders_in_use(self) -> list[str]:
+        return self._current_folders()
+
     def _live_writes(self) -> list[str]:
         writes = self.writes()
         start = max((i for i, name in enumerate(writes) if name.endswith(_WHOLE)), default=0)
@@ -174,19 +199,19 @@ class Table:
         numbers = [int(name.removeprefix("write=").split("-")[0]) for name in self.writes()]
         write = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
         yield write
-        layout = {"grain": self.grain, "schema": schema.toNullable().jsonValue()}
+        layout = {"grain": self.grain, "schema": schema.toNullable().jsonValue(), "note": self.note}
         self.folder.write_text(f"{write}/_layout.json", json.dumps(layout))
         self.folder.write_text(f"{write}/_COMMITTED", "")
 
     def _write(self, write: str, rows: DataFrame, rebalance: bool = True) -> None:
         if self.time_column is None:
-            rows.write.parquet(f"{self.path}/{write}")
+            rows.write.mode("append").parquet(f"{self.path}/{write}")
             return
         placed = rows.withColumn("period", self.period())
         # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
         arranged = placed.hint("rebalance", "period") if rebalance else placed
         ordered = arranged.sortWithinPartitions("period", *self.sort_by)
-        ordered.write.partitionBy("period").parquet(f"{self.path}/{write}")
+        ordered.write.mode("append").partitionBy("period").parquet(f"{self.path}/{write}")
 
 
 class AppendTable(Table):
@@ -205,7 +230,7 @@ class AppendTable(Table):
         with self._change(rows.schema) as write:
             jobs = [lambda: self._write(write, rows)]
             if receipts is not None:
-                jobs.append(lambda: receipts.write.parquet(f"{self.path}/_receipts/{write}"))
+                jobs.append(lambda: receipts.write.parquet(f"{self.path}/{write}/{_RECEIPTS}"))
             concurrently(self.spark, *jobs)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -216,8 +241,20 @@ class AppendTable(Table):
 
     def receipts(self, schema: T.StructType) -> DataFrame:
         """The receipts of all committed appends; they outlive a replacement of the rows."""
-        committed = {f"_receipts/{write}" for write in self.writes()}
-        return self._scan(sorted(committed & set(self.folder.matching("_receipts/*"))), schema)
+        return self._scan(self._receipt_folders(), schema)
+
+    def _receipt_folders(self) -> list[str]:
+        expected = {f"{write}/{_RECEIPTS}" for write in self._live_writes()}
+        return sorted(expected.intersection(self.folder.matching(f"write=*/{_RECEIPTS}")))
+
+    def _folders_in_use(self) -> list[str]:
+        return self._current_folders() + self._receipt_folders()
+
+    def _write(self, write: str, rows: DataFrame, rebalance: bool = True) -> None:
+        super()._write(write, rows, rebalance)
+        if write.endswith(_WHOLE) and (earlier := self._receipt_folders()):
+            receipts = self.spark.read.parquet(*(f"{self.path}/{name}" for name in earlier))
+            receipts.write.parquet(f"{self.path}/{write}/{_RECEIPTS}")
 
 
 class VersionedTable(Table):
@@ -227,12 +264,14 @@ class VersionedTable(Table):
         """The one folder that holds each period's current rows."""
         return {period: names[-1:] for period, names in super().partitions().items()}
 
-    def replace_periods(self, rows: DataFrame, also_clear: Collection[Period] = ()) -> None:
+    def replace_periods(
+        self, rows: DataFrame, rebalance: bool = True, also_clear: Collection[Period] = ()
+    ) -> None:
         """Replace, all at once, the periods in which `rows` fall; others stay as stored.
 
         Periods in `also_clear` are replaced even if that leaves them without rows.
         """
         with self._change(rows.schema) as write:
-            self._write(write, rows)
+            self._write(write, rows, rebalance)
             for period in also_clear:
                 self.folder.make_folder(f"{write}/period={period or _NULL_PARTITION}")

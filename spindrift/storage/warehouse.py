@@ -71,6 +71,9 @@ class Warehouse:
         """A table that grows."""
         return AppendTable(self.spark, self.location(name), time_column, self.grain, sort_by)
 
-    def versioned(self, name: str, time_column: str, grain: Grain | None = None) -> VersionedTable:
+    def versioned(
+        self, name: str, time_column: str, grain: Grain | None = None, note: dict | None = None
+    ) -> VersionedTable:
         """A table that is replaced whole or by period; `grain` overrides the warehouse's."""
-        return VersionedTable(self.spark, self.location(name), time_column, grain or self.grain)
+        path = self.location(name)
+        return VersionedTable(self.spark, path, time_column, grain or self.grain, note=note)

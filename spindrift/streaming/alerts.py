@@ -6,7 +6,7 @@ recall a warning. An alert is a chain of triggers, so a late one can extend it o
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from spindrift.models.staging import with_whole_key
 from spindrift.operators.ordered import highest
 from spindrift.operators.runs import Runs
 from spindrift.schemas import OBSERVATIONS
-from spindrift.storage.tables import Period, VersionedTable
 from spindrift.storage.warehouse import Warehouse
 from spindrift.streaming.job import StreamJob, merge_latest
 
@@ -59,14 +58,10 @@ def high_wave_alerts(
         if not touched:
             return
         horizon = alerts.period_holding(min(touched) - timedelta(days=max_gap.days + 1))
-        outdated = _periods_from(alerts, horizon)
+        outdated = alerts.periods_from(horizon)
         first_start = alerts.read(outdated).agg(F.min("started_at").cast("date")).first()[0]
-        needed = _periods_from(triggers, min(horizon, first_start or horizon))
+        needed = triggers.periods_from(min(horizon, first_start or horizon))
         chained = chain_triggers(triggers.read(needed), max_gap)
         alerts.replace_periods(chained.where(alerts.period() >= horizon), also_clear=outdated)
 
     return StreamJob("high_wave_alerts", rows, take, alerts)
-
-
-def _periods_from(table: VersionedTable, day: date) -> list[Period]:
-    return [period for period in table.partitions() if period >= table.period_holding(day)]

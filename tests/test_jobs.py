@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and what a repeat or a stop does to it."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -140,6 +141,41 @@ def test_the_whole_chain_resumes_after_a_stop_at_each_stage(
     assert errors == [(-0.25, pytest.approx(0.2)), (pytest.approx(-0.15), None)]
 
 
+def test_an_update_rewrites_only_what_loads_touch(spark, warehouse, stations, stop_before_commit):
+    def arrive(observations, forecasts):
+        for series, rows in raw_tables(spark, observations, forecasts).items():
+            warehouse.raw(series).append(rows)
+
+    def models(house):
+        return {name: build.model_table(house, name) for name in build.MODELS}
+
+    days = ["2024-01-01", "2024-01-02", "2024-01-03", None]
+    arrive(
+        [observation(day, wvht=1.0) for day in days],
+        [forecast(issued, day, wave_height=1.0) for issued in ("2023-12-30", None) for day in days]
+        + [forecast("2023-12-31", days[2], wave_height=1.0)],
+    )
+    build.update_models(warehouse, stations)
+    first_day = [table.partitions()[date(2024, 1, 1)] for table in models(warehouse).values()]
+
+    arrive(
+        [observation(day, "2024-07-01", wvht=2.0) for day in (days[1], None)],
+        [forecast("2023-12-31", day, "2024-07-01", wave_height=3.0) for day in days[2:]],
+    )
+    with stop_before_commit(marts.ACCURACY_MART):
+        build.update_models(warehouse, stations)
+    build.update_models(warehouse, stations)
+
+    rebuilt = replace(warehouse, root=f"{warehouse.root}-rebuilt")
+    build.build_models(rebuilt, {s: warehouse.raw(s).read() for s in BOTH_SERIES}, stations)
+    for name, table in models(warehouse).items():
+        assert_same_rows(table.read(), models(rebuilt)[name].read())
+        assert table.partitions()[date(2024, 1, 1)] in first_day
+
+    build.update_models(warehouse, stations.withColumn("latitude", F.lit(0.0)))
+    assert spark.table(marts.ACCURACY_MART).isEmpty()
+
+
 def test_a_single_site_needs_no_station_list(spark, warehouse):
     observations = [observation(f"2024-01-02 {t}", wvht=2.0) for t in ("10:59", "11:00", "11:56")]
     raw = raw_tables(spark, observations, [forecast("2024-01-02", "2024-01-02 11:00", latitude=0)])

@@ -1,5 +1,6 @@
 """Tables change whole or not at all, and scratch space lies where the cluster says."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -65,7 +66,30 @@ def test_a_refused_replacement_never_shows(warehouse, rows):
     assert values(table.read(), "value") == ["a", "b"]
 
     assert table.replace(rows()).count() == 0
-    assert table.superseded() == [f"{table.path}/{table.writes()[0]}"]
+    assert f"{table.path}/{table.writes()[0]}" in table.superseded()
+
+
+def test_nothing_superseded_is_needed(spark, warehouse, rows, tmp_path):
+    log, state = warehouse.appended("log", "time"), warehouse.versioned("state", "time")
+    log.append(rows(a=1, b=2), receipts=rows(first=1))
+    log.replace(rows(b=2))
+    log.append(rows(), receipts=rows(second=1))
+    log.append(rows(c=2))
+    for version in (rows(a=1, b=2), rows(c=1), rows(d=1)):
+        state.replace_periods(version)
+
+    unused = log.superseded() + state.superseded()
+    assert len(unused) == 3
+
+    def superseded_among(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    shutil.copytree(warehouse.root, tmp_path / "lean", ignore=superseded_among)
+    lean = Warehouse(spark, str(tmp_path / "lean"))
+    log, state = lean.appended("log", "time"), lean.versioned("state", "time")
+    assert values(log.read(), "value") == ["b", "c"]
+    assert values(log.receipts(rows().schema), "value") == ["first", "second"]
+    assert values(state.read(), "value") == ["b", "d"]
 
 
 def test_a_table_keeps_its_grain(spark, tmp_path, rows):
