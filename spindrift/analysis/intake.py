@@ -62,13 +62,12 @@ def header_changes(responses: DataFrame) -> DataFrame:
 def wave_disagreement(responses: DataFrame) -> DataFrame:
     """Per station and field of both feeds: what preferring the wave feed changes or loses."""
     shared = [name.lower() for name in feeds.SHARED_FIELDS]
-    lines = feeds.usable_lines(feeds.parse_lines(responses))
-    matches = feeds.with_weather(lines, shared).where(F.isnotnull("partner_no"))
+    matches = feeds.matched_lines(feeds.match_pulls(feeds.parse_lines(responses), shared))
     per_field = [
         F.struct(
             F.lit(field).alias("field_name"),
             F.col("weather")[column].alias("in_weather"),
-            F.col(column).alias("in_waves"),
+            F.col("wave")[column].alias("in_waves"),
         )
         for field, column in zip(feeds.SHARED_FIELDS, shared)
     ]

@@ -18,19 +18,12 @@ from spindrift.models.marts import lead_time
 from spindrift.models.staged_dataset import issued_ahead
 from spindrift.operators.ordered import highest, running, week_chunks
 from spindrift.operators.runs import Runs
-from spindrift.schemas import POINT, VARIABLES
+from spindrift.schemas import ISSUE, POINT, VARIABLES
 from spindrift.session import checkpoint
 
-ISSUE = (*POINT, "forecast_issued_at")
 POINT_HOUR = (*POINT, "valid_time")
 
 
-def station_issues(forecast_keys: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each listed station with its point, once per issue there; the input may hold repeats."""
-    issues = forecast_keys.select(*ISSUE).distinct()
-    return issues.join(stations.select("station_id", *POINT), list(POINT))
-
-
 def latest_per_hour(forecasts: DataFrame) -> DataFrame:
     """One best series per point: for each hour, the last issue up to it that gives a height."""
     chosen = (

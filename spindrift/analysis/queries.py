@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindrift.analysis import conditions, intake, issues, network, sensors, sketches, verification
+from spindrift.analysis import (
+    as_of,
+    conditions,
+    intake,
+    issues,
+    network,
+    place_blind,
+    sensors,
+    sketches,
+    verification,
+)
 from spindrift.models.staged_dataset import StagedDataset
 from spindrift.models.staging import stage
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS
@@ -21,7 +31,7 @@ def parse_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per usable pull, the lines in each feed and the rows that their merge keeps."""
     lines = feeds.parse_lines(Dataset(spark, data_dir).feeds)
-    return feeds.line_counts(feeds.merge_pulls(lines))
+    return feeds.line_counts(feeds.match_pulls(lines))
 
 
 def feed_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +74,7 @@ def hour_only_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly error when forecasts and observations are paired without regard to place."""
     data = Dataset(spark, data_dir)
     observations, forecasts = (stage(series, data.raw(series)) for series in BOTH_SERIES)
-    return verification.hour_only_accuracy(forecasts, observations)
+    return place_blind.hour_only_accuracy(forecasts, observations)
 
 
 def error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +111,7 @@ def high_wave_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_against_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which lead time the forecast beats the last observation."""
     data = StagedDataset(spark, data_dir)
-    return verification.skill_against_persistence(
+    return as_of.skill_against_persistence(
         data.scored_pairs, data.observations, _station_issues(data)
     )
 
@@ -128,17 +138,13 @@ def daily_peak_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolated_forecast_at_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured height beside the forecast in force at that minute."""
     data = StagedDataset(spark, data_dir)
-    return verification.forecast_at_observations(
-        data.forecasts, data.observations, _station_issues(data)
-    )
+    return as_of.forecast_at_observations(data.forecasts, data.observations, _station_issues(data))
 
 
 def trailing_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predicted height, corrected by its station's mean error of the three days before."""
     data = StagedDataset(spark, data_dir)
-    return verification.trailing_bias_correction(
-        data.forecasts, data.scored_pairs, _station_issues(data)
-    )
+    return as_of.trailing_bias_correction(data.forecasts, data.scored_pairs, _station_issues(data))
 
 
 def latest_forecast_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,4 +294,4 @@ def _all_landed(data: Dataset) -> list[Snapshots]:
 
 
 def _station_issues(data: StagedDataset) -> DataFrame:
-    return issues.station_issues(data.keyed(FORECASTS), data.stations)
+    return as_of.station_issues(data.keyed(FORECASTS), data.stations)

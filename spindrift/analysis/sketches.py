@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindrift.analysis.issues import ISSUE
 from spindrift.functions.time import month_start
 from spindrift.functions.values import all_present, at_least_zero
-from spindrift.schemas import FORECASTS
+from spindrift.schemas import FORECASTS, ISSUE
 
 # Rank error of at most 0.1 percent.
 QUANTILE_ACCURACY = 1000

@@ -7,21 +7,19 @@ forecast, and every pair weighs the same.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindrift.functions import compass
 from spindrift.functions.errors import correlation, error, mean_absolute, root_mean_square
-from spindrift.functions.time import HOUR, MINUTE, elapsed, hour_floor, month_start
-from spindrift.functions.values import all_present, at_least_zero
+from spindrift.functions.time import MINUTE, elapsed, hour_floor, month_start
+from spindrift.functions.values import all_present
 from spindrift.models.staged_dataset import issued_ahead
 from spindrift.operators.joins import measured
 from spindrift.operators.latest import top_per_key
-from spindrift.operators.ordered import highest, running, total, trailing, value_chunks, week_chunks
-from spindrift.operators.shape import union_all, union_tagged
-from spindrift.schemas import FORECASTS, POINT, TEXT_MEASURES
+from spindrift.operators.shape import union_all
+from spindrift.schemas import ISSUE, POINT, TEXT_MEASURES
 from spindrift.session import checkpoint
 
 # The buoy measure that each forecast variable predicts.
@@ -37,8 +35,6 @@ COUNTERPARTS = {
     "wind_wave_direction": "wwd",
 }
 
-_STATION_ISSUE = ["station_id", "forecast_issued_at"]
-
 
 def error_by_lead_time(pairs: DataFrame) -> DataFrame:
     """Bias, mean absolute and root mean square error of wave and swell height per lead hour."""
@@ -180,91 +176,6 @@ def worst_misses(scored: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def hour_only_accuracy(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
-    """Score every forecast against every observation of its hour, wherever either is.
-
-    For one site this summarises the accuracy mart; over many it is the baseline that knows
-    nothing of place. The pairs are never formed: equal heights are counted, pooled into bands of
-    heights, and the bands pooled into hours, each time keeping the exact absolute error.
-    """
-    height, predicted, seen = F.col("height"), F.col("predicted"), F.col("seen")
-    hour = hour_floor(F.col("timestamp")).alias("valid_time")
-    sides = {
-        "predicted": forecasts.select("valid_time", F.col("wave_height").alias("height")),
-        "seen": observations.select(hour, F.col("wvht").alias("height")),
-    }
-    heights = (
-        union_tagged("side", sides)
-        .where(all_present("valid_time"))
-        .groupBy("valid_time", "height")
-        .agg(*(F.count_if(F.col("side") == side).alias(f"all_{side}") for side in sides))
-        .withColumns({side: F.when(height.isNotNull(), F.col(f"all_{side}")) for side in sides})
-        .withColumns({f"{side}_sum": F.col(side) * height for side in sides})
-        .withColumns({"distance": F.lit(0.0), "band": value_chunks("height", resolution=4)})
-    )
-    bands = _pool_heights(heights, ["valid_time", "band"], "height")
-    hours = _pool_heights(bands, ["valid_time"], "band").select(
-        "valid_time",
-        (F.col("all_predicted") * F.col("all_seen")).alias("pairs"),
-        F.coalesce(predicted * seen, F.lit(0)).alias("scored_pairs"),
-        (F.try_divide("seen_sum", seen) - F.try_divide("predicted_sum", predicted)).alias("bias_m"),
-        F.try_divide("distance", predicted * seen).alias("mae_m"),
-    )
-    return hours.where(F.col("pairs") > 0)
-
-
-def _pool_heights(pools: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Merge each key's pools, which hold ever greater heights along `order`.
-
-    A pool has the count and sum of each side's heights, and the total `distance` between the two
-    sides. Its heights exceed all those of the pools before it, so their distance from those
-    follows from the counts and sums alone.
-    """
-    lower = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-    def excess(side: str, other: str) -> Column:
-        count_below, sum_below = F.sum(other).over(lower), F.sum(f"{other}_sum").over(lower)
-        return F.coalesce(F.col(f"{side}_sum") * count_below - F.col(side) * sum_below, F.lit(0.0))
-
-    distance = F.col("distance") + excess("seen", "predicted") + excess("predicted", "seen")
-    totals = (F.sum(name).alias(name) for name in pools.drop(*key, order).columns)
-    return pools.withColumn("distance", distance).groupBy(key).agg(*totals)
-
-
-def skill_against_persistence(
-    scored: DataFrame,
-    observations: DataFrame,
-    station_issues: DataFrame,
-    max_age: timedelta = timedelta(hours=6),
-) -> DataFrame:
-    """Per lead hour, how much the forecast improves on "the sea stays as last observed".
-
-    `station_issues` lists each station's issue times once. A pair counts only if its station
-    reported a height within `max_age` up to the issue. Positive skill favours the forecast.
-    """
-    heights = observations.where(all_present("wvht")).select("station_id", "timestamp", "wvht")
-    issues = station_issues.select(*_STATION_ISSUE, F.col("forecast_issued_at").alias("timestamp"))
-    latest = highest(F.when(all_present("wvht"), F.struct("timestamp", "wvht")))
-    timeline = union_all([heights, issues])
-    baselines = (
-        trailing(timeline, ["station_id"], "timestamp", max_age, {"latest": latest}, closed="both")
-        .where(all_present("forecast_issued_at", "latest"))
-        .select(*_STATION_ISSUE, F.col("latest.wvht").alias("baseline"))
-    )
-    forecast = root_mean_square(F.col("error_m"))
-    persistence = root_mean_square(error(F.col("wvht"), F.col("baseline")))
-    return (
-        scored.join(measured(baselines), _STATION_ISSUE)
-        .groupBy("lead_time_hours")
-        .agg(
-            F.count("*").alias("pairs"),
-            forecast.alias("forecast_rmse_m"),
-            persistence.alias("persistence_rmse_m"),
-            (1 - F.pow(F.try_divide(forecast, persistence), 2)).alias("skill"),
-        )
-    )
-
-
 def verification_coverage(
     forecast_keys: DataFrame, observation_keys: DataFrame, stations: DataFrame
 ) -> DataFrame:
@@ -315,7 +226,7 @@ def daily_peak_errors(
 ) -> DataFrame:
     """How far each issue missed the size and time of each later day's highest waves."""
 
-    def peaks(rows: DataFrame, key: list[str], time: str, height: str, least: int) -> DataFrame:
+    def peaks(rows: DataFrame, key: Sequence[str], time: str, height: str, least: int) -> DataFrame:
         earliest_highest = F.min(F.struct((-F.col(height)).alias("depth"), F.col(time).alias("at")))
         return (
             rows.where(all_present(height))
@@ -325,13 +236,13 @@ def daily_peak_errors(
             .select(*key, "peak_date", (-F.col("peak.depth")).alias("m"), "peak.at")
         )
 
-    issue = [*POINT, "forecast_issued_at"]
     coming = forecasts.where(F.to_date("valid_time") > F.to_date("forecast_issued_at"))
-    predicted = peaks(coming, issue, "valid_time", "wave_height", min_forecast_hours).alias("f")
+    predicted = peaks(coming, ISSUE, "valid_time", "wave_height", min_forecast_hours).alias("f")
     seen = peaks(observations, ["station_id"], "timestamp", "wvht", min_readings)
     located = seen.join(stations.select("station_id", *POINT), "station_id").alias("o")
     return predicted.join(located.hint("shuffle_hash"), [*POINT, "peak_date"]).select(
-        *_STATION_ISSUE,
+        "station_id",
+        "forecast_issued_at",
         "peak_date",
         F.col("f.m").alias("forecast_peak_m"),
         F.col("o.m").alias("observed_peak_m"),
@@ -340,78 +251,3 @@ def daily_peak_errors(
         error(F.col("o.m"), F.col("f.m")).alias("peak_error_m"),
         elapsed(F.col("f.at"), F.col("o.at"), MINUTE).alias("timing_error_minutes"),
     )
-
-
-def forecast_at_observations(
-    forecasts: DataFrame, observations: DataFrame, station_issues: DataFrame
-) -> DataFrame:
-    """Each measured height with the forecast in force at its minute, interpolated between hours.
-
-    `station_issues` lists each station's point and issue times once. Only the latest issue
-    counts: where it has no value, older ones do not stand in.
-    """
-    heights = observations.where(all_present("wvht")).select("station_id", "timestamp", "wvht")
-    issue_fields = F.struct("forecast_issued_at", *POINT)
-    issues = station_issues.select(
-        "station_id", F.col("forecast_issued_at").alias("timestamp"), issue_fields.alias("issue")
-    )
-    in_force = running(
-        union_all([heights, issues]).withColumn("is_reading", all_present("wvht")),
-        ["station_id"],
-        ["timestamp", "is_reading"],
-        week_chunks("timestamp"),
-        before={"latest": highest(F.col("issue"))},
-    )
-    hour = hour_floor(F.col("timestamp"))
-    readings = in_force.where("is_reading").select("station_id", "timestamp", "wvht", "latest.*")
-    key = list(FORECASTS.key)
-    for name, valid_time in {"start": hour, "end": hour + F.lit(HOUR)}.items():
-        # Staging has left the forecasts partitioned and sorted by this key, so they stay in place.
-        values = forecasts.select(*key, F.col("wave_height").alias(name)).hint("merge")
-        readings = readings.withColumn("valid_time", valid_time).join(values, key, "left")
-
-    start, end = F.col("start"), F.col("end")
-    share = elapsed(hour, F.col("timestamp"), HOUR)
-    return readings.select(
-        "station_id",
-        "timestamp",
-        F.col("wvht").alias("observed_m"),
-        "forecast_issued_at",
-        F.when(share == 0, start).otherwise(start + (end - start) * share).alias("forecast_m"),
-    )
-
-
-def trailing_bias_correction(
-    forecasts: DataFrame,
-    scored: DataFrame,
-    station_issues: DataFrame,
-    history: timedelta = timedelta(hours=72),
-) -> DataFrame:
-    """Shift each predicted height by its station's mean error in the `history` before the issue.
-
-    `station_issues` lists each station's point and issue times once. Nothing observed at or after
-    an issue affects it.
-    """
-    errors = scored.groupBy("station_id", F.col("observed_at").alias("at")).agg(
-        F.count("*").alias("pairs"), F.sum("error_m").alias("errors")
-    )
-    issues = station_issues.withColumn("at", F.col("forecast_issued_at"))
-    folds = {"history_pairs": total(F.col("pairs")), "history_errors": total(F.col("errors"))}
-    biases = (
-        trailing(union_all([errors, issues]), ["station_id"], "at", history, folds, closed="left")
-        .where(all_present("forecast_issued_at"))
-        .select(
-            *station_issues.columns,
-            F.coalesce("history_pairs", F.lit(0)).alias("history_pairs"),
-            F.coalesce(F.try_divide("history_errors", "history_pairs"), F.lit(0.0)).alias("bias_m"),
-        )
-    )
-    predictions = issued_ahead(forecasts).where(all_present("wave_height"))
-    return predictions.join(measured(biases), [*POINT, "forecast_issued_at"]).select(
-        *_STATION_ISSUE,
-        "valid_time",
-        "history_pairs",
-        "bias_m",
-        F.col("wave_height").alias("raw_m"),
-        at_least_zero(F.col("wave_height") + F.col("bias_m")).alias("corrected_m"),
-    )

@@ -183,8 +183,10 @@ def _responses(warehouse: Warehouse, options: Options) -> dict[Series, DataFrame
             OBSERVATIONS: response_files.read_feed_files(spark, options.files, options.pulled_at),
             FORECASTS: response_files.read_document_files(spark, options.files, options.pulled_at),
         }
-    data = Dataset(spark, options.tables or warehouse.root)
-    return {series: data.read(series.response_table) for series in BOTH_SERIES}
+    if options.tables:
+        data = Dataset(spark, options.tables)
+        return {series: data.read(series.response_table) for series in BOTH_SERIES}
+    return {series: ingest.pending_responses(warehouse, series) for series in BOTH_SERIES}
 
 
 def _snapshots(warehouse: Warehouse, series: Series, options: Options) -> snapshots.Snapshots:
@@ -195,7 +197,7 @@ def _snapshots(warehouse: Warehouse, series: Series, options: Options) -> snapsh
     if options.tables:
         landed = Dataset(warehouse.spark, options.tables).landed(series)
         return snapshots.landed_snapshots(series, landed, prefix)
-    return ingest.saved_snapshots(warehouse, series)
+    return ingest.saved_snapshots(warehouse, series, only_new=not options.reload)
 
 
 def _judge(results: DataFrame) -> None:

@@ -39,7 +39,7 @@ def run(
 
     def take_in(series: Series) -> tuple[IngestReport, LoadReport]:
         ingested = ingest(warehouse, series, responses[series])
-        return ingested, load(warehouse, saved_snapshots(warehouse, series), only_new=True)
+        return ingested, load(warehouse, saved_snapshots(warehouse, series, only_new=True))
 
     ingested, loaded = zip(*for_each(warehouse.spark, take_in, BOTH_SERIES))
     update_models(warehouse, stations, zone)

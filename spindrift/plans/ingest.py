@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from spindrift import schemas
 from spindrift.functions.values import all_of
-from spindrift.operators.joins import without_known
+from spindrift.operators.joins import sized, without_known
+from spindrift.operators.shape import union_all
+from spindrift.plans.load import ledger
 from spindrift.schemas import FORECASTS, LONG, OBSERVATIONS, POINT_PULL, STATION_PULL, Series
 from spindrift.session import checkpoint, concurrently
 from spindrift.sources import documents, feeds
-from spindrift.sources.snapshots import Snapshots, pulled_snapshots
+from spindrift.sources.snapshots import Snapshots, pull_path, pulled_snapshots
 from spindrift.storage.warehouse import Warehouse
 
 _SAVED_PULLS = {
@@ -62,10 +64,26 @@ def saved_pulls(warehouse: Warehouse, series: Series) -> DataFrame:
     return warehouse.snapshots(series).receipts(_SAVED_PULLS[series])
 
 
-def saved_snapshots(warehouse: Warehouse, series: Series) -> Snapshots:
-    """The ingested pulls in the form that the loader takes."""
-    rows = warehouse.snapshots(series).read()
-    return pulled_snapshots(series, saved_pulls(warehouse, series), rows)
+def pending_responses(warehouse: Warehouse, series: Series) -> DataFrame:
+    """The fetched responses in the periods that hold any pull neither saved nor rejected yet.
+
+    Finding those periods reads only keys, so a run never opens the bodies of the whole history.
+    """
+    fetched, quarantine = warehouse.responses(series), warehouse.quarantine(series)
+    settled = [saved_pulls(warehouse, series)]
+    if quarantine.exists():
+        settled.append(quarantine.read().where(F.col("reason") != "absent"))
+    pending = fetched.read().join(union_all(settled), list(series.pull), "left_anti")
+    return fetched.read(fetched.periods_of(pending))
+
+
+def saved_snapshots(warehouse: Warehouse, series: Series, only_new: bool = False) -> Snapshots:
+    """The ingested pulls in the form that the loader takes: all, or only those not loaded yet."""
+    table, pulls = warehouse.snapshots(series), saved_pulls(warehouse, series)
+    if only_new:
+        named = pulls.select("*", pull_path(series))
+        pulls = named.join(ledger(warehouse, series), "file_path", "left_anti")
+    return pulled_snapshots(series, pulls, table.read(table.periods_of(pulls)))
 
 
 def find_snapshot(warehouse: Warehouse, series: Series, stamp: str, **site: object) -> DataFrame:
@@ -88,7 +106,7 @@ def ingest_feeds(
     """
     fresh = without_known(responses, saved_pulls(warehouse, OBSERVATIONS), STATION_PULL)
     snapshots = warehouse.snapshots(OBSERVATIONS)
-    pulls = checkpoint(feeds.merge_pulls(feeds.parse_lines(fresh)))
+    pulls = checkpoint(feeds.match_pulls(feeds.parse_lines(fresh)))
 
     counted = feeds.line_counts(pulls).withColumnRenamed("merged_rows", "row_count")
     saved = counted.select(*_SAVED_PULLS[OBSERVATIONS].names)
@@ -104,9 +122,9 @@ def ingest_feeds(
 
 def quarantine_feeds(warehouse: Warehouse, rejected: DataFrame, responses: DataFrame) -> None:
     """Keep each rejected response once, with its body and the reason."""
-    key = list(feeds.RESPONSE_KEY)
-    bodies = responses.join(rejected, key, "left_semi").dropDuplicates(key)
-    entries = rejected.join(bodies, key, "left")
+    key, rejected = list(feeds.RESPONSE_KEY), checkpoint(rejected)
+    copies = responses.join(sized(rejected, rejected.count()), key, "left_semi")
+    entries = rejected.join(copies.dropDuplicates(key).hint("merge"), key, "left")
     warehouse.quarantine(OBSERVATIONS).append_new(entries, [*key, "reason"])
 
 

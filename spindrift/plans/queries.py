@@ -20,7 +20,7 @@ from spindrift.models.staging import stage
 from spindrift.operators.shape import side_by_side, union_all, union_tagged
 from spindrift.plans import build, end_to_end, ingest, load, upkeep
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, Series
-from spindrift.session import checkpoint, for_each
+from spindrift.session import for_each
 from spindrift.sources import feeds
 from spindrift.sources.dataset import Dataset
 from spindrift.sources.snapshots import Snapshots, landed_snapshots, row_columns
@@ -50,8 +50,8 @@ def feed_rejects(spark: SparkSession, data_dir: str, into: str | None = None) ->
     """Quarantine every unusable or absent text response, and return the reasons."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(into)
-    pulls = feeds.judge_pulls(feeds.parse_lines(data.feeds))
-    ingest.quarantine_feeds(warehouse, checkpoint(feeds.rejected_responses(pulls)), data.feeds)
+    pulls = feeds.match_pulls(feeds.parse_lines(data.feeds))
+    ingest.quarantine_feeds(warehouse, feeds.rejected_responses(pulls), data.feeds)
     quarantined = warehouse.quarantine(OBSERVATIONS).read()
     return quarantined.select(*feeds.RESPONSE_KEY, "reason", "line_no")
 

@@ -35,6 +35,7 @@ STEEPNESS_LABELS = ("SWELL", "AVERAGE", "STEEP", "VERY_STEEP")
 POINT = ("latitude", "longitude")
 STATION_PULL = ("station_id", "pulled_at")
 POINT_PULL = (*POINT, "pulled_at")
+ISSUE = (*POINT, "forecast_issued_at")
 PAIR_KEY = ("station_id", "observed_at", "forecast_issued_at")
 LOAD_ORDER = ("_loaded_at", "_row_no")
 
@@ -98,7 +99,11 @@ INPUT_TABLES = {
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """What jobs that treat observations and forecasts alike need to know about either."""
+    """What jobs that treat observations and forecasts alike need to know about either.
+
+    `pull` identifies one fetch and `key` one raw row's subject. `event_time` is the time that a
+    row describes, and `partition_time` the one by which its raw table is laid out.
+    """
 
     name: str
     response_table: str
@@ -108,6 +113,7 @@ class Series:
     staging_model: str
     record_schema: T.StructType
     raw_schema: T.StructType
+    pull: tuple[str, ...]
     key: tuple[str, ...]
     values: tuple[str, ...]
     event_time: str
@@ -124,6 +130,7 @@ OBSERVATIONS = Series(
     staging_model="stg_buoy_observations",
     record_schema=OBSERVATION_RECORD,
     raw_schema=RAW_OBSERVATIONS,
+    pull=STATION_PULL,
     key=("station_id", "timestamp"),
     values=MEASURES,
     event_time="timestamp",
@@ -139,7 +146,8 @@ FORECASTS = Series(
     staging_model="stg_marine_forecasts",
     record_schema=FORECAST_RECORD,
     raw_schema=RAW_FORECASTS,
-    key=(*POINT, "forecast_issued_at", "valid_time"),
+    pull=POINT_PULL,
+    key=(*ISSUE, "valid_time"),
     values=VARIABLES,
     event_time="valid_time",
     partition_time="forecast_issued_at",

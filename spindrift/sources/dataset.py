@@ -64,8 +64,7 @@ class Dataset:
 
         A join with them then never has to bring a busy station's rows together.
         """
-        stored = self.folder.matching(f"{STATIONS_TABLE}*")
-        is_small = sum(map(self.folder.size_in_bytes, stored)) <= BROADCAST_STATIONS_UP_TO_BYTES
+        is_small = self._stored_bytes(STATIONS_TABLE) <= BROADCAST_STATIONS_UP_TO_BYTES
         listed = self.read(STATIONS_TABLE)
         return listed.hint("broadcast") if is_small else listed
 
@@ -89,10 +88,13 @@ class Dataset:
 
     def warehouse(self, root: str | None = None) -> Warehouse:
         """A warehouse partitioned to suit this much data; without `root`, a new scratch one."""
-        is_large = self.folder.size_in_bytes() >= DAILY_PARTITIONS_FROM_BYTES
+        is_large = sum(map(self._stored_bytes, INPUT_TABLES)) >= DAILY_PARTITIONS_FROM_BYTES
         root = root or scratch_folder(self.spark, "warehouse")
         return Warehouse(self.spark, str(root), "day" if is_large else "month")
 
+    def _stored_bytes(self, table: str) -> int:
+        return sum(map(self.folder.size_in_bytes, self.folder.matching(f"{table}*")))
+
     def _in_warehouse(self, table: str) -> Table | None:
         if self.folder.exists(f"{table}.parquet") or not self.folder.exists(table):
             return None

@@ -78,7 +78,7 @@ def expected_responses(feeds: DataFrame) -> DataFrame:
             F.bool_or(is_feed).alias("received"),
             *(
                 F.first(F.when(is_feed, F.col(name)), ignorenulls=True).alias(name)
-                for name in ("run_id", "http_status", "body")
+                for name in ("http_status", "body")
             ),
         )
 
@@ -144,69 +144,72 @@ def usable_lines(lines: DataFrame, together: Sequence[str] = STATION_PULL) -> Da
     return marked.where("_keep").drop("_keep", "fault")
 
 
-def with_weather(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each wave line every weather line of its pull and time, one row per partner.
+def match_pulls(lines: DataFrame, weather_columns: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
+    """One row per pull: its `matches`, its line counts, and its `rejects`.
 
-    The struct `weather` holds the partner's `line_no` and `columns`, and `partner_no` counts from
-    0. Both are null for weather lines and for wave lines without a partner. This is a join,
-    written as a window so that it keeps the partitioning by pull.
+    A match is a time that both feeds report, with the lines of each. The counts and matches mean
+    something only if there are no rejects. This is the join of the two feeds, written as two
+    groupings so that it keeps the partitioning by pull and does not yet multiply repeated times.
     """
-    is_weather = F.col("feed") == WEATHER_FEED
-    same_time = Window.partitionBy(*STATION_PULL, "timestamp")
-    offer = F.when(is_weather & F.isnotnull("timestamp"), F.struct("line_no", *columns))
-    partners = F.when(~is_weather, F.collect_list(offer).over(same_time))
-    return lines.withColumn("_partners", partners).select(
-        *lines.columns, F.posexplode_outer("_partners").alias("partner_no", "weather")
+    met, wave = F.col("_met"), F.col("_wave")
+    is_weather, is_wave = ((F.col("feed") == feed) & F.isnotnull("line_no") for feed in FEEDS)
+    times = lines.groupBy(*STATION_PULL, "timestamp").agg(
+        F.collect_list(F.when(is_weather, F.struct("line_no", *weather_columns))).alias("weather"),
+        F.collect_list(F.when(is_wave, F.struct("line_no", *WAVE_COLUMNS, "wtmp"))).alias("waves"),
+        F.count_if(is_weather).alias("_met"),
+        F.count_if(is_wave).alias("_wave"),
+        *(F.min(_fault_code(feed)).alias(feed) for feed in FEEDS),
+    )
+    match = F.when(met * wave > 0, F.struct("timestamp", "weather", "waves"))
+    return times.groupBy(*STATION_PULL).agg(
+        F.collect_list(match).alias("matches"),
+        F.sum(met).alias("met_rows"),
+        F.sum(wave).alias("wave_rows"),
+        F.sum(met * wave).alias("merged_rows"),
+        F.sum(F.when(wave == 0, met).otherwise(0)).alias("met_unmatched"),
+        F.sum(F.when(met == 0, wave).otherwise(0)).alias("wave_unmatched"),
+        F.array_compact(F.array(*(_reject(feed, F.min(feed)) for feed in FEEDS))).alias("rejects"),
     )
 
 
-def merge_pulls(lines: DataFrame) -> DataFrame:
-    """One row per pull: its merged `records`, its line counts, and its `rejects`.
-
-    The pull is usable, and the rest is meaningful, only if it has no rejects.
+def matched_lines(pulls: DataFrame) -> DataFrame:
+    """One row per `wave` line and `weather` line, both structs, of one time in a usable pull.
 
-    A record joins weather and waves at a time that both feeds report. The wave feed decides the
-    fields that both have, even where it has no value; its own water temperature, if any, is kept
-    apart as `wtmp_dup`. Records follow the wave feed's order.
+    `row_no` rises with the wave line, then the weather line. Unless the weather feed repeats a
+    time, it is the wave line's number.
     """
-    is_weather, is_wave = ((F.col("feed") == feed) & F.isnotnull("line_no") for feed in FEEDS)
-    has_partner = F.isnotnull("partner_no")
-    merged = F.struct(
-        "line_no",
-        F.col("weather.line_no").alias("weather_line_no"),
-        "timestamp",
-        *(F.col("weather")[name].alias(name) for name in WEATHER_COLUMNS),
-        *WAVE_COLUMNS,
-        F.col("wtmp").alias("wtmp_dup"),
-    )
-    matched_weather = F.size(F.collect_set("weather.line_no"))
-    return with_weather(lines, WEATHER_COLUMNS).groupBy(*STATION_PULL).agg(
-        F.sort_array(F.collect_list(F.when(has_partner, merged))).alias("records"),
-        F.count_if(is_weather).alias("met_rows"),
-        F.count_if(is_wave & (~has_partner | (F.col("partner_no") == 0))).alias("wave_rows"),
-        F.count_if(has_partner).alias("merged_rows"),
-        (F.count_if(is_weather) - matched_weather).alias("met_unmatched"),
-        F.count_if(is_wave & ~has_partner).alias("wave_unmatched"),
-        _rejects(),
+    most_partners = F.array_max(F.transform("matches", lambda match: F.size(match["weather"])))
+    row_no = (F.col("wave.line_no") - 1) * F.col("_stride") + F.col("_partner") + 1
+    return (
+        _usable(pulls)
+        .withColumn("_stride", most_partners)
+        .select(*STATION_PULL, "_stride", F.explode("matches").alias("_match"))
+        .withColumn("wave", F.explode("_match.waves"))
+        .select("*", F.posexplode(F.sort_array("_match.weather")).alias("_partner", "weather"))
+        .select(*STATION_PULL, row_no.alias("row_no"), "_match.timestamp", "wave", "weather")
     )
 
 
-def judge_pulls(lines: DataFrame) -> DataFrame:
-    """One row per pull with just its `rejects`, which needs no merge."""
-    return lines.groupBy(*STATION_PULL).agg(_rejects())
-
-
 def snapshot_rows(pulls: DataFrame) -> DataFrame:
-    """The records of the usable merged pulls, numbered by `row_no`."""
-    stamped = _usable(pulls).withColumn("pull_stamp", pull_stamp(F.col("pulled_at")))
-    records = stamped.select("*", F.posexplode("records").alias("_index", "_record"))
-    numbered = records.withColumn("row_no", (F.col("_index") + 1).cast("long"))
-    return numbered.select("*", "_record.*").select(*SNAPSHOT_SCHEMA.names)
+    """The merged observations of the usable pulls.
+
+    The wave feed decides the fields that both feeds have, even where it has no value. Its own
+    water temperature, if any, is kept apart as `wtmp_dup`.
+    """
+    return matched_lines(pulls).select(
+        *STATION_PULL,
+        "row_no",
+        "timestamp",
+        *(f"weather.{name}" for name in WEATHER_COLUMNS),
+        *(f"wave.{name}" for name in WAVE_COLUMNS),
+        F.col("wave.wtmp").alias("wtmp_dup"),
+        pull_stamp(F.col("pulled_at")).alias("pull_stamp"),
+    )
 
 
 def line_counts(pulls: DataFrame) -> DataFrame:
-    """For each usable merged pull, the lines of each feed and how many the merge kept."""
-    return _usable(pulls).drop("records", "rejects")
+    """For each usable pull, the lines of each feed and how many the merge keeps."""
+    return _usable(pulls).drop("matches", "rejects")
 
 
 def rejected_responses(pulls: DataFrame) -> DataFrame:
@@ -218,22 +221,19 @@ def _usable(pulls: DataFrame) -> DataFrame:
     return pulls.where(F.size("rejects") == 0)
 
 
-def _rejects() -> Column:
-    """Aggregate over a pull's lines: for each failing response, its feed, reason and line."""
+def _fault_code(feed: str) -> Column:
+    """A line's fault and number in one integer, of which the least is the one to report.
+
+    The minimum of a struct would say the same, but makes Spark sort all lines to find it.
+    """
+    gravity = F.array_position(F.lit(FAULTS), F.when(F.col("feed") == feed, F.col("fault")))
+    return F.shiftleft(gravity, 32) + F.coalesce("line_no", F.lit(0))
 
-    def gravest(feed: str) -> Column:
-        fault = F.when(F.col("feed") == feed, F.col("fault"))
-        gravity = F.array_position(F.lit(FAULTS), fault)
-        # Both in one number, since the minimum of a struct would make Spark sort all lines.
-        least = F.min(F.shiftleft(gravity, 32) + F.coalesce("line_no", F.lit(0)))
-        reject = F.struct(
-            F.lit(feed).alias("feed"),
-            F.element_at(F.lit(FAULTS), F.shiftright(least, 32).cast("int")).alias("reason"),
-            F.nullif(least % 2**32, F.lit(0)).alias("line_no"),
-        )
-        return F.when(least.isNotNull(), reject)
 
-    return F.array_compact(F.array(*map(gravest, FEEDS))).alias("rejects")
+def _reject(feed: str, code: Column) -> Column:
+    reason = F.element_at(F.lit(FAULTS), F.shiftright(code, 32).cast("int")).alias("reason")
+    line_no = F.nullif(code % 2**32, F.lit(0)).alias("line_no")
+    return F.when(code.isNotNull(), F.struct(F.lit(feed).alias("feed"), reason, line_no))
 
 
 def _stripped(body: Column) -> Column:

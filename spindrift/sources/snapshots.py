@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spindrift.functions import naming
 from spindrift.functions.time import pull_stamp, utc_wall_time
 from spindrift.functions.values import all_present, nan_to_null
+from spindrift.operators.latest import keep_latest
 from spindrift.schemas import OBSERVATIONS, POINT, TEXT_MEASURES, Series
 
 # Latitude and longitude of a forecast file that does not say which point it is for.
@@ -43,7 +44,8 @@ class Snapshots:
 
     def current_rows(self) -> DataFrame:
         """The winners in the shape of the staging model."""
-        return self.winners().drop("file_path", "candidates")
+        newest = keep_latest(self.rows, self.series.key, [*file_order(), "_row_no"])
+        return newest.drop("file_path", "_row_no")
 
 
 def row_columns(series: Series) -> list[str]:
@@ -81,34 +83,39 @@ def landed_snapshots(
     return _unpack(series, named.withColumns(identity).withColumn("status", status))
 
 
-def pulled_snapshots(series: Series, pulls: DataFrame, rows: DataFrame) -> Snapshots:
-    """Parsed pulls as snapshots, given each pull with its `row_count` and their snapshot rows.
+def pull_path(series: Series) -> Column:
+    """The `file_path` by which the loader knows a pull: the name that its file would have.
 
-    A pull is known by the name that its file would have. The folder tells points apart and, as a
-    stamp has whole seconds only, orders pulls within one second.
+    The folders tell points apart and, as a stamp has whole seconds only, order pulls within one.
     """
     if series is OBSERVATIONS:
         site = F.col("station_id")
         prefix = F.concat(F.lit(series.file_prefix), site, F.lit("_"))
-        names = {"row_no": "_row_no"}
     else:
-        site = F.concat_ws(",", *POINT)
-        prefix = F.lit(series.file_prefix)
-        names = {"row_no": "_row_no", "pulled_at": "forecast_issued_at", "timestamp": "valid_time"}
+        site, prefix = F.concat_ws(",", *POINT), F.lit(series.file_prefix)
     name = F.concat(prefix, pull_stamp(F.col("pulled_at")), F.lit(naming.SUFFIX))
-    exact_time = F.col("pulled_at").cast("string")
-    fraction = F.rpad(F.substring(exact_time, 21, 6), 6, "0")
-    path = F.concat_ws("/", F.lit("pulls"), site, fraction, name).alias("file_path")
+    microseconds = F.date_format("pulled_at", "SSSSSS")
+    return F.concat_ws("/", F.lit("pulls"), site, microseconds, name).alias("file_path")
+
+
+def pulled_snapshots(series: Series, pulls: DataFrame, rows: DataFrame) -> Snapshots:
+    """Parsed pulls as snapshots, given each pull with its `row_count` and their snapshot rows.
 
-    files = pulls.select(path, F.lit("ok").alias("status"), "row_count")
-    renamed = rows.select(path, "*").withColumnsRenamed(names)
+    A forecast counts as issued when it was pulled.
+    """
+    files = pulls.select(pull_path(series), F.lit("ok").alias("status"), "row_count")
+    renamed = rows.select(pull_path(series), "*").withColumnsRenamed(
+        {"row_no": "_row_no", "pulled_at": "forecast_issued_at", "timestamp": series.event_time}
+    )
     return Snapshots(series, files, renamed.select(*row_columns(series)))
 
 
 def _unpack(series: Series, identified: DataFrame) -> Snapshots:
     is_ok = F.col("status") == "ok"
-    row_count = F.when(is_ok, F.size("records")).otherwise(0).cast("long")
-    files = identified.select("file_path", "status", row_count.alias("row_count"))
+    # Counting one field of the records spares the file list from reading all the others.
+    sizes = identified.select("file_path", "status", F.size("records.timestamp").alias("row_count"))
+    loadable = F.when(is_ok, F.col("row_count")).otherwise(0)
+    files = sizes.withColumn("row_count", loadable.cast("long"))
 
     record = F.col("_record")
     records = identified.where(is_ok).select("*", F.posexplode("records").alias("_at", "_record"))

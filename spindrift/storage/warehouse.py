@@ -7,14 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from spindrift.schemas import (
-    BOTH_SERIES,
-    OBSERVATIONS,
-    POINT_PULL,
-    STATION_PULL,
-    STATIONS_TABLE,
-    Series,
-)
+from spindrift.schemas import BOTH_SERIES, STATIONS_TABLE, Series
 from spindrift.storage.tables import AppendTable, Grain, Table, VersionedTable
 
 
@@ -48,8 +41,7 @@ class Warehouse:
 
     def snapshots(self, series: Series) -> AppendTable:
         """The parsed rows of every pull, sorted so that one pull is found by file statistics."""
-        pull = STATION_PULL if series is OBSERVATIONS else POINT_PULL
-        return self.appended(f"pulled_{series.name}", "pulled_at", [*pull, "row_no"])
+        return self.appended(f"pulled_{series.name}", "pulled_at", [*series.pull, "row_no"])
 
     def raw(self, series: Series) -> AppendTable:
         """Every row ever loaded, repeats and corrections included."""

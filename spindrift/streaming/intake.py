@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindrift.operators.joins import measured
 from spindrift.plans.ingest import ingest_feeds, screen_documents
 from spindrift.plans.load import load, raw_table
 from spindrift.schemas import FEED_RESPONSES, FORECASTS, OBSERVATIONS, STATION_PULL, Series
@@ -35,7 +36,7 @@ def feed_ingest(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
         pull = list(STATION_PULL)
         partners = waiting.read(waiting.periods_of(batch)).join(batch, pull, "left_semi")
         report = ingest_feeds(warehouse, partners.unionByName(batch), quarantine_absent=False)
-        incomplete = report.rejected.where(F.col("reason") == "absent")
+        incomplete = measured(report.rejected.where(F.col("reason") == "absent"))
         waiting.append(batch.join(incomplete, pull, "left_semi").dropDuplicates([*pull, "feed"]))
 
     return StreamJob("feed_ingest", responses.select(*FEED_RESPONSES.names), take, snapshots)
@@ -53,17 +54,21 @@ def forecast_ingest(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     return StreamJob("forecast_ingest", responses, take, raw_table(warehouse, FORECASTS))
 
 
-def snapshot_load(warehouse: Warehouse, series: Series, landed: DataFrame) -> StreamJob:
+def snapshot_load(
+    warehouse: Warehouse, series: Series, landed: DataFrame, prefix: str | None = None
+) -> StreamJob:
     """Append each landed snapshot file to the raw table, once."""
 
     def take(batch: DataFrame) -> None:
-        load(warehouse, landed_snapshots(series, batch), only_new=True)
+        load(warehouse, landed_snapshots(series, batch, prefix), only_new=True)
 
     table = raw_table(warehouse, series)
     return StreamJob("snapshot_load", landed.drop("file_columns"), take, table)
 
 
-def watch(warehouse: Warehouse, series: Series, folder: str) -> StreamJob:
+def watch(
+    warehouse: Warehouse, series: Series, folder: str, prefix: str | None = None
+) -> StreamJob:
     """Like `snapshot_load`, for the Parquet files that appear anywhere below a folder."""
-    landed = stream_landing(warehouse.spark, folder, series, series.file_prefix)
-    return replace(snapshot_load(warehouse, series, landed), name="landing_folder")
+    landed = stream_landing(warehouse.spark, folder, series, prefix or series.file_prefix)
+    return replace(snapshot_load(warehouse, series, landed, prefix), name="landing_folder")

@@ -16,7 +16,7 @@ from spindrift.storage.warehouse import Warehouse
 from tests import odd_rows
 from tests.rows import add_tables
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.compare", "tests.plans")
 
 
 @pytest.fixture(scope="session")
@@ -28,9 +28,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         # Many tiny jobs: the time goes into planning and compiling them, not into running them.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     return build_session("local[4]", settings)
 

@@ -10,6 +10,7 @@ from spindrift.analysis import queries as analysis
 from spindrift.learning import calibration
 from spindrift.learning import queries as learning
 from tests.compare import run_sql, sql_frame
+from tests.plans import assert_scales
 from tests.rows import values
 
 
@@ -27,7 +28,7 @@ def assert_ranks_within(estimates: dict, exact, slack: float) -> None:
 
 def test_error_quantiles(spark, sample_dir):
     by_lead = dict(list(scored_pairs(sample_dir).groupby("lead_time_hours").error_m))
-    found = analysis.approx_error_quantiles(spark, sample_dir).collect()
+    found = assert_scales(analysis.approx_error_quantiles(spark, sample_dir)).collect()
     assert {row[0]: row.pairs for row in found} == {k: len(v) for k, v in by_lead.items()}
     for lead, _, *estimates in found:
         assert_ranks_within(dict(zip((0.05, 0.5, 0.95), estimates)), by_lead[lead], 0.01)
@@ -39,7 +40,7 @@ def test_height_percentiles(spark, sample_dir, mixed_dir):
         rows = sql_frame(sql, folder).dropna(subset="wvht").fillna({"coast": ""})
         groups = {("coast", coast): heights for coast, heights in rows.groupby("coast").wvht}
         groups["network", ""] = rows.wvht
-        found = analysis.approx_height_percentiles_by_coast(spark, folder).collect()
+        found = assert_scales(analysis.approx_height_percentiles_by_coast(spark, folder)).collect()
         assert len(found) == len(groups)
         for scope, coast, count, *estimates in found:
             heights = groups[scope, coast or ""]
@@ -57,7 +58,7 @@ def test_distinct_forecast_keys(spark, sample_dir):
         GROUP BY ROLLUP (issue_month)
     """
     exact = {month: rest for month, *rest in map(dict.values, run_sql(sql, sample_dir).to_pylist())}
-    found = analysis.approx_distinct_forecast_keys(spark, sample_dir).collect()
+    found = assert_scales(analysis.approx_distinct_forecast_keys(spark, sample_dir)).collect()
     assert len(found) == len(exact)
     for month, rows, keys, issues, share in found:
         assert rows == exact[month][0]
@@ -83,7 +84,7 @@ def test_storms_equal_a_flood_fill(spark, sample_dir, mixed_dir):
                 unvisited -= around
             extent = len({station for _, station in storm}), len(storm)
             expected.append((*min(storm), max(storm)[0], *extent, max(map(peaks.get, storm))))
-        assert values(analysis.storm_systems(spark, folder)) == sorted(expected)
+        assert values(assert_scales(analysis.storm_systems(spark, folder))) == sorted(expected)
 
 
 @pytest.fixture(scope="module")

@@ -83,6 +83,22 @@ def test_ingest_keeps_one_copy_of_each_pull(spark, warehouse, stop_before_commit
     assert values(quarantined, "reason", "body") == [("absent", None), ("bad_header", "<html>")]
 
 
+def test_settled_days_are_not_opened_again(spark, warehouse):
+    def fetched(*documents):
+        warehouse.responses(FORECASTS).append(frame(spark, "forecast_documents", list(documents)))
+        return ingest.pending_responses(warehouse, FORECASTS)
+
+    first = fetched(document(made.FORECAST_BODY, "2024-01-01"), document(None, "2024-01-02"))
+    ingest.ingest_documents(warehouse, first)
+    load.load(warehouse, ingest.saved_snapshots(warehouse, FORECASTS))
+
+    second = fetched(document(made.FORECAST_BODY, "2024-01-03"))
+    assert values(second, "pulled_at") == [at("2024-01-03")]
+    ingest.ingest_documents(warehouse, second)
+    unloaded = ingest.saved_snapshots(warehouse, FORECASTS, only_new=True)
+    assert values(unloaded.rows, "forecast_issued_at") == [at("2024-01-03")] * 3
+
+
 def test_later_names_and_later_runs_are_later_loads(spark, warehouse):
     newer = landed("a/buoy_7_20240102T130000Z.parquet", [record("2024-01-02", swh=1.0)])
     older = landed("z/buoy_7_20240102T120000Z.parquet", [record("2024-01-02", wvht=2.0)] * 2)

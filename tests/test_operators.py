@@ -17,6 +17,7 @@ from spindrift.operators.quantiles import exact_quantiles
 from spindrift.operators.runs import Runs
 from spindrift.operators.shape import SchemaMismatch, conform, require_schema
 from spindrift.schemas import DOUBLE, STRING, UTC_TIME, record
+from tests.plans import explain
 from tests.rows import at, values
 
 
@@ -179,11 +180,10 @@ def test_known_keys_are_skipped(spark):
 
 
 @pytest.mark.parametrize(("size", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
-def test_only_a_side_counted_as_small_is_broadcast(spark, monkeypatch, capsys, size, join):
+def test_only_a_side_counted_as_small_is_broadcast(spark, monkeypatch, size, join):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     joined = spark.range(100).join(joins.measured(spark.range(size)), "id")
-    joined.explain()
-    assert join in capsys.readouterr().out
+    assert join in explain(joined)
     assert joined.count() == size
 
 

@@ -3,52 +3,26 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.analysis import conditions
-from spindrift.analysis import queries as analysis
-from spindrift.definitions import named_queries
 from spindrift.functions.time import MINUTE, time_literal
 from spindrift.models import queries as models
+from spindrift.schemas import OBSERVATIONS
 from spindrift.sources import documents, feeds
 from spindrift.sources.dataset import Dataset
+from spindrift.sources.snapshots import landed_snapshots
+from tests.plans import explain
 from tests.rows import at
 
-LAZY_QUERIES = {
-    name: query
-    for name, query in named_queries().items()
-    if query.__module__ in (models.__name__, analysis.__name__)
-}
 
-
-@pytest.fixture
-def explain(capsys):
-    def run(rows: DataFrame, mode: str = "simple") -> str:
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return run
-
-
-@pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_no_python_no_product_and_no_window_over_a_whole_station(spark, mixed_dir, explain, name):
-    plan = explain(LAZY_QUERIES[name](spark, mixed_dir))
-    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan)
-    assert not re.search(r"windowspecdefinition\((\w+#\w+ (ASC|DESC)|specified)", plan)
-    # These two come to a station's window with ten rows per task, or one per height and direction.
-    if name not in ("worst_misses", "wave_rose"):
-        orders = re.findall(r"Window \[.*\], \[station_id#\d+\](?:, \[(\w+))?", plan)
-        assert set(orders) <= {"_chunk"}, "only summaries of chunks may meet per station"
-
-
-def test_staging_drops_copies_before_its_only_shuffle(spark, mixed_dir, explain):
+def test_staging_drops_copies_before_its_only_shuffle(spark, mixed_dir):
     plan = explain(models.stage_forecasts(spark, mixed_dir))
     _, before_shuffle = plan.split("Exchange")
     assert re.search(r"WindowGroupLimit .* 1, Partial", before_shuffle)
 
 
-def test_key_filters_reach_the_scan_but_value_filters_do_not(spark, mixed_dir, explain):
+def test_key_filters_reach_the_scan_but_value_filters_do_not(spark, mixed_dir):
     mart = models.conditions_mart(spark, mixed_dir)
     chosen = mart.where("station_id = 'TWIN1' AND wave_height_m > 2").select("wave_height_ft")
     plan = explain(chosen, "formatted")
@@ -57,13 +31,19 @@ def test_key_filters_reach_the_scan_but_value_filters_do_not(spark, mixed_dir, e
     assert re.findall(r"(\w+):", read) == "station_id timestamp wvht _loaded_at _row_no".split()
 
 
-def test_feeds_are_deduplicated_validated_and_merged_in_one_shuffle(spark, mixed_dir, explain):
+def test_feeds_are_deduplicated_validated_and_merged_in_one_shuffle(spark, mixed_dir):
     lines = feeds.parse_lines(Dataset(spark, mixed_dir).feeds)
-    for result in (feeds.snapshot_rows(feeds.merge_pulls(lines)), feeds.judge_pulls(lines)):
+    for result in (feeds.snapshot_rows(feeds.match_pulls(lines)), feeds.usable_lines(lines)):
         assert explain(result).count("Exchange") == 1
 
 
-def test_a_document_is_parsed_once(spark, mixed_dir, explain):
+def test_listing_landed_files_does_not_read_their_measures(spark, mixed_dir):
+    landed = Dataset(spark, mixed_dir).landed(OBSERVATIONS)
+    plan = explain(landed_snapshots(OBSERVATIONS, landed).files, "formatted")
+    assert "records:array<struct<timestamp:timestamp>>" in plan
+
+
+def test_a_document_is_parsed_once(spark, mixed_dir):
     parsed = documents.parse_documents(Dataset(spark, mixed_dir).documents)
     assert explain(documents.forecast_hours(parsed)).count("from_json") == 1
 

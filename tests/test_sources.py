@@ -26,7 +26,7 @@ from tests.rows import (
 
 def merged(spark, weather: str, waves: str):
     responses = frame(spark, "buoy_feeds", [feed("txt", weather), feed("spec", waves)])
-    return feeds.snapshot_rows(feeds.merge_pulls(feeds.parse_lines(responses)))
+    return feeds.snapshot_rows(feeds.match_pulls(feeds.parse_lines(responses)))
 
 
 def test_the_wave_feed_wins_even_without_a_value(spark):
@@ -57,7 +57,7 @@ def test_a_long_feed_is_read_to_its_last_line(spark):
 
 def test_each_feed_fault_has_its_reason_and_line(spark):
     rows = [feed("spec", case[0], station_id=str(i)) for i, case in enumerate(FEED_CASES)]
-    pulls = feeds.judge_pulls(feeds.parse_lines(frame(spark, "buoy_feeds", rows)))
+    pulls = feeds.match_pulls(feeds.parse_lines(frame(spark, "buoy_feeds", rows)))
     rejected = feeds.rejected_responses(pulls).collect()
 
     found = {int(r.station_id): (r.reason, r.line_no) for r in rejected if r.feed == "spec"}
