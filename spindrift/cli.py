@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindrift.definitions import named_queries
 from spindrift.functions.time import DEFAULT_ZONE
-from spindrift.operators.shape import conform
+from spindrift.operators.shape import SchemaMismatch, conform
 from spindrift.plans import build, end_to_end, fetch, ingest, load, upkeep
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, STATIONS, Series
 from spindrift.session import build_session, checkpoint
@@ -53,7 +53,7 @@ STREAMS: dict[str, Callable[[Warehouse, Dataset], StreamJob]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command; the exit status is 1 if a data test fails."""
+    """Run one command; the exit status is 1 if a data test fails, and 2 if a table is unfit."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spindrift").setLevel(logging.INFO)
@@ -63,6 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except build.DataTestsFailed as failure:
         print(failure, file=sys.stderr)
         return 1
+    except (FileNotFoundError, SchemaMismatch) as failure:
+        print(failure, file=sys.stderr)
+        return 2
     return 0
 
 
@@ -173,7 +176,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 
 def _stations(warehouse: Warehouse, options: Options) -> DataFrame | None:
-    return None if options.single_site else warehouse.stations().read()
+    return None if options.single_site else Dataset(warehouse.spark, warehouse.root).stations
 
 
 def _responses(warehouse: Warehouse, options: Options) -> dict[Series, DataFrame]:

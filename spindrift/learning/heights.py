@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spindrift.functions.errors import mean_absolute
 from spindrift.functions.values import at_least_zero
+from spindrift.operators.joins import lookup
 from spindrift.session import checkpoint, concurrently
 from spindrift.storage.tables import Table
 from spindrift.storage.warehouse import Warehouse
@@ -98,7 +99,7 @@ class HeightModel:
     def correct(self, forecasts: DataFrame) -> DataFrame:
         """Add `corrected_m`."""
         placed = self._look_up(forecasts, "stations", "station_id", {"gain": 1.0, "normal_m": 0.0})
-        known = placed.join(self._table("leads").read(), "lead_day", "left")
+        known = placed.join(self._read("leads"), "lead_day", "left")
         departure = F.col("gain") * F.col("raw_m") - F.col("normal_m")
         corrected = F.col("normal_m") + F.coalesce("trust", F.lit(1.0)) * departure
         return known.select(*forecasts.columns, at_least_zero(corrected).alias("corrected_m"))
@@ -124,10 +125,14 @@ class HeightModel:
         self, rows: DataFrame, part: str, key: str, unlearned: dict[str, float]
     ) -> DataFrame:
         """Join a part of the model; its row with a null key stands in for keys that it lacks."""
-        table = self._table(part).read()
+        table = self._read(part)
         general = table.where(F.col(key).isNull()).select(*unlearned).dropna().first()
         return rows.join(table, key, "left").fillna(general.asDict() if general else unlearned)
 
+    def _read(self, part: str) -> DataFrame:
+        table = self._table(part)
+        return lookup(table.read(), table.folder.size_in_bytes(table.writes()[-1]))
+
     def _table(self, part: str) -> Table:
         return self.warehouse.small(f"height_model_{part}")
 

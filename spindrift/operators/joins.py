@@ -1,4 +1,4 @@
-"""Joins whose strategy rests on counted rows, and joins that Spark has no short form for.
+"""Joins whose strategy rests on a checked size, and joins that Spark has no short form for.
 
 Spark guesses sizes from compressed file bytes. It can take a long history for small and broadcast
 it, or take a per-station summary for large and shuffle a whole table by station to meet it.
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spindrift.functions.values import all_of
 from spindrift.session import checkpoint
 
-# For the narrow rows that are looked up here, this is some tens of megabytes.
+# For the narrow rows that are looked up here, either is some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_FILE_BYTES = 4 * 2**20
 
 
 def sized(rows: DataFrame, at_most: int) -> DataFrame:
@@ -23,6 +24,11 @@ def sized(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
+def lookup(rows: DataFrame, file_bytes: int) -> DataFrame:
+    """A stored lookup table, broadcast if its files are small; otherwise Spark decides."""
+    return F.broadcast(rows) if file_bytes <= MAX_BROADCAST_FILE_BYTES else rows
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Compute a join side now and count it, so that it can be `sized`."""
     stored = checkpoint(rows)

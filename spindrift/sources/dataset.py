@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindrift.operators.joins import lookup
 from spindrift.schemas import FORECASTS, INPUT_TABLES, OBSERVATIONS, STATIONS_TABLE, Series
 from spindrift.session import scratch_folder
 from spindrift.storage.folders import Folder
 from spindrift.storage.tables import Table
 from spindrift.storage.warehouse import Warehouse
 
-# Room for some 150,000 stations.
-BROADCAST_STATIONS_UP_TO_BYTES = 4 * 2**20
 # From this much input on, a history of some years fills daily partitions with full-sized files.
 DAILY_PARTITIONS_FROM_BYTES = 256 * 2**30
 # A backlog is worked off in batches of this size, so a restart repeats at most one of them.
@@ -64,9 +63,7 @@ class Dataset:
 
         A join with them then never has to bring a busy station's rows together.
         """
-        is_small = self._stored_bytes(STATIONS_TABLE) <= BROADCAST_STATIONS_UP_TO_BYTES
-        listed = self.read(STATIONS_TABLE)
-        return listed.hint("broadcast") if is_small else listed
+        return lookup(self.read(STATIONS_TABLE), self._stored_bytes(STATIONS_TABLE))
 
     @property
     def feeds(self) -> DataFrame:

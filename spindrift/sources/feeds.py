@@ -57,7 +57,7 @@ _MALFORMED = float("nan")
 def header_names(body: Column) -> Column:
     """The field names in a body's first non-blank line, less leading `#`."""
     first_line = F.substring_index(_stripped(body), "\n", 1)
-    return _tokens(_with_plain_spaces(F.ltrim(first_line, F.lit("#"))))
+    return _tokens(_with_plain_spaces(F.regexp_replace(first_line, r"\A#+", "")))
 
 
 def has_time_fields(header: Column) -> Column:
@@ -237,7 +237,7 @@ def _reject(feed: str, code: Column) -> Column:
 
 
 def _stripped(body: Column) -> Column:
-    return F.ltrim(body, F.lit(" \t\r\n"))
+    return F.regexp_replace(body, r"\A[ \t\r\n]+", "")
 
 
 def _with_plain_spaces(text: Column) -> Column:
@@ -259,11 +259,12 @@ def _positions(header: Column, names: Sequence[str]) -> Column:
 
 
 def _response_fault(header: Column) -> Column:
+    has_text = F.col("body").rlike(r"[^ \t\r\n]")
     repeats_name = F.size(F.array_distinct(header)) < F.size(header)
     return (
         F.when(~F.col("received"), "absent")
         .when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(F.coalesce(_stripped(F.col("body")), F.lit("")) == "", "empty_body")
+        .when(~has_text.eqNullSafe(True), "empty_body")
         .when(~has_time_fields(header) | repeats_name, "bad_header")
     )
 

@@ -44,6 +44,7 @@ def test_from_a_mirror_of_the_services_to_reports(spark, run, tmp_path):
 def test_from_landed_files_to_a_failing_data_test(run, tmp_path):
     house, landing = tmp_path / "warehouse", tmp_path / "landing"
     landing.mkdir()
+    assert "No table has been written" in run("build", house, status=2)
     assert "observations: 0 rows from 0 files" in run("load", house, "--files", landing)
 
     hour = ["2024-01-02 11:00"]
