@@ -104,15 +104,15 @@ def unchanged_reissues(forecasts: DataFrame) -> DataFrame:
 
     overlaps = F.col("overlap.partner") == F.col("previous_issue")
     is_repeat = F.col("is_repeat")
-    judged = with_latest_earlier(checkpoint(compared), "previous_issue", issued).select(
+    marked = with_latest_earlier(checkpoint(compared), "previous_issue", issued).select(
         *ISSUE,
         F.when(overlaps, F.col("overlap.shared")).otherwise(0).alias("shared_hours"),
         F.when(overlaps, F.col("overlap.changed")).otherwise(0).alias("changed_hours"),
         (overlaps & (F.col("overlap.changed") == 0)).eqNullSafe(True).alias("is_repeat"),
     )
-    traced = with_latest_earlier(judged, "original", F.when(~is_repeat, issued))
+    traced = with_latest_earlier(marked, "original", F.when(~is_repeat, issued))
     first_seen = F.when(is_repeat, F.col("original")).otherwise(issued)
-    return traced.select(*judged.columns, first_seen.alias("first_seen_at"))
+    return traced.select(*marked.columns, first_seen.alias("first_seen_at"))
 
 
 def long_swell_windows(

@@ -56,8 +56,10 @@ def neighbour_height_check(
     heights = _hourly_maxima(observations, "wvht").toDF("neighbour", "hour", "height")
     is_own, height = F.col("neighbour") == F.col("station_id"), F.col("height")
     own, median = F.col("height_m"), F.col("neighbour_median_m")
+    # With each hour in one task, a height is shuffled once and not once per neighbour.
     compared = (
-        heights.join(neighbours(stations, radius_km), "neighbour")
+        heights.repartition("hour")
+        .join(neighbours(stations, radius_km), "neighbour")
         .groupBy("station_id", "hour")
         .agg(
             F.max(F.when(is_own, height)).alias("height_m"),

@@ -125,7 +125,7 @@ def _build(spark: SparkSession, options: Options) -> None:
 
 def _test(spark: SparkSession, options: Options) -> None:
     """Run the data tests on the built staging models."""
-    _judge(build.run_tests(_warehouse(spark, options)))
+    _show_tests(build.run_tests(_warehouse(spark, options)))
 
 
 def _run(spark: SparkSession, options: Options) -> None:
@@ -135,7 +135,7 @@ def _run(spark: SparkSession, options: Options) -> None:
     report = end_to_end.run(warehouse, responses, stations, options.zone)
     for series in BOTH_SERIES:
         print(f"{series.name}: ingested {report.ingested[series]}; loaded {report.loaded[series]}")
-    _judge(report.tests)
+    _show_tests(report.tests)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
@@ -203,7 +203,7 @@ def _snapshots(warehouse: Warehouse, series: Series, options: Options) -> snapsh
     return ingest.saved_snapshots(warehouse, series, only_new=not options.reload)
 
 
-def _judge(results: DataFrame) -> None:
+def _show_tests(results: DataFrame) -> None:
     results.orderBy("model", "test_name").show(truncate=False)
     build.require_passed(results)
 

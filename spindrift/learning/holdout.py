@@ -1,4 +1,4 @@
-"""Splitting each station's record in time, so that models are judged on their future."""
+"""Splitting each station's record in time, so that models are scored on their future."""
 
 from __future__ import annotations
 

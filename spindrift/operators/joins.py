@@ -46,10 +46,7 @@ def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Data
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Like `left.join(right, key, how)`, except that a null in the key matches null."""
+    """An inner or left join, `left.join(right, key, how)`, in which a null key matches null."""
     twins = {name: f"_right_{name}" for name in key}
     same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
-    return joined.drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())

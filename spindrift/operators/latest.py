@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindrift.operators.joins import join_null_safe
+from spindrift.operators.joins import join_null_safe, sized
 
 
 def top_per_key(
@@ -34,14 +34,25 @@ def merge_changes(
 
     Null matches null, in keys and values. The added column `outcome` is `inserted`, `updated`,
     `unchanged` (matched without a difference) or `untouched` (not in `changes`).
+
+    `changes` is counted and read again, so it should be stored. If it is small, the target's
+    untouched rows pass through without a shuffle.
     """
-    old = target.select(*key, F.struct(*values).alias("_old"))
-    new = changes.select(*key, F.struct(*values).alias("_new"))
-    outcome = (
-        F.when(F.col("_new").isNull(), "untouched")
-        .when(F.col("_old").isNull(), "inserted")
-        .when(F.col("_old") == F.col("_new"), "unchanged")
-        .otherwise("updated")
+    changed_keys = sized(changes.select(*key), changes.count())
+    untouched = join_null_safe(target, changed_keys, key, "left_anti")
+    replaced = join_null_safe(target, changed_keys, key, "left_semi")
+
+    old, new = F.col("_old"), F.struct(*values)
+    before = replaced.select(*key, new.alias("_old")).hint("merge")
+    outcome = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+    applied = join_null_safe(changes, before, key, "left")
+    return applied.select(*key, *values, outcome.alias("outcome")).union(
+        untouched.select(*key, *values, F.lit("untouched"))
     )
-    merged = join_null_safe(old, new, key, "full").withColumn("_values", F.coalesce("_new", "_old"))
-    return merged.select(*key, "_values.*", outcome.alias("outcome"))
+
+
+def overlay(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `merge_changes`, without the work of finding each row's outcome."""
+    changed_keys = sized(changes.select(*key), changes.count())
+    untouched = join_null_safe(target, changed_keys, key, "left_anti")
+    return untouched.union(changes.select(*target.columns))

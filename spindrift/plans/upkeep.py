@@ -15,7 +15,7 @@ from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
 from spindrift.operators.checks import fingerprint
 from spindrift.operators.joins import join_null_safe
-from spindrift.operators.latest import keep_latest, merge_changes
+from spindrift.operators.latest import keep_latest, merge_changes, overlay
 from spindrift.operators.ordered import running, total, week_chunks
 from spindrift.operators.runs import Runs
 from spindrift.schemas import LOAD_ORDER, MEASURES, OBSERVATIONS, PAIR_KEY, Series
@@ -48,8 +48,7 @@ def backfill_conditions(table: VersionedTable, observations: DataFrame) -> list[
     """
     changes = checkpoint(marts.metric_conditions(with_whole_key(OBSERVATIONS, observations)))
     touched = table.periods_of(changes)
-    kept = table.read(touched).join(changes, list(OBSERVATIONS.key), "left_anti")
-    table.replace_periods(kept.unionByName(changes))
+    table.replace_periods(overlay(table.read(touched), changes, OBSERVATIONS.key))
     return touched
 
 
@@ -76,8 +75,7 @@ def refresh_accuracy(
 
     touched = table.periods_of(changed)
     if touched:
-        kept = join_null_safe(table.read(touched), changed, PAIR_KEY, "left_anti")
-        table.replace_periods(changed.select(*fresh.columns).unionByName(kept))
+        table.replace_periods(overlay(table.read(touched), changed, PAIR_KEY))
     return changed.select(
         *PAIR_KEY,
         F.when(F.col("old_readings").isNull(), "inserted").otherwise("updated").alias("outcome"),

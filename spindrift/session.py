@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can hold a whole response of several hundred kilobytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The jobs make many similar plans. These three let them be built quickly and compiled once.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -90,7 +90,7 @@ def parse_lines(feeds: DataFrame) -> DataFrame:
     """One row per data line: `line_no`, `timestamp`, every known field, and any `fault`.
 
     A response without readable data lines gives one row with a null `line_no`, so that it can
-    still be judged and counted.
+    still be rejected or counted.
     """
     header, tokens, numbers = F.col("_header"), F.col("_tokens"), F.col("_numbers")
     responses = expected_responses(feeds).withColumn("_header", header_names(F.col("body")))
@@ -137,7 +137,7 @@ def parse_lines(feeds: DataFrame) -> DataFrame:
 def usable_lines(lines: DataFrame, together: Sequence[str] = STATION_PULL) -> DataFrame:
     """The data lines of the pulls without any fault.
 
-    With `together=RESPONSE_KEY` each response is judged alone and needs no partner.
+    With `together=RESPONSE_KEY` each response stands alone and needs no partner.
     """
     is_sound = F.count("fault").over(Window.partitionBy(*together)) == 0
     marked = lines.withColumn("_keep", is_sound & F.col("line_no").isNotNull())

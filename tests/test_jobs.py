@@ -1,7 +1,10 @@
 """The batch jobs: what they store, and what a repeat or a stop does to it."""
 
+import io
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from spindrift.models.staging import stage
 from spindrift.operators.shape import SchemaMismatch
 from spindrift.plans import build, end_to_end, fetch, ingest, load, upkeep
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, VARIABLES
-from spindrift.sources.http import Client
+from spindrift.sources.http import Client, http_get
 from spindrift.sources.snapshots import landed_snapshots
 from tests import rows as made
 from tests.compare import assert_same_rows
@@ -57,6 +60,14 @@ def test_fetching_stores_answers_and_failures_once(spark, warehouse):
     ]
 
 
+def test_an_error_page_is_a_response(monkeypatch):
+    page = HTTPError("feeds/04225.txt", 503, "Unavailable", {}, io.BytesIO(b"Try later \xff"))
+    opener = Mock(side_effect=page)
+    monkeypatch.setattr("urllib.request.urlopen", opener)
+    assert http_get("feeds/04225.txt", 15) == (503, "Try later \N{REPLACEMENT CHARACTER}")
+    opener.assert_called_once_with("feeds/04225.txt", timeout=15)
+
+
 def test_stations_at_one_point_share_a_forecast_request(spark):
     listed = frame(spark, "buoy_stations", [made.HOME_STATION, {"station_id": "B", **made.HOME}])
     [url] = values(fetch.forecast_requests(listed), "url")

@@ -164,7 +164,9 @@ def test_the_latest_row_wins_whole(spark):
     assert values(latest, "key", "value") == [(None, 7), ("A", 8), ("a", None)]
 
 
-def test_merge_outcomes(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_merge_outcomes(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     target = spark.createDataFrame([(None, None), (1, 1), (2, 2)], "key long, value long")
     changes = spark.createDataFrame([(None, None), (1, None), (3, None)], target.schema)
     assert values(merge_changes(target, changes, ["key"], ["value"])) == [
