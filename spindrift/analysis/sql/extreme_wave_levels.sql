@@ -1,6 +1,7 @@
 -- uses: current_rows
-SELECT station_id, count(*) AS day_count, stddev_samp(maximum) * sqrt(6) / pi() AS scale_m,
-    avg(maximum) - 0.5772156649 * scale_m AS location_m,
+SELECT station_id, count(*) AS day_count,
+    avg(maximum) - 0.5772156649 * stddev_samp(maximum) * sqrt(6) / pi() AS location_m,
+    stddev_samp(maximum) * sqrt(6) / pi() AS scale_m,
     location_m - scale_m * ln(-ln(1 - 1 / 30)) AS level_30d_m,
     location_m - scale_m * ln(-ln(1 - 1 / 365)) AS level_365d_m, max(maximum) AS record_m
 FROM (

@@ -7,12 +7,12 @@ grid AS (
     FROM readings GROUP BY station_id
 )
 SELECT g.station_id, hour_start,
-    CASE WHEN a.timestamp = hour_start THEN 'observed'
-        WHEN b.timestamp <= a.timestamp + INTERVAL 6 HOUR THEN 'interpolated' ELSE 'gap' END AS origin,
-    CASE origin WHEN 'observed' THEN a.wvht
-        WHEN 'interpolated' THEN a.wvht
+    CASE WHEN a.timestamp = hour_start THEN a.wvht
+        WHEN b.timestamp <= a.timestamp + INTERVAL 6 HOUR THEN a.wvht
             + (b.wvht - a.wvht) * epoch(hour_start - a.timestamp) / epoch(b.timestamp - a.timestamp)
-    END AS wave_height_m
+    END AS wave_height_m,
+    CASE WHEN a.timestamp = hour_start THEN 'observed'
+        WHEN wave_height_m IS NOT NULL THEN 'interpolated' ELSE 'gap' END AS origin
 FROM grid g
 ASOF JOIN readings a ON a.station_id = g.station_id AND a.timestamp <= hour_start
 ASOF JOIN readings b ON b.station_id = g.station_id AND b.timestamp >= hour_start

@@ -1,8 +1,8 @@
 -- uses: current_rows
 WITH steps AS (
-    SELECT station_id, timestamp AS first_after,
+    SELECT station_id,
         lag(timestamp) OVER (PARTITION BY station_id ORDER BY timestamp) AS last_before,
-        epoch(first_after - last_before) / 60 AS gap_minutes
+        timestamp AS first_after, epoch(first_after - last_before) / 60 AS gap_minutes
     FROM observations QUALIFY last_before IS NOT NULL
 ),
 usual AS (

@@ -13,5 +13,5 @@ biases AS (
      AND observed_at >= i.forecast_issued_at - INTERVAL 72 HOUR
     GROUP BY ALL
 )
-SELECT *, greatest(raw_m + bias_m, 0) AS corrected_m
+SELECT * EXCLUDE (raw_m), raw_m, greatest(raw_m + bias_m, 0) AS corrected_m
 FROM predictions JOIN biases USING (station_id, forecast_issued_at)

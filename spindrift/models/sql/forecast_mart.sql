@@ -8,15 +8,21 @@ WITH renamed AS (
         wind_wave_direction AS wind_wave_direction_deg)
     FROM staged_forecasts
 )
-SELECT f.*,
+SELECT latitude, longitude,
+    forecast_issued_at,
     timezone('America/Los_Angeles', timezone('UTC', forecast_issued_at)) AS forecast_issued_at_local,
+    valid_time,
     timezone('America/Los_Angeles', timezone('UTC', valid_time)) AS valid_time_local,
     date_diff('hour', forecast_issued_at, valid_time) AS lead_time_hours,
-    round(COLUMNS('(.*_height)_m') * 3.28084 * 10) / 10 + 0::DOUBLE AS '\1_ft',
-    wave.label AS wave_direction_compass,
-    swell.label AS swell_direction_compass,
-    wind.label AS wind_wave_direction_compass
-FROM renamed f
+    wave_height_m, round(wave_height_m * 3.28084 * 10) / 10 + 0::DOUBLE AS wave_height_ft,
+    swell_height_m, round(swell_height_m * 3.28084 * 10) / 10 + 0::DOUBLE AS swell_height_ft,
+    swell_period_s, avg_period_s,
+    wave_direction_deg, wave.label AS wave_direction_compass,
+    swell_direction_deg, swell.label AS swell_direction_compass,
+    wind_wave_height_m,
+    round(wind_wave_height_m * 3.28084 * 10) / 10 + 0::DOUBLE AS wind_wave_height_ft,
+    wind_wave_period_s, wind_wave_direction_deg, wind.label AS wind_wave_direction_compass
+FROM renamed
 LEFT JOIN compass_sectors wave
   ON wave.low <= wave_direction_deg AND wave_direction_deg < wave.high
 LEFT JOIN compass_sectors swell

@@ -1,2 +1,2 @@
 -- uses: snapshot_rows
-SELECT * FROM winning_records
+SELECT * EXCLUDE (file_path, candidates), file_path, candidates FROM winning_records

@@ -19,6 +19,7 @@ versions AS (
     )
     GROUP BY ALL
 )
-SELECT station_id, timestamp, version_no, known_from, loads, measures.*,
-    lead(known_from) OVER (PARTITION BY station_id, timestamp ORDER BY version_no) AS known_until
+SELECT station_id, timestamp, version_no, known_from,
+    lead(known_from) OVER (PARTITION BY station_id, timestamp ORDER BY version_no) AS known_until,
+    loads, measures.*
 FROM versions
