@@ -32,7 +32,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Many tiny jobs: the time goes into planning and compiling them, not into running them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    return build_session("local[4]", settings)
+    # Four threads, and a second attempt for a failed task.
+    return build_session("local[4, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spindrift.models import marts
@@ -203,6 +204,23 @@ def test_an_update_rewrites_only_what_loads_touch(spark, warehouse, stations, st
     assert spark.table(marts.ACCURACY_MART).isEmpty()
 
 
+def test_tasks_that_die_after_emitting_rows_double_nothing(spark, warehouse, stations):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the first attempt of every task is lost")
+
+    def flaky(series, rows):
+        responses = frame(spark, series.response_table, rows).coalesce(2)
+        return responses.mapInArrow(die_at_first, responses.schema)
+
+    feeds = [feed("txt", made.WEATHER_BODY), feed("spec", made.WAVE_BODY)]
+    fetched = {OBSERVATIONS: feeds, FORECASTS: [document(made.FORECAST_BODY)]}
+    end_to_end.run(warehouse, {s: flaky(s, rows) for s, rows in fetched.items()}, stations)
+    assert [warehouse.raw(series).read().count() for series in BOTH_SERIES] == [2, 3]
+    assert spark.table(marts.ACCURACY_MART).count() == 2
+
+
 def test_a_single_site_needs_no_station_list(spark, warehouse):
     observations = [observation(f"2024-01-02 {t}", wvht=2.0) for t in ("10:59", "11:00", "11:56")]
     raw = raw_tables(spark, observations, [forecast("2024-01-02", "2024-01-02 11:00", latitude=0)])
