@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,10 @@ class Folder:
     def _at(self, name: str = "") -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._at(name))
@@ -53,6 +59,13 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Like `write_text`, for a file that must never be seen half written."""
+        draft = f".{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if not (self._files.rename(self._at(draft), self._at(name)) or self.exists(name)):
+            raise OSError(f"Could not create {self.path}/{name}")
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._files.open(self._at(name))

@@ -6,6 +6,11 @@ folder gets its empty marker file::
     TABLE/write=00000007-3fa1c2d9/period=2024-03-10/part-....parquet
     TABLE/write=00000007-3fa1c2d9/_layout.json
     TABLE/write=00000007-3fa1c2d9/_COMMITTED
+    TABLE/commits/00000007-3fa1c2d9
+
+The layout names all folders that hold the table's rows as of that write, so a reader lists none.
+The file under `commits` announces the write to streams and views, which cannot see the marker;
+that folder is kept from when the first of them asks for it.
 
 Nothing stored is renamed, overwritten or deleted, so readers are never disturbed and no atomic
 rename is asked of the file system. A table has one writer at a time.
@@ -31,6 +36,7 @@ from spindrift.session import concurrently
 from spindrift.storage.folders import Folder
 
 Grain = Literal["day", "month"]
+DEFAULT_GRAIN: Grain = "day"
 # A partition's first day; rows without a time have the period None.
 Period = date | None
 
@@ -54,7 +60,7 @@ class Table:
         spark: SparkSession,
         path: str,
         time_column: str | None = None,
-        grain: Grain = "day",
+        grain: Grain = DEFAULT_GRAIN,
         sort_by: Sequence[str] = (),
         note: dict | None = None,
     ) -> None:
@@ -64,15 +70,29 @@ class Table:
         self.time_column = time_column
         self.sort_by = sort_by
         self.note = note or {}
+        self.announcements = f"{self.path}/commits"
         self.grain: Grain = self._layout()["grain"] if self.exists() else grain
 
     def writes(self) -> list[str]:
         """The folder names of all committed writes, oldest first."""
         return [name.split("/")[0] for name in self.folder.matching("write=*/_COMMITTED")]
 
+    def last_write(self) -> str | None:
+        """The folder name of the newest committed write."""
+        newest_first = reversed(self.folder.matching("write=*"))
+        return next((name for name in newest_first if self._is_committed(name)), None)
+
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self.writes())
+        return self.last_write() is not None
+
+    def announce(self) -> None:
+        """Announce every committed write, also one whose job was stopped before it could."""
+        notices = Folder(self.spark, self.announcements)
+        announced = {f"write={name}" for name in notices.matching("*")}
+        for write in self.folder.matching("write=*"):
+            if write not in announced and self._is_committed(write):
+                notices.publish_text(write.removeprefix("write="), write)
 
     def schema(self) -> T.StructType:
         """The table's columns."""
@@ -102,13 +122,9 @@ class Table:
         return [row[0] for row in rows.select(self.period()).distinct().collect()]
 
     def falls_in(self, periods: Collection[Period]) -> Column:
-        """Whether a row belongs to one of the periods; a scan can skip all that is older."""
-        time, dates = F.col(self.time_column), sorted(filter(None, periods))
-        is_timeless = time.isNull() & F.lit(None in periods)
-        if not dates:
-            return is_timeless
-        is_recent = time.isNotNull() & (time >= F.lit(dates[0]).cast("timestamp_ntz"))
-        return is_timeless | (is_recent & self.period().isin(dates))
+        """Whether a row belongs to one of the periods."""
+        is_listed = self.period().isin(sorted(filter(None, periods)))
+        return F.when(F.isnull(self.time_column), None in periods).otherwise(is_listed)
 
     def periods_from(self, day: date) -> list[Period]:
         """The stored periods that hold `day` or anything later."""
@@ -121,19 +137,28 @@ class Table:
         return [period for period, name in newest.items() if name > write]
 
     def partitions(self) -> dict[Period, list[str]]:
-        """The folders that hold each period's current rows."""
-        live = set(self._live_writes())
+        """The folders that hold each period's current rows, oldest first."""
         found: dict[Period, list[str]] = {}
-        for name in self.folder.matching("write=*/period=*"):
-            write, value = name.split("/period=")
-            if write in live:
-                period = None if value == _NULL_PARTITION else date.fromisoformat(value)
-                found.setdefault(period, []).append(name)
+        for name in self._in_use("folders"):
+            found.setdefault(_period_of(name), []).append(name)
         return found
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes; only those of `periods`, if given."""
-        return self._scan(self._current_folders(periods), self.schema())
+        """The rows as of now, unaffected by later writes; only those of `periods`, if given.
+
+        Spark cannot skip files by a filter on a zoneless time. To read a span, use `between`.
+        """
+        layout, wanted = self._layout(), None if periods is None else set(periods)
+        folders = [name for name in layout["folders"] if wanted is None or _period_of(name) in wanted]
+        return self._scan(folders, T.StructType.fromJson(layout["schema"]))
+
+    def between(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows from one day to another, both included; only their periods are opened."""
+        if not (first or last):
+            return self.read()
+        first, last = first or date.min, last or date.max
+        rows = self.read([period for period in self.periods_from(first) if period <= last])
+        return rows.where(F.col(self.time_column).cast("date").between(str(first), str(last)))
 
     def replace(
         self,
@@ -158,7 +183,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, for a retention policy to remove."""
-        live, in_use = self._live_writes(), set(self._folders_in_use())
+        live = _from_last_whole(self.writes())
+        in_use = {*self._in_use("folders"), *self._in_use("receipts")}
         # Even without rows, the first live write hides older data and the last gives the layout.
         kept = {name.split("/")[0] for name in in_use} | {live[0], live[-1]}
         writes = {name for name in self.folder.matching("write=*") if name < live[-1]} - kept
@@ -166,20 +192,15 @@ class Table:
         names = writes | {name for name in periods if name.split("/")[0] in kept}
         return sorted(f"{self.path}/{name}" for name in names)
 
-    def _folders_in_use(self) -> list[str]:
-        return self._current_folders()
+    def _is_committed(self, write: str) -> bool:
+        return self.folder.exists(f"{write}/_COMMITTED")
 
-    def _live_writes(self) -> list[str]:
-        writes = self.writes()
-        start = max((i for i, name in enumerate(writes) if name.endswith(_WHOLE)), default=0)
-        return writes[start:]
+    def _in_use(self, kind: Literal["folders", "receipts"]) -> list[str]:
+        return self._layout()[kind] if self.exists() else []
 
-    def _current_folders(self, periods: Collection[Period] | None = None) -> list[str]:
-        if self.time_column is None:
-            return self._live_writes()
-        stored = self.partitions()
-        wanted = stored if periods is None else set(periods)
-        return sorted(name for period in wanted for name in stored.get(period, ()))
+    def _outlasting(self, earlier: list[str], written: list[str]) -> list[str]:
+        """Those of the earlier folders that stay in use beside newly written ones."""
+        return earlier
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
@@ -188,20 +209,30 @@ class Table:
         return reader.parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _layout(self) -> dict:
-        writes = self.writes()
-        if not writes:
+        write = self.last_write()
+        if write is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return json.loads(self.folder.read_text(f"{writes[-1]}/_layout.json"))
+        return json.loads(self.folder.read_text(f"{write}/_layout.json"))
 
     @contextmanager
     def _change(self, schema: T.StructType, suffix: str = "") -> Iterator[str]:
         """Name a new folder, and commit it if the block ends without an error."""
-        numbers = [int(name.removeprefix("write=").split("-")[0]) for name in self.writes()]
-        write = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
+        last = self.last_write()
+        write = f"write={_number_of(last) + 1 if last else 1:08d}-{uuid.uuid4().hex[:8]}{suffix}"
+        before = self._layout() if last and suffix != _WHOLE else {"folders": [], "receipts": []}
         yield write
-        layout = {"grain": self.grain, "schema": schema.toNullable().jsonValue(), "note": self.note}
+        written = self.folder.matching(f"{write}/period=*") if self.time_column else [write]
+        layout = {
+            "grain": self.grain,
+            "schema": schema.toNullable().jsonValue(),
+            "note": self.note,
+            "folders": self._outlasting(before["folders"], written) + written,
+            "receipts": before["receipts"] + self.folder.matching(f"{write}/{_RECEIPTS}"),
+        }
         self.folder.write_text(f"{write}/_layout.json", json.dumps(layout))
         self.folder.write_text(f"{write}/_COMMITTED", "")
+        if self.folder.exists("commits"):
+            self.announce()
 
     def _write(self, write: str, rows: DataFrame, rebalance: bool = True) -> None:
         if self.time_column is None:
@@ -241,18 +272,26 @@ class AppendTable(Table):
 
     def receipts(self, schema: T.StructType) -> DataFrame:
         """The receipts of all committed appends; they outlive a replacement of the rows."""
-        return self._scan(self._receipt_folders(), schema)
+        return self._scan(self._in_use("receipts"), schema)
 
-    def _receipt_folders(self) -> list[str]:
-        expected = {f"{write}/{_RECEIPTS}" for write in self._live_writes()}
-        return sorted(expected.intersection(self.folder.matching(f"write=*/{_RECEIPTS}")))
+    def added_by(self, writes: Collection[str]) -> DataFrame:
+        """What some committed writes bring to a reader that has seen all before them.
 
-    def _folders_in_use(self) -> list[str]:
-        return self._current_folders() + self._receipt_folders()
+        A replacement only compacts earlier rows, so just a reader at the very start needs it.
+        """
+        writes = sorted(writes)
+        if writes and _number_of(writes[0]) == 1:
+            new = _from_last_whole(writes)
+        else:
+            new = [write for write in writes if not write.endswith(_WHOLE)]
+        if gone := [write for write in new if not self._is_committed(write)]:
+            raise FileNotFoundError(f"{self.path}/{gone[0]} was removed before it was read")
+        folders = [name for write in new for name in self.folder.matching(f"{write}/period=*")]
+        return self._scan(folders, self.schema())
 
     def _write(self, write: str, rows: DataFrame, rebalance: bool = True) -> None:
         super()._write(write, rows, rebalance)
-        if write.endswith(_WHOLE) and (earlier := self._receipt_folders()):
+        if write.endswith(_WHOLE) and (earlier := self._in_use("receipts")):
             receipts = self.spark.read.parquet(*(f"{self.path}/{name}" for name in earlier))
             receipts.write.parquet(f"{self.path}/{write}/{_RECEIPTS}")
 
@@ -260,10 +299,6 @@ class AppendTable(Table):
 class VersionedTable(Table):
     """A table whose periods get replaced; each is read from the newest write that holds it."""
 
-    def partitions(self) -> dict[Period, list[str]]:
-        """The one folder that holds each period's current rows."""
-        return {period: names[-1:] for period, names in super().partitions().items()}
-
     def replace_periods(
         self, rows: DataFrame, rebalance: bool = True, also_clear: Collection[Period] = ()
     ) -> None:
@@ -275,3 +310,20 @@ class VersionedTable(Table):
             self._write(write, rows, rebalance)
             for period in also_clear:
                 self.folder.make_folder(f"{write}/period={period or _NULL_PARTITION}")
+
+    def _outlasting(self, earlier: list[str], written: list[str]) -> list[str]:
+        replaced = set(map(_period_of, written))
+        return [name for name in earlier if _period_of(name) not in replaced]
+
+
+def _number_of(write: str) -> int:
+    return int(write.removeprefix("write=").split("-")[0])
+
+
+def _period_of(folder: str) -> Period:
+    value = folder.split("/period=")[1]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+
+
+def _from_last_whole(writes: list[str]) -> list[str]:
+    return writes[max((i for i, name in enumerate(writes) if name.endswith(_WHOLE)), default=0) :]

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from spindrift.schemas import BOTH_SERIES, STATIONS_TABLE, Series
-from spindrift.storage.tables import AppendTable, Grain, Table, VersionedTable
+from spindrift.schemas import BOTH_SERIES, OBSERVATIONS, STATIONS_TABLE, Series
+from spindrift.storage.tables import DEFAULT_GRAIN, AppendTable, Grain, Table, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,12 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    grain: Grain = "day"
+    grain: Grain = DEFAULT_GRAIN
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, grain: Grain = DEFAULT_GRAIN) -> Warehouse:
+        """The warehouse with the grain of its raw tables, or with `grain` if it has none yet."""
+        return cls(spark, str(root), cls(spark, str(root), grain).raw(OBSERVATIONS).grain)
 
     def location(self, name: str) -> str:
         """The path of a table or saved model."""
@@ -55,9 +60,9 @@ class Warehouse:
             **{series.raw_table: self.raw(series) for series in BOTH_SERIES},
         }
 
-    def small(self, name: str) -> Table:
+    def small(self, name: str, note: dict | None = None) -> Table:
         """A table without partitions, which is always replaced whole."""
-        return Table(self.spark, self.location(name))
+        return Table(self.spark, self.location(name), note=note)
 
     def appended(self, name: str, time_column: str, sort_by: Sequence[str] = ()) -> AppendTable:
         """A table that grows."""
