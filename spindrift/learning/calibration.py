@@ -7,7 +7,6 @@ has settled drops out, so no station's pairs are ever gathered in one task.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,6 @@ from spindrift.operators.latest import top_per_key
 from spindrift.operators.shape import union_all
 from spindrift.session import checkpoint
 
-log = logging.getLogger(__name__)
-
 _TOLERANCE = 1e-9
 # The share of their reweighted-least-squares weight that outliers get in a step's curvature:
 # 1 always lowers the loss, and values near 0 give Newton's step, which ends the search quickly.
@@ -94,7 +91,8 @@ def robust_calibration(
     """The line per station with the least mean Huber loss, which sensor spikes cannot pull.
 
     Each step tries several damped Newton moves and keeps the best. A station settles once its
-    gradient proves the loss to be within `relative_gap` of the minimum.
+    gradient proves the loss to be within `relative_gap` of the minimum. If any needs more than
+    `max_steps`, an `ArithmeticError` is raised.
     """
     count, forecast, x = F.col("count"), F.col("wave_height"), F.col("x")
     counted = checkpoint(scored.groupBy("station_id", forecast, "wvht").count())
@@ -191,5 +189,4 @@ def _until_settled(
         if not (remaining := unsettled.count()):
             return union_all(finished)
         state = sized(unsettled, remaining)
-    log.warning("Some stations did not settle in %d steps and keep their last fit.", max_steps)
-    return union_all([*finished, unsettled])
+    raise ArithmeticError(f"{remaining} stations did not settle in {max_steps} steps")

@@ -6,7 +6,8 @@ The model has three parts, each a small table learned by one aggregation:
 * per lead day, the `trust` that a forecast departure from normal deserves, which fades with lead;
 * per lead day, quantiles of the remaining error, relative to the height.
 
-A station with few pairs is pulled towards the network, and one with none is the network.
+A station with few pairs is pulled towards the network, and one with none is the network. In the
+same way, a lead day's error quantiles are pulled towards those of all leads.
 Inputs have `station_id`, `lead_day` and `raw_m`, and for learning or scoring also `observed_m`.
 """
 
@@ -25,12 +26,10 @@ from spindrift.session import checkpoint, concurrently
 from spindrift.storage.tables import Table
 from spindrift.storage.warehouse import Warehouse
 
-# The network's figures weigh as much as this many of a station's own pairs.
+# The overall figures weigh as much as this many of a station's or lead day's own pairs.
 PRIOR_PAIRS = 50
 # Errors grow in proportion to the height plus this much, as calm seas have errors too.
 ERROR_FLOOR_M = 0.5
-# A lead day with fewer pairs uses the error quantiles of all leads together.
-MIN_PAIRS_PER_LEAD = 200
 # The relative half width of a range while there is nothing to learn from.
 UNLEARNED_HALF_WIDTH = 0.3
 
@@ -85,16 +84,20 @@ class HeightModel:
     def learn_errors(self, training: DataFrame) -> None:
         """Learn and store what ranges and probabilities need; the correction comes first."""
         relative = (F.col("observed_m") - F.col("corrected_m")) / _error_scale()
-        # Thousandths within fixed limits: a group has few values, so exact quantiles are cheap.
-        binned = F.rint(F.greatest(F.least(relative, F.lit(5.0)), F.lit(-5.0)) * 1000) / 1000
+        # Bins of a thousandth that widen with the error: a group has few values, however wild.
+        binned = F.sinh(F.rint(F.asinh(relative) * 1000) / 1000)
         counted = self.correct(training).groupBy("lead_day", binned.alias("relative")).count()
         quantiles = F.percentile("relative", [_TAIL, 0.5, 1 - _TAIL], F.col("count"))
-        per_lead = counted.rollup("lead_day").agg(
-            F.sum("count").alias("pairs"),
-            *(quantiles[i].alias(name) for i, name in enumerate(("low", "median", "high"))),
+        per_lead = checkpoint(
+            counted.rollup("lead_day").agg(F.sum("count").alias("pairs"), quantiles.alias("own"))
         )
-        reliable = F.col("lead_day").isNull() | (F.col("pairs") >= MIN_PAIRS_PER_LEAD)
-        self._table("errors").replace(per_lead.where(reliable).drop("pairs"))
+        overall = per_lead.where(F.isnull("lead_day")).orderBy(F.desc("pairs")).first()
+        weight = F.col("pairs") / (F.col("pairs") + PRIOR_PAIRS)
+        shrunk = (
+            (weight * F.col("own")[i] + (1 - weight) * (overall.own[i] if overall else 0)).alias(name)
+            for i, name in enumerate(("low", "median", "high"))
+        )
+        self._table("errors").replace(per_lead.select("lead_day", *shrunk))
 
     def correct(self, forecasts: DataFrame) -> DataFrame:
         """Add `corrected_m`."""
@@ -131,7 +134,7 @@ class HeightModel:
 
     def _read(self, part: str) -> DataFrame:
         table = self._table(part)
-        return lookup(table.read(), table.folder.size_in_bytes(table.writes()[-1]))
+        return lookup(table.read(), table.folder.size_in_bytes(table.last_write()))
 
     def _table(self, part: str) -> Table:
         return self.warehouse.small(f"height_model_{part}")

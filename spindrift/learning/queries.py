@@ -2,13 +2,16 @@
 
 A model learns from the first three quarters of each station's record and returns its predictions
 for the rest. It is saved, with its held-out scores, in the warehouse at `into`, or else in a new
-one in the session's shared folder.
+one in the session's shared folder. Training again leaves earlier models in place; the scores table's
+`last_note()["model"]` is the path of the one that it describes.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from spindrift.models.staged_dataset import StagedDataset
 from spindrift.models.staging import publish
 from spindrift.operators.joins import measured
 from spindrift.schemas import OBSERVATIONS, PAIR_KEY
-from spindrift.session import checkpoint, concurrently
+from spindrift.session import checkpoint
 from spindrift.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,11 +87,7 @@ def steepness_classifier(spark: SparkSession, data_dir: str, into: str | None =
     rows = checkpoint(mark_held_out(labelled, _cuts(data), F.col("timestamp")))
     model = steepness.learn(rows.where(~F.col("held_out")))
     predicted = steepness.predict(model, rows.where(F.col("held_out") | F.isnull("known_label")))
-    concurrently(
-        spark,
-        lambda: model.save(warehouse.location("steepness_model")),
-        lambda: _report(warehouse, "steepness_scores", steepness.score(predicted)),
-    )
+    _save(warehouse, "steepness", model, steepness.score(predicted))
     return predicted.select(*OBSERVATIONS.key, "known_label", "predicted_label")
 
 
@@ -100,11 +99,7 @@ def height_nowcast(spark: SparkSession, data_dir: str, into: str | None = None)
     rows = checkpoint(verifiable.join(_cuts(data), "station_id"))
     model = nowcast.learn(nowcast.known_by(rows, "cut"))
     predicted = nowcast.predict(model, rows.where(F.col("hour_start") >= F.col("cut")).drop("cut"))
-    concurrently(
-        spark,
-        lambda: model.save(warehouse.location("nowcast_model")),
-        lambda: _report(warehouse, "nowcast_scores", nowcast.score(predicted)),
-    )
+    _save(warehouse, "nowcast", model, nowcast.score(predicted))
     return predicted
 
 
@@ -133,8 +128,15 @@ def _height_model(
     return model, training, marked.where("held_out")
 
 
-def _report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
+def _save(warehouse: Warehouse, name: str, model: MLWritable, scores: DataFrame) -> None:
+    """Save a model to a new folder. It becomes the current one when its scores are committed."""
+    path = warehouse.location(f"{name}_model/{uuid.uuid4().hex}")
+    model.save(path)
+    _report(warehouse, f"{name}_scores", scores, {"model": path})
+
+
+def _report(warehouse: Warehouse, name: str, figures: DataFrame, note: dict | None = None) -> None:
     """Store a model's figures beside it, and publish them as the view `name`."""
-    stored = publish(name, warehouse.small(name).replace(figures))
+    stored = publish(name, warehouse.small(name, note).replace(figures))
     if log.isEnabledFor(logging.INFO):
         log.info("%s in %s: %s", name, warehouse.root, stored.collect())

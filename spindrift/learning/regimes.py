@@ -22,11 +22,14 @@ DIMENSIONS = {
 Centres = list[list[float]]
 
 
-def assign_regimes(observations: DataFrame, count: int = 6, seed: int = 1) -> DataFrame:
+def assign_regimes(
+    observations: DataFrame, count: int = 6, seed: int = 1, max_steps: int = 500
+) -> DataFrame:
     """The observations that have all four measures, each with its `regime` from 0 up.
 
     The measures are standardised, so metres and seconds weigh alike. There are `count` regimes
-    whenever there are that many distinct sea states.
+    whenever there are that many distinct sea states. Centres that still move after `max_steps`
+    raise an `ArithmeticError`.
     """
     complete = observations.where(all_present(*DIMENSIONS))
     kept = checkpoint(complete.select(*OBSERVATIONS.key, *DIMENSIONS))
@@ -41,7 +44,7 @@ def assign_regimes(observations: DataFrame, count: int = 6, seed: int = 1) -> Da
     point = F.array(*scaled).alias("point")
     # Equal sea states are clustered as one weighted point.
     points = checkpoint(kept.groupBy(*DIMENSIONS).count().select(point, "count"))
-    centres = _fill_up(points, _k_means(points, count, seed), count)
+    centres = _fill_up(points, _k_means(points, count, seed, max_steps), count)
     return kept.select("*", point).select(*kept.columns, _nearest(sorted(centres)).alias("regime"))
 
 
@@ -51,16 +54,18 @@ def describe_regimes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("regime").agg(F.count("*").alias("observations"), *centre)
 
 
-def _k_means(points: DataFrame, count: int, seed: int) -> Centres:
+def _k_means(points: DataFrame, count: int, seed: int, max_steps: int) -> Centres:
     # Spark's k-means fails if its seeding finds fewer than k points. Each seeding step finds at
     # least one more, and with no more points than clusters there is nothing to fit.
     few = points.take(count + 1)
     if len(few) <= count:
         return [row.point for row in few]
     estimator = KMeans(
-        k=count, weightCol="count", seed=seed, initSteps=count - 1, maxIter=50, tol=0.01
+        k=count, weightCol="count", seed=seed, initSteps=count - 1, maxIter=max_steps, tol=0.01
     )
     model = estimator.fit(points.withColumn("features", array_to_vector("point")))
+    if model.summary.numIter >= max_steps:
+        raise ArithmeticError(f"The sea states did not settle in {max_steps} steps")
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

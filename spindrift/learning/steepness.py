@@ -15,6 +15,8 @@ from spindrift.functions.values import all_present
 from spindrift.schemas import OBSERVATIONS, STEEPNESS_LABELS
 
 INPUTS = ("wvht", "swh", "swp", "wwh", "wwp", "apd")
+# Buoys report heights and periods in tenths.
+_RESOLUTION = 0.1
 
 
 def labelled(observations: DataFrame) -> DataFrame:
@@ -24,8 +26,8 @@ def labelled(observations: DataFrame) -> DataFrame:
     return complete.select(*OBSERVATIONS.key, *INPUTS, known.alias("known_label"))
 
 
-def learn(training: DataFrame) -> LogisticRegressionModel:
-    """Fit the classifier to the rows that have a `known_label`."""
+def learn(training: DataFrame, max_steps: int = 500) -> LogisticRegressionModel:
+    """Fit the rows that have a `known_label`; raise `ArithmeticError` if `max_steps` are too few."""
     index = F.array_position(F.lit(list(STEEPNESS_LABELS)), F.col("known_label")) - 1
     # Equal examples count as one weighted row in each of the fit's passes.
     examples = (
@@ -36,8 +38,11 @@ def learn(training: DataFrame) -> LogisticRegressionModel:
     # A nearly weightless example of each class keeps the fit defined when some have no data.
     classes = training.sparkSession.range(len(STEEPNESS_LABELS), numPartitions=1)
     weighted = examples.union(classes.select(*(F.lit(1.0) for _ in INPUTS), "id", F.lit(1e-6)))
-    estimator = LogisticRegression(family="multinomial", weightCol="weight", maxIter=30, tol=1e-4)
-    return estimator.fit(weighted.select(_features(), "label", "weight"))
+    estimator = LogisticRegression(family="multinomial", weightCol="weight", tol=1e-4)
+    model = estimator.setMaxIter(max_steps).fit(weighted.select(_features(), "label", "weight"))
+    if model.summary.totalIterations >= max_steps:
+        raise ArithmeticError(f"The steepness classifier did not settle in {max_steps} steps")
+    return model
 
 
 def predict(model: LogisticRegressionModel, observations: DataFrame) -> DataFrame:
@@ -58,6 +63,6 @@ def score(predicted: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    # The limits keep a flat calm, reported as 0, and any fault code within the logarithm's reach.
-    limited = (F.least(F.greatest(name, F.lit(0.05)), F.lit(100.0)) for name in INPUTS)
-    return array_to_vector(F.array(*map(F.ln, limited))).alias("features")
+    # Well above the resolution this is a logarithm, but it also takes a flat calm or a fault code.
+    logarithms = (F.asinh(F.col(name) / _RESOLUTION) for name in INPUTS)
+    return array_to_vector(F.array(*logarithms)).alias("features")
