@@ -10,13 +10,14 @@ from spindrift.analysis import (
     intake,
     issues,
     network,
+    outlook,
     place_blind,
     sensors,
     sketches,
     verification,
 )
 from spindrift.models.staged_dataset import StagedDataset
-from spindrift.models.staging import stage
+from spindrift.models.staging import publish, stage
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS
 from spindrift.sources import documents, feeds
 from spindrift.sources.dataset import Dataset
@@ -172,6 +173,13 @@ def long_swell_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.long_swell_windows(StagedDataset(spark, data_dir).forecasts)
 
 
+def station_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each station's coming local days, with how far off such forecasts were before."""
+    data = StagedDataset(spark, data_dir)
+    days = outlook.daily_outlook(data.keyed(FORECASTS), data.pairs, data.stations)
+    return publish("station_outlook", days)
+
+
 def conditions_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations and time span of every listed or reporting station."""
     data = Dataset(spark, data_dir)

@@ -198,7 +198,7 @@ def verification_coverage(
     per_hour = (
         forecast_keys.groupBy(hour)
         .agg(F.count_distinct("forecast_issued_at").alias("forecasts"))
-        .join(observed.hint("shuffle_hash"), hour, "left")
+        .join(observed.hint("merge"), hour, "left")
         .join(sites, point, "left")
     )
     state = (
@@ -240,7 +240,7 @@ def daily_peak_errors(
     predicted = peaks(coming, ISSUE, "valid_time", "wave_height", min_forecast_hours).alias("f")
     seen = peaks(observations, ["station_id"], "timestamp", "wvht", min_readings)
     located = seen.join(stations.select("station_id", *POINT), "station_id").alias("o")
-    return predicted.join(located.hint("shuffle_hash"), [*POINT, "peak_date"]).select(
+    return predicted.join(located.hint("merge"), [*POINT, "peak_date"]).select(
         "station_id",
         "forecast_issued_at",
         "peak_date",

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindrift.definitions import named_queries
 from spindrift.functions.time import DEFAULT_ZONE
+from spindrift.models.marts import SeveralSites
 from spindrift.operators.shape import SchemaMismatch, conform
-from spindrift.plans import build, end_to_end, fetch, ingest, load, upkeep
+from spindrift.plans import build, end_to_end, fetch, ingest, load, upkeep, views
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, STATIONS, Series
-from spindrift.session import build_session, checkpoint
-from spindrift.sources import parquet_files, response_files, snapshots
+from spindrift.session import build_session
+from spindrift.sources import response_files, snapshots
 from spindrift.sources.dataset import Dataset
 from spindrift.sources.http import Client
+from spindrift.storage.tables import DEFAULT_GRAIN
 from spindrift.storage.warehouse import Warehouse
 from spindrift.streaming import alerts, intake, live
 from spindrift.streaming.job import StreamJob
@@ -34,8 +36,6 @@ STREAMS: dict[str, Callable[[Warehouse, Dataset], StreamJob]] = {
     "snapshots": lambda into, data: intake.snapshot_load(
         into, OBSERVATIONS, data.stream(OBSERVATIONS.snapshot_table)
     ),
-    "landed-observations": lambda into, data: intake.watch(into, OBSERVATIONS, data.folder.path),
-    "landed-forecasts": lambda into, data: intake.watch(into, FORECASTS, data.folder.path),
     "conditions": lambda into, data: live.current_conditions(
         into, data.stream(OBSERVATIONS.raw_table)
     ),
@@ -50,6 +50,7 @@ STREAMS: dict[str, Callable[[Warehouse, Dataset], StreamJob]] = {
     ),
     "alerts": lambda into, data: alerts.high_wave_alerts(into, data.stream(OBSERVATIONS.raw_table)),
 }
+WATCHED = {"landed-observations": OBSERVATIONS, "landed-forecasts": FORECASTS}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -63,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except build.DataTestsFailed as failure:
         print(failure, file=sys.stderr)
         return 1
-    except (FileNotFoundError, SchemaMismatch) as failure:
+    except (FileNotFoundError, SchemaMismatch, SeveralSites) as failure:
         print(failure, file=sys.stderr)
         return 2
     return 0
@@ -148,17 +149,26 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job; it resumes from its saved progress."""
-    data = Dataset(spark, options.source or options.warehouse)
-    job = STREAMS[options.job](_warehouse(spark, options), data)
+    warehouse, source = _warehouse(spark, options), options.source or options.warehouse
+    if series := WATCHED.get(options.job):
+        job = intake.watch(warehouse, series, source, _prefixes(series, options), options.point)
+    else:
+        job = STREAMS[options.job](warehouse, Dataset(spark, source))
     job.start(options.every and timedelta(seconds=options.every)).awaitTermination()
     print(f"{job.table.path}: {job.table.read().count()} rows")
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Define the models as views in the catalog, which show every later load by themselves."""
+    script = views.publish_lasting(_warehouse(spark, options), options.database, options.zone)
+    print(f"Views are in the database {options.database}, and their definitions in {script}")
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL statement over the raw tables and models."""
     warehouse = _warehouse(spark, options)
     load.publish_views(warehouse)
-    build.publish_models(warehouse, options.since)
+    build.publish_models(warehouse, options.since, options.until)
     _emit(spark.sql(options.statement), options)
 
 
@@ -170,9 +180,11 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    """The warehouse, with the grain of its raw tables unless they are still to be made."""
-    grain = Warehouse(spark, options.warehouse, options.grain).raw(OBSERVATIONS).grain
-    return Warehouse(spark, options.warehouse, grain)
+    return Warehouse.open(spark, options.warehouse, options.grain)
+
+
+def _prefixes(series: Series, options: Options) -> list[str]:
+    return (series is FORECASTS and options.forecast_prefix) or [series.file_prefix]
 
 
 def _stations(warehouse: Warehouse, options: Options) -> DataFrame | None:
@@ -193,14 +205,14 @@ def _responses(warehouse: Warehouse, options: Options) -> dict[Series, DataFrame
 
 
 def _snapshots(warehouse: Warehouse, series: Series, options: Options) -> snapshots.Snapshots:
-    prefix = series.file_prefix if series is OBSERVATIONS else options.forecast_prefix
+    prefixes, only_new = _prefixes(series, options), not options.reload
     if options.files:
-        files = parquet_files.read_landing(warehouse.spark, options.files, series, prefix)
-        return snapshots.landed_snapshots(series, checkpoint(files), prefix)
-    if options.tables:
+        landed = load.landed_files(warehouse, series, options.files, prefixes, only_new)
+    elif options.tables:
         landed = Dataset(warehouse.spark, options.tables).landed(series)
-        return snapshots.landed_snapshots(series, landed, prefix)
-    return ingest.saved_snapshots(warehouse, series, only_new=not options.reload)
+    else:
+        return ingest.saved_snapshots(warehouse, series, only_new)
+    return snapshots.landed_snapshots(series, landed, prefixes, options.point)
 
 
 def _show_tests(results: DataFrame) -> None:
@@ -218,7 +230,7 @@ def _emit(rows: DataFrame, options: Options) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spindrift", description=__doc__)
     parser.add_argument("--master", help="a Spark master; by default that of spark-submit")
-    parser.set_defaults(grain="day")
+    parser.set_defaults(grain=DEFAULT_GRAIN)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *groups: Callable, warehouse: bool = True) -> Callable:
@@ -233,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_init)
     option("--stations", help="the station list, as Parquet or as a .csv file with a header")
     option("--adopt", metavar="FOLDER", help="start new raw tables as copies of those there")
-    option("--grain", choices=["day", "month"], default="day", help="the size of a partition")
+    option("--grain", choices=["day", "month"], default=DEFAULT_GRAIN, help="a partition's span")
 
     option = command(_fetch, _pull_time_options)
     option("--feed-url", default=fetch.FEED_URL, help="with {station_id} and {feed}")
@@ -243,23 +255,27 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, _source_options, _pull_time_options)
 
-    option = command(_load, _source_options)
+    option = command(_load, _source_options, _site_options)
     option("--reload", action="store_true", help="also append files that were loaded before")
-    option("--forecast-prefix", default=FORECASTS.file_prefix, help="starts their file names")
 
     command(_build, _model_options)
     command(_test)
     command(_run, _source_options, _pull_time_options, _model_options)
     command(_compact)
 
-    option = command(_stream)
-    option("job", choices=list(STREAMS))
+    option = command(_publish)
+    option("--database", default="spindrift", help="where in the catalog the views go")
+    option("--zone", default=DEFAULT_ZONE, help="the time zone of the local columns")
+
+    option = command(_stream, _site_options)
+    option("job", choices=[*STREAMS, *WATCHED])
     option("--source", help="the folder of input tables or landed files; by default the warehouse")
     option("--every", type=float, help="seconds between batches; without it, drain and stop")
 
     option = command(_sql, _output_options)
     option("statement")
     option("--since", type=date.fromisoformat, help="open only the models' periods from this date")
+    option("--until", type=date.fromisoformat, help="open only the models' periods to this date")
 
     option = command(_query, _output_options, warehouse=False)
     option("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
@@ -274,6 +290,20 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--files", metavar="FOLDER", help="read from a folder of single files")
 
 
+def _site_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--forecast-prefix", action="append", help="starts forecast file names; may be repeated"
+    )
+    parser.add_argument(
+        "--point",
+        nargs=2,
+        type=float,
+        default=snapshots.DEFAULT_POINT,
+        metavar=("LATITUDE", "LONGITUDE"),
+        help="the point of forecast files without coordinates",
+    )
+
+
 def _pull_time_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--pulled-at", type=datetime.fromisoformat, help="the pull time, in UTC")
 

@@ -7,6 +7,7 @@ Observation files are called `buoy_STATION_STAMP.parquet` and forecast files
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,15 +16,18 @@ from spindrift.functions.time import parse_pull_stamp
 
 SUFFIX = ".parquet"
 
+# How the names of snapshot files begin: literal text, or any of several.
+Prefix = str | Sequence[str]
+
 
 def base_name(path: Column) -> Column:
     """What follows the last slash."""
     return F.substring_index(path, "/", -1)
 
 
-def is_snapshot_name(path: Column, prefix: str) -> Column:
+def is_snapshot_name(path: Column, prefix: Prefix) -> Column:
     """Whether the base name matches `PREFIX*.parquet`."""
-    return base_name(path).startswith(prefix) & path.endswith(SUFFIX)
+    return base_name(path).rlike(_starting_with(prefix)) & path.endswith(SUFFIX)
 
 
 def station_from_path(path: Column) -> Column:
@@ -31,7 +35,12 @@ def station_from_path(path: Column) -> Column:
     return F.split_part(base_name(path), F.lit("_"), F.lit(2))
 
 
-def issued_at_from_path(path: Column, prefix: str) -> Column:
+def issued_at_from_path(path: Column, prefix: Prefix) -> Column:
     """The time in a name that is exactly `PREFIX` + stamp + `.parquet`; otherwise null."""
-    between = rf"\A{re.escape(prefix)}(.*){re.escape(SUFFIX)}\z"
+    between = rf"{_starting_with(prefix)}(\d{{8}}T\d{{6}}Z){re.escape(SUFFIX)}\z"
     return parse_pull_stamp(F.regexp_extract(base_name(path), between, 1))
+
+
+def _starting_with(prefix: Prefix) -> str:
+    prefixes = [prefix] if isinstance(prefix, str) else prefix
+    return rf"\A(?:{'|'.join(map(re.escape, prefixes))})"

@@ -37,6 +37,17 @@ CONDITION_NAMES = {
 }
 
 
+class SeveralSites(ValueError):
+    """Data of several stations or points was to be paired by the hour alone."""
+
+
+def require_single_site(forecast_rows: DataFrame, observed: DataFrame) -> None:
+    """Raise `SeveralSites` if there is more than one point or more than one station."""
+    for sites in (forecast_rows.select(*POINT), observed.select("station_id")):
+        if len(found := sites.dropna().distinct().take(2)) > 1:
+            raise SeveralSites(f"Several sites need a station list: {found[0]} and {found[1]}")
+
+
 def metric_conditions(observations: DataFrame, *also: str) -> DataFrame:
     """Observations under their published names, unconverted; `also` names columns to keep."""
     renamed = (F.col(measure).alias(name) for measure, name in CONDITION_NAMES.items())
@@ -99,7 +110,7 @@ def match_by_hour(
     spread over all tasks.
 
     Without `stations` the hour alone decides. That is meant for the data of a single site: over
-    many, it would pair every point with every station.
+    many, it would pair every point with every station, which `require_single_site` guards against.
     """
     on = ["valid_time"]
     hourly = observed.withColumn("valid_time", hour_floor(F.col("timestamp")))
@@ -107,8 +118,8 @@ def match_by_hour(
         on += POINT
         hourly = hourly.join(stations.select("station_id", *POINT), "station_id")
     # Both sides grow with the history, yet compress so well that Spark might broadcast one. The
-    # hint rules that out, and hashing each task's few observations saves sorting the forecasts.
-    paired = forecast_rows.join(hourly.hint("shuffle_hash"), on)
+    # hint rules that out in favour of a join that can spill.
+    paired = forecast_rows.join(hourly.hint("merge"), on)
     return paired.withColumnRenamed("timestamp", "observed_at")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spindrift import schemas
 from spindrift.functions.values import all_of
 from spindrift.operators.joins import sized, without_known
-from spindrift.operators.shape import union_all
+from spindrift.operators.shape import union_all, union_tagged
 from spindrift.plans.load import ledger
 from spindrift.schemas import FORECASTS, LONG, OBSERVATIONS, POINT_PULL, STATION_PULL, Series
 from spindrift.session import checkpoint, concurrently
@@ -97,6 +97,19 @@ def find_snapshot(warehouse: Warehouse, series: Series, stamp: str, **site: obje
     return same_period.where(all_of(F.col(name) == value for name, value in wanted.items()))
 
 
+def unknown_fields(warehouse: Warehouse) -> DataFrame:
+    """One row per saved snapshot row and field of its pull that the raw tables have no name for."""
+
+    def of(series: Series) -> DataFrame:
+        saved = warehouse.snapshots(series).read()
+        return saved.select(*series.pull, "timestamp", F.inline("other_fields"))
+
+    observed = of(OBSERVATIONS).where(~F.col("field_name").isin(feeds.MEASURE_FIELDS))
+    both = union_tagged("source", {OBSERVATIONS.name: observed, FORECASTS.name: of(FORECASTS)})
+    fields = schemas.OTHER_FIELDS.elementType.names
+    return both.select("source", "station_id", *POINT_PULL, "timestamp", *fields)
+
+
 def ingest_feeds(
     warehouse: Warehouse, responses: DataFrame, quarantine_absent: bool = True
 ) -> IngestReport:
@@ -140,7 +153,8 @@ def screen_documents(
 ) -> IngestReport:
     """Parse responses once; `store` the usable pulls and their hours, and quarantine the rest."""
     body_if_rejected = F.when(F.col("verdict") != "ok", F.col("body"))
-    parsed = checkpoint(documents.parse_documents(responses).withColumn("body", body_if_rejected))
+    parsed = documents.with_other_variables(documents.parse_documents(responses))
+    parsed = checkpoint(parsed.withColumn("body", body_if_rejected))
     usable, rejected = documents.usable_documents(parsed), documents.rejected_documents(parsed)
     concurrently(
         warehouse.spark,

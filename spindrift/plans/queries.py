@@ -8,6 +8,7 @@ session's shared folder.
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from spindrift.models import marts
 from spindrift.models.staged_dataset import StagedDataset
 from spindrift.models.staging import stage
 from spindrift.operators.shape import side_by_side, union_all, union_tagged
-from spindrift.plans import build, end_to_end, ingest, load, upkeep
+from spindrift.plans import build, end_to_end, ingest, load, upkeep, views
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, Series
 from spindrift.session import for_each
 from spindrift.sources import feeds
@@ -33,7 +34,7 @@ def ingest_buoy_feeds(spark: SparkSession, data_dir: str, into: str | None = Non
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(into)
     log.info("Ingested feeds: %s", ingest.ingest_feeds(warehouse, data.feeds))
-    return warehouse.snapshots(OBSERVATIONS).read().drop("row_no")
+    return warehouse.snapshots(OBSERVATIONS).read().drop("row_no", "other_fields")
 
 
 def ingest_forecast_documents(
@@ -43,7 +44,15 @@ def ingest_forecast_documents(
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(into)
     log.info("Ingested forecasts: %s", ingest.ingest_documents(warehouse, data.documents))
-    return warehouse.snapshots(FORECASTS).read()
+    return warehouse.snapshots(FORECASTS).read().drop("other_fields")
+
+
+def keep_unknown_fields(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+    """Ingest both kinds of response, and return the saved fields that the raw tables lack."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(into)
+    for_each(spark, lambda s: ingest.ingest(warehouse, s, data.read(s.response_table)), BOTH_SERIES)
+    return ingest.unknown_fields(warehouse)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
@@ -129,6 +138,38 @@ def build_models(
     return build.summarise_models(spark)
 
 
+def publish_lasting_views(
+    spark: SparkSession, data_dir: str, into: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the models once as views, and summarise what another session then sees in them.
+
+    It looks while the raw tables are `empty`, after their `history` is appended, and after the
+    `landed` snapshots are loaded. The views' `database` is by default named after the warehouse.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(into)
+    database = database or f"spindrift_{zlib.crc32(warehouse.root.encode()):08x}"
+    warehouse.stations().initialise(data.stations)
+    views.publish_lasting(warehouse, database)
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(database)
+    shown = build.MODELS | {marts.METRIC_CONDITIONS_MART: build.MODELS[marts.CONDITIONS_MART]}
+
+    def look() -> DataFrame:
+        summary = build.summarise_models(reader, shown).withColumnRenamed("model", "view_name")
+        return spark.createDataFrame(summary.toArrow(), summary.schema)
+
+    def append_history(series: Series) -> None:
+        if not warehouse.raw(series).partitions():
+            load.append_history(warehouse, series, data.raw(series))
+
+    phases = {"empty": look()}
+    for_each(spark, append_history, BOTH_SERIES)
+    phases["history"] = look()
+    for_each(spark, lambda s: load.load(warehouse, _landed(data, s), only_new=True), BOTH_SERIES)
+    return union_tagged("phase", phases | {"landed": look()})
+
+
 def incremental_model_update(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
@@ -182,7 +223,8 @@ def refresh_accuracy_changes(
     table = build.model_table(data.warehouse(into), marts.ACCURACY_MART)
     table.initialise(marts.accuracy(forecasts, conditions, data.stations))
     corrections = _landed(data, OBSERVATIONS).current_rows()
-    return upkeep.refresh_accuracy(table, forecasts, corrections, data.stations)
+    stored = build.current_mart(data.warehouse(data_dir), FORECASTS)
+    return upkeep.refresh_accuracy(table, stored or forecasts, corrections, data.stations)
 
 
 def backfill_condition_days(
@@ -206,13 +248,13 @@ def backfill_condition_days(
 
 
 def compact_raw_tables(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
-    """Write copies of the raw tables with only their current rows; describe each month."""
+    """Write only the raw tables' current rows as `compacted_*` copies; describe each month."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(into)
 
     def compact(series: Series) -> DataFrame:
-        raw = data.raw(series)
-        target = warehouse.versioned(series.raw_table, series.partition_time, "month")
+        raw, name = data.read_as_stored(series.raw_table), f"compacted_{series.raw_table}"
+        target = warehouse.versioned(name, series.partition_time, "month")
         states = union_tagged("state", {"raw": raw, "kept": upkeep.compact(series, raw, target)})
         is_kept = F.col("state") == "kept"
         return states.groupBy(month_start(F.col(series.partition_time)).alias("data_month")).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
 from spindrift.operators.checks import fingerprint
-from spindrift.operators.joins import join_null_safe
+from spindrift.operators.joins import join_null_safe, measured
 from spindrift.operators.latest import keep_latest, merge_changes, overlay
 from spindrift.operators.ordered import running, total, week_chunks
 from spindrift.operators.runs import Runs
@@ -30,15 +30,18 @@ class CompactionMismatch(Exception):
 def upsert(table: VersionedTable, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each row of `changes` replace or join the stored row of its key; return the new table.
 
-    The table must be partitioned by a time in `key`. Its column `outcome` says what this merge
-    did with each row: `inserted`, `updated`, `unchanged` or `untouched`.
+    The table must be partitioned by a time in `key`. The result's `outcome`, which is not stored,
+    says what this merge did with each row: `inserted`, `updated`, `unchanged` or `untouched`.
     """
     changes = checkpoint(changes)
     touched = table.periods_of(changes)
-    values = [name for name in changes.columns if name not in key]
-    table.replace_periods(merge_changes(table.read(touched), changes, key, values))
+    before, values = table.read(touched), [name for name in changes.columns if name not in key]
+    applied = merge_changes(before, changes, key, values).where(F.col("outcome") != "untouched")
+    outcomes = measured(applied.select(*key, "outcome"))
+    table.replace_periods(overlay(before, changes, key))
+    marked = join_null_safe(table.read(touched), outcomes, key, "left")
     others = table.read(table.partitions().keys() - touched)
-    return table.read(touched).unionByName(others.withColumn("outcome", F.lit("untouched")))
+    return marked.unionByName(others, allowMissingColumns=True).fillna({"outcome": "untouched"})
 
 
 def backfill_conditions(table: VersionedTable, observations: DataFrame) -> list[Period]:
@@ -53,14 +56,21 @@ def backfill_conditions(table: VersionedTable, observations: DataFrame) -> list[
 
 
 def refresh_accuracy(
-    table: VersionedTable, forecast_mart: DataFrame, observations: DataFrame, stations: DataFrame
+    table: VersionedTable,
+    forecast_mart: DataFrame | Table,
+    observations: DataFrame,
+    stations: DataFrame,
 ) -> DataFrame:
     """Update a stored accuracy mart for corrected or late observations; return what changed.
 
     The result has a row per pair that is `inserted` or `updated`, with its old and new errors.
+    Of a stored `forecast_mart`, only the periods that hold an observation's hour are opened.
     """
     observed = checkpoint(marts.metric_conditions(observations))
-    periods = table.periods_of(observed.select(F.col("timestamp").alias(table.time_column)))
+    times = observed.select(F.col("timestamp").alias(table.time_column))
+    periods = table.periods_of(times)
+    if isinstance(forecast_mart, Table):
+        forecast_mart = forecast_mart.read(forecast_mart.periods_of(times))
     fresh = marts.accuracy(forecast_mart.where(table.falls_in(periods)), observed, stations)
 
     readings = F.struct("observed_wave_height_m", "observed_swell_height_m")

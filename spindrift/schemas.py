@@ -51,6 +51,9 @@ _POINT_TYPES = dict.fromkeys(POINT, DOUBLE)
 _RESPONSE_TYPES = {"run_id": LONG, "http_status": T.IntegerType(), "body": STRING}
 _FILE_COLUMNS = T.ArrayType(record(column_name=STRING, column_type=STRING))
 
+# What a snapshot row holds beyond the raw tables' columns, so that no new sensor is lost.
+OTHER_FIELDS = T.ArrayType(record(field_name=STRING, number_value=DOUBLE, text_value=STRING))
+
 STATIONS = record(
     station_id=STRING, station_name=STRING, coast=STRING, **_POINT_TYPES, time_zone=STRING
 )

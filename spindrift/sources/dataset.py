@@ -11,16 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spindrift.operators.joins import lookup
 from spindrift.schemas import FORECASTS, INPUT_TABLES, OBSERVATIONS, STATIONS_TABLE, Series
 from spindrift.session import scratch_folder
+from spindrift.sources.arrivals import ANY_AGE, Arrivals, committed_rows
 from spindrift.storage.folders import Folder
-from spindrift.storage.tables import Table
+from spindrift.storage.tables import DEFAULT_GRAIN, Grain, Table
 from spindrift.storage.warehouse import Warehouse
 
-# From this much input on, a history of some years fills daily partitions with full-sized files.
-DAILY_PARTITIONS_FROM_BYTES = 256 * 2**30
 # A backlog is worked off in batches of this size, so a restart repeats at most one of them.
 STREAM_BATCH_BYTES = 256 * 2**30
-# By default a stream passes over a file that is copied in with a week-old modification time.
-ANY_AGE = "36500d"
 
 
 class Dataset:
@@ -46,16 +43,16 @@ class Dataset:
             return stored.read()
         return self.spark.read.parquet(self.location(table))
 
-    def stream(self, table: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
-        """A table as a stream of its present and future files."""
-        path = self.location(table)
+    def stream(self, table: str, batch_bytes: int = STREAM_BATCH_BYTES) -> Arrivals:
+        """A table's present and future rows: its files, or in a warehouse its committed writes."""
+        schema, path = INPUT_TABLES[table], self.location(table)
         if stored := self._in_warehouse(table):
-            path = f"{stored.path}/write=*/period=*/*.parquet"
-        elif self.folder.is_file(f"{table}.parquet"):
+            return committed_rows(stored).transform(lambda rows: rows.select(*schema.names))
+        if self.folder.is_file(f"{table}.parquet"):
             # The file source follows folders and patterns only, so a lone file becomes a pattern.
             path = self.location(f"{{{table}}}")
-        reader = self.spark.readStream.schema(INPUT_TABLES[table])
-        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(path)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
+        return Arrivals(reader.schema(schema).parquet(path))
 
     @property
     def stations(self) -> DataFrame:
@@ -83,11 +80,9 @@ class Dataset:
         """The rows loaded so far."""
         return self.read(series.raw_table)
 
-    def warehouse(self, root: str | None = None) -> Warehouse:
-        """A warehouse partitioned to suit this much data; without `root`, a new scratch one."""
-        is_large = sum(map(self._stored_bytes, INPUT_TABLES)) >= DAILY_PARTITIONS_FROM_BYTES
-        root = root or scratch_folder(self.spark, "warehouse")
-        return Warehouse(self.spark, str(root), "day" if is_large else "month")
+    def warehouse(self, root: str | None = None, grain: Grain = DEFAULT_GRAIN) -> Warehouse:
+        """The warehouse at `root`, or else a new scratch one; `grain` applies if it is new."""
+        return Warehouse.open(self.spark, root or scratch_folder(self.spark, "warehouse"), grain)
 
     def _stored_bytes(self, table: str) -> int:
         return sum(map(self.folder.size_in_bytes, self.folder.matching(f"{table}*")))

@@ -8,15 +8,16 @@ from pyspark.sql import types as T
 
 from spindrift.functions.time import parse_iso_minute, pull_stamp
 from spindrift.functions.values import all_of, evaluated_once
-from spindrift.schemas import DOUBLE, POINT_PULL, STRING, VARIABLES, record
+from spindrift.schemas import DOUBLE, OTHER_FIELDS, POINT_PULL, STRING, VARIABLES, record
 
 DOCUMENT_SCHEMA = record(
     hourly=record(time=T.ArrayType(STRING), **dict.fromkeys(VARIABLES, T.ArrayType(DOUBLE)))
 )
 
-# Spark's JSON parsers stop after the first value and overlook whatever follows it. The body is
-# therefore parsed inside an envelope, whose last field is reached only if the body ends cleanly.
-_ENVELOPE = record(document=DOCUMENT_SCHEMA, closed=T.BooleanType(), mismatch=STRING)
+_ENVELOPE = record(document=DOCUMENT_SCHEMA, seal=STRING, mismatch=STRING)
+_ANY_DOCUMENT = record(seal=STRING)
+_TIMES_ONLY = record(document=record(hourly=record(time=T.ArrayType(STRING))))
+_ALL_VARIABLES = record(document=record(hourly=T.MapType(STRING, T.VariantType())))
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,33 +32,55 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     hours), `bad_array` (a variable that is not numbers, one per hour), `bad_time` and `ok`.
     Only with `ok` are the arrays meaningful; a variable that the response lacks is null.
     """
-    enveloped = F.concat(F.lit('{"document":'), "body", F.lit(',"closed":true}'))
     hourly = F.col("_parsed.document.hourly")
     parsed = (
         documents.dropDuplicates(list(POINT_PULL))
-        .withColumn("_parsed", evaluated_once(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)))
+        .withColumn("_parsed", evaluated_once(_opened(_ENVELOPE)))
         .withColumn("hours", evaluated_once(F.transform(hourly["time"], parse_iso_minute)))
     )
     return parsed.select(
         *documents.columns,
-        _verdict(enveloped, hourly).alias("verdict"),
+        _verdict(hourly).alias("verdict"),
         "hours",
         *(hourly[name].alias(name) for name in VARIABLES),
     )
 
 
+def with_other_variables(parsed: DataFrame) -> DataFrame:
+    """Add `others`: for each unknown array of a usable document, its field for every hour."""
+    # Only a body with more opening brackets than known arrays has to be parsed again.
+    brackets = F.octet_length("body") - F.octet_length(F.replace("body", F.lit("[")))
+    known_arrays = 1 + sum(F.isnotnull(name).cast("int") for name in VARIABLES)
+    may_have_more = (F.col("verdict") == "ok") & (brackets > known_arrays)
+    hourly = F.when(may_have_more, _opened(_ALL_VARIABLES)["document"]["hourly"])
+    unknown = F.filter(F.map_entries(hourly), lambda entry: ~entry["key"].isin("time", *VARIABLES))
+
+    def fields(entry: Column) -> Column:
+        values = F.try_variant_get(entry["value"], "$", "array<variant>")
+        return F.transform(values, lambda value: _as_field(entry["key"], value))
+
+    others = F.filter(F.transform(unknown, fields), lambda each: F.size(each) == F.size("hours"))
+    none = F.array().cast(T.ArrayType(OTHER_FIELDS))
+    return parsed.withColumn("others", F.coalesce(others, none))
+
+
 def forecast_hours(parsed: DataFrame) -> DataFrame:
-    """The snapshot rows of the usable documents: one per array position, numbered by `row_no`."""
+    """The snapshot rows of the usable documents: one per array position, numbered by `row_no`.
+
+    After `with_other_variables`, each row also has its `other_fields`.
+    """
     usable = parsed.where(F.col("verdict") == "ok")
     hours = usable.withColumn("pull_stamp", pull_stamp(F.col("pulled_at"))).select(
-        *POINT_PULL, "pull_stamp", *VARIABLES, F.posexplode("hours").alias("_index", "timestamp")
+        "*", F.posexplode("hours").alias("_index", "timestamp")
     )
+    other_fields = F.transform("others", lambda fields: F.get(fields, "_index"))
     return hours.select(
         *POINT_PULL,
         (F.col("_index") + 1).cast("long").alias("row_no"),
         "timestamp",
         *(F.get(name, "_index").alias(name) for name in VARIABLES),
         "pull_stamp",
+        *([other_fields.alias("other_fields")] if "others" in parsed.columns else []),
     )
 
 
@@ -70,25 +93,50 @@ def usable_documents(parsed: DataFrame) -> DataFrame:
 def rejected_documents(parsed: DataFrame) -> DataFrame:
     """The unusable responses, each with its verdict as `reason`."""
     rejected = parsed.where(F.col("verdict") != "ok")
-    return rejected.drop("hours", *VARIABLES).withColumnRenamed("verdict", "reason")
+    return rejected.drop("hours", "others", *VARIABLES).withColumnRenamed("verdict", "reason")
 
 
-def _verdict(enveloped: Column, hourly: Column) -> Column:
-    # The rare body that does not fit the schema is parsed again, untyped, to find out why.
-    fits = F.col("_parsed.mismatch").isNull()
+def _seal() -> Column:
+    """A text that the body cannot contain: its own digest."""
+    return F.sha2("body", 256)
 
-    def found(typed: Column, path: str, kind: str) -> Column:
-        untyped = F.try_variant_get(F.try_parse_json(enveloped), path, kind)
-        return F.when(fits, typed.isNotNull()).otherwise(untyped.isNotNull())
 
-    one_value_per_hour = all_of(
+def _opened(envelope: T.StructType) -> Column:
+    """The body as the `document` of an object, whose `seal` is reached only if all before is JSON."""
+    text = F.concat(F.lit('{"document":'), "body", F.lit(',"seal":"'), _seal(), F.lit('"}'))
+    return F.from_json(text, envelope, _STRICT_JSON)
+
+
+def _verdict(hourly: Column) -> Column:
+    # Spark's parsers overlook what follows the first value. Only if the body is exactly one value
+    # is the seal the second element of this array.
+    listed = F.concat(F.lit("["), "body", F.lit(',"'), _seal(), F.lit('"]'))
+    is_one_value = F.get_json_object(listed, "$[1]") == _seal()
+    is_answer = F.col("http_status").eqNullSafe(200)
+    fits = F.isnull("_parsed.mismatch") & all_of(
         hourly[name].isNull() | (F.size(hourly[name]) == F.size("hours")) for name in VARIABLES
     )
-    return (
-        F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(~found(F.col("_parsed.closed"), "$.closed", "boolean"), "bad_json")
-        .when(~found(hourly["time"], "$.document.hourly.time", "array<variant>"), "no_time")
-        .when(~(fits & one_value_per_hour), "bad_array")
-        .when(F.exists("hours", F.isnull), "bad_time")
-        .otherwise("ok")
+    has_real_times = ~F.exists("hours", F.isnull)
+    is_ok = is_answer & (F.col("_parsed.seal") == _seal()) & fits & has_real_times & is_one_value
+
+    # The rare unusable body is parsed again, with less of a schema, to find out why.
+    is_json = (is_one_value & (_opened(_ANY_DOCUMENT)["seal"] == _seal())).eqNullSafe(True)
+    fault = (
+        F.when(~is_answer, "http_error")
+        .when(~is_json, "bad_json")
+        .when(_opened(_TIMES_ONLY)["document"]["hourly"]["time"].isNull(), "no_time")
+        .when(~fits, "bad_array")
+        .otherwise("bad_time")
+    )
+    return F.when(is_ok, "ok").otherwise(fault)
+
+
+def _as_field(name: Column, value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    is_number = kind.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    text = F.when(kind == "STRING", value.cast("string")).when(kind != "VOID", F.to_json(value))
+    return F.struct(
+        name.alias("field_name"),
+        F.when(is_number, value.cast("double")).alias("number_value"),
+        F.when(~is_number, text).alias("text_value"),
     )

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from spindrift.functions.time import pull_stamp, time_from_parts
 from spindrift.functions.values import MISSING_TOKENS, null_tokens
-from spindrift.schemas import DOUBLE, LONG, STATION_PULL, STRING, TEXT_MEASURES, UTC_TIME, record
+from spindrift.schemas import (
+    DOUBLE,
+    LONG,
+    MEASURES,
+    OTHER_FIELDS,
+    STATION_PULL,
+    STRING,
+    TEXT_MEASURES,
+    UTC_TIME,
+    record,
+)
 
 WEATHER_FEED = "txt"
 WAVE_FEED = "spec"
@@ -31,6 +41,7 @@ WAVE_FIELDS = "WVHT SwH SwP WWH WWP SwD WWD STEEPNESS APD MWD".split()
 SHARED_FIELDS = [name for name in WEATHER_FIELDS if name in WAVE_FIELDS]
 WEATHER_COLUMNS = [name.lower() for name in WEATHER_FIELDS if name not in SHARED_FIELDS]
 WAVE_COLUMNS = [name.lower() for name in WAVE_FIELDS]
+MEASURE_FIELDS = sorted({name for name in WEATHER_FIELDS + WAVE_FIELDS if name.lower() in MEASURES})
 RESPONSE_KEY = (*STATION_PULL, "feed")
 
 SNAPSHOT_SCHEMA = record(
@@ -42,6 +53,7 @@ SNAPSHOT_SCHEMA = record(
     **{name: STRING if name in TEXT_MEASURES else DOUBLE for name in WAVE_COLUMNS},
     wtmp_dup=DOUBLE,
     pull_stamp=STRING,
+    other_fields=OTHER_FIELDS,
 )
 
 # What can be wrong with a response, gravest first.
@@ -51,6 +63,7 @@ _FIELDS = list(dict.fromkeys(WEATHER_FIELDS + WAVE_FIELDS))
 _LABEL_FIELDS = [name for name in _FIELDS if name.lower() in TEXT_MEASURES]
 _NUMBER_FIELDS = [name for name in _FIELDS if name not in _LABEL_FIELDS]
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
+_SCIENTIFIC = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 _MALFORMED = float("nan")
 
 
@@ -89,8 +102,8 @@ def expected_responses(feeds: DataFrame) -> DataFrame:
 def parse_lines(feeds: DataFrame) -> DataFrame:
     """One row per data line: `line_no`, `timestamp`, every known field, and any `fault`.
 
-    A response without readable data lines gives one row with a null `line_no`, so that it can
-    still be rejected or counted.
+    The `line` itself comes along, and with the first the `header`. A response without readable
+    data lines gives one row with a null `line_no`, so that it can still be rejected or counted.
     """
     header, tokens, numbers = F.col("_header"), F.col("_tokens"), F.col("_numbers")
     responses = expected_responses(feeds).withColumn("_header", header_names(F.col("body")))
@@ -98,7 +111,7 @@ def parse_lines(feeds: DataFrame) -> DataFrame:
         *RESPONSE_KEY,
         "body",
         _response_fault(header).alias("fault"),
-        F.size(header).alias("_width"),
+        header,
         _positions(header, TIME_FIELDS).alias("_time_at"),
         _positions(header, _NUMBER_FIELDS).alias("_numbers_at"),
         _positions(header, _LABEL_FIELDS).alias("_labels_at"),
@@ -117,7 +130,7 @@ def parse_lines(feeds: DataFrame) -> DataFrame:
     )
     fault = (
         F.when(F.col("_index").isNull(), F.col("fault"))
-        .when(F.size(tokens) > F.col("_width"), "long_line")
+        .when(F.size(tokens) > F.size(header), "long_line")
         .when(F.col("timestamp").isNull(), "bad_time")
         .when(F.array_contains(numbers, _MALFORMED), "bad_number")
     )
@@ -131,6 +144,8 @@ def parse_lines(feeds: DataFrame) -> DataFrame:
             for i, name in enumerate(_LABEL_FIELDS)
         ),
         fault.alias("fault"),
+        F.col("_line").alias("line"),
+        F.when(F.col("_index") == 0, header).alias("header"),
     )
 
 
@@ -141,7 +156,7 @@ def usable_lines(lines: DataFrame, together: Sequence[str] = STATION_PULL) -> Da
     """
     is_sound = F.count("fault").over(Window.partitionBy(*together)) == 0
     marked = lines.withColumn("_keep", is_sound & F.col("line_no").isNotNull())
-    return marked.where("_keep").drop("_keep", "fault")
+    return marked.where("_keep").drop("_keep", "fault", "line", "header")
 
 
 def match_pulls(lines: DataFrame, weather_columns: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
@@ -153,9 +168,13 @@ def match_pulls(lines: DataFrame, weather_columns: Sequence[str] = WEATHER_COLUM
     """
     met, wave = F.col("_met"), F.col("_wave")
     is_weather, is_wave = ((F.col("feed") == feed) & F.isnotnull("line_no") for feed in FEEDS)
+    weather = F.when(is_weather, F.struct("line_no", *weather_columns, "line"))
+    waves = F.when(is_wave, F.struct("line_no", *WAVE_COLUMNS, "wtmp", "line"))
+    headers = {"weather_names": is_weather, "wave_names": is_wave}
     times = lines.groupBy(*STATION_PULL, "timestamp").agg(
-        F.collect_list(F.when(is_weather, F.struct("line_no", *weather_columns))).alias("weather"),
-        F.collect_list(F.when(is_wave, F.struct("line_no", *WAVE_COLUMNS, "wtmp"))).alias("waves"),
+        F.collect_list(weather).alias("weather"),
+        F.collect_list(waves).alias("waves"),
+        *(F.max(F.when(is_own, F.col("header"))).alias(name) for name, is_own in headers.items()),
         F.count_if(is_weather).alias("_met"),
         F.count_if(is_wave).alias("_wave"),
         *(F.min(_fault_code(feed)).alias(feed) for feed in FEEDS),
@@ -163,6 +182,7 @@ def match_pulls(lines: DataFrame, weather_columns: Sequence[str] = WEATHER_COLUM
     match = F.when(met * wave > 0, F.struct("timestamp", "weather", "waves"))
     return times.groupBy(*STATION_PULL).agg(
         F.collect_list(match).alias("matches"),
+        F.struct(*(F.max(name).alias(name) for name in headers)).alias("headers"),
         F.sum(met).alias("met_rows"),
         F.sum(wave).alias("wave_rows"),
         F.sum(met * wave).alias("merged_rows"),
@@ -176,17 +196,20 @@ def matched_lines(pulls: DataFrame) -> DataFrame:
     """One row per `wave` line and `weather` line, both structs, of one time in a usable pull.
 
     `row_no` rises with the wave line, then the weather line. Unless the weather feed repeats a
-    time, it is the wave line's number.
+    time, it is the wave line's number. `other_fields` are those that have no column of their own.
     """
     most_partners = F.array_max(F.transform("matches", lambda match: F.size(match["weather"])))
     row_no = (F.col("wave.line_no") - 1) * F.col("_stride") + F.col("_partner") + 1
-    return (
+    other_fields = F.transform("_others", _other_field).alias("other_fields")
+    pairs = (
         _usable(pulls)
-        .withColumn("_stride", most_partners)
-        .select(*STATION_PULL, "_stride", F.explode("matches").alias("_match"))
+        .withColumns({"_stride": most_partners, "_others": _other_places()})
+        .select(*STATION_PULL, "_stride", "_others", F.explode("matches").alias("_match"))
         .withColumn("wave", F.explode("_match.waves"))
         .select("*", F.posexplode(F.sort_array("_match.weather")).alias("_partner", "weather"))
-        .select(*STATION_PULL, row_no.alias("row_no"), "_match.timestamp", "wave", "weather")
+    )
+    return pairs.select(
+        *STATION_PULL, row_no.alias("row_no"), "_match.timestamp", "wave", "weather", other_fields
     )
 
 
@@ -204,12 +227,13 @@ def snapshot_rows(pulls: DataFrame) -> DataFrame:
         *(f"wave.{name}" for name in WAVE_COLUMNS),
         F.col("wave.wtmp").alias("wtmp_dup"),
         pull_stamp(F.col("pulled_at")).alias("pull_stamp"),
+        "other_fields",
     )
 
 
 def line_counts(pulls: DataFrame) -> DataFrame:
     """For each usable pull, the lines of each feed and how many the merge keeps."""
-    return _usable(pulls).drop("matches", "rejects")
+    return _usable(pulls).drop("matches", "headers", "rejects")
 
 
 def rejected_responses(pulls: DataFrame) -> DataFrame:
@@ -221,6 +245,41 @@ def _usable(pulls: DataFrame) -> DataFrame:
     return pulls.where(F.size("rejects") == 0)
 
 
+def _other_places() -> Column:
+    """Where a pull's other fields stand. A wave field that the weather feed has too ends in `_dup`."""
+    weather_names, wave_names = F.col("headers.weather_names"), F.col("headers.wave_names")
+    kept_of_weather = F.array_except(weather_names, F.lit(TIME_FIELDS + SHARED_FIELDS))
+    renamed = F.transform(
+        wave_names,
+        lambda name: F.when(F.array_contains(kept_of_weather, name), F.concat(name, F.lit("_dup")))
+        .otherwise(name),
+    )
+
+    def places(names: Column, own: Sequence[str], is_wave: bool) -> Column:
+        def place(name: Column, at: Column) -> Column:
+            return F.struct(name.alias("field_name"), at.alias("at"), F.lit(is_wave).alias("is_wave"))
+
+        declared = TIME_FIELDS + [name for name in own if name in MEASURE_FIELDS]
+        return F.filter(F.transform(names, place), lambda each: ~each["field_name"].isin(declared))
+
+    return F.concat(places(weather_names, WEATHER_FIELDS, False), places(renamed, WAVE_FIELDS, True))
+
+
+def _other_field(place: Column) -> Column:
+    line = F.when(place["is_wave"], F.col("wave.line")).otherwise(F.col("weather.line"))
+
+    def typed(token: Column) -> Column:
+        is_number = token.rlike(_SCIENTIFIC)
+        return F.struct(
+            place["field_name"].alias("field_name"),
+            F.when(is_number, token.cast("double")).alias("number_value"),
+            F.when(~is_number, null_tokens(token)).alias("text_value"),
+        )
+
+    # As an argument, the token is cut out of its line only once.
+    return F.transform(F.array(F.get(_tokens(line), place["at"])), typed)[0]
+
+
 def _fault_code(feed: str) -> Column:
     """A line's fault and number in one integer, of which the least is the one to report.
 

@@ -2,14 +2,14 @@
 
 A writer that infers types per pull stores a bearing as an integer in one file and as a double in
 the next, stores a label column without any value as doubles, and keeps times in nanoseconds.
-Spark's own reader accepts none of that in one scan, even with `mergeSchema`. So Spark lists and
-spreads the files, and each task decodes its share with Arrow by each file's own footer. A file
-must fit in a task's memory, which a snapshot of a pull does by far.
+Spark's reader accepts none of that in one scan, even with `mergeSchema`.
 """
 
 from __future__ import annotations
 
+import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,70 +18,101 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from spindrift import schemas
-from spindrift.functions.time import utc_wall_time
-from spindrift.operators.shape import conform, empty
-from spindrift.sources.dataset import ANY_AGE
-from spindrift.storage.folders import Folder
+from spindrift.functions.naming import SUFFIX, Prefix, is_snapshot_name
+from spindrift.operators.joins import without_known
+from spindrift.operators.shape import conform, empty, union_all
+from spindrift.session import checkpoint
+from spindrift.sources.listing import Files, list_files
 
 # Sent along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BINARY_FILES = schemas.record(
-    path=schemas.STRING,
-    modificationTime=T.TimestampType(),
-    length=schemas.LONG,
-    content=T.BinaryType(),
-)
-_ROWS_PER_BATCH = 10_000
+_NANOSECONDS, _NO_VALUES = "nanoseconds", "void"
 
 
 def read_drifting(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The rows of all Parquet files below `folder`, combined by column name under `schema`.
 
     Names match whatever their case, and integers widen to doubles. NaN, absent columns and text
-    columns stored as numbers give null. An empty or absent folder gives no rows.
+    columns stored as numbers give null. An empty or absent folder gives no rows, and a file
+    without a readable footer is an error.
+
+    Executors read only the footers. Files that store the wanted columns alike then share one of
+    Spark's own scans, which splits large files and prunes columns. As for any scan, their paths
+    pass through the planning process.
     """
-    wanted = to_arrow_schema(schema)
+    wanted = {field.name.lower(): field.dataType.simpleString() for field in schema}
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                yield from _cast(_decode(content), wanted).to_batches(_ROWS_PER_BATCH)
+    @F.arrow_udf("array<string>")
+    def stored_types(paths: pa.Array) -> pa.Array:
+        files = Files()
+        return pa.array([_stored_types(files, path, wanted) for path in paths.to_pylist()])
 
-    decoded = _binary_files(spark, folder).select("content").mapInArrow(decode, schema)
-    return conform(decoded, schema)
+    found = list_files(spark, folder).where(F.col("file_path").endswith(SUFFIX))
+    alike = defaultdict(list)
+    for path, types in found.select("file_path", stored_types("file_path")).collect():
+        alike[tuple(types)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    scans = (_scan(spark, paths, dict(zip(wanted, types))) for types, paths in alike.items())
+    return union_all([empty(spark, schema), *(conform(scan, schema) for scan in scans)])
 
 
 def read_landing(
-    spark: SparkSession, folder: str, series: schemas.Series, prefix: str
+    spark: SparkSession,
+    folder: str,
+    series: schemas.Series,
+    prefix: Prefix,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """One row per `PREFIX*.parquet` file below `folder`, in the form that the loader takes.
 
-    `records` is null for a file that cannot be decoded or holds text where numbers belong.
-    `latitude` and `longitude` are those of the file's first row, if it has such columns.
+    Files whose `file_path` is `known` are not opened. A snapshot is one pull and loads whole or not
+    at all, so each is decoded at once, by Arrow inside a task. `records` is null for a file that is
+    empty, cannot be decoded or holds text where numbers belong. `latitude` and `longitude` are
+    those of the file's first row, if it has such columns.
     """
-    return _pack(_binary_files(spark, folder, prefix), series)
-
-
-def stream_landing(
-    spark: SparkSession, folder: str, series: schemas.Series, prefix: str
-) -> DataFrame:
-    """Like `read_landing`, as a stream that opens each file once, however late it comes."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _pack(reader.load(folder, maxFileAge=ANY_AGE, **_listing(prefix)), series)
-
-
-def _listing(prefix: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"{prefix}*.parquet", "recursiveFileLookup": "true"}
-
-
-def _binary_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    if not Folder(spark, folder).exists():
-        return empty(spark, _BINARY_FILES)
-    return spark.read.format("binaryFile").load(folder, **_listing(prefix))
+    files = list_files(spark, folder).where(is_snapshot_name(F.col("file_path"), prefix))
+    if known is not None:
+        files = without_known(files, known, ["file_path"])
+        files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return checkpoint(_pack(files, series))
+
+
+def _stored_types(files: Files, path: str, wanted: dict[str, str]) -> list[str]:
+    """The type by which to read each wanted column; an absent one reads as null by any."""
+    try:
+        with files.open(path) as file:
+            footer = pq.ParquetFile(file).schema
+    except pa.ArrowException as error:
+        raise OSError(f"{path} is no readable Parquet file") from error
+    legacy_times = {column.name for column in footer if column.physical_type == "INT96"}
+    types = dict(wanted)
+    for field in footer.to_arrow_schema():
+        name, kind = field.name.lower(), field.type
+        if name not in wanted:
+            continue
+        if field.name in legacy_times:
+            types[name] = "timestamp"
+        elif pa.types.is_timestamp(kind) and kind.unit == "ns":
+            types[name] = _NANOSECONDS
+        elif wanted[name] == "string" and pa.types.is_floating(kind):
+            types[name] = _NO_VALUES
+        else:
+            types[name] = from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
+    return list(types.values())
+
+
+def _scan(spark: SparkSession, paths: list[str], types: dict[str, str]) -> DataFrame:
+    in_nanoseconds = [name for name, kind in types.items() if kind == _NANOSECONDS]
+    if in_nanoseconds:
+        # Without this, Spark refuses such a column. It is consulted when the scan runs.
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+    types = types | dict.fromkeys(in_nanoseconds, "bigint")
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items() if kind != _NO_VALUES)
+    times = {name: F.timestamp_micros(F.expr(f"`{name}` div 1000")) for name in in_nanoseconds}
+    return spark.read.schema(columns).parquet(*paths).withColumns(times)
 
 
 def _pack(files: DataFrame, series: schemas.Series) -> DataFrame:
@@ -96,7 +127,7 @@ def _pack(files: DataFrame, series: schemas.Series) -> DataFrame:
     wanted = to_arrow_schema(series.record_schema)
     point = pa.schema([output.field(name) for name in schemas.POINT])
 
-    def contents(content: pa.BinaryScalar) -> list[pa.Array]:
+    def contents(content: pa.Buffer) -> list[pa.Array]:
         try:
             rows = _decode(content)
             columns = [column.combine_chunks() for column in _cast(rows, wanted).columns]
@@ -108,17 +139,18 @@ def _pack(files: DataFrame, series: schemas.Series) -> DataFrame:
         return [*location, pa.ListArray.from_arrays([0, len(records)], records)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = Files()
         for batch in batches:
-            for index, content in enumerate(batch["content"]):
-                identity = batch.slice(index, 1).drop_columns("content").columns
-                yield pa.record_batch([*identity, *contents(content)], schema=output)
+            for index, path in enumerate(batch["file_path"].to_pylist()):
+                with store.open(path) as file:
+                    decoded = contents(file.read_buffer())
+                yield pa.record_batch([*batch.slice(index, 1).columns, *decoded], schema=output)
 
-    arrived_at = utc_wall_time(F.col("modificationTime")).alias("arrived_at")
-    return files.select("path", arrived_at, "content").mapInArrow(decode, packed)
+    return files.select("file_path", "arrived_at").mapInArrow(decode, packed)
 
 
-def _decode(content: pa.BinaryScalar) -> pa.Table:
-    file = pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
+def _decode(content: pa.Buffer) -> pa.Table:
+    file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
     return file.read(use_threads=False)
 
 

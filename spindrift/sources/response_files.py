@@ -1,13 +1,15 @@
 """Reading response bodies that were saved as files, at any depth below a folder.
 
 A file's pull time is the last `yyyyMMddTHHmmssZ` stamp in its path, so it may stand in the name
-(`46225_20240102T130000Z.txt`) or in a folder above it (`20240102T130000Z/46225.txt`).
+(`46225_20240102T130000Z.txt`) or in a folder above it (`20240102T130000Z/46225.txt`). An empty
+file is a response too, which ingest then quarantines.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from spindrift.functions.values import all_present
 from spindrift.operators.shape import conform
 from spindrift.schemas import FEED_RESPONSES, FORECAST_RESPONSES, POINT
 from spindrift.sources.feeds import FEEDS
+from spindrift.sources.listing import Files, list_files
 
+_FILES_PER_TASK = 200
 _POINT_IN_NAME = r"\A(-?\d+(?:\.\d+)?)_(-?\d+(?:\.\d+)?)(?:_|\.json\z)"
 
 
@@ -28,7 +32,7 @@ def read_feed_files(
 
     `pulled_at` is the pull time of files without a stamp; if none is given, they are an error.
     """
-    files = _read_bodies(spark, folder, f"*.{{{','.join(FEEDS)}}}", pulled_at)
+    files = _read_bodies(spark, folder, rf"\.({'|'.join(FEEDS)})\z", pulled_at)
     identity = {
         "station_id": F.regexp_extract("name", r"\A[^_.]*", 0),
         "feed": F.substring_index("name", ".", -1),
@@ -43,7 +47,7 @@ def read_document_files(
 
     `pulled_at` is the pull time of files without a stamp; if none is given, they are an error.
     """
-    files = _read_bodies(spark, folder, "*_*.json", pulled_at)
+    files = _read_bodies(spark, folder, r"_.*\.json\z", pulled_at)
     point = {
         name: F.regexp_extract("name", _POINT_IN_NAME, group).try_cast("double")
         for group, name in enumerate(POINT, start=1)
@@ -54,9 +58,17 @@ def read_document_files(
 def _read_bodies(
     spark: SparkSession, folder: str, pattern: str, pulled_at: datetime | None
 ) -> DataFrame:
-    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.text(folder, wholetext=True)
-    path = F.col("_metadata.file_path")
+    @F.arrow_udf("binary")
+    def contents(paths: pa.Array) -> pa.Array:
+        store, bodies = Files(), []
+        for name in paths.to_pylist():
+            with store.open(name) as file:
+                bodies.append(file.read())
+        return pa.array(bodies, pa.binary())
+
+    path = F.col("file_path")
+    files = list_files(spark, folder).where(base_name(path).rlike(pattern))
+    files = files.repartition(1 + files.count() // _FILES_PER_TASK, path)
     stamped = parse_pull_stamp(F.regexp_extract(path, r".*(\d{8}T\d{6}Z)", 1))
     unknown = F.raise_error(F.concat(F.lit("No pull time is known for "), path))
     time = F.coalesce(stamped, time_literal(pulled_at) if pulled_at else unknown)
@@ -65,5 +77,5 @@ def _read_bodies(
         time.alias("pulled_at"),
         run_id(time).alias("run_id"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        contents(path).cast("string").alias("body"),
     )

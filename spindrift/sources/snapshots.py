@@ -61,7 +61,7 @@ def file_order() -> list[Column]:
 def landed_snapshots(
     series: Series,
     landed: DataFrame,
-    prefix: str | None = None,
+    prefix: naming.Prefix | None = None,
     default_point: tuple[float, float] = DEFAULT_POINT,
 ) -> Snapshots:
     """The snapshots among landed files: those called `PREFIX*.parquet`.

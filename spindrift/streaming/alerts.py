@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.models.staging import with_whole_key
+from spindrift.operators.joins import measured
 from spindrift.operators.ordered import highest
 from spindrift.operators.runs import Runs
 from spindrift.schemas import OBSERVATIONS
+from spindrift.session import checkpoint
+from spindrift.sources.arrivals import Arrivals
 from spindrift.storage.warehouse import Warehouse
-from spindrift.streaming.job import StreamJob, merge_latest
+from spindrift.streaming.job import StreamJob, newer_rows
 
 
 def chain_triggers(triggers: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -37,31 +40,50 @@ def chain_triggers(triggers: DataFrame, max_gap: timedelta) -> DataFrame:
 
 def high_wave_alerts(
     warehouse: Warehouse,
-    raw: DataFrame,
+    raw: Arrivals,
     threshold_m: float = 2.5,
     max_gap: timedelta = timedelta(hours=3),
 ) -> StreamJob:
     """Keep the table of alerts, open ones included, current with a stream of raw observations.
 
-    Alerts are stored by when they end. A batch cannot change those that ended more than `max_gap`
-    before its first trigger, so their periods are neither read nor written.
+    Only a station's alerts within `max_gap` of the span of its new triggers are chained again, and
+    only the periods in which those end are written.
     """
-    high = with_whole_key(OBSERVATIONS, raw).where(F.col("wvht") >= threshold_m)
-    rows = high.select(*OBSERVATIONS.key, "wvht")
+
+    def high(new: DataFrame) -> DataFrame:
+        keyed = with_whole_key(OBSERVATIONS, new).select(*OBSERVATIONS.key, "wvht")
+        return keyed.where(F.col("wvht") >= threshold_m)
+
+    rows = raw.transform(high)
     triggers = warehouse.versioned("high_wave_triggers", "timestamp")
     triggers.create(rows.schema)
     alerts = warehouse.versioned("high_wave_alerts", "ended_at")
     alerts.create(chain_triggers(triggers.read([]), max_gap).schema)
 
+    def spans(times: DataFrame) -> DataFrame:
+        ends = F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+        return measured(times.groupBy("station_id").agg(*ends))
+
     def take(batch: DataFrame) -> None:
-        touched = merge_latest(triggers, batch, OBSERVATIONS.key, ["wvht"])
-        if not touched:
+        changes = newer_rows(triggers, batch, OBSERVATIONS.key, ["wvht"])
+        if not changes.periods:
             return
-        horizon = alerts.period_holding(min(touched) - timedelta(days=max_gap.days + 1))
-        outdated = alerts.periods_from(horizon)
-        first_start = alerts.read(outdated).agg(F.min("started_at").cast("date")).first()[0]
-        needed = triggers.periods_from(min(horizon, first_start or horizon))
-        chained = chain_triggers(triggers.read(needed), max_gap)
-        alerts.replace_periods(chained.where(alerts.period() >= horizon), also_clear=outdated)
+        new, gap = changes.rows.select(*OBSERVATIONS.key), F.lit(max_gap)
+        horizon = min(changes.periods) - timedelta(days=max_gap.days + 1)
+        near = alerts.read(alerts.periods_from(horizon)).join(spans(new), "station_id")
+        near = near.where(F.col("ended_at") + gap >= F.col("first"))
+        outdated = measured(near.where(F.col("started_at") - gap <= F.col("last")))
+
+        ends = outdated.select("station_id", F.explode(F.array("started_at", "ended_at")))
+        reach = spans(new.union(ends))
+        days = F.explode(F.sequence(F.col("first").cast("date"), F.col("last").cast("date")))
+        needed = changes.applied(triggers.periods_of(reach.select(days.alias("timestamp"))))
+        within = needed.join(reach, "station_id").where("timestamp BETWEEN `first` AND `last`")
+        chained = checkpoint(chain_triggers(within.drop("first", "last"), max_gap))
+
+        periods = alerts.periods_of(chained.select("ended_at").union(outdated.select("ended_at")))
+        others = alerts.read(periods).join(outdated, ["station_id", "started_at"], "left_anti")
+        alerts.replace_periods(others.unionByName(chained), also_clear=periods)
+        changes.commit()
 
     return StreamJob("high_wave_alerts", rows, take, alerts)

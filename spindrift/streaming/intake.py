@@ -11,38 +11,48 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindrift.functions.naming import Prefix
 from spindrift.operators.joins import measured
 from spindrift.plans.ingest import ingest_feeds, screen_documents
-from spindrift.plans.load import load, raw_table
+from spindrift.plans.load import landed_files, load, raw_table
 from spindrift.schemas import FEED_RESPONSES, FORECASTS, OBSERVATIONS, STATION_PULL, Series
+from spindrift.session import checkpoint
 from spindrift.sources import feeds
-from spindrift.sources.parquet_files import stream_landing
-from spindrift.sources.snapshots import landed_snapshots, pulled_snapshots
+from spindrift.sources.arrivals import Arrivals
+from spindrift.sources.snapshots import DEFAULT_POINT, landed_snapshots, pulled_snapshots
 from spindrift.storage.warehouse import Warehouse
 from spindrift.streaming.job import StreamJob
 
 
-def feed_ingest(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
+def feed_ingest(warehouse: Warehouse, responses: Arrivals) -> StreamJob:
     """Save a pull's snapshot as soon as both its responses have come, in whichever batches.
 
-    A response whose partner is missing waits in a table for as long as it takes.
+    A response whose partner is missing waits in a table for as long as it takes, and no longer.
     """
-    waiting = warehouse.appended("waiting_feeds", "pulled_at")
+    waiting = warehouse.versioned("waiting_feeds", "pulled_at")
     waiting.create(FEED_RESPONSES)
     snapshots = warehouse.snapshots(OBSERVATIONS)
     snapshots.create(feeds.SNAPSHOT_SCHEMA)
 
     def take(batch: DataFrame) -> None:
-        pull = list(STATION_PULL)
-        partners = waiting.read(waiting.periods_of(batch)).join(batch, pull, "left_semi")
-        report = ingest_feeds(warehouse, partners.unionByName(batch), quarantine_absent=False)
-        incomplete = measured(report.rejected.where(F.col("reason") == "absent"))
-        waiting.append(batch.join(incomplete, pull, "left_semi").dropDuplicates([*pull, "feed"]))
+        pull, key = list(STATION_PULL), list(feeds.RESPONSE_KEY)
+        batch = checkpoint(batch.select(*FEED_RESPONSES.names).dropDuplicates(key))
+        pulls, periods = measured(batch.select(*pull).distinct()), waiting.periods_of(batch)
+        waited = waiting.read(periods)
+        partners = waited.join(pulls, pull, "left_semi")
+        both = partners.unionByName(batch)
+        report = ingest_feeds(warehouse, both, quarantine_absent=False)
 
-    return StreamJob("feed_ingest", responses.select(*FEED_RESPONSES.names), take, snapshots)
+        incomplete = measured(report.rejected.where(F.col("reason") == "absent").select(*pull))
+        if touched := waiting.periods_of(incomplete.union(partners.select(*pull))):
+            unmatched = both.join(incomplete, pull, "left_semi").dropDuplicates(key)
+            others = waiting.read(touched).join(pulls, pull, "left_anti")
+            waiting.replace_periods(others.unionByName(unmatched), also_clear=touched)
 
+    return StreamJob("feed_ingest", responses, take, snapshots)
 
-def forecast_ingest(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
+
+def forecast_ingest(warehouse: Warehouse, responses: Arrivals) -> StreamJob:
     """Append the hours of each usable forecast response straight to the raw table, once."""
 
     def load_pulls(pulls: DataFrame, hours: DataFrame) -> None:
@@ -55,20 +65,38 @@ def forecast_ingest(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
 
 
 def snapshot_load(
-    warehouse: Warehouse, series: Series, landed: DataFrame, prefix: str | None = None
+    warehouse: Warehouse,
+    series: Series,
+    landed: Arrivals,
+    prefix: Prefix | None = None,
+    default_point: tuple[float, float] = DEFAULT_POINT,
 ) -> StreamJob:
-    """Append each landed snapshot file to the raw table, once."""
+    """Append each landed snapshot file to the raw table, once.
+
+    `prefix` and `default_point` are the site's, as for `landed_snapshots`.
+    """
 
     def take(batch: DataFrame) -> None:
-        load(warehouse, landed_snapshots(series, batch, prefix), only_new=True)
+        load(warehouse, landed_snapshots(series, batch, prefix, default_point), only_new=True)
 
-    table = raw_table(warehouse, series)
-    return StreamJob("snapshot_load", landed.drop("file_columns"), take, table)
+    files = landed.transform(lambda rows: rows.drop("file_columns"))
+    return StreamJob("snapshot_load", files, take, raw_table(warehouse, series))
 
 
 def watch(
-    warehouse: Warehouse, series: Series, folder: str, prefix: str | None = None
+    warehouse: Warehouse,
+    series: Series,
+    folder: str,
+    prefix: Prefix | None = None,
+    default_point: tuple[float, float] = DEFAULT_POINT,
 ) -> StreamJob:
-    """Like `snapshot_load`, for the Parquet files that appear anywhere below a folder."""
-    landed = stream_landing(warehouse.spark, folder, series, prefix or series.file_prefix)
-    return replace(snapshot_load(warehouse, series, landed, prefix), name="landing_folder")
+    """Like `snapshot_load`, for the Parquet files that appear anywhere below a folder.
+
+    Spark's file stream would miss empty files and hidden folders. So every trigger lists the folder
+    against the ledger, which is thereby the saved progress, and opens the files not yet loaded.
+    """
+    prefix = prefix or series.file_prefix
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    landed = Arrivals(ticks, lambda _: landed_files(warehouse, series, folder, prefix))
+    job = snapshot_load(warehouse, series, landed, prefix, default_point)
+    return replace(job, name="landing_folder")

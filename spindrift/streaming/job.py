@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spindrift.operators.latest import keep_latest
+from spindrift.operators.joins import join_null_safe, sized
+from spindrift.operators.latest import keep_latest, overlay
+from spindrift.session import checkpoint
+from spindrift.sources.arrivals import Arrivals
 from spindrift.storage.tables import Period, Table, VersionedTable
 
 
@@ -22,13 +26,14 @@ class StreamJob:
     """
 
     name: str
-    source: DataFrame
+    source: Arrivals
     take: Callable[[DataFrame], object]
     table: Table
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Look for new input at this interval; without one, work off what is there and stop."""
-        writer = self.source.writeStream.foreachBatch(lambda batch, _: self.take(batch))
+        writer = self.source.stream.writeStream
+        writer.foreachBatch(lambda batch, _: self.take(self.source.rows_of(batch)))
         writer.option("checkpointLocation", f"{self.table.path}/_progress/{self.name}")
         if every is None:
             return writer.trigger(availableNow=True).start()
@@ -40,14 +45,41 @@ class StreamJob:
         return self.table.read()
 
 
-def merge_latest(
+class Changes:
+    """`rows` that are to replace or join those of their keys in a table, and their `periods`.
+
+    A job commits what it derives from changes before the changes themselves. If it is stopped in
+    between, the repeated batch then finds the same changes again.
+    """
+
+    def __init__(self, table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> None:
+        self.table, self.key = table, key
+        self.rows = checkpoint(rows)
+        self.periods = table.periods_of(self.rows)
+
+    def applied(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """The table as it will be, in the changed periods and any other `periods`."""
+        return overlay(self.table.read({*self.periods, *(periods or ())}), self.rows, self.key)
+
+    def commit(self) -> None:
+        """Rewrite the changed periods, if any; beside few changes, the other rows are not shuffled."""
+        if self.periods:
+            is_new = self.table.partitions().keys().isdisjoint(self.periods)
+            self.table.replace_periods(self.applied(), rebalance=is_new)
+
+
+def newer_rows(
     table: VersionedTable, batch: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> list[Period]:
-    """Keep each key's greatest row of table and batch; return the periods that the batch touched.
+) -> Changes:
+    """Each key's greatest row of the batch, unless the table has one as great.
 
     The ordering columns are stored, so the order of arrival never decides.
     """
-    periods = table.periods_of(batch)
-    if periods:
-        table.replace_periods(keep_latest(table.read(periods).unionByName(batch), key, order))
-    return periods
+    offered = Changes(table, keep_latest(batch, key, order), key)
+    if table.partitions().keys().isdisjoint(offered.periods):
+        return offered
+    keys = sized(offered.rows.select(*key), offered.rows.count())
+    rivals = join_null_safe(table.read(offered.periods), keys, key, "left_semi")
+    rank, stored_rank = F.struct(*order), F.col("_stored")
+    compared = join_null_safe(offered.rows, rivals.select(*key, rank.alias("_stored")), key, "left")
+    return Changes(table, compared.where(stored_rank.isNull() | (rank > stored_rank)), key)

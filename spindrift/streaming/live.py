@@ -6,61 +6,78 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spindrift.functions.errors import error
 from spindrift.functions.time import hour_floor
 from spindrift.models import marts
 from spindrift.models.staging import with_whole_key
-from spindrift.operators.shape import union_tagged
-from spindrift.schemas import FORECASTS, LOAD_ORDER, OBSERVATIONS, POINT, VARIABLES, Series
+from spindrift.operators.joins import measured
+from spindrift.schemas import (
+    FORECASTS,
+    LOAD_ORDER,
+    OBSERVATIONS,
+    PAIR_KEY,
+    POINT,
+    VARIABLES,
+    Series,
+)
 from spindrift.session import for_each
-from spindrift.storage.tables import Period, VersionedTable
+from spindrift.sources.arrivals import Arrivals, together
+from spindrift.storage.tables import VersionedTable
 from spindrift.storage.warehouse import Warehouse
-from spindrift.streaming.job import StreamJob, merge_latest
+from spindrift.streaming.job import Changes, StreamJob, newer_rows
 
 
-def current_conditions(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
+def current_conditions(warehouse: Warehouse, raw: Arrivals) -> StreamJob:
     """The metric conditions of each station and time, from its latest load."""
-    rows = marts.metric_conditions(raw, *LOAD_ORDER)
+    rows = raw.transform(lambda new: marts.metric_conditions(new, *LOAD_ORDER))
     return _latest_rows(warehouse, "live_conditions", rows, OBSERVATIONS.key, LOAD_ORDER)
 
 
-def latest_forecast(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
+def latest_forecast(warehouse: Warehouse, raw: Arrivals) -> StreamJob:
     """The newest issue for each point and hour; reloading an older issue never displaces it."""
     key, order = (*POINT, "valid_time"), ("forecast_issued_at", *LOAD_ORDER)
-    rows = with_whole_key(FORECASTS, raw).select(*key, *order, *VARIABLES)
+    rows = _keyed(FORECASTS, raw, *key, *order, *VARIABLES)
     return _latest_rows(warehouse, "live_forecasts", rows, key, order)
 
 
-def hourly_heights(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
+def hourly_heights(warehouse: Warehouse, raw: Arrivals) -> StreamJob:
     """Wave height figures per station and hour.
 
     A running aggregate could not take a corrected reading back, so the current readings are kept
-    and the hours of each touched period are computed from them.
+    and the hours in which one changes are computed from them.
     """
     rows = _heights(OBSERVATIONS, raw)
-    readings = _table_like(warehouse, "live_hourly_readings", "timestamp", rows)
+    readings = _table_like(warehouse, "live_hourly_readings", "timestamp", rows.schema)
+    key = ["station_id", "hour_start"]
 
-    def summarise(periods: list[Period]) -> DataFrame:
-        hour = hour_floor(F.col("timestamp")).alias("hour_start")
-        return readings.read(periods).groupBy("station_id", hour).agg(
+    def with_hour(found: DataFrame) -> DataFrame:
+        return found.withColumn("hour_start", hour_floor(F.col("timestamp")))
+
+    def summarise(found: DataFrame) -> DataFrame:
+        return found.groupBy(*key).agg(
             F.count("*").alias("observations"),
             F.count("wvht").alias("readings"),
             F.avg("wvht").alias("mean_height_m"),
             F.max("wvht").alias("max_height_m"),
         )
 
-    hours = _table_like(warehouse, "live_hourly_heights", "hour_start", summarise([]))
+    schema = summarise(with_hour(readings.read([]))).schema
+    hours = _table_like(warehouse, "live_hourly_heights", "hour_start", schema)
 
     def take(batch: DataFrame) -> None:
-        touched = merge_latest(readings, batch, OBSERVATIONS.key, LOAD_ORDER)
-        hours.replace_periods(summarise(touched))
+        changes = newer_rows(readings, batch, OBSERVATIONS.key, LOAD_ORDER)
+        touched = measured(with_hour(changes.rows).select(*key).distinct())
+        current = with_hour(changes.applied()).join(touched, key, "left_semi")
+        Changes(hours, summarise(current), key).commit()
+        changes.commit()
 
     return StreamJob("hourly_heights", rows, take, hours)
 
 
 def forecast_accuracy(
-    warehouse: Warehouse, raw_forecasts: DataFrame, raw_observations: DataFrame, stations: DataFrame
+    warehouse: Warehouse, raw_forecasts: Arrivals, raw_observations: Arrivals, stations: DataFrame
 ) -> StreamJob:
     """The wave height error of every pair, whichever side arrives or is corrected first.
 
@@ -71,14 +88,12 @@ def forecast_accuracy(
         OBSERVATIONS: _heights(OBSERVATIONS, raw_observations),
     }
     current = {
-        series: _table_like(warehouse, f"live_accuracy_{series.name}", series.event_time, rows)
-        for series, rows in streams.items()
+        each: _table_like(warehouse, f"live_accuracy_{each.name}", each.event_time, rows.schema)
+        for each, rows in streams.items()
     }
 
-    def pair(periods: list[Period]) -> DataFrame:
-        # An observation and the hour that it verifies always lie in the same period.
-        sides = current[FORECASTS].read(periods), current[OBSERVATIONS].read(periods)
-        return marts.match_by_hour(*sides, stations).select(
+    def pair(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+        return marts.match_by_hour(forecasts, observations, stations).select(
             "station_id",
             "observed_at",
             "valid_time",
@@ -89,33 +104,51 @@ def forecast_accuracy(
             error(F.col("wvht"), F.col("wave_height")).alias("wave_height_error_m"),
         )
 
-    accuracy = _table_like(warehouse, "live_accuracy", "valid_time", pair([]))
+    schema = pair(*(table.read([]) for table in current.values())).schema
+    accuracy = _table_like(warehouse, "live_accuracy", "valid_time", schema)
+    point_hour = [*POINT, "valid_time"]
 
-    def take(batch: DataFrame) -> None:
-        def merge(series: Series) -> list[Period]:
-            rows = batch.where(F.col("series") == series.name).select(*streams[series].columns)
-            return merge_latest(current[series], rows, series.key, LOAD_ORDER)
+    def placed(observations: DataFrame) -> DataFrame:
+        located = observations.join(stations.select("station_id", *POINT), "station_id")
+        return located.withColumn("valid_time", hour_floor(F.col("timestamp")))
 
-        forecast_periods, observed_periods = for_each(warehouse.spark, merge, streams)
-        accuracy.replace_periods(pair(forecast_periods + observed_periods))
+    def take(batch: DataFrame) -> None:
+        def changes(series: Series) -> Changes:
+            rows = batch.where(F.col("series") == series.name)
+            table = current[series]
+            return newer_rows(table, rows.select(*table.schema().names), series.key, LOAD_ORDER)
+
+        forecast, observed = for_each(warehouse.spark, changes, streams)
+        touched = forecast.rows.select(point_hour).union(placed(observed.rows).select(point_hour))
+        touched = measured(touched.distinct())
+        # An observation and the hour that it verifies always lie in the same period.
+        forecasts = forecast.applied(observed.periods).join(touched, point_hour, "left_semi")
+        observations = placed(observed.applied(forecast.periods))
+        observations = observations.join(touched, point_hour, "left_semi").drop(*point_hour)
+        Changes(accuracy, pair(forecasts, observations), PAIR_KEY).commit()
+        for_each(warehouse.spark, Changes.commit, (forecast, observed))
 
-    both = union_tagged("series", {series.name: rows for series, rows in streams.items()})
+    both = together("series", {series.name: rows for series, rows in streams.items()})
     return StreamJob("forecast_accuracy", both, take, accuracy)
 
 
-def _heights(series: Series, raw: DataFrame) -> DataFrame:
-    return with_whole_key(series, raw).select(*series.key, series.height, *LOAD_ORDER)
+def _keyed(series: Series, raw: Arrivals, *columns: str) -> Arrivals:
+    return raw.transform(lambda rows: with_whole_key(series, rows).select(*columns))
+
+
+def _heights(series: Series, raw: Arrivals) -> Arrivals:
+    return _keyed(series, raw, *series.key, series.height, *LOAD_ORDER)
 
 
-def _table_like(warehouse: Warehouse, name: str, time: str, rows: DataFrame) -> VersionedTable:
+def _table_like(warehouse: Warehouse, name: str, time: str, schema: T.StructType) -> VersionedTable:
     table = warehouse.versioned(name, time)
-    table.create(rows.schema)
+    table.create(schema)
     return table
 
 
 def _latest_rows(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+    warehouse: Warehouse, name: str, rows: Arrivals, key: Sequence[str], order: Sequence[str]
 ) -> StreamJob:
     """Keep each key's greatest row, in a table partitioned by the time that ends the key."""
-    table = _table_like(warehouse, name, key[-1], rows)
-    return StreamJob(name, rows, lambda batch: merge_latest(table, batch, key, order), table)
+    table = _table_like(warehouse, name, key[-1], rows.schema)
+    return StreamJob(name, rows, lambda batch: newer_rows(table, batch, key, order).commit(), table)

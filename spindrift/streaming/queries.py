@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindrift.functions.naming import Prefix
 from spindrift.schemas import FORECASTS, LOAD_ORDER, OBSERVATIONS
 from spindrift.sources.dataset import Dataset
 from spindrift.sources.snapshots import row_columns
@@ -18,7 +19,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, into: str | None = No
     """Merge weather and wave responses as they arrive."""
     data = Dataset(spark, data_dir)
     job = intake.feed_ingest(data.warehouse(into), data.stream(OBSERVATIONS.response_table))
-    return job.drain().drop("row_no", "wtmp_dup", "pull_stamp")
+    return job.drain().drop("row_no", "wtmp_dup", "pull_stamp", "other_fields")
 
 
 def stream_forecast_ingest(
@@ -38,6 +39,20 @@ def stream_snapshot_load(spark: SparkSession, data_dir: str, into: str | None =
     return job.drain().select(*row_columns(OBSERVATIONS))
 
 
+def watch_site_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    prefix: Prefix = ("marine_", "old_marine_"),
+    point: tuple[float, float] = (21.5, -158.25),
+) -> DataFrame:
+    """Append a site's forecast snapshots as they land; files without coordinates are at `point`."""
+    data = Dataset(spark, data_dir)
+    landed = data.stream(FORECASTS.snapshot_table)
+    job = intake.snapshot_load(data.warehouse(into), FORECASTS, landed, prefix, point)
+    return job.drain().select(*row_columns(FORECASTS))
+
+
 def stream_current_conditions(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
