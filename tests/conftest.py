@@ -23,6 +23,7 @@ pytest.register_assert_rewrite("tests.compare", "tests.plans")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
         # Deliberately not UTC: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -37,19 +38,26 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """Some two dozen stations over some weeks."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def mixed_dir(tmp_path_factory) -> str:
+def mixed_dir(samples, tmp_path_factory) -> str:
     """The smallest sample tables with the odd rows added."""
     folder = tmp_path_factory.mktemp("mixed")
     tables = odd_rows.tables()
     add_tables(folder, **tables)
     for name in tables:
-        sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet"
+        sample = samples / "sf0.001" / f"{name}.parquet"
         (folder / f"{name}.parquet" / "sample.parquet").write_bytes(sample.read_bytes())
     return str(folder)
 

@@ -65,6 +65,12 @@ DOCUMENT_CASES = [
     (FORECAST_BODY + FORECAST_BODY, "bad_json"),
     (FORECAST_BODY + "}", "bad_json"),
     (FORECAST_BODY.replace('"', "'"), "bad_json"),
+    (FORECAST_BODY + ',"elevation":0', "bad_json"),
+    (FORECAST_BODY + ',"closed":true} junk', "bad_json"),
+    (FORECAST_BODY + ',"seal":""} junk', "bad_json"),
+    (FORECAST_BODY + ",1", "bad_json"),
+    ('1,"x":2', "bad_json"),
+    ('{"x": 1, "x": 2, "hourly": {"time": [], "wave_height": "high"}}', "bad_array"),
     ("null", "no_time"),
     (f"[{FORECAST_BODY}]", "no_time"),
     ('{"hourly": 3}', "no_time"),

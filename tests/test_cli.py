@@ -57,3 +57,20 @@ def test_from_landed_files_to_a_failing_data_test(run, tmp_path):
 
     assert "|fct_forecast_accuracy|1 " in run("build", house, "--single-site")
     assert "stg_buoy_observations.accepted_steepness (1)" in run("test", house, status=1)
+
+
+def test_loading_and_watching_take_the_same_site_and_several_sites_are_refused(spark, run, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "_late").mkdir(parents=True)
+    hour = ["2024-01-02 11:00"]
+    write_with_pandas(landing / "_late/a+20240102T104500Z.parquet", hour)
+    write_with_pandas(landing / "b_20240102T114500Z.parquet", hour, latitude=[1], longitude=[2])
+    write_with_pandas(landing / "aa20240102T124500Z.parquet", hour)
+    site = ["--forecast-prefix", "a+", "--forecast-prefix", "b_", "--point", "21.5", "-158.25"]
+
+    run("publish", tmp_path / "watched", "--database", "watched")
+    run("stream", tmp_path / "watched", "landed-forecasts", "--source", landing, *site)
+    run("load", tmp_path / "loaded", "--files", landing, *site)
+    for view in ("watched.stg_marine_forecasts", "stg_marine_forecasts"):
+        assert values(spark.table(view), "latitude", "longitude") == [(1, 2), (21.5, -158.25)]
+    assert "Several sites" in run("build", tmp_path / "loaded", "--single-site", status=2)

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from spindrift.models import marts
+from spindrift.models import marts, quality
 from spindrift.models.staging import stage
 from spindrift.operators.shape import SchemaMismatch
 from spindrift.plans import build, end_to_end, fetch, ingest, load, upkeep
@@ -246,6 +246,31 @@ def test_all_failing_tests_are_named_and_their_offenders_published(spark, wareho
     assert values(spark.table("stg_buoy_observations__accepted_steepness")) == [("X", 1)]
 
 
+def test_only_rebuilt_periods_are_tested_again(spark, warehouse, stations, monkeypatch):
+    def failures_after(*observations):
+        for series, rows in raw_tables(spark, list(observations), []).items():
+            warehouse.raw(series).append(rows)
+        build.update_models(warehouse, stations)
+        findings.reset_mock()
+        failed = build.run_tests(warehouse).where("NOT passed")
+        return values(failed, "failures"), sum(call.args[1].count() for call in findings.mock_calls)
+
+    findings = Mock(wraps=quality.findings)
+    monkeypatch.setattr(quality, "findings", findings)
+    labelled = [observation(f"2024-01-0{day}", steepness=text) for day, text in enumerate("XXY", 1)]
+    assert failures_after(*labelled) == ([2], 3)
+    assert failures_after() == ([2], 0)
+    assert failures_after(observation("2024-01-03", "2024-07-01", steepness="SWELL")) == ([1], 1)
+
+
+def test_a_load_outranks_adopted_rows_from_the_future(spark, warehouse):
+    history = [observation("2024-01-02", "2999-01-01", station_id="7", wvht=1.0)]
+    load.adopt(warehouse, OBSERVATIONS, frame(spark, OBSERVATIONS.raw_table, history))
+    file = landed("buoy_7_a.parquet", [record("2024-01-02", wvht=2.0)])
+    load.load(warehouse, snapshots(spark, file))
+    assert values(stage(OBSERVATIONS, warehouse.raw(OBSERVATIONS).read()), "wvht") == [2.0]
+
+
 def test_an_upsert_is_atomic_and_repeatable(spark, warehouse, stop_before_commit):
     table = warehouse.versioned("current", "timestamp")
     days = [f"2024-01-0{day}" for day in (1, 2, 3, 4)]
@@ -263,6 +288,7 @@ def test_an_upsert_is_atomic_and_repeatable(spark, warehouse, stop_before_commit
     kept = (1.0, "untouched")
     assert apply() == [kept, (None, "updated"), kept, (4.0, "inserted")]
     assert apply() == [kept, (None, "unchanged"), kept, (4.0, "unchanged")]
+    assert table.schema().names == changes.columns
 
 
 def test_a_backfill_rewrites_only_touched_dates(spark, warehouse, stop_before_commit):
@@ -299,7 +325,11 @@ def test_a_refreshed_mart_equals_a_rebuilt_one(spark, warehouse, stations):
     assert_same_rows(table.read(), rebuilt(old + late))
 
     writes = table.writes()
-    assert upkeep.refresh_accuracy(table, forecasts, staged(spark, *late), stations).isEmpty()
+    stored = build.model_table(warehouse, marts.FORECAST_MART)
+    stored.replace(forecasts)
+    stored.read = Mock(wraps=stored.read)
+    assert upkeep.refresh_accuracy(table, stored, staged(spark, *late), stations).isEmpty()
+    assert sorted(*stored.read.call_args.args) == [date(2024, 1, 2), date(2024, 1, 4)]
     assert table.writes() == writes
 
 

@@ -31,6 +31,10 @@ def test_key_filters_reach_the_scan_but_value_filters_do_not(spark, mixed_dir):
     assert re.findall(r"(\w+):", read) == "station_id timestamp wvht _loaded_at _row_no".split()
 
 
+def test_the_data_tests_scan_each_table_once_raw_and_once_staged(spark, mixed_dir):
+    assert explain(models.staging_tests(spark, mixed_dir)).count("FileScan") == 4
+
+
 def test_feeds_are_deduplicated_validated_and_merged_in_one_shuffle(spark, mixed_dir):
     lines = feeds.parse_lines(Dataset(spark, mixed_dir).feeds)
     for result in (feeds.snapshot_rows(feeds.match_pulls(lines)), feeds.usable_lines(lines)):

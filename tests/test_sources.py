@@ -11,6 +11,7 @@ from spindrift.sources.parquet_files import read_drifting, read_landing
 from spindrift.sources.response_files import read_document_files, read_feed_files
 from spindrift.sources.snapshots import landed_snapshots
 from tests.odd_rows import DOCUMENT_CASES, FEED_CASES, PARTNER_BODY
+from tests.plans import assert_scales
 from tests.rows import (
     FORECAST_BODY,
     WAVE_BODY,
@@ -99,13 +100,25 @@ def test_responses_are_read_from_files(spark, tmp_path):
         read_document_files(spark, str(tmp_path)).collect()
 
 
+def test_empty_responses_and_those_in_hidden_folders_are_not_lost(spark, tmp_path):
+    (tmp_path / "_late").mkdir()
+    (tmp_path / "_late/04225.txt").write_text(WEATHER_BODY)
+    (tmp_path / "04225.spec").touch()
+    (tmp_path / "_late/1_2.json").touch()
+    lines = feeds.parse_lines(read_feed_files(spark, str(tmp_path), at("2024-05-05")))
+    rejected = feeds.rejected_responses(feeds.match_pulls(lines))
+    assert values(rejected, "feed", "reason") == [("spec", "empty_body")]
+    parsed = documents.parse_documents(read_document_files(spark, str(tmp_path), at("2024-05-05")))
+    assert values(parsed, "verdict") == ["bad_json"]
+
+
 @pytest.fixture
 def landing(tmp_path) -> Path:
     nan = float("nan")
-    (tmp_path / "late é").mkdir()
+    (tmp_path / "_late [é]").mkdir()
     write_with_pandas(tmp_path / "buoy_007_1.parquet", ["2024-11-03 08:30"], MWD=[270], SwD=[nan])
     write_with_pandas(
-        tmp_path / "late é/buoy_007_2.parquet",
+        tmp_path / "_late [é]/buoy_007_2.parquet",
         ["2024-11-03 09:30", "2024-11-03 10:30"],
         SwD=["W", None],
         MWD=[nan, 12.5],
@@ -124,7 +137,7 @@ DRIFTED = [
 
 def test_drifting_files_are_read_as_one_table(spark, landing):
     schema = record(timestamp=UTC_TIME, mwd=DOUBLE, swd=STRING, tide=DOUBLE)
-    assert values(read_drifting(spark, str(landing), schema)) == DRIFTED
+    assert values(assert_scales(read_drifting(spark, str(landing), schema))) == DRIFTED
     (landing / "empty").mkdir()
     for nothing in ("empty", "absent"):
         assert read_drifting(spark, str(landing / nothing), schema).count() == 0
@@ -134,10 +147,11 @@ def test_unreadable_landed_files_are_listed_and_the_rest_is_read(spark, landing)
     # Deliberately corrupt, made up for the test.
     (landing / "buoy_007_4.parquet").write_bytes(b"PAR1 cut short")
     write_with_pandas(landing / "buoy_007_5.parquet", ["2024-01-01"], WVHT=["high"])
+    (landing / "buoy_007_0.parquet").touch()
     write_with_pandas(landing / "old_buoy_007_6.parquet", ["2024-01-01"])
 
     found = landed_snapshots(OBSERVATIONS, read_landing(spark, str(landing), OBSERVATIONS, "buoy_"))
-    statuses = [("ok", 0), ("ok", 1), ("ok", 2), ("unreadable", 0), ("unreadable", 0)]
+    statuses = [("ok", 0), ("ok", 1), ("ok", 2)] + [("unreadable", 0)] * 3
     assert values(found.files, "status", "row_count") == statuses
     assert values(found.rows, "timestamp", "mwd", "swd", "tide") == DRIFTED
     assert values(found.rows, "station_id") == ["007"] * 3

@@ -8,12 +8,14 @@ import pytest
 
 from spindrift.cli import STREAMS
 from spindrift.definitions import sql_definition
+from spindrift.plans import upkeep
 from spindrift.schemas import OBSERVATIONS
 from spindrift.sources.dataset import Dataset
 from spindrift.streaming import alerts, intake, queries
 from tests import odd_rows
+from tests import rows as made
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import add_tables, at, observation, values, write_with_pandas
+from tests.rows import add_tables, at, feed, frame, observation, values, write_with_pandas
 
 DEFINED_BY = {
     "feeds": queries.stream_feed_ingest,
@@ -82,3 +84,43 @@ def test_a_watched_folder_loads_each_file_once_however_old(warehouse, tmp_path):
         os.utime(file, (0, number * 365 * 86400))
         loaded = intake.watch(warehouse, OBSERVATIONS, str(landing)).drain()
     assert values(loaded, "station_id", "wvht") == [("007", 1.0), ("007", 2.0)]
+
+
+@pytest.mark.parametrize("name", ["conditions", "hourly-heights", "alerts"])
+def test_unfinished_loads_repeats_and_compactions_change_nothing(
+    spark, warehouse, stop_before_commit, name
+):
+    def readings(height, loaded):
+        return frame(spark, OBSERVATIONS.raw_table, [observation("2024-01-02", loaded, wvht=height)])
+
+    raw, first, batches = warehouse.raw(OBSERVATIONS), readings(3.0, "2024-06-01"), []
+    raw.append(first)
+    job = STREAMS[name](warehouse, Dataset(spark, warehouse.root))
+    before, writes = job.drain().collect(), job.table.writes()
+
+    with stop_before_commit(OBSERVATIONS.raw_table):
+        raw.append(readings(9.0, "2024-07-01"))
+    raw.append(first)
+    upkeep.compact(OBSERVATIONS, raw.read(), raw)
+    watched = replace(job, take=lambda rows: batches.append(values(rows)) or job.take(rows))
+    assert watched.drain().collect() == before and job.table.writes() == writes
+    assert len(before) == 1 and list(map(len, batches)) == [1]
+
+
+def test_a_late_trigger_leaves_later_unconnected_alerts_as_stored(spark, warehouse, tmp_path):
+    stored = []
+    for day in ("2024-01-20", "2018-01-01"):
+        folder = add_tables(tmp_path / "input", raw_buoy_observations=[observation(day, wvht=3.0)])
+        job = STREAMS["alerts"](warehouse, Dataset(spark, folder))
+        stored.append(set(job.drain().inputFiles()))
+    assert stored[0] < stored[1]
+
+
+def test_a_matched_response_stops_waiting(spark, warehouse, tmp_path):
+    def arrive(*responses):
+        data = Dataset(spark, add_tables(tmp_path / "input", buoy_feeds=list(responses)))
+        STREAMS["feeds"](warehouse, data).drain()
+        return values(warehouse.versioned("waiting_feeds", "pulled_at").read(), "station_id")
+
+    assert arrive(*(feed("txt", made.WEATHER_BODY, station_id=name) for name in "AB")) == ["A", "B"]
+    assert arrive(feed("spec", made.WAVE_BODY, station_id="A")) == ["B"]
