@@ -47,7 +47,7 @@ def test_the_query_rejects_junk_and_keeps_clean_documents(spark, sample_dir):
 def test_the_query_rejects_unlabelled_documents_that_are_toxic_like_labelled_ones(spark, tmp_path):
     insults = ["bilgerat", "barnacle", "landlubber"]
     toxic = {doc_id: insults[doc_id % 3] for doc_id in range(0, 900, 5)}
-    rows = [(doc_id, f"{prose(60, doc_id)} {toxic.get(doc_id, 'kalomi')}.") for doc_id in range(900)]
+    rows = [(doc_id, f"{toxic.get(doc_id, '')} {prose(60, doc_id)}") for doc_id in range(900)]
     labels = [(doc_id, 1, int(doc_id in toxic)) for doc_id in range(500)]
     found = queries.quality_scores(spark, corpora.write_tables(spark, tmp_path, rows, labels))
     assert {row.doc_id for row in found.collect() if not row.kept} == set(toxic)
