@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ from spindrift.llm.vocabulary import Vocabulary
 MAX_VOCABULARY = 2**20
 _WORDS_PER_BLOCK = 2**23
 _WORDS_AT_ONCE = 2**18
+# Handing on a row costs far more than joining an id, so ids are decoded several to a row.
+_LANES = range(12)
 _BLOCKS = "block long, doc_ids array<long>, lengths array<int>, slots binary, words array<string>"
 
 
@@ -67,13 +69,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     others = encoded.drop("ids", "text").columns
     row = F.struct(*(F.col(f"`{name}`") for name in others), F.lit(True).alias("ids"))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    opened_row = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    spelled = tokens.join(id_to_piece, "id", "left").select(opened_row, "piece")
+    opened_row = F.when(F.col("position") == 0, F.col("row")).alias("row")
+    tokens = encoded.select(row.alias("row"), F.posexplode(_stretches()).alias("position", "ids"))
+    tokens = tokens.select(opened_row, "ids.*")
+    for lane in _LANES:
+        tokens = tokens.join(id_to_piece.toDF(f"id{lane}", f"piece{lane}"), f"id{lane}", "left")
+    joined_pieces = F.concat(*(F.coalesce(f"piece{lane}", F.lit(b"")) for lane in _LANES))
+    spelled = tokens.select("row", joined_pieces.alias("piece"))
     schema = T.StructType([spelled.schema["row"], T.StructField("text", T.StringType())])
     return spelled.mapInArrow(_concatenate, schema).select("row.*", "text").drop("ids")
 
 
+def _stretches() -> Column:
+    """The `ids` as one or more structs with an id per lane; the last is filled up with nulls."""
+
+    def stretch(start: Column) -> Column:
+        return F.struct(*(F.get("ids", start + lane).alias(f"id{lane}") for lane in _LANES))
+
+    last = F.greatest(F.size("ids") - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last, F.lit(len(_LANES))), stretch)
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = itertools.count(TaskContext.get().partitionId() << 32)
     for batch in batches:
