@@ -20,7 +20,7 @@ def piecewise(
     *inputs: Column | str,
     piece_bytes: int = PIECE_BYTES,
 ) -> Column:
-    """A column computed from Arrow arrays of the `inputs`, about `piece_bytes` of them at a time."""
+    """A column computed from Arrow arrays of the `inputs`, about `piece_bytes` at a time."""
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         rows, size = len(columns[0]), sum(column.nbytes for column in columns)

@@ -73,7 +73,7 @@ class QualityClassifier:
     metadata: Sequence[str]
 
     def verdict(self, threshold: float = 0.5) -> Column:
-        """A struct with `kept`, true if every criterion's score reaches `threshold`, and the scores.
+        """A struct of the scores and `kept`, true if every criterion's reaches `threshold`.
 
         For each criterion, `NAME_score` is the combined probability of passing, and `NAME_content`
         and `NAME_metadata` are those of the two views.

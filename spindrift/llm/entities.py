@@ -50,7 +50,8 @@ _START, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
 
 EMAIL = Kind(
     "email",
-    r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
+    r"@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     suffix=r"\.\p{L}+",
 )
 # Where several of these match at one place, the first wins.
@@ -72,7 +73,8 @@ _DELIMITED = (
     Kind("ipv4", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Kind(
         "ipv6",
-        rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
+        rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}"
+        rf"|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
     ),
     Kind(
         "phone",

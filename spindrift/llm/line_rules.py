@@ -24,8 +24,9 @@ _SEPARATORS = ("|", " > ", " » ", " › ", " · ", " • ", " :: ")
 _UP_TO_LAST_SENTENCE_END = re.compile(r""".*(?:[.!?…؟।]["'”’»)\]]*(?!\S)|[。！？][」』”]?)""", re.S)
 # Lines that are nothing but the label of a link or button.
 _LINK_LABEL = re.compile(
-    r"\W*(home|menu|search|next|previous|back to top|skip to (main )?content|read more|share( this)?"
-    r"|(sign|log) ?(in|up|out)|register|subscribe|contact( us)?|about( us)?|page \d+( of \d+)?)\W*"
+    r"\W*(home|menu|search|next|previous|back to top|skip to (main )?content|read more"
+    r"|share( this)?|(sign|log) ?(in|up|out)|register|subscribe"
+    r"|contact( us)?|about( us)?|page \d+( of \d+)?)\W*"
 )
 # The phrases that give away legal notices, prompts and placeholders.
 BOILERPLATE_PHRASES = (

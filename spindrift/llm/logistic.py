@@ -110,7 +110,9 @@ def _telling_terms(lists: pa.ListArray, labels: np.ndarray, most: int) -> pa.Int
     negative[np.searchsorted(terms, negative_terms)] = negative_counts
 
     def entropy(some: np.ndarray | float, of: np.ndarray | float) -> np.ndarray:
-        return sum(-part * np.log(np.maximum(part, 1) / np.maximum(of, 1)) for part in (some, of - some))
+        return sum(
+            -part * np.log(np.maximum(part, 1) / np.maximum(of, 1)) for part in (some, of - some)
+        )
 
     rows, negatives = len(labels), (labels == 0).sum()
     apart = entropy(negative, with_term) + entropy(negatives - negative, rows - with_term)

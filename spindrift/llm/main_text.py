@@ -1,8 +1,8 @@
 """Extracting the main text of web pages with a recurrent block labeller.
 
 As in BoilerNet (Leonhardt, Anand and Khosla, 2020), a page is the sequence of its leaf blocks, each
-a vector of its tag path and its words. A bidirectional LSTM reads the whole sequence, so the verdict
-on a block depends on everything before and after it.
+a vector of its tag path and its words. A bidirectional LSTM reads the whole sequence, so the
+verdict on a block depends on everything before and after it.
 """
 
 from __future__ import annotations
@@ -45,15 +45,15 @@ class BlockLabeller:
         max_path_tokens: int = 192,
         seed: int = 0,
     ) -> BlockLabeller:
-        """Learn from those pages that label themselves, and from their texts in random `layouts`."""
+        """Learn from the pages that label themselves, and from their texts in random `layouts`."""
         pages, chance = [Page(html) for html in sample], random.Random(seed)
         texts = [block.text for page in pages for block in page.blocks if block.link_share < 0.5]
         made = (composed(texts or ["Some text."], chance) for _ in range(layouts))
         labelled = itertools.chain(filter(None, map(self_labelled, pages)), made)
         outlines = [(Outline.of(page), labels) for page, labels in labelled if page.blocks]
 
-        pages_with = Counter(t for outline, _ in outlines for t in sorted(set().union(*outline.paths)))
-        tokens = {token: at for at, (token, _) in enumerate(pages_with.most_common(max_path_tokens))}
+        seen = Counter(token for page, _ in outlines for token in sorted(set().union(*page.paths)))
+        tokens = {token: at for at, (token, _) in enumerate(seen.most_common(max_path_tokens))}
         examples = [(page.vectors(tokens).astype(np.float16), labels) for page, labels in outlines]
         return cls(tokens, lstm.train(examples, hidden, epochs, seed))
 

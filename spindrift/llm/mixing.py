@@ -30,7 +30,8 @@ def named_weights(weights: Mapping[str, float]) -> Column:
 
 def repeating_weights(weights: Sequence[float]) -> Column:
     """These weights, over and over, along the sources in code point order with null last."""
-    return F.get(F.lit(list(map(float, weights))), (F.col("source_rank") % len(weights)).cast("int"))
+    place = (F.col("source_rank") % len(weights)).cast("int")
+    return F.get(F.lit(list(map(float, weights))), place)
 
 
 def plain_text_share() -> Column:
@@ -65,7 +66,9 @@ def plan_mix(
     size = word_count() if size is None else size
     quality = plain_text_share() if quality is None else quality
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_key()), 12) + 0.5) / 2.0**52
-    positive_quality = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
+    positive_quality = F.greatest(
+        F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY)
+    )
     rows = checkpoint(
         docs.select(
             row_key().alias("row_key"),

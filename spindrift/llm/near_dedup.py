@@ -71,7 +71,9 @@ def near_duplicates(
     groups = joined.groupBy("component").agg(F.min("first_id").alias("component_id"), _row_count())
     named = join_summary(joined, groups, "component")
     by_set = named.select("fingerprint", "component_id", F.col("copies").alias("n_rows"))
-    linked = join_summary(worded.select("row_key", "n_shingles", "fingerprint"), by_set, "fingerprint")
+    linked = join_summary(
+        worded.select("row_key", "n_shingles", "fingerprint"), by_set, "fingerprint"
+    )
     doc_id = F.col("row_key.id")
     alone = rows.where("n_shingles = 0").withColumn("component_id", doc_id)
     kept = doc_id.eqNullSafe(F.col("component_id")).alias("kept")

@@ -22,9 +22,12 @@ _BLOCK_TAGS = frozenset(
     "ol p pre section summary table td th tr ul".split()
 )
 _UNSHOWN_TAGS = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio canvas iframe noscript object script select style svg "
+    "template textarea title video".split()
 )
-_ENDS_SIBLINGS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDS_SIBLINGS = {
+    "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"
+}
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -68,7 +71,7 @@ def stem(name: str) -> str:
 
 
 class Page(HTMLParser):
-    """The `blocks` of a page in order, and its `elements`, parents first; any markup is accepted."""
+    """The `blocks` of a page in order, and its `elements`, parents first; any markup will do."""
 
     def __init__(self, html: str) -> None:
         super().__init__()
@@ -149,7 +152,7 @@ class Page(HTMLParser):
 
 @dataclass(frozen=True)
 class Outline:
-    """For each block of a page: the tokens of its tag `paths`, its hashed `words`, its `measures`."""
+    """For each block: the tokens of its tag `paths`, its hashed `words`, its `measures`."""
 
     paths: Sequence[frozenset[str]]
     words: np.ndarray

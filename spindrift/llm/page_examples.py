@@ -69,7 +69,7 @@ def self_labelled(page: Page) -> Labelled | None:
 
 
 def composed(texts: Sequence[str], chance: random.Random) -> Labelled:
-    """A page in a random layout. All its parts draw on `texts`, so their words give nothing away."""
+    """A page in a random layout. All parts draw on `texts`, so their words give nothing away."""
     page = Page(_Layout(texts, chance).page())
     labels = np.array([_MAIN in block.text for block in page.blocks])
     for block in page.blocks:
@@ -148,7 +148,9 @@ class _Layout:
         return self.box("header", name.format(self.words(3)) + more)
 
     def footer(self) -> str:
-        return self.box("footer", self.some({lambda: self.links(2): 0.5}) + self.remark("footer", 30))
+        return self.box(
+            "footer", self.some({lambda: self.links(2): 0.5}) + self.remark("footer", 30)
+        )
 
     def sidebar(self) -> str:
         def teaser() -> str:

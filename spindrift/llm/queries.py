@@ -57,11 +57,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, by a labeller trained on these pages."""
     pages = read_table(spark, folder, "pages")
-    return extract_main_text(pages, train_labeller(pages)).select("page_id", "url", "text", "n_chars")
+    extracted = extract_main_text(pages, train_labeller(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is kept, and its chances of being well written and of being harmless."""
+    """Whether each document is kept, and its chances of being well written and harmless."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     return recipe.quality_classifier(docs, folder).score(docs).drop("text", "source", "lang")
 

@@ -17,7 +17,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_classifier(docs: DataFrame, folder: str) -> QualityClassifier:
     """Co-train on the folder's labels. To be kept, a document must be well written and harmless."""
     labels = read_table(docs.sparkSession, folder, "labels")
-    return co_train(docs, labels.select("doc_id", "quality", (1 - F.col("toxic")).alias("harmless")))
+    harmless = (1 - F.col("toxic")).alias("harmless")
+    return co_train(docs, labels.select("doc_id", "quality", harmless))
 
 
 def training_mix(docs: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     A shard is written by as many tasks as its size needs. Columns of `docs` that are called `shard`
     or `slot` are replaced.
     """
-    keyed = docs.drop("shard", "slot").select(row_key().alias("row_key"), F.struct("*").alias("doc"))
+    keyed = docs.drop("shard", "slot").select(
+        row_key().alias("row_key"), F.struct("*").alias("doc")
+    )
     placed = keyed.dropDuplicates(["row_key"]).join(assignment, "row_key")
     placed.select("shard", "slot", "doc.*").orderBy("shard", "slot").write.parquet(
         path, partitionBy="shard"

@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from spindrift.llm import entities
 from spindrift.llm.corpus import whole_text
-from spindrift.llm.entities import FAMILY, FEMALE, GIVEN, KINDS, MALE, NAME_STOCKS, TITLES, NameStock
+from spindrift.llm.entities import (
+    FAMILY,
+    FEMALE,
+    GIVEN,
+    KINDS,
+    MALE,
+    NAME_STOCKS,
+    TITLES,
+    NameStock,
+)
 from spindrift.llm.scratch import stored
 from spindrift.llm.skew import join_summary
 from spindrift.operators.shape import union_all
@@ -56,7 +65,8 @@ def replace_personal_data(
     document, by names of the same script and gender.
 
     The result depends only on `key` and the set of entities. Whoever has the key can test guesses,
-    and it can be read from the query plan, so protect event logs as you do the key.
+    and it can be read from the query plan, so protect event logs as you do the key. The shared
+    folder gets the original texts and the table of surrogates; protect it as you do the input.
 
     Texts without a mention, null ones too, stay as they are, and texts of any length are read
     whole. No id is needed. Other columns pass through, but for one called `n_entities`, and no rows
@@ -132,7 +142,9 @@ def _by_mention_pattern(apply: Callable[[str], Column]) -> Column:
 
 def _mentions(flagged: DataFrame, stocks: tuple[NameStock, ...]) -> DataFrame:
     """Each `mention` by `row` and `position`, cut up; an ordinary word has a null `entity`."""
-    matches = _by_mention_pattern(lambda pattern: F.regexp_extract_all("doc.text", F.lit(pattern), 0))
+    matches = _by_mention_pattern(
+        lambda pattern: F.regexp_extract_all("doc.text", F.lit(pattern), 0)
+    )
     found = flagged.select("row", F.posexplode_outer(matches).alias("position", "mention")).dropna()
     mention = F.col("mention")
 

@@ -51,7 +51,9 @@ def test_odd_rows(spark, rows):
     assert as_tuples(exact_duplicates(docs), *RESULT) == expected
     remaining = drop_exact_duplicates(docs)
     assert remaining.columns == docs.columns
-    assert as_tuples(remaining, "doc_id", "kept") == as_tuples((r[0], "mine") for r in expected if r[3])
+    assert as_tuples(remaining, "doc_id", "kept") == as_tuples(
+        (r[0], "mine") for r in expected if r[3]
+    )
 
 
 def test_a_normalisation_of_ones_own(spark):
@@ -61,4 +63,6 @@ def test_a_normalisation_of_ones_own(spark):
 
 def test_the_query_agrees_with_its_definition(spark, sample_dir):
     query = queries.exact_duplicate_groups
-    assert_same_rows(query(spark, sample_dir), corpora.over_documents(sql_definition(query), sample_dir))
+    assert_same_rows(
+        query(spark, sample_dir), corpora.over_documents(sql_definition(query), sample_dir)
+    )

@@ -10,7 +10,9 @@ from spindrift.llm.line_rules import LineRules, clean_lines
 from tests.llm import corpora
 from tests.llm.corpora import as_tuples, documents, odd_rows, prose, with_clashing_columns, words_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 
 def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
@@ -56,7 +58,9 @@ def test_failing_lines_go_and_a_document_goes_when_it_loses_over_half(spark):
         f"{ten}\nk l m n o p q r s t",
         f"{ten}\nk l m n o p q r s tu",
     ]
-    cleaned, half, over = clean_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    cleaned, half, over = clean_lines(
+        documents(spark, enumerate(texts))
+    ).orderBy("doc_id").collect()
     assert cleaned.text == f"{article}\n\nSaid twice."
     assert (cleaned.n_navigation_lines, cleaned.n_boilerplate_lines, cleaned.kept) == (1, 2, True)
     assert (half.lost_share, half.kept, half.text) == (0.5, True, ten)
@@ -67,11 +71,14 @@ def test_odd_rows_and_the_edges_of_the_base_rule(spark):
     def with_a_repeat(words: int) -> str:
         return "a b c d e " + " ".join(map(str, range(words - 10))) + " a b c d e"
 
-    edges = [with_a_repeat(50), with_a_repeat(49), "x " * 6, "a\n \na\n \na\r\na", prose(9, 0), prose(10, 0)]
+    edges = [with_a_repeat(50), with_a_repeat(49), prose(9, 0), prose(10, 0)]
+    edges += ["x " * 6, "a\n \na\n \na\r\na"]
     rows = [*(row[:2] for row in odd_rows()), *enumerate(edges, start=100)]
     found = clean_lines(with_clashing_columns(documents(spark, rows)))
     assert as_tuples(found, *BASE) == as_tuples(by_brute_force(*row) for row in rows)
-    assert as_tuples(found.where("base_failed").select("kept", "old").distinct()) == [(False, "mine")]
+    assert as_tuples(found.where("base_failed").select("kept", "old").distinct()) == [
+        (False, "mine")
+    ]
     assert clean_lines(documents(spark, [])).collect() == []
 
 

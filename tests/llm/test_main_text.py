@@ -20,15 +20,17 @@ PAGES = "page_id long, url string, html string"
 LAYOUTS = {
     "semantic": """<header><a href=/>Site</a><p>{x}</p></header><div id=cookieBar><p>{y}</p>
         <button>OK</button></div><main><article><h1>{0}</h1><p>{1}<aside>{y}</aside><p>{2}</p>
-        <div class="adSlot top">{x}</div><ul><li>{3}</ul></article><section id=comments><h2>Talk</h2>
-        <article><p>{y}</p></article><article><p>{y} {y}</p></article></section></main>
+        <div class="adSlot top">{x}</div><ul><li>{3}</ul></article><section id=comments>
+        <h2>Talk</h2><article><p>{y}</p></article><article><p>{y} {y}</p></article></section></main>
         <footer>{x}</footer>""",
     "named": """<div id=page><div class=topnav><a href=a>A</a> <a href=b>B</a></div><div class=cols>
         <div class=leftSidebar><h3>More</h3><p>{y}</p></div><div class=blogpost><h1>{0}</h1>
-        <div class=postText><p>{1}</p><div class=sponsored><p>{y}</p></div><p>{2}</p><p>{3}</p></div>
-        </div><div class=commentlist><div><p>{y}</p></div></div></div><div class=footer>{x}</div>""",
+        <div class=postText><p>{1}</p><div class=sponsored><p>{y}</p></div>
+        <p>{2}</p><p>{3}</p></div></div>
+        <div class=commentlist><div><p>{y}</p></div></div></div><div class=footer>{x}</div>""",
     "unnamed": """<div class=x1><a href=a>A</a><a href=b>B</a><a href=c>C</a></div><div class=x2>{x}
-        </div><div class=x3><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div><div class=x4><h3>Said</h3>
+        </div><div class=x3><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div>
+        <div class=x4><h3>Said</h3>
         <div class=x5><b>ana</b><p>{y}</p></div><div class=x5><b>bo</b><p>{y}</p></div></div>
         <div class=x6>{x}</div>""",
     "table": """<table><tr><td><a href=a>A</a><br><a href=b>B</a><td><h1>{0}</h1><p>{1}<p>{2}<p>{3}
@@ -54,7 +56,9 @@ def test_the_gradient_is_that_of_finite_differences():
     for name, gradient in lstm.run(weights, features, lengths)[1](slope).items():
         nudge = 1e-6 * chance.normal(size=gradient.shape)
         up, down = (
-            lstm.run(weights | {name: weights[name] + by}, features, lengths)[0] for by in (nudge, -nudge)
+            lstm.run(
+                weights | {name: weights[name] + by}, features, lengths
+            )[0] for by in (nudge, -nudge)
         )
         assert (gradient * nudge).sum() == pytest.approx(slope @ (up - down) / 2, rel=1e-5), name
 
@@ -73,7 +77,9 @@ def test_an_item_depends_on_both_ends_of_its_own_sequence_only():
     [
         ("<p>un<b>bro</b>ken<br>line<p>next", ["unbroken line", "next"]),
         ("<title>t</title><script>'</p><p>'</script><style>p{}</style><!-- <p>c -->shown", ["shown"]),
-        ("<p>&lt;b&gt; &amp;amp; &eacute;&#233;&#xE9;&nbsp; a &\n\t b</p>", ["<b> &amp; ééé a & b"]),
+        ("<p>&lt;b&gt; &amp;amp; &eacute;&#233;&#xE9;&nbsp; a &\n\t b</p>", [
+            "<b> &amp; ééé a & b"
+        ]),
         ("a<div>b</span></section><div>c</div>d</div>e", list("abcde")),
         ("<svg><title>t</title><text>x</text></svg><![odd]><P TITLE='>'>1 < 2", ["1 < 2"]),
         ("<div>" * 5000 + "deep", ["deep"]),
@@ -103,14 +109,16 @@ def test_held_out_random_layouts(labeller):
 def test_odd_rows(spark, labeller):
     long = [" ".join(prose(20, seed).split()) for seed in range(5000)]
     pages = {
-        f"<nav><a href=/>Home</a></nav><article><p>{'<p>'.join(long)}</article><footer>Bye": " ".join(long),
+        f"<nav>Home</nav><article><p>{'<p>'.join(long)}</article><footer>Bye": " ".join(long),
         "<nav><a href=/>Only a menu</a></nav>": "",
         long[0]: long[0],
         "": "",
         None: "",
     }
     rows = [(None, None, None), *[(at, "url", page) for at, page in enumerate(pages)] * 2]
-    frame = with_clashing_columns(spark.createDataFrame(rows, PAGES)).withColumnRenamed("size", "text")
+    frame = with_clashing_columns(spark.createDataFrame(rows, PAGES)).withColumnRenamed(
+        "size", "text"
+    )
     expected = as_tuples((at, pages[page], len(pages[page])) for at, _, page in rows)
     assert as_tuples(extract_main_text(frame, labeller), "page_id", "text", "n_chars") == expected
 

@@ -18,8 +18,12 @@ def exact_targets(sizes: dict) -> dict:
     weights, targets = {source: (5, 2, 1)[at % 3] for at, source in enumerate(ordered)}, {}
     while weights:
         left = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        full = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
+        full = {
+            source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]
+        }
         targets |= full or shares
         weights = {source: weight for source, weight in weights.items() if source not in targets}
     return targets

@@ -29,7 +29,9 @@ def by_all_pairs(rows: list[tuple], width: int) -> list[tuple]:
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         if a and group[i] != group[j] and 100 * len(a & b) >= 80 * len(a | b):
             group = [group[i] if label == group[j] else label for label in group]
-    ids = {g: [row[0] for row, h in zip(rows, group) if h == g and row[0] is not None] for g in group}
+    ids = {
+        g: [row[0] for row, h in zip(rows, group) if h == g and row[0] is not None] for g in group
+    }
     first = [min(ids[g], default=None) for g in group]
     return as_tuples((row[0], len(s), f, row[0] == f) for row, s, f in zip(rows, sets, first))
 
@@ -62,11 +64,15 @@ def test_a_large_family_a_chain_and_the_exact_threshold(spark, uncoalesced):
     outlier = edited(7)
     family = [edited(chance.randint(0, 6)) for _ in range(150)] + [outlier, f"{outlier} more"]
     chain = [numbered("c", start, start + 100) for start in range(0, 200, 8)]
-    on_the_edge = [numbered("e", 0, 43), numbered("e", 0, 53), numbered("f", 0, 42), numbered("f", 0, 52)]
+    on_the_edge = [
+        numbered("e", 0, 43), numbered("e", 0, 53), numbered("f", 0, 42), numbered("f", 0, 52)
+    ]
     short = ["a b", "A  B", "a b c", "É", "é", "a b c d", "a b c d a b c d", "b c d a b c d a"]
     texts = family + chain + on_the_edge + short + [prose(80, seed) for seed in range(1, 30)]
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
-    found = near_duplicates(documents(spark, rows), Similarity(shingle_words=4), tile_shingles=6_000)
+    found = near_duplicates(
+        documents(spark, rows), Similarity(shingle_words=4), tile_shingles=6_000
+    )
     assert as_tuples(found, *RESULT) == by_all_pairs(rows, width=4)
 
 
@@ -78,4 +84,6 @@ def test_odd_rows(spark, rows):
 
 def test_the_query_agrees_with_its_definition(spark, sample_dir):
     query = queries.near_duplicate_groups
-    assert_same_rows(query(spark, sample_dir), corpora.over_documents(sql_definition(query), sample_dir))
+    assert_same_rows(
+        query(spark, sample_dir), corpora.over_documents(sql_definition(query), sample_dir)
+    )

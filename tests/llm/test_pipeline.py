@@ -19,7 +19,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     exact = {300 + at: clean[at].replace("\n", " \n") for at in range(10)}
     near = {400 + at: f"{clean[at]} Kalo mine." for at in range(5, 15)}
     rows = [(at, text, "abc"[at % 3]) for at, text in (clean | junk | exact | near).items()]
-    folder = write_tables(spark, tmp_path, rows, [(at, int(at < 200), 0) for at in range(0, 260, 2)])
+    folder = write_tables(
+        spark, tmp_path, rows, [(at, int(at < 200), 0) for at in range(0, 260, 2)]
+    )
 
     original = docs = spark.read.parquet(f"{folder}/documents.parquet")
     ids = []
@@ -28,11 +30,15 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         docs = stored(stage(spark, docs, folder), name)
         ids.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
 
-    assert ids[:3] == [Counter([*clean, *exact, *near]), Counter([*clean, *near]), Counter([*clean])]
+    assert ids[:3] == [
+        Counter([*clean, *exact, *near]), Counter([*clean, *near]), Counter([*clean])
+    ]
     assert set(ids[3]) < set(clean) and set(ids[3].values()) == {1, 2}
     assert ids[3].total() == pytest.approx(300, abs=2)
     decoded = bpe.decode(docs, Vocabulary.load())
-    assert as_tuples(decoded, "doc_id", "text") == as_tuples((at, clean[at]) for at in ids[3].elements())
+    assert as_tuples(decoded, "doc_id", "text") == as_tuples(
+        (at, clean[at]) for at in ids[3].elements()
+    )
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

@@ -25,7 +25,9 @@ def test_a_logistic_fit_recovers_its_weights_and_calibration_undoes_a_distortion
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels")
+    )
     is_hidden = F.col("doc_id") % 3 == 0
     classifier = co_train(docs, labels.where(~is_hidden).select("doc_id", "quality"))
     assert min(classifier.criteria["quality"].received) > 100
@@ -88,7 +90,9 @@ def test_odd_rows_and_labels(spark, labels, score):
     if score:
         assert all(row.good_score == pytest.approx(score) for row in found)
     else:
-        assert {row.doc_id: row.kept for row in found if row.doc_id in (1, 7)} == {1: True, 7: False}
+        assert {row.doc_id: row.kept for row in found if row.doc_id in (1, 7)} == {
+            1: True, 7: False
+        }
 
 
 def test_an_empty_table(spark):

@@ -61,7 +61,9 @@ def test_many_lots_and_a_group_too_large_for_any_shard(spark, uncoalesced):
     found = assign_shards(documents(spark, rows), 8, lot_groups=700).collect()
     assert_complete(found, rows, 8)
     assert (imbalance(found, 8) < [0.005, 0.02, 0.1]).all()
-    assert {text for text, shards in shards_by_text(found, rows).items() if len(shards) > 1} == {hot}
+    assert {
+        text for text, shards in shards_by_text(found, rows).items() if len(shards) > 1
+    } == {hot}
     again = assign_shards(documents(spark, rows[::-1], partitions=5), 8, lot_groups=700)
     assert as_tuples(again) == as_tuples(found)
 
@@ -73,7 +75,9 @@ def test_odd_rows_are_placed_and_written_in_slot_order(spark, tmp_path):
     write_shards(docs, assignment, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert as_tuples(written, "doc_id", "text") == as_tuples(docs, "doc_id", "text")
-    assert as_tuples(written, "doc_id", "shard", "slot") == as_tuples(assignment, "doc_id", "shard", "slot")
+    assert as_tuples(written, "doc_id", "shard", "slot") == as_tuples(
+        assignment, "doc_id", "shard", "slot"
+    )
     for file in tmp_path.glob("shards/*/*.parquet"):
         slots = pq.read_table(file)["slot"].to_pylist()
         assert slots == sorted(slots)

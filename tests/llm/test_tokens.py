@@ -118,7 +118,9 @@ def test_the_queries_agree_with_the_library(spark, sample_dir, library):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     ids = {doc["doc_id"]: ids_of(library, doc["text"]) for doc in docs}
     round_trip, counts = (
-        query(spark, sample_dir) for query in (queries.bpe_round_trip, queries.document_token_counts)
+        query(spark, sample_dir) for query in (
+            queries.bpe_round_trip, queries.document_token_counts
+        )
     )
     assert explain(round_trip).count("Exchange hashpartitioning") == 1, "only slots may move"
     corpora.assert_one_pass(counts)
