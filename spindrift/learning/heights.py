@@ -93,8 +93,9 @@ class HeightModel:
         )
         overall = per_lead.where(F.isnull("lead_day")).orderBy(F.desc("pairs")).first()
         weight = F.col("pairs") / (F.col("pairs") + PRIOR_PAIRS)
+        pooled = overall.own if overall else [0.0] * 3
         shrunk = (
-            (weight * F.col("own")[i] + (1 - weight) * (overall.own[i] if overall else 0)).alias(name)
+            (weight * F.col("own")[i] + (1 - weight) * pooled[i]).alias(name)
             for i, name in enumerate(("low", "median", "high"))
         )
         self._table("errors").replace(per_lead.select("lead_day", *shrunk))

@@ -2,8 +2,8 @@
 
 A model learns from the first three quarters of each station's record and returns its predictions
 for the rest. It is saved, with its held-out scores, in the warehouse at `into`, or else in a new
-one in the session's shared folder. Training again leaves earlier models in place; the scores table's
-`last_note()["model"]` is the path of the one that it describes.
+one in the session's shared folder. Training again leaves earlier models in place; the scores
+table's `last_note()["model"]` is the path of the one that it describes.
 """
 
 from __future__ import annotations

@@ -27,7 +27,7 @@ def labelled(observations: DataFrame) -> DataFrame:
 
 
 def learn(training: DataFrame, max_steps: int = 500) -> LogisticRegressionModel:
-    """Fit the rows that have a `known_label`; raise `ArithmeticError` if `max_steps` are too few."""
+    """Fit the rows with a `known_label`; raise `ArithmeticError` if `max_steps` are too few."""
     index = F.array_position(F.lit(list(STEEPNESS_LABELS)), F.col("known_label")) - 1
     # Equal examples count as one weighted row in each of the fit's passes.
     examples = (

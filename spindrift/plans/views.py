@@ -34,7 +34,8 @@ def publish_lasting(warehouse: Warehouse, database: str, zone: str = DEFAULT_ZON
     for table in stored.values():
         table.announce()
         if not table.folder.exists(f"{_COLUMNS}/_SUCCESS"):
-            empty(warehouse.spark, table.schema()).write.parquet(f"{table.path}/{_COLUMNS}", "append")
+            no_rows = empty(warehouse.spark, table.schema())
+            no_rows.write.parquet(f"{table.path}/{_COLUMNS}", "append")
 
     scripts, home = Folder(warehouse.spark, warehouse.location("views")), f"`{database}`"
     views = {name: _committed_rows(table) for name, table in stored.items()}
@@ -72,7 +73,8 @@ def _staged(series: Series, home: str) -> str:
         SELECT {", ".join(series.key + series.values)}
         FROM (
             SELECT *, row_number() OVER (
-                PARTITION BY {", ".join(series.key)} ORDER BY _loaded_at DESC, _row_no DESC) AS place
+                PARTITION BY {", ".join(series.key)}
+                ORDER BY _loaded_at DESC, _row_no DESC) AS place
             FROM {home}.{series.raw_table})
         WHERE place = 1"""
 
@@ -86,7 +88,9 @@ def _marts(home: str, zone: str) -> dict[str, str]:
 
     def bearings(name: str, source: str) -> str:
         edges = (f"{source} < {(at + 0.5) * SECTOR_DEGREES}D" for at in range(len(COMPASS_POINTS)))
-        cases = " ".join(f"WHEN {edge} THEN '{label}'" for edge, label in zip(edges, COMPASS_POINTS))
+        cases = " ".join(
+            f"WHEN {edge} THEN '{label}'" for edge, label in zip(edges, COMPASS_POINTS)
+        )
         label = f"CASE {cases} WHEN {source} IS NOT NULL THEN 'N' END"
         return f"{source} AS {name}_deg, {label} AS {name}_compass"
 

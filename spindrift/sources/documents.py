@@ -102,7 +102,7 @@ def _seal() -> Column:
 
 
 def _opened(envelope: T.StructType) -> Column:
-    """The body as the `document` of an object, whose `seal` is reached only if all before is JSON."""
+    """The body as the `document` of an object, whose `seal` is reached only through JSON."""
     text = F.concat(F.lit('{"document":'), "body", F.lit(',"seal":"'), _seal(), F.lit('"}'))
     return F.from_json(text, envelope, _STRICT_JSON)
 

@@ -246,7 +246,7 @@ def _usable(pulls: DataFrame) -> DataFrame:
 
 
 def _other_places() -> Column:
-    """Where a pull's other fields stand. A wave field that the weather feed has too ends in `_dup`."""
+    """Where a pull's other fields stand. A wave field that both feeds have ends in `_dup`."""
     weather_names, wave_names = F.col("headers.weather_names"), F.col("headers.wave_names")
     kept_of_weather = F.array_except(weather_names, F.lit(TIME_FIELDS + SHARED_FIELDS))
     renamed = F.transform(
@@ -257,12 +257,16 @@ def _other_places() -> Column:
 
     def places(names: Column, own: Sequence[str], is_wave: bool) -> Column:
         def place(name: Column, at: Column) -> Column:
-            return F.struct(name.alias("field_name"), at.alias("at"), F.lit(is_wave).alias("is_wave"))
+            return F.struct(
+                name.alias("field_name"), at.alias("at"), F.lit(is_wave).alias("is_wave")
+            )
 
         declared = TIME_FIELDS + [name for name in own if name in MEASURE_FIELDS]
         return F.filter(F.transform(names, place), lambda each: ~each["field_name"].isin(declared))
 
-    return F.concat(places(weather_names, WEATHER_FIELDS, False), places(renamed, WAVE_FIELDS, True))
+    return F.concat(
+        places(weather_names, WEATHER_FIELDS, False), places(renamed, WAVE_FIELDS, True)
+    )
 
 
 def _other_field(place: Column) -> Column:

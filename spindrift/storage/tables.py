@@ -149,7 +149,9 @@ class Table:
         Spark cannot skip files by a filter on a zoneless time. To read a span, use `between`.
         """
         layout, wanted = self._layout(), None if periods is None else set(periods)
-        folders = [name for name in layout["folders"] if wanted is None or _period_of(name) in wanted]
+        folders = [
+            name for name in layout["folders"] if wanted is None or _period_of(name) in wanted
+        ]
         return self._scan(folders, T.StructType.fromJson(layout["schema"]))
 
     def between(self, first: date | None = None, last: date | None = None) -> DataFrame:

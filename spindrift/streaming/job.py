@@ -62,7 +62,7 @@ class Changes:
         return overlay(self.table.read({*self.periods, *(periods or ())}), self.rows, self.key)
 
     def commit(self) -> None:
-        """Rewrite the changed periods, if any; beside few changes, the other rows are not shuffled."""
+        """Rewrite the changed periods; beside few changes, the other rows are not shuffled."""
         if self.periods:
             is_new = self.table.partitions().keys().isdisjoint(self.periods)
             self.table.replace_periods(self.applied(), rebalance=is_new)

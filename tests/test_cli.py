@@ -59,7 +59,7 @@ def test_from_landed_files_to_a_failing_data_test(run, tmp_path):
     assert "stg_buoy_observations.accepted_steepness (1)" in run("test", house, status=1)
 
 
-def test_loading_and_watching_take_the_same_site_and_several_sites_are_refused(spark, run, tmp_path):
+def test_loading_and_watching_take_a_site_and_several_sites_are_refused(spark, run, tmp_path):
     landing = tmp_path / "landing"
     (landing / "_late").mkdir(parents=True)
     hour = ["2024-01-02 11:00"]

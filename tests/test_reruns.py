@@ -33,7 +33,7 @@ def test_compacted_copies_leave_the_raw_tables_and_their_ledger_alone(spark, war
         ("steepness_classifier", "steepness", LogisticRegressionModel),
     ],
 )
-def test_retraining_saves_a_new_model_with_its_scores(spark, warehouse, mixed_dir, query, name, kind):
+def test_retraining_saves_a_new_model_and_scores(spark, warehouse, mixed_dir, query, name, kind):
     paths = set()
     for _ in range(2):
         named_queries()[query](spark, mixed_dir, warehouse.root)

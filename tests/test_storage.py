@@ -105,7 +105,9 @@ def test_a_table_keeps_its_grain(spark, tmp_path, rows):
 def test_the_grain_is_chosen_or_found_but_never_guessed(spark, tmp_path, rows):
     data = Dataset(spark, str(tmp_path))
     assert data.warehouse().grain == "day"
-    data.warehouse(tmp_path, "month").appended("raw_buoy_observations", "time").create(rows().schema)
+    data.warehouse(tmp_path, "month").appended(
+        "raw_buoy_observations", "time"
+    ).create(rows().schema)
     assert data.warehouse(tmp_path).grain == "month"
 
 
@@ -114,14 +116,18 @@ def test_reading_a_day_opens_one_period(warehouse, rows):
     table.replace(rows(a=1, b=2, c=3, timeless=None))
     one_day = table.between(SECOND, SECOND)
     assert [Path(file).parent.name for file in one_day.inputFiles()] == ["period=2024-01-02"]
-    assert values(one_day, "value") == ["b"] and values(table.between(SECOND), "value") == ["b", "c"]
+    assert values(one_day, "value") == ["b"] and values(
+        table.between(SECOND), "value"
+    ) == ["b", "c"]
 
 
 def test_a_read_lists_no_period_folders(warehouse, rows, monkeypatch):
     table, patterns, matching = warehouse.versioned("state", "time"), [], Folder.matching
     for name in "abc":
         table.replace_periods(rows(**{name: 1}))
-    monkeypatch.setattr(Folder, "matching", lambda at, what: patterns.append(what) or matching(at, what))
+    monkeypatch.setattr(
+        Folder, "matching", lambda at, what: patterns.append(what) or matching(at, what)
+    )
     assert values(table.read(), "value") == ["c"] and patterns == ["write=*"]
 
 

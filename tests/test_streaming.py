@@ -91,7 +91,9 @@ def test_unfinished_loads_repeats_and_compactions_change_nothing(
     spark, warehouse, stop_before_commit, name
 ):
     def readings(height, loaded):
-        return frame(spark, OBSERVATIONS.raw_table, [observation("2024-01-02", loaded, wvht=height)])
+        return frame(
+            spark, OBSERVATIONS.raw_table, [observation("2024-01-02", loaded, wvht=height)]
+        )
 
     raw, first, batches = warehouse.raw(OBSERVATIONS), readings(3.0, "2024-06-01"), []
     raw.append(first)
