@@ -76,7 +76,7 @@ def test_an_item_depends_on_both_ends_of_its_own_sequence_only():
     ("markup", "blocks"),
     [
         ("<p>un<b>bro</b>ken<br>line<p>next", ["unbroken line", "next"]),
-        ("<title>t</title><script>'</p><p>'</script><style>p{}</style><!-- <p>c -->shown", ["shown"]),
+        ("<title>t</title><script>'</p><p>'</script><style>p{}</style><!-- <p>c -->ok", ["ok"]),
         ("<p>&lt;b&gt; &amp;amp; &eacute;&#233;&#xE9;&nbsp; a &\n\t b</p>", [
             "<b> &amp; ééé a & b"
         ]),

@@ -53,10 +53,8 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 @given(st.lists(st.text("aab ==-0étion") | st.text(), max_size=12))
 def test_simultaneous_merging_equals_merging_word_by_word(vocabulary, library, words):
     as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    expected = [
-        [token.id for part, _ in as_letters.pre_tokenize_str(w) for token in library.model.tokenize(part)]
-        for w in words
-    ]
+    spelled = ("".join(part for part, _ in as_letters.pre_tokenize_str(word)) for word in words)
+    expected = [[token.id for token in library.model.tokenize(word)] for word in spelled]
     assert vocabulary.merges.encode(pa.array(words, pa.string())).to_pylist() == expected
 
 
