@@ -46,7 +46,7 @@ _SECRET_LABEL = (
 _KEY_PREFIX = r"(?:AKIA|gh[opsu]_|xox[abp]-|sk_live_|sk-)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]"
-_START, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
+_START, _END = r"(?<![0-9A-Za-z])", r"(?!\d)"
 
 EMAIL = Kind(
     "email",
