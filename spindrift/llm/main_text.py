@@ -23,6 +23,7 @@ from spindrift.llm.arrays import offsets, piecewise
 from spindrift.llm.corpus import whole_text
 from spindrift.llm.page_blocks import Outline, Page
 from spindrift.llm.page_examples import composed, self_labelled
+from spindrift.operators.joins import sized
 
 # Dense markup makes a block of every few bytes, and a block takes some kilobytes while it is read.
 _PIECE_BYTES = 2**19
@@ -81,9 +82,10 @@ def train_labeller(pages: DataFrame, sample_pages: int = 300, **options: int) ->
     Fitting happens in one process, on at most `sample_pages` pages chosen by hash. So the same
     pages give the same labeller however they are partitioned.
     """
-    sample = pages.select(whole_text("html").alias("html")).where(F.col("html") != "")
-    chosen = sample.orderBy(F.xxhash64("html")).limit(sample_pages).collect()
-    return BlockLabeller.fit(list(dict.fromkeys(row.html for row in chosen)), **options)
+    hashed = pages.select(whole_text("html").alias("html")).withColumn("hash", F.xxhash64("html"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(sample_pages)
+    sample = hashed.join(sized(chosen, sample_pages), "hash").distinct().collect()
+    return BlockLabeller.fit([html for _, html in sorted(sample)], **options)
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
