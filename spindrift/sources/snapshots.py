@@ -23,12 +23,23 @@ class Snapshots:
 
     `files` has a row per file: `file_path`, `row_count` and a `status` of `ok`, `unreadable` or
     `bad_stamp`. `rows` has the records of the `ok` files under the raw table's names, with their
-    `file_path` and `_row_no`.
+    `file_path` and `_row_no`. Landed files also come `packed`, as one row with all their `records`.
     """
 
     series: Series
     files: DataFrame
     rows: DataFrame
+    packed: DataFrame | None = None
+
+    def rows_with(self, per_file: DataFrame) -> DataFrame:
+        """The `rows` of each `file_path` in `per_file`, with its other columns.
+
+        Packed files are joined whole, so the join moves and sorts a row per file, not per record.
+        """
+        if self.packed is None:
+            return self.rows.join(per_file, "file_path")
+        added = per_file.drop("file_path").columns
+        return _records(self.series, self.packed.join(per_file, "file_path"), *added)
 
     def winners(self) -> DataFrame:
         """Per key, the record that loading all files would leave current.
@@ -116,9 +127,13 @@ def _unpack(series: Series, identified: DataFrame) -> Snapshots:
     sizes = identified.select("file_path", "status", F.size("records.timestamp").alias("row_count"))
     loadable = F.when(is_ok, F.col("row_count")).otherwise(0)
     files = sizes.withColumn("row_count", loadable.cast("long"))
+    packed = identified.where(is_ok)
+    return Snapshots(series, files, _records(series, packed), packed)
+
 
+def _records(series: Series, packed: DataFrame, *carried: str) -> DataFrame:
     record = F.col("_record")
-    records = identified.where(is_ok).select("*", F.posexplode("records").alias("_at", "_record"))
+    records = packed.select("*", F.posexplode("records").alias("_at", "_record"))
     values = {
         name: record[name] if name in TEXT_MEASURES else nan_to_null(record[name])
         for name in series.values
@@ -130,4 +145,4 @@ def _unpack(series: Series, identified: DataFrame) -> Snapshots:
             **values,
         }
     )
-    return Snapshots(series, files, rows.select(*row_columns(series)))
+    return rows.select(*row_columns(series), *carried)

@@ -19,6 +19,7 @@ from spindrift.sources.http import Client, http_get
 from spindrift.sources.snapshots import landed_snapshots
 from tests import rows as made
 from tests.compare import assert_same_rows
+from tests.plans import explain
 from tests.rows import at, document, feed, forecast, frame, landed, observation, record, values
 
 
@@ -263,6 +264,16 @@ def test_only_rebuilt_periods_are_tested_again(spark, warehouse, stations, monke
     assert failures_after(observation("2024-01-03", "2024-07-01", steepness="SWELL")) == ([1], 1)
 
 
+def test_files_are_joined_before_their_records_are_unpacked(spark):
+    records = [record("2024-01-02", wvht=1.0), record("2024-01-03", wvht=2.0)]
+    files = snapshots(spark, *(landed(f"buoy_7_{name}.parquet", records) for name in "ab"))
+    batches = spark.createDataFrame([("buoy_7_b.parquet", 5)], "file_path string, batch int")
+    found = files.rows_with(batches.hint("merge"))
+    plan = explain(found)
+    assert plan.index("Generate") < plan.index("SortMergeJoin")
+    assert values(found, "_row_no", "wvht", "batch") == [(1, 1.0, 5), (2, 2.0, 5)]
+
+
 def test_a_load_outranks_adopted_rows_from_the_future(spark, warehouse):
     history = [observation("2024-01-02", "2999-01-01", station_id="7", wvht=1.0)]
     load.adopt(warehouse, OBSERVATIONS, frame(spark, OBSERVATIONS.raw_table, history))
