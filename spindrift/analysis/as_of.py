@@ -19,6 +19,7 @@ from spindrift.operators.joins import measured
 from spindrift.operators.ordered import highest, running, total, trailing, week_chunks
 from spindrift.operators.shape import union_all
 from spindrift.schemas import FORECASTS, ISSUE, POINT
+from spindrift.session import checkpoint
 
 _STATION_ISSUE = ["station_id", "forecast_issued_at"]
 
@@ -76,7 +77,7 @@ def forecast_at_observations(
         "station_id", F.col("forecast_issued_at").alias("timestamp"), issue_fields.alias("issue")
     )
     in_force = running(
-        union_all([heights, moments]).withColumn("is_reading", all_present("wvht")),
+        checkpoint(union_all([heights, moments])).withColumn("is_reading", all_present("wvht")),
         ["station_id"],
         ["timestamp", "is_reading"],
         week_chunks("timestamp"),

@@ -26,6 +26,7 @@ from spindrift.operators.ordered import highest, lowest, running, total, trailin
 from spindrift.operators.quantiles import exact_quantiles
 from spindrift.operators.runs import Runs
 from spindrift.operators.shape import union_tagged
+from spindrift.session import checkpoint
 
 HIGH_WAVES_M = 2.0
 EULER_GAMMA = 0.5772156649
@@ -178,7 +179,7 @@ def monthly_climatology(observations: DataFrame) -> DataFrame:
     """Each station's normal wave heights per calendar month, all years together."""
     height, count, month = F.col("wvht"), F.col("count"), ["station_id", "month_no"]
     time = F.col("timestamp")
-    histogram = (
+    histogram = checkpoint(
         observations.where(height.isNotNull())
         .groupBy("station_id", F.month(time).alias("month_no"), F.year(time).alias("year"), height)
         .count()

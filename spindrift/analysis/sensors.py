@@ -23,21 +23,28 @@ def outages(observation_keys: DataFrame, longer_than: timedelta = timedelta(hour
     Only whole keys matter, so the input may be raw rows with repeats.
     """
     time, minutes = F.col("timestamp"), F.col("gap_minutes")
-    times = observation_keys.select(*OBSERVATIONS.key).distinct()
+    times = checkpoint(observation_keys.select(*OBSERVATIONS.key).distinct())
     steps = _along_time(times, before={"last_before": highest(time)}).select(
         "station_id",
         "last_before",
         time.alias("first_after"),
         elapsed(F.col("last_before"), time, MINUTE).alias("gap_minutes"),
     )
-    usual = (
+    # Outages stay apart and all shorter steps collapse, so one pass along the times serves both.
+    outage = F.when(minutes > longer_than / MINUTE, F.struct("last_before", "first_after"))
+    counted = checkpoint(
         steps.where(all_present("last_before"))
-        .groupBy("station_id", minutes)
+        .groupBy("station_id", minutes, outage.alias("outage"))
         .count()
+    )
+    usual = (
+        counted.groupBy("station_id", minutes)
+        .agg(F.sum("count").alias("count"))
         .groupBy("station_id")
         .agg(F.min_by(minutes, F.struct(-F.col("count"), minutes)).alias("usual_step_minutes"))
     )
-    return steps.where(minutes > longer_than / MINUTE).join(usual, "station_id")
+    found = counted.where(all_present("outage")).select("station_id", "outage.*", minutes)
+    return found.join(usual, "station_id")
 
 
 def completeness(observations: DataFrame) -> DataFrame:
@@ -105,7 +112,7 @@ def load_latency(raw: DataFrame) -> DataFrame:
     The input is raw rows with whole keys.
     """
     arrival = F.col("arrival")
-    arrivals = (
+    arrivals = checkpoint(
         raw.groupBy(*OBSERVATIONS.key)
         .agg(F.min("_loaded_at").alias("arrival"))
         .withColumn("delay", elapsed(F.col("timestamp"), arrival, HOUR))

@@ -10,11 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spindrift.definitions import named_queries
 from spindrift.session import build_session
 from spindrift.storage.folders import Folder
 from spindrift.storage.warehouse import Warehouse
 from tests import odd_rows
-from tests.rows import add_tables
+from tests.rows import HOME_STATION, add_tables
 
 pytest.register_assert_rewrite("tests.compare", "tests.plans")
 
@@ -62,6 +63,17 @@ def mixed_dir(samples, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a named query over the given rows, with one listed station."""
+
+    def query(name, **tables):
+        folder = add_tables(tmp_path, buoy_stations=[HOME_STATION], **tables)
+        return named_queries()[name](spark, folder)
+
+    return query
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
