@@ -13,13 +13,18 @@ from spindrift.functions.errors import abs_error, error
 from spindrift.functions.time import DEFAULT_ZONE, hour_floor, lead_hours, to_local
 from spindrift.functions.units import celsius_to_fahrenheit, metres_to_feet
 from spindrift.operators.ranges import join_in_ranges
-from spindrift.schemas import OBSERVATIONS, POINT
+from spindrift.schemas import FORECASTS, OBSERVATIONS, POINT
 
 CONDITIONS_MART = "fct_surf_conditions"
 METRIC_CONDITIONS_MART = "fct_surf_conditions_metric"
 FORECAST_MART = "fct_marine_forecasts"
 ACCURACY_MART = "fct_forecast_accuracy"
 
+# All that `accuracy` reads of the forecast mart and of the conditions.
+HEIGHTS = ("wave_height_m", "swell_height_m")
+FORECAST_HEIGHTS = (*FORECASTS.key, "lead_time_hours", *HEIGHTS)
+OBSERVED_HEIGHTS = (*OBSERVATIONS.key, *HEIGHTS)
+
 # The published name of each measure that the conditions marts show.
 CONDITION_NAMES = {
     "wvht": "wave_height_m",
@@ -145,7 +150,7 @@ def accuracy(
     """
 
     def heights(side: str) -> list[Column]:
-        return [F.col(name).alias(f"{side}_{name}") for name in ("wave_height_m", "swell_height_m")]
+        return [F.col(name).alias(f"{side}_{name}") for name in HEIGHTS]
 
     def compared(name: str) -> list[Column]:
         predicted, seen = F.col(f"forecast_{name}_m"), F.col(f"observed_{name}_m")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.functions.values import all_of
@@ -17,6 +17,7 @@ from spindrift.session import checkpoint
 # For the narrow rows that are looked up here, either is some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_FILE_BYTES = 4 * 2**20
+_BITMAP_WORDS = 250_000
 
 
 def sized(rows: DataFrame, at_most: int) -> DataFrame:
@@ -45,6 +46,20 @@ def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Data
     return rows.join(relevant, list(key), "left_anti").select(*rows.columns)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """All rows whose key is in `wanted` and some others, so an exact join has to follow.
+
+    `rows` are not shuffled. The keys are hashed into a bitmap of a fixed size, which can be
+    broadcast however many there are; with a million, one unwanted key in seventeen passes.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(64 * _BITMAP_WORDS))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner or left join, `left.join(right, key, how)`, in which a null key matches null."""
     twins = {name: f"_right_{name}" for name in key}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,8 +62,29 @@ def merge_changes(
     )
 
 
-def overlay(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like `merge_changes`, without the work of finding each row's outcome."""
+def overlay(
+    target: DataFrame, changes: DataFrame, key: Sequence[str], along: str | None = None
+) -> DataFrame:
+    """Like `merge_changes`, without the work of finding each row's outcome.
+
+    Given `along`, a time in the key, one shuffle leaves the result in ranges of it. Otherwise the
+    target's untouched rows pass through without a shuffle, provided that `changes` is small.
+    """
+    if along:
+        both = _stacked(target, changes, target.columns)
+        return in_ranges(both, led_by(along, key), partial(_standing, key=key)).drop("_is_change")
     changed_keys = sized(changes.select(*key), changes.count())
     untouched = join_null_safe(target, changed_keys, key, "left_anti")
     return untouched.union(changes.select(*target.columns))
+
+
+def _stacked(target: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    old = target.select(*columns, F.lit(False).alias("_is_change"))
+    return old.union(changes.select(*columns, F.lit(True)))
+
+
+def _standing(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes, and the target's rows whose key has none."""
+    is_changed = F.max("_is_change").over(Window.partitionBy(*key))
+    marked = stacked.withColumn("_stays", F.col("_is_change") == is_changed)
+    return marked.where("_stays").drop("_stays")

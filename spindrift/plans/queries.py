@@ -7,6 +7,7 @@ session's shared folder.
 
 from __future__ import annotations
 
+import functools
 import logging
 import zlib
 from collections.abc import Callable
@@ -21,7 +22,7 @@ from spindrift.models.staging import stage
 from spindrift.operators.shape import side_by_side, union_all, union_tagged
 from spindrift.plans import build, end_to_end, ingest, load, upkeep, views
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, Series
-from spindrift.session import for_each
+from spindrift.session import for_each, set_aside
 from spindrift.sources import feeds
 from spindrift.sources.dataset import Dataset
 from spindrift.sources.snapshots import Snapshots, landed_snapshots, row_columns
@@ -218,13 +219,19 @@ def refresh_accuracy_changes(
 ) -> DataFrame:
     """Store the accuracy mart, refresh it with the landed snapshots, and return what changed."""
     data = StagedDataset(spark, data_dir)
-    forecasts = marts.forecasts(data.forecasts)
-    conditions = marts.metric_conditions(data.observations)
+
+    @functools.cache
+    def forecasts() -> DataFrame:
+        return set_aside(marts.forecasts(data.forecasts).select(*marts.FORECAST_HEIGHTS))
+
     table = build.model_table(data.warehouse(into), marts.ACCURACY_MART)
-    table.initialise(marts.accuracy(forecasts, conditions, data.stations))
+    if not table.exists():
+        conditions = marts.metric_conditions(data.observations).select(*marts.OBSERVED_HEIGHTS)
+        pairs = marts.accuracy(forecasts(), set_aside(conditions), data.stations, by_time=True)
+        table.initialise(pairs, rebalance=False)
     corrections = _landed(data, OBSERVATIONS).current_rows()
     stored = build.current_mart(data.warehouse(data_dir), FORECASTS)
-    return upkeep.refresh_accuracy(table, stored or forecasts, corrections, data.stations)
+    return upkeep.refresh_accuracy(table, stored or forecasts(), corrections, data.stations)
 
 
 def backfill_condition_days(

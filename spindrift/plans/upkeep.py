@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
 from spindrift.operators.checks import fingerprint
-from spindrift.operators.joins import join_null_safe, measured
+from spindrift.operators.joins import join_null_safe, measured, possibly_among
 from spindrift.operators.latest import keep_latest, merge_changes, overlay
 from spindrift.operators.ordered import running, total, week_chunks
 from spindrift.operators.runs import Runs
-from spindrift.schemas import LOAD_ORDER, MEASURES, OBSERVATIONS, PAIR_KEY, Series
+from spindrift.schemas import LOAD_ORDER, MEASURES, OBSERVATIONS, PAIR_KEY, POINT, Series
 from spindrift.session import checkpoint, for_each
 from spindrift.storage.tables import Period, Table, VersionedTable
 
@@ -51,7 +51,8 @@ def backfill_conditions(table: VersionedTable, observations: DataFrame) -> list[
     """
     changes = checkpoint(marts.metric_conditions(with_whole_key(OBSERVATIONS, observations)))
     touched = table.periods_of(changes)
-    table.replace_periods(overlay(table.read(touched), changes, OBSERVATIONS.key))
+    merged = overlay(table.read(touched), changes, OBSERVATIONS.key, "timestamp")
+    table.replace_periods(merged, rebalance=False)
     return touched
 
 
@@ -66,15 +67,22 @@ def refresh_accuracy(
     The result has a row per pair that is `inserted` or `updated`, with its old and new errors.
     Of a stored `forecast_mart`, only the periods that hold an observation's hour are opened.
     """
-    observed = checkpoint(marts.metric_conditions(observations))
+    observed = checkpoint(marts.metric_conditions(observations).select(*marts.OBSERVED_HEIGHTS))
     times = observed.select(F.col("timestamp").alias(table.time_column))
     periods = table.periods_of(times)
     if isinstance(forecast_mart, Table):
         forecast_mart = forecast_mart.read(forecast_mart.periods_of(times))
-    fresh = marts.accuracy(forecast_mart.where(table.falls_in(periods)), observed, stations)
+    forecasts, stored = forecast_mart.where(table.falls_in(periods)), table.read(periods)
+
+    # Snapshots overlap, so most observations only repeat what is stored and need no pairing.
+    unsettled = checkpoint(_unsettled(observed, forecasts, stored, stations))
+    keys = unsettled.select("station_id", F.col("observed_at").alias("timestamp"))
+    pending = observed.join(keys.hint("merge"), keys.columns, "left_semi")
+    day = F.col("valid_time").cast("date")
+    fresh = marts.accuracy(possibly_among(forecasts, unsettled, [*POINT, day]), pending, stations)
 
     readings = F.struct("observed_wave_height_m", "observed_swell_height_m")
-    before = table.read(periods).select(
+    before = possibly_among(stored, unsettled, ["station_id", day]).select(
         *PAIR_KEY,
         readings.alias("old_readings"),
         F.col("wave_height_error_m").alias("old_wave_error_m"),
@@ -85,7 +93,8 @@ def refresh_accuracy(
 
     touched = table.periods_of(changed)
     if touched:
-        table.replace_periods(overlay(table.read(touched), changed, PAIR_KEY))
+        merged = overlay(table.read(touched), changed, PAIR_KEY, "observed_at")
+        table.replace_periods(merged, rebalance=False)
     return changed.select(
         *PAIR_KEY,
         F.when(F.col("old_readings").isNull(), "inserted").otherwise("updated").alias("outcome"),
@@ -96,6 +105,24 @@ def refresh_accuracy(
     )
 
 
+def _unsettled(
+    observed: DataFrame, forecasts: DataFrame, stored: DataFrame, stations: DataFrame
+) -> DataFrame:
+    """The observations whose `stored` pairs have other readings, or other issues than are due.
+
+    Each comes with its point and hour. The issues are compared by their count and checksum.
+    """
+    checksum = F.bit_xor(F.xxhash64("forecast_issued_at"))
+    issues = F.count("*").alias("issues"), checksum.alias("checksum")
+    due = marts.match_by_hour(
+        forecasts.groupBy(*POINT, "valid_time").agg(*issues), observed, stations
+    )
+    readings = (F.col(f"observed_{name}").alias(name) for name in marts.HEIGHTS)
+    held = stored.groupBy("station_id", "observed_at", *readings).agg(*issues)
+    differing = join_null_safe(due, held.hint("merge"), held.columns, "left_anti")
+    return differing.select("station_id", "observed_at", *POINT, "valid_time")
+
+
 def compact(series: Series, raw: DataFrame, target: Table) -> DataFrame:
     """Replace `target` by only the current rows of `raw`, and return them.
 

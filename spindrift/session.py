@@ -77,6 +77,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, as Parquet: smaller and readable by column, but never cleared away."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once, so one's idle tail is filled by another's tasks.
 

@@ -180,9 +180,9 @@ class Table:
                 check(self._scan([write], rows.schema))
         return self.read()
 
-    def initialise(self, rows: DataFrame) -> DataFrame:
+    def initialise(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Store `rows` as the table unless it exists, and return it as stored."""
-        return self.read() if self.exists() else self.replace(rows)
+        return self.read() if self.exists() else self.replace(rows, rebalance)
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, for a retention policy to remove."""

@@ -2,18 +2,22 @@
 
 import re
 import threading
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from spindrift.definitions import named_queries, sql_definition
-from spindrift.operators import ranges
+from spindrift.models import marts
+from spindrift.operators import joins, ranges
 from spindrift.operators.latest import keep_latest
-from spindrift.plans import build
+from spindrift.plans import build, upkeep
+from spindrift.schemas import FORECASTS, OBSERVATIONS
 from spindrift.storage.tables import Table
+from tests import rows as made
 from tests.compare import assert_same_rows, run_sql
 from tests.plans import explain
-from tests.rows import values
+from tests.rows import at, forecast, frame, observation, values
 
 # Jobs write from several threads, and `explain` captures the output of all of them.
 _EXPLAINING = threading.Lock()
@@ -101,3 +105,34 @@ def test_a_join_in_ranges_equals_a_plain_one(spark):
 def test_an_update_shuffles_each_model_at_most_once(checked, written):
     checked("incremental_model_update")
     assert [written[name][1] for name in build.MODELS] == [["range"], ["range"], [], [], ["range"]]
+
+
+def test_a_refresh_pairs_only_observations_that_differ(spark, warehouse, written, monkeypatch):
+    hours = [f"2024-01-02 {hour}:00" for hour in (10, 11, 12)]
+    stations = frame(spark, "buoy_stations", [made.HOME_STATION])
+
+    def observed(*heights):
+        rows = [observation(hour, wvht=height) for hour, height in zip(hours, heights)]
+        return frame(spark, OBSERVATIONS.raw_table, rows)
+
+    def issued(*days):
+        rows = [forecast(f"2024-01-0{day}", hour, wave_height=1) for day, hour in zip(days, hours)]
+        return marts.forecasts(frame(spark, FORECASTS.raw_table, rows))
+
+    table = build.model_table(warehouse, marts.ACCURACY_MART)
+    table.replace(marts.accuracy(issued(1, 1, 1), marts.conditions(observed(1, 1, 1)), stations))
+    monkeypatch.setattr(marts, "accuracy", Mock(wraps=marts.accuracy))
+    changes = upkeep.refresh_accuracy(table, issued(1, 1, 2), observed(1, 2, 1), stations)
+
+    expected = {at(hours[1]): "updated", at(hours[2]): "inserted"}
+    assert values(changes, "observed_at", "outcome") == list(expected.items())
+    assert values(marts.accuracy.call_args.args[1], "timestamp") == list(expected)
+    assert written[marts.ACCURACY_MART][1] == ["range"]
+
+
+@pytest.mark.parametrize(("words", "at_most"), [(1, 5000), (1000, 150)])
+def test_a_bitmap_loses_no_wanted_key_however_full(spark, monkeypatch, words, at_most):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    rows = spark.range(5000).select(F.nullif("id", F.lit(0)).alias("key"))
+    passed = values(joins.possibly_among(rows, rows.where("nvl(key, 0) < 100"), ["key"]), "key")
+    assert passed[:100] == [None, *range(1, 100)] and len(passed) <= at_most
