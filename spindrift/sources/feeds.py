@@ -5,7 +5,8 @@ later line. Every response is read by its own header, since fields come, go and
 
 All of it costs a single shuffle, the one that brings a pull's responses together. Every later
 window and grouping starts with the pull, so Spark runs it in place, and the largest group is the
-lines of one pull.
+lines of one pull. That shuffle deals the pulls by time and by the size of their text, so a task has
+about as many lines to sort however many there are in all.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spindrift.functions.time import pull_stamp, time_from_parts
 from spindrift.functions.values import MISSING_TOKENS, null_tokens
+from spindrift.operators.ranges import in_ranges, led_by
 from spindrift.schemas import (
     DOUBLE,
     LONG,
@@ -81,7 +83,8 @@ def has_time_fields(header: Column) -> Column:
 def expected_responses(feeds: DataFrame) -> DataFrame:
     """Exactly one row per pull and feed; `received` is false for a feed that never came.
 
-    Repeats are dropped before the shuffle, so any number of copies of one response is harmless.
+    The rows lie in ranges of `pulled_at`. Repeats that would overfill a task are dropped before the
+    shuffle, so any number of copies of one response is harmless.
     """
 
     def response(feed: str) -> Column:
@@ -95,7 +98,10 @@ def expected_responses(feeds: DataFrame) -> DataFrame:
             ),
         )
 
-    pulls = feeds.groupBy(*STATION_PULL).agg(*(response(feed).alias(feed) for feed in FEEDS))
+    def per_pull(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*STATION_PULL).agg(*(response(feed).alias(feed) for feed in FEEDS))
+
+    pulls = in_ranges(feeds, led_by("pulled_at", STATION_PULL), per_pull, text="body")
     return pulls.select(*STATION_PULL, F.inline(F.array(*FEEDS)))
 
 

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from spindrift.analysis import intake
 from spindrift.definitions import named_queries, sql_definition
 from spindrift.models import marts
 from spindrift.operators import joins, ranges
@@ -17,7 +18,7 @@ from spindrift.storage.tables import Table
 from tests import rows as made
 from tests.compare import assert_same_rows, run_sql
 from tests.plans import explain
-from tests.rows import at, forecast, frame, observation, values
+from tests.rows import at, feed, forecast, frame, observation, values
 
 # Jobs write from several threads, and `explain` captures the output of all of them.
 _EXPLAINING = threading.Lock()
@@ -136,3 +137,11 @@ def test_a_bitmap_loses_no_wanted_key_however_full(spark, monkeypatch, words, at
     rows = spark.range(5000).select(F.nullif("id", F.lit(0)).alias("key"))
     passed = values(joins.possibly_among(rows, rows.where("nvl(key, 0) < 100"), ["key"]), "key")
     assert passed[:100] == [None, *range(1, 100)] and len(passed) <= at_most
+
+
+def test_feed_lines_are_sorted_in_tasks_sized_by_their_text(spark, small_tasks):
+    bodies = {"txt": made.WEATHER_BODY, "spec": made.WAVE_BODY}
+    rows = [feed(*each, station_id=str(n)) for n in range(1500) for each in bodies.items()]
+    merged = intake.nearest_weather(frame(spark, "buoy_feeds", rows))
+    assert shuffles(explain(merged)) == ["range"]
+    assert merged.count() == 4500 and largest_task(merged) < 700
