@@ -39,28 +39,35 @@ def keep_latest(
 
 
 def merge_changes(
-    target: DataFrame, changes: DataFrame, key: Sequence[str], values: Sequence[str]
+    target: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    along: str | None = None,
 ) -> DataFrame:
     """`target` with every row of `changes` replacing or joining it; both hold each key once.
 
     Null matches null, in keys and values. The added column `outcome` is `inserted`, `updated`,
     `unchanged` (matched without a difference) or `untouched` (not in `changes`).
 
-    `changes` is counted and read again, so it should be stored. If it is small, the target's
-    untouched rows pass through without a shuffle.
+    Both inputs are read more than once, so they should be stored, but they are shuffled only once.
+    Given `along`, a time in the key, the result lies in ranges of it.
     """
-    changed_keys = sized(changes.select(*key), changes.count())
-    untouched = join_null_safe(target, changed_keys, key, "left_anti")
-    replaced = join_null_safe(target, changed_keys, key, "left_semi")
-
-    old, new = F.col("_old"), F.struct(*values)
-    before = replaced.select(*key, new.alias("_old")).hint("merge")
-    outcome = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
-    applied = join_null_safe(changes, before, key, "left")
-    return applied.select(*key, *values, outcome.alias("outcome")).union(
-        untouched.select(*key, *values, F.lit("untouched"))
+    is_change, old, new = F.col("_is_change"), F.col("_old"), F.struct(*values)
+    outcome = (
+        F.when(~is_change, "untouched")
+        .when(old.isNull(), "inserted")
+        .when(old == new, "unchanged")
+        .otherwise("updated")
     )
 
+    def merged(both: DataFrame) -> DataFrame:
+        before = F.first(F.when(~is_change, new), ignorenulls=True).over(Window.partitionBy(*key))
+        standing = _standing(both.withColumn("_old", before), key)
+        return standing.select(*key, *values, outcome.alias("outcome"))
+
+    return in_ranges(_stacked(target, changes, [*key, *values]), led_by(along, key), merged)
+
 
 def overlay(
     target: DataFrame, changes: DataFrame, key: Sequence[str], along: str | None = None

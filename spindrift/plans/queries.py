@@ -200,7 +200,8 @@ def upsert_observations(spark: SparkSession, data_dir: str, into: str | None = N
     """Store the current observations, merge the landed snapshots in, and return the table."""
     data = Dataset(spark, data_dir)
     table = data.warehouse(into).versioned("current_observations", "timestamp")
-    table.initialise(stage(OBSERVATIONS, data.raw(OBSERVATIONS)))
+    current = stage(OBSERVATIONS, data.raw(OBSERVATIONS), table.time_column)
+    table.initialise(current, rebalance=False)
     return upkeep.upsert(table, _landed(data, OBSERVATIONS).current_rows(), OBSERVATIONS.key)
 
 
@@ -210,7 +211,7 @@ def upsert_forecasts(spark: SparkSession, data_dir: str, into: str | None = None
     raw = data.raw(FORECASTS)
     is_prompt = (F.col("_loaded_at") <= F.col("forecast_issued_at") + F.lit(HOUR)).eqNullSafe(True)
     table = data.warehouse(into).versioned("current_forecasts", "forecast_issued_at")
-    table.initialise(stage(FORECASTS, raw.where(is_prompt)))
+    table.initialise(stage(FORECASTS, raw.where(is_prompt), table.time_column), rebalance=False)
     return upkeep.upsert(table, stage(FORECASTS, raw.where(~is_prompt)), FORECASTS.key)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
 from spindrift.operators.checks import fingerprint
-from spindrift.operators.joins import join_null_safe, measured, possibly_among
+from spindrift.operators.joins import join_null_safe, possibly_among
 from spindrift.operators.latest import keep_latest, merge_changes, overlay
 from spindrift.operators.ordered import running, total, week_chunks
 from spindrift.operators.runs import Runs
@@ -30,16 +30,15 @@ class CompactionMismatch(Exception):
 def upsert(table: VersionedTable, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each row of `changes` replace or join the stored row of its key; return the new table.
 
-    The table must be partitioned by a time in `key`. The result's `outcome`, which is not stored,
-    says what this merge did with each row: `inserted`, `updated`, `unchanged` or `untouched`.
+    The table must be partitioned by a time in `key`. The result's `outcome`, which later reads do
+    not show, says what this merge did with each row: `inserted`, `updated`, `unchanged` or
+    `untouched`.
     """
     changes = checkpoint(changes)
     touched = table.periods_of(changes)
     before, values = table.read(touched), [name for name in changes.columns if name not in key]
-    applied = merge_changes(before, changes, key, values).where(F.col("outcome") != "untouched")
-    outcomes = measured(applied.select(*key, "outcome"))
-    table.replace_periods(overlay(before, changes, key))
-    marked = join_null_safe(table.read(touched), outcomes, key, "left")
+    merged = merge_changes(before, changes, key, values, table.time_column)
+    marked = table.replace_with_remark(merged.select(*before.columns, "outcome"), "outcome")
     others = table.read(table.partitions().keys() - touched)
     return marked.unionByName(others, allowMissingColumns=True).fillna({"outcome": "untouched"})
 

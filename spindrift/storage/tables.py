@@ -314,6 +314,15 @@ class VersionedTable(Table):
             for period in also_clear:
                 self.folder.make_folder(f"{write}/period={period or _NULL_PARTITION}")
 
+    def replace_with_remark(self, rows: DataFrame, remark: str) -> DataFrame:
+        """Replace the periods of `rows`, which lie in ranges of time, and return those as stored.
+
+        The column `remark` is written and returned with them, but is not one of the table's.
+        """
+        with self._change(rows.drop(remark).schema) as write:
+            self._write(write, rows, False)
+        return self._scan([write], rows.schema)
+
     def _outlasting(self, earlier: list[str], written: list[str]) -> list[str]:
         replaced = set(map(_period_of, written))
         return [name for name in earlier if _period_of(name) not in replaced]

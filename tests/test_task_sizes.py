@@ -145,3 +145,9 @@ def test_feed_lines_are_sorted_in_tasks_sized_by_their_text(spark, small_tasks):
     merged = intake.nearest_weather(frame(spark, "buoy_feeds", rows))
     assert shuffles(explain(merged)) == ["range"]
     assert merged.count() == 4500 and largest_task(merged) < 700
+
+
+def test_a_large_upsert_shuffles_the_table_once(checked, written, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert shuffles(checked("upsert_forecasts")[-1]) == []
+    assert written["current_forecasts"] == [["range"], ["range"]]
