@@ -11,6 +11,7 @@ from spindrift.functions.compass import COMPASS_POINTS, SECTOR_DEGREES
 from spindrift.functions.time import DEFAULT_ZONE, utc_now
 from spindrift.functions.units import FEET_PER_METRE
 from spindrift.models import marts
+from spindrift.operators.ranges import led_by
 from spindrift.operators.shape import empty
 from spindrift.plans.load import raw_table
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, STATIONS, STATIONS_TABLE, Series
@@ -59,21 +60,25 @@ def _quoted(text: str) -> str:
 def _committed_rows(table: Table) -> str:
     folders = "write=*/period=*" if table.time_column else "write=*"
     announced = f"text.`{Folder(table.spark, table.announcements).qualified()}`"
+    # Worked out for every row, so it is cut from the path's end instead of found by a pattern.
+    from_write = f"substring_index(_metadata.file_path, '/', -{folders.count('/') + 2})"
     return f"""
         SELECT {", ".join(table.schema().names)}
         FROM parquet.`{table.folder.qualified()}/{{{_COLUMNS},{folders}}}/*.parquet`
-        WHERE regexp_extract(_metadata.file_path, '.*/(write=[^/]+)/', 1) IN (
+        WHERE substring_index({from_write}, '/', 1) IN (
             SELECT value FROM {announced}
             WHERE value >= (
                 SELECT coalesce(max(value), '') FROM {announced} WHERE value LIKE '%-whole'))"""
 
 
 def _staged(series: Series, home: str) -> str:
+    # Spark sorts fastest when the first column decides, which a station or latitude seldom does.
+    key = led_by(series.event_time, series.key)
     return f"""
         SELECT {", ".join(series.key + series.values)}
         FROM (
             SELECT *, row_number() OVER (
-                PARTITION BY {", ".join(series.key)}
+                PARTITION BY {", ".join(key)}
                 ORDER BY _loaded_at DESC, _row_no DESC) AS place
             FROM {home}.{series.raw_table})
         WHERE place = 1"""

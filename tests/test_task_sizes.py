@@ -12,7 +12,7 @@ from spindrift.definitions import named_queries, sql_definition
 from spindrift.models import marts
 from spindrift.operators import joins, ranges
 from spindrift.operators.latest import keep_latest
-from spindrift.plans import build, upkeep
+from spindrift.plans import build, load, upkeep, views
 from spindrift.schemas import FORECASTS, OBSERVATIONS
 from spindrift.storage.tables import Table
 from tests import rows as made
@@ -151,3 +151,13 @@ def test_a_large_upsert_shuffles_the_table_once(checked, written, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert shuffles(checked("upsert_forecasts")[-1]) == []
     assert written["current_forecasts"] == [["range"], ["range"]]
+
+
+def test_lasting_views_match_no_pattern_per_row_and_sort_by_time_first(spark, warehouse):
+    views.publish_lasting(warehouse, "quick")
+    rows = frame(spark, FORECASTS.raw_table, [forecast("2024-01-01", "2024-01-02")])
+    load.append_history(warehouse, FORECASTS, rows)
+    view = spark.table(f"quick.{FORECASTS.staging_model}")
+    plan = explain(view)
+    assert "regexp" not in plan and set(re.findall(r"Sort \[(\w+)", plan)) == {"valid_time"}
+    assert view.count() == 1
