@@ -7,13 +7,14 @@ write. A stop therefore leaves the old table or the new one, and a repeat change
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.models import marts
 from spindrift.models.staging import stage, with_whole_key
-from spindrift.operators.checks import fingerprint
+from spindrift.operators.checks import fingerprint, row_hash
 from spindrift.operators.joins import join_null_safe, possibly_among
 from spindrift.operators.latest import keep_latest, merge_changes, overlay
 from spindrift.operators.ordered import running, total, week_chunks
@@ -129,13 +130,18 @@ def compact(series: Series, raw: DataFrame, target: Table) -> DataFrame:
     have been read back and found to stage exactly as `raw` does.
     """
 
+    def staged_fingerprint(rows: DataFrame) -> str:
+        # Staging takes or leaves a row's values together, so only their hash has to be shuffled.
+        hashed = rows.withColumn("_values", row_hash(series.values))
+        return fingerprint(stage(replace(series, values=("_values",)), hashed))
+
     def verify(written: DataFrame) -> None:
-        staged = [stage(series, rows) for rows in (raw, written)]
-        before, after = for_each(raw.sparkSession, fingerprint, staged)
+        before, after = for_each(raw.sparkSession, staged_fingerprint, (raw, written))
         if before != after:
             raise CompactionMismatch(f"{target.path} would stage to {after} instead of {before}")
 
-    return target.replace(keep_latest(raw, series.key, LOAD_ORDER), check=verify)
+    current = keep_latest(raw, series.key, LOAD_ORDER, target.time_column)
+    return target.replace(current, rebalance=target.time_column not in series.key, check=verify)
 
 
 def observation_history(raw: DataFrame) -> DataFrame:

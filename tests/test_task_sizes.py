@@ -161,3 +161,19 @@ def test_lasting_views_match_no_pattern_per_row_and_sort_by_time_first(spark, wa
     plan = explain(view)
     assert "regexp" not in plan and set(re.findall(r"Sort \[(\w+)", plan)) == {"valid_time"}
     assert view.count() == 1
+
+
+def test_compaction_shuffles_the_values_once(checked, written, monkeypatch):
+    monkeypatch.setattr(upkeep, "fingerprint", Mock(wraps=upkeep.fingerprint))
+    checked("compact_raw_tables")
+    assert list(written.values()) == [[["range"]]] * 2
+    widths = [len(call.args[0].columns) for call in upkeep.fingerprint.mock_calls]
+    assert sorted(widths) == [3, 3, 5, 5]
+
+
+def test_compaction_notices_a_value_in_the_wrong_column(spark, warehouse, monkeypatch):
+    raw = frame(spark, OBSERVATIONS.raw_table, [observation("2024-01-02", wvht=1.0)])
+    swapped = raw.withColumns({"wvht": F.col("swh"), "swh": F.col("wvht")})
+    monkeypatch.setattr(upkeep, "keep_latest", lambda *_: swapped)
+    with pytest.raises(upkeep.CompactionMismatch):
+        upkeep.compact(OBSERVATIONS, raw, warehouse.raw(OBSERVATIONS))
