@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from spindrift.functions.time import parse_iso_minute, pull_stamp
 from spindrift.functions.values import all_of, evaluated_once
+from spindrift.operators.ranges import in_ranges, led_by
 from spindrift.schemas import DOUBLE, OTHER_FIELDS, POINT_PULL, STRING, VARIABLES, record
 
 DOCUMENT_SCHEMA = record(
@@ -31,10 +32,12 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     The verdict is the first that applies of `http_error`, `bad_json`, `no_time` (no array of
     hours), `bad_array` (a variable that is not numbers, one per hour), `bad_time` and `ok`.
     Only with `ok` are the arrays meaningful; a variable that the response lacks is null.
+    The rows lie in ranges of `pulled_at`.
     """
     hourly = F.col("_parsed.document.hourly")
+    key = led_by("pulled_at", POINT_PULL)
     parsed = (
-        documents.dropDuplicates(list(POINT_PULL))
+        in_ranges(documents, key, lambda rows: rows.dropDuplicates(key), text="body")
         .withColumn("_parsed", evaluated_once(_opened(_ENVELOPE)))
         .withColumn("hours", evaluated_once(F.transform(hourly["time"], parse_iso_minute)))
     )

@@ -75,6 +75,11 @@ def shuffles(plan):
     return re.findall(r"Exchange (hash|range)partitioning", plan)
 
 
+def sorts_its_input(plan):
+    """Whether any scan is sorted before it is shuffled."""
+    return any(re.search(r"(?s)Sort \[.*Scan ", stage) for stage in plan.split("Exchange"))
+
+
 def largest_task(rows):
     return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
@@ -177,3 +182,11 @@ def test_compaction_notices_a_value_in_the_wrong_column(spark, warehouse, monkey
     monkeypatch.setattr(upkeep, "keep_latest", lambda *_: swapped)
     with pytest.raises(upkeep.CompactionMismatch):
         upkeep.compact(OBSERVATIONS, raw, warehouse.raw(OBSERVATIONS))
+
+
+def test_the_whole_chain_sorts_no_file_of_responses(checked, written):
+    plans = checked("feeds_to_accuracy")
+    parsing = [plan for plan in plans if "FileScan" in plan and "body" in plan]
+    assert [shuffles(plan) for plan in parsing] == [["range"]] * 2
+    assert not any(map(sorts_its_input, parsing))
+    assert written[marts.ACCURACY_MART] == [["range"]]
