@@ -127,7 +127,7 @@ def ingest_feeds(
     kept = rejected if quarantine_absent else rejected.where(F.col("reason") != "absent")
     concurrently(
         warehouse.spark,
-        lambda: snapshots.append(feeds.snapshot_rows(pulls), receipts=saved),
+        lambda: snapshots.append(feeds.snapshot_rows(pulls), receipts=saved, rebalance=False),
         lambda: quarantine_feeds(warehouse, kept, responses),
     )
     return IngestReport(saved, rejected)

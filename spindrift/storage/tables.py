@@ -251,18 +251,21 @@ class Table:
 class AppendTable(Table):
     """A table that grows by whole batches; it is the union of its writes."""
 
-    def append(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
+    def append(
+        self, rows: DataFrame, receipts: DataFrame | None = None, rebalance: bool = True
+    ) -> None:
         """Add `rows` by column name, all or none of them.
 
         `receipts` describe what the rows came from, such as files or pulls. They count from the
-        same moment as the rows, so the two can never disagree, wherever a job stops.
+        same moment as the rows, so the two can never disagree, wherever a job stops. Rows that lie
+        in ranges of time need no shuffle to `rebalance` them.
         """
         if self.exists():
             schema = self.schema()
             require_schema(rows, schema, self.path)
             rows = rows.select(*schema.names)
         with self._change(rows.schema) as write:
-            jobs = [lambda: self._write(write, rows)]
+            jobs = [lambda: self._write(write, rows, rebalance)]
             if receipts is not None:
                 jobs.append(lambda: receipts.write.parquet(f"{self.path}/{write}/{_RECEIPTS}"))
             concurrently(self.spark, *jobs)

@@ -190,3 +190,8 @@ def test_the_whole_chain_sorts_no_file_of_responses(checked, written):
     assert [shuffles(plan) for plan in parsing] == [["range"]] * 2
     assert not any(map(sorts_its_input, parsing))
     assert written[marts.ACCURACY_MART] == [["range"]]
+
+
+def test_merged_feeds_are_saved_where_they_were_parsed(checked, written):
+    checked("ingest_buoy_feeds")
+    assert written["pulled_observations"] == [[]]
