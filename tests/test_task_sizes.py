@@ -195,3 +195,11 @@ def test_the_whole_chain_sorts_no_file_of_responses(checked, written):
 def test_merged_feeds_are_saved_where_they_were_parsed(checked, written):
     checked("ingest_buoy_feeds")
     assert written["pulled_observations"] == [[]]
+
+
+def test_a_build_needs_one_shuffle_and_few_files_per_model(spark, warehouse, mixed_dir, written):
+    named_queries()["build_models"](spark, mixed_dir, warehouse.root)
+    assert [written[name][0] for name in build.MODELS] == [["range"], ["range"], [], [], ["range"]]
+    for name in build.MODELS:
+        table, tasks = build.model_table(warehouse, name), spark.sparkContext.defaultParallelism
+        assert len(table.read().inputFiles()) < len(table.partitions()) + tasks
