@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spindrift.functions.naming import Prefix
 from spindrift.operators.joins import measured
+from spindrift.operators.ranges import in_ranges, led_by
 from spindrift.plans.ingest import ingest_feeds, screen_documents
 from spindrift.plans.load import landed_files, load, raw_table
 from spindrift.schemas import FEED_RESPONSES, FORECASTS, OBSERVATIONS, STATION_PULL, Series
@@ -35,8 +36,9 @@ def feed_ingest(warehouse: Warehouse, responses: Arrivals) -> StreamJob:
     snapshots.create(feeds.SNAPSHOT_SCHEMA)
 
     def take(batch: DataFrame) -> None:
-        pull, key = list(STATION_PULL), list(feeds.RESPONSE_KEY)
-        batch = checkpoint(batch.select(*FEED_RESPONSES.names).dropDuplicates(key))
+        pull, key = list(STATION_PULL), led_by("pulled_at", feeds.RESPONSE_KEY)
+        batch = batch.select(*FEED_RESPONSES.names)
+        batch = checkpoint(in_ranges(batch, key, lambda new: new.dropDuplicates(key), text="body"))
         pulls, periods = measured(batch.select(*pull).distinct()), waiting.periods_of(batch)
         waited = waiting.read(periods)
         partners = waited.join(pulls, pull, "left_semi")

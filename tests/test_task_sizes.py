@@ -203,3 +203,9 @@ def test_a_build_needs_one_shuffle_and_few_files_per_model(spark, warehouse, mix
     for name in build.MODELS:
         table, tasks = build.model_table(warehouse, name), spark.sparkContext.defaultParallelism
         assert len(table.read().inputFiles()) < len(table.partitions()) + tasks
+
+
+def test_a_batch_of_feeds_is_dealt_out_before_it_is_sorted(checked, written):
+    batch, *_ = checked("stream_feed_ingest")
+    assert shuffles(batch) == ["range"] and not sorts_its_input(batch)
+    assert written["pulled_observations"] == [[]]
