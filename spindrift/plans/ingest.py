@@ -144,8 +144,11 @@ def quarantine_feeds(warehouse: Warehouse, rejected: DataFrame, responses: DataF
 def ingest_documents(warehouse: Warehouse, responses: DataFrame) -> IngestReport:
     """Save the hours of every new, usable forecast response beside all earlier pulls."""
     fresh = without_known(responses, saved_pulls(warehouse, FORECASTS), POINT_PULL)
-    snapshots = warehouse.snapshots(FORECASTS)
-    return screen_documents(warehouse, fresh, lambda pulls, hours: snapshots.append(hours, pulls))
+
+    def save(pulls: DataFrame, hours: DataFrame) -> None:
+        warehouse.snapshots(FORECASTS).append(hours, receipts=pulls, rebalance=False)
+
+    return screen_documents(warehouse, fresh, save)
 
 
 def screen_documents(

@@ -209,3 +209,8 @@ def test_a_batch_of_feeds_is_dealt_out_before_it_is_sorted(checked, written):
     batch, *_ = checked("stream_feed_ingest")
     assert shuffles(batch) == ["range"] and not sorts_its_input(batch)
     assert written["pulled_observations"] == [[]]
+
+
+def test_neither_kind_of_snapshot_is_shuffled_to_be_saved(checked, written):
+    checked("keep_unknown_fields")
+    assert written["pulled_observations"] == written["pulled_forecasts"] == [[]]
