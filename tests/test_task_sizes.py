@@ -214,3 +214,19 @@ def test_a_batch_of_feeds_is_dealt_out_before_it_is_sorted(checked, written):
 def test_neither_kind_of_snapshot_is_shuffled_to_be_saved(checked, written):
     checked("keep_unknown_fields")
     assert written["pulled_observations"] == written["pulled_forecasts"] == [[]]
+
+
+@pytest.mark.parametrize("name", ["repeated_raw_keys", "build_models", "ingest_buoy_feeds"])
+def test_overfull_keys_leave_results_as_they_are(checked, small_tasks, monkeypatch, name):
+    monkeypatch.setattr(ranges, "measured", Mock(wraps=ranges.measured))
+    monkeypatch.setattr(ranges, "TEXT_BYTES_PER_TASK", 15_000)
+    checked(name)
+    assert ranges.measured.called
+
+
+def test_repeated_keys_are_counted_in_ranges(checked):
+    [plan] = checked("repeated_raw_keys")
+    stages = plan.split("Exchange")
+    scanning = [stage.split("FileScan")[0] for stage in stages if "FileScan" in stage]
+    assert len(scanning) == 4
+    assert all(stage.startswith(" range") and "Aggregate" not in stage for stage in scanning)
