@@ -230,3 +230,15 @@ def test_repeated_keys_are_counted_in_ranges(checked):
     scanning = [stage.split("FileScan")[0] for stage in stages if "FileScan" in stage]
     assert len(scanning) == 4
     assert all(stage.startswith(" range") and "Aggregate" not in stage for stage in scanning)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sensor_completeness",
+    ],
+)
+def test_large_raw_tables_are_dealt_out_before_they_are_sorted(checked, small_tasks, samples, name):
+    assert "range" in shuffles("".join(checked(name)))
+    first, *_ = checked(name, str(samples / "sf0.001"))
+    assert "range" in shuffles(first) and not sorts_its_input(first)
