@@ -238,6 +238,7 @@ def test_repeated_keys_are_counted_in_ranges(checked):
         "sensor_completeness",
         "stage_observations",
         "errors_of_all_variables",
+        "forecast_mart",
     ],
 )
 def test_large_raw_tables_are_dealt_out_before_they_are_sorted(checked, small_tasks, samples, name):
