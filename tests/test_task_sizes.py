@@ -239,6 +239,7 @@ def test_repeated_keys_are_counted_in_ranges(checked):
         "stage_observations",
         "errors_of_all_variables",
         "forecast_mart",
+        "stage_forecasts",
     ],
 )
 def test_large_raw_tables_are_dealt_out_before_they_are_sorted(checked, small_tasks, samples, name):
