@@ -240,6 +240,7 @@ def test_repeated_keys_are_counted_in_ranges(checked):
         "errors_of_all_variables",
         "forecast_mart",
         "stage_forecasts",
+        "stream_latest_forecast",
     ],
 )
 def test_large_raw_tables_are_dealt_out_before_they_are_sorted(checked, small_tasks, samples, name):
