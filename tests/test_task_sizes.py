@@ -241,6 +241,7 @@ def test_repeated_keys_are_counted_in_ranges(checked):
         "forecast_mart",
         "stage_forecasts",
         "stream_latest_forecast",
+        "unchanged_reissues",
     ],
 )
 def test_large_raw_tables_are_dealt_out_before_they_are_sorted(checked, small_tasks, samples, name):
