@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindrift.functions.values import all_present
@@ -25,6 +25,22 @@ TEXT_BYTES_PER_TASK = 16 * 2**20
 _SAMPLED_PER_TASK = 200
 # How many parts a task's share may be cut into, to give idle cores some of it.
 _FINEST_CUT = 32
+# How many shares a task may take, so that those feeding it need not hold their file splits.
+_MOST_SHARES = 6
+
+
+def task_count(spark: SparkSession, shares: float) -> int:
+    """Into how many tasks to deal rows that fill so many `shares` of a task.
+
+    Up to a set number of tasks, Spark hands each row on as it is read. For more, it first gathers
+    and sorts the whole file split, which takes gigabytes and spills. Somewhat fuller tasks cost far
+    less, so that number is passed only for a cluster with more cores or for a far larger input.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if cores <= unsorted < shares <= unsorted * _MOST_SHARES:
+        return unsorted
+    return math.ceil(max(2, shares, min(cores, shares * _FINEST_CUT)))
 
 
 def in_ranges(
@@ -49,8 +65,7 @@ def in_ranges(
     total, largest = (size or 0 for size in shares.agg(F.sum("_share"), F.max("_share")).first())
     if anywhere and total <= 1:
         return step(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(2, total, min(cores, total * _FINEST_CUT)))
+    tasks = task_count(rows.sparkSession, total)
     if largest <= 1:
         return step(rows.repartitionByRange(tasks, *exact))
     crowded = measured(shares.where(F.col("_share") > 1).drop("_share"))
