@@ -62,3 +62,8 @@ def test_a_build_sorts_no_file_split_for_any_of_its_shuffles(spark, history, dea
 @pytest.mark.parametrize(("shares", "tasks"), [(150, 150), (201, 200), (1200, 200), (1201, 1201)])
 def test_tasks_grow_only_so_far_before_there_are_more_of_them(spark, shares, tasks):
     assert ranges.task_count(spark, shares) == tasks
+
+
+def test_observations_are_staged_without_holding_a_file_split(spark, history, dealt):
+    checked_plan(spark, "stage_observations", history)
+    assert dealt == [UNSORTED]
