@@ -67,3 +67,8 @@ def test_tasks_grow_only_so_far_before_there_are_more_of_them(spark, shares, tas
 def test_observations_are_staged_without_holding_a_file_split(spark, history, dealt):
     checked_plan(spark, "stage_observations", history)
     assert dealt == [UNSORTED]
+
+
+def test_the_forecast_mart_is_built_without_holding_a_file_split(spark, history, dealt):
+    checked_plan(spark, "forecast_mart", history)
+    assert dealt == [UNSORTED]
