@@ -72,3 +72,8 @@ def test_observations_are_staged_without_holding_a_file_split(spark, history, de
 def test_the_forecast_mart_is_built_without_holding_a_file_split(spark, history, dealt):
     checked_plan(spark, "forecast_mart", history)
     assert dealt == [UNSORTED]
+
+
+def test_forecasts_are_staged_without_holding_a_file_split(spark, history, dealt):
+    checked_plan(spark, "stage_forecasts", history)
+    assert dealt == [UNSORTED]
