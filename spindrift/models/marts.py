@@ -111,6 +111,7 @@ def match_by_hour(
     observed: DataFrame,
     stations: DataFrame | None = None,
     by_time: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pair every forecast with each observation made at its point during its hour.
 
@@ -122,16 +123,24 @@ def match_by_hour(
     many, it would pair every point with every station, which `require_single_site` guards against.
 
     With `by_time` the pairs lie in ranges of their hour, ready to be stored by period. Both inputs
-    are then read more than once, so they should be stored.
+    are then read more than once, so they should be stored. Otherwise they are paired in so many
+    `tasks`, by default in the session's shuffle partitions.
     """
     on = ["valid_time"]
     hourly = observed.withColumn("valid_time", hour_floor(F.col("timestamp")))
-    if stations is not None:
+    if stations is not None and tasks:
+        # Spark joins by a normalised form of a coordinate, so it would deal such rows once more.
+        on += ["station_id"]
+        forecast_rows = forecast_rows.join(stations.select("station_id", *POINT), list(POINT))
+    elif stations is not None:
         on += POINT
         hourly = hourly.join(stations.select("station_id", *POINT), "station_id")
     if by_time:
         paired = join_in_ranges(forecast_rows, hourly, on)
     else:
+        if tasks:
+            forecast_rows = forecast_rows.repartition(tasks, *on)
+            hourly = hourly.repartition(tasks, *on)
         # Both sides grow with the history, yet compress so well that Spark might broadcast one.
         # The hint rules that out in favour of a join that can spill.
         paired = forecast_rows.join(hourly.hint("merge"), on)
@@ -143,6 +152,7 @@ def accuracy(
     conditions_mart: DataFrame,
     stations: DataFrame | None = None,
     by_time: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per forecast and observation that `match_by_hour` pairs, with the height errors.
 
@@ -162,6 +172,7 @@ def accuracy(
         conditions_mart.select(*OBSERVATIONS.key, *heights("observed")),
         stations,
         by_time,
+        tasks,
     )
     wave_miss = abs_error(F.col("observed_wave_height_m"), F.col("forecast_wave_height_m"))
     return pairs.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindrift.models import marts, quality
 from spindrift.models.staging import publish, stage
+from spindrift.operators.ranges import tasks_beyond_session
 from spindrift.schemas import BOTH_SERIES, FORECASTS, OBSERVATIONS, Series
 from spindrift.sources.dataset import Dataset
 
@@ -50,6 +51,7 @@ def forecast_accuracy_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         marts.forecasts(_staged(spark, data_dir, FORECASTS)),
         marts.metric_conditions(_staged(spark, data_dir, OBSERVATIONS)),
         Dataset(spark, data_dir).stations,
+        tasks=tasks_beyond_session(*_raw_tables(spark, data_dir).values()),
     )
     return publish(marts.ACCURACY_MART, accuracy)
 

@@ -12,16 +12,20 @@ from spindrift.functions.time import lead_day
 from spindrift.functions.values import all_present
 from spindrift.models.marts import lead_time, match_by_hour
 from spindrift.models.staging import stage, with_whole_key
+from spindrift.operators.ranges import tasks_beyond_session
 from spindrift.schemas import FORECASTS, OBSERVATIONS, Series
 from spindrift.sources.dataset import Dataset
 
 
-def pair_up(forecasts: DataFrame, observations: DataFrame, stations: DataFrame) -> DataFrame:
+def pair_up(
+    forecasts: DataFrame, observations: DataFrame, stations: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Staged forecasts beside the observations of their point and hour.
 
     A pair has all variables and measures, `lead_time_hours`, `lead_day` and the wave `error_m`.
+    `tasks` is as for `match_by_hour`.
     """
-    return match_by_hour(forecasts, observations, stations).withColumns(
+    return match_by_hour(forecasts, observations, stations, tasks=tasks).withColumns(
         {
             "lead_time_hours": lead_time(),
             "lead_day": lead_day(lead_time()),
@@ -60,7 +64,8 @@ class StagedDataset(Dataset):
     @cached_property
     def pairs(self) -> DataFrame:
         """All pairs, as `pair_up` makes them."""
-        return pair_up(self.forecasts, self.observations, self.stations)
+        tasks = tasks_beyond_session(self.raw(FORECASTS), self.raw(OBSERVATIONS))
+        return pair_up(self.forecasts, self.observations, self.stations, tasks)
 
     @cached_property
     def scored_pairs(self) -> DataFrame:

@@ -74,6 +74,14 @@ def in_ranges(
     return step(few.repartitionByRange(tasks, *exact)).union(reduced)
 
 
+def tasks_beyond_session(*tables: DataFrame) -> int | None:
+    """The tasks that stored tables need together, or None if the session's partitions suffice."""
+    spark = tables[0].sparkSession
+    shares = sum(table.count() for table in tables) / ROWS_PER_TASK
+    tasks, given = task_count(spark, shares), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if given < min(shares, tasks) else None
+
+
 def led_by(first: str | None, key: Sequence[str]) -> list[str]:
     """The key with its column `first` moved to the front."""
     return sorted(key, key=lambda name: name != first)

@@ -1,5 +1,6 @@
 """Tables of many tasks' rows: no task holds a file split or a fixed part of the table."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -69,6 +70,18 @@ def test_observations_are_staged_without_holding_a_file_split(spark, history, de
     assert dealt == [UNSORTED]
 
 
+@pytest.mark.parametrize("name", ["errors_of_all_variables", "forecast_accuracy_mart"])
+def test_pairs_are_joined_in_as_many_tasks_as_their_rows_need(spark, history, name):
+    plan = checked_plan(spark, name, history)
+    assert re.findall(r"Exchange hashpartitioning\(valid_time.*, (\d+)\)", plan) == ["10", "10"]
+
+
+def test_odd_rows_pair_alike_in_many_tasks(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 2000)
+    plan = checked_plan(spark, "forecast_accuracy_mart", mixed_dir)
+    assert re.search(r"SortMergeJoin \[valid_time#\d+, station_id", plan)
+
+
 def test_the_forecast_mart_is_built_without_holding_a_file_split(spark, history, dealt):
     checked_plan(spark, "forecast_mart", history)
     assert dealt == [UNSORTED]
