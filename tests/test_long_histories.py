@@ -90,3 +90,8 @@ def test_the_forecast_mart_is_built_without_holding_a_file_split(spark, history,
 def test_forecasts_are_staged_without_holding_a_file_split(spark, history, dealt):
     checked_plan(spark, "stage_forecasts", history)
     assert dealt == [UNSORTED]
+
+
+def test_a_backlog_of_issues_is_streamed_without_holding_a_file_split(spark, history, dealt):
+    checked_plan(spark, "stream_latest_forecast", history)
+    assert dealt == [UNSORTED]
