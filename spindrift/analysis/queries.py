@@ -150,22 +150,22 @@ def trailing_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_forecast_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """All issues stitched into the best available series per point."""
-    return issues.latest_per_hour(StagedDataset(spark, data_dir).forecasts)
+    return issues.latest_per_hour(StagedDataset(spark, data_dir).forecasts_by_hour)
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each hour's predicted height moved from issue to issue."""
-    return issues.revisions(StagedDataset(spark, data_dir).forecasts)
+    return issues.revisions(StagedDataset(spark, data_dir).forecasts_by_hour)
 
 
 def lagged_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consensus and spread of each hour's height over the last three days of issues."""
-    return issues.lagged_ensemble(StagedDataset(spark, data_dir).forecasts)
+    return issues.lagged_ensemble(StagedDataset(spark, data_dir).forecasts_by_hour)
 
 
 def unchanged_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pulls only repeat the forecast before them."""
-    return issues.unchanged_reissues(StagedDataset(spark, data_dir).forecasts)
+    return issues.unchanged_reissues(StagedDataset(spark, data_dir).forecasts_by_hour)
 
 
 def long_swell_windows(spark: SparkSession, data_dir: str) -> DataFrame:

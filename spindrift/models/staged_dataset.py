@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from spindrift.functions.time import lead_day
 from spindrift.functions.values import all_present
 from spindrift.models.marts import lead_time, match_by_hour
 from spindrift.models.staging import stage, with_whole_key
-from spindrift.operators.ranges import tasks_beyond_session
+from spindrift.operators.ranges import in_ranges, tasks_beyond_session
 from spindrift.schemas import FORECASTS, OBSERVATIONS, Series
 from spindrift.sources.dataset import Dataset
 
@@ -61,6 +61,12 @@ class StagedDataset(Dataset):
         """The current forecasts."""
         return stage(FORECASTS, self.keyed(FORECASTS))
 
+    @cached_property
+    def forecasts_by_hour(self) -> DataFrame:
+        """The current forecasts with each hour's issues in one task, to be compared in place."""
+        staged = partial(stage, FORECASTS, lazy=True)
+        return in_ranges(self.keyed(FORECASTS), [FORECASTS.event_time], staged, anywhere=True)
+
     @cached_property
     def pairs(self) -> DataFrame:
         """All pairs, as `pair_up` makes them."""

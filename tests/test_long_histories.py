@@ -95,3 +95,13 @@ def test_forecasts_are_staged_without_holding_a_file_split(spark, history, dealt
 def test_a_backlog_of_issues_is_streamed_without_holding_a_file_split(spark, history, dealt):
     checked_plan(spark, "stream_latest_forecast", history)
     assert dealt == [UNSORTED]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["unchanged_reissues", "forecast_revisions", "lagged_ensemble", "latest_forecast_per_hour"],
+)
+def test_an_hours_issues_are_compared_where_they_were_staged(spark, history, monkeypatch, name):
+    monkeypatch.setattr("spindrift.analysis.issues.checkpoint", lambda rows: rows)
+    plan = checked_plan(spark, name, history)
+    assert set(re.findall(r"Exchange (\w+)partitioning\(.*valid_time", plan)) == {"range"}
