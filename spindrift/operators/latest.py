@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindrift.operators.joins import join_null_safe, sized
+from spindrift.operators.joins import join_null_safe, measured, sized
 from spindrift.operators.ranges import in_ranges, led_by
 
 
@@ -42,7 +42,10 @@ def keep_latest(
     def latest(found: DataFrame) -> DataFrame:
         return top_per_key(found, key, [F.desc(each) for each in order], 1, "_place").drop("_place")
 
-    return latest(rows) if lazy else in_ranges(rows, led_by(along, key), latest, anywhere=not along)
+    if lazy:
+        return latest(rows)
+    thin = partial(_greatest, key=key, order=order)
+    return in_ranges(rows, led_by(along, key), latest, anywhere=not along, thin=thin)
 
 
 def merge_changes(
@@ -92,6 +95,18 @@ def overlay(
     return untouched.union(changes.select(*target.columns))
 
 
+def _greatest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows that tie for the greatest `order` of their key, for a few keys with very many rows.
+
+    Spark would sort all rows for the maximum of a struct, so the columns are taken one at a time.
+    """
+    for each in order:
+        ranked = rows.withColumn("_rank", F.col(each) if isinstance(each, str) else each)
+        best = measured(ranked.groupBy(*key).agg(F.max("_rank").alias("_rank")))
+        rows = join_null_safe(ranked, best, [*key, "_rank"], "left_semi").drop("_rank")
+    return rows
+
+
 def _stacked(target: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     old = target.select(*columns, F.lit(False).alias("_is_change"))
     return old.union(changes.select(*columns, F.lit(True)))

@@ -50,13 +50,15 @@ def in_ranges(
     *,
     text: str | None = None,
     anywhere: bool = False,
+    thin: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The result of `step`, which groups by `key` and keeps it, lying in ranges of the key.
 
     The rows are scanned at once for their size: their number, or the bytes in the column `text`.
     Keys that would overfill a task are taken apart: for them `step` goes first, so that Spark
-    reduces their rows where they lie, and its result is dealt instead. If the result may lie
-    `anywhere`, rows that fit into a single task are not dealt at all.
+    reduces their rows where they lie, and its result is dealt instead. Before that, `thin` may drop
+    those of their rows that cannot affect it. If the result may lie `anywhere`, rows that fit into
+    a single task are not dealt at all.
     """
     # Spark groups by a normalised form of a floating-point column, which ranges would not match.
     kinds = dict(rows.dtypes)
@@ -70,7 +72,7 @@ def in_ranges(
         return step(rows.repartitionByRange(tasks, *exact))
     crowded = measured(shares.where(F.col("_share") > 1).drop("_share"))
     few, many = (join_null_safe(rows, crowded, exact, how) for how in ("left_anti", "left_semi"))
-    reduced = step(many).repartitionByRange(tasks, *key)
+    reduced = step(thin(many) if thin else many).repartitionByRange(tasks, *key)
     return step(few.repartitionByRange(tasks, *exact)).union(reduced)
 
 
