@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from spindrift.functions.values import all_present
 from spindrift.models.marts import lead_time, match_by_hour
 from spindrift.models.staging import stage, with_whole_key
 from spindrift.operators.ranges import in_ranges, tasks_beyond_session
-from spindrift.schemas import FORECASTS, OBSERVATIONS, Series
+from spindrift.schemas import FORECASTS, OBSERVATIONS, POINT, Series
 from spindrift.sources.dataset import Dataset
 
 
@@ -64,8 +65,12 @@ class StagedDataset(Dataset):
     @cached_property
     def forecasts_by_hour(self) -> DataFrame:
         """The current forecasts with each hour's issues in one task, to be compared in place."""
-        staged = partial(stage, FORECASTS, lazy=True)
-        return in_ranges(self.keyed(FORECASTS), [FORECASTS.event_time], staged, anywhere=True)
+
+        def staged(rows: DataFrame, *also: str) -> DataFrame:
+            return stage(replace(FORECASTS, key=(*also, *FORECASTS.key)), rows, lazy=True)
+
+        key = [FORECASTS.event_time, *POINT]
+        return in_ranges(self.keyed(FORECASTS), key, staged, anywhere=True, divisible=True)
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -39,13 +39,14 @@ def keep_latest(
     that may never be read, is not: it lies in no ranges, and each task sorts a whole file split.
     """
 
-    def latest(found: DataFrame) -> DataFrame:
-        return top_per_key(found, key, [F.desc(each) for each in order], 1, "_place").drop("_place")
+    def latest(found: DataFrame, *also: str) -> DataFrame:
+        newest_first = [F.desc(each) for each in order]
+        return top_per_key(found, [*also, *key], newest_first, 1, "_place").drop("_place")
 
     if lazy:
         return latest(rows)
-    thin = partial(_greatest, key=key, order=order)
-    return in_ranges(rows, led_by(along, key), latest, anywhere=not along, thin=thin)
+    ranged, thin = led_by(along, key), partial(_greatest, key=key, order=order)
+    return in_ranges(rows, ranged, latest, anywhere=not along, thin=thin, divisible=True)
 
 
 def merge_changes(

@@ -46,11 +46,12 @@ def task_count(spark: SparkSession, shares: float) -> int:
 def in_ranges(
     rows: DataFrame,
     key: Sequence[str],
-    step: Callable[[DataFrame], DataFrame],
+    step: Callable[..., DataFrame],
     *,
     text: str | None = None,
     anywhere: bool = False,
     thin: Callable[[DataFrame], DataFrame] | None = None,
+    divisible: bool = False,
 ) -> DataFrame:
     """The result of `step`, which groups by `key` and keeps it, lying in ranges of the key.
 
@@ -59,10 +60,15 @@ def in_ranges(
     reduces their rows where they lie, and its result is dealt instead. Before that, `thin` may drop
     those of their rows that cannot affect it. If the result may lie `anywhere`, rows that fit into
     a single task are not dealt at all.
+
+    Ranges leave out floating-point columns, so all points of one hour count as one key. If those
+    overfill a task, they are told apart by a hash, provided that the step is `divisible`: it takes
+    the name of one more column to group by and keep.
     """
     # Spark groups by a normalised form of a floating-point column, which ranges would not match.
     kinds = dict(rows.dtypes)
-    exact = [name for name in key if kinds[name] not in ("float", "double")] or key
+    floats = [name for name in key if kinds[name] in ("float", "double")]
+    exact = [name for name in key if name not in floats] or key
     shares = _shares(rows, exact, text)
     total, largest = (size or 0 for size in shares.agg(F.sum("_share"), F.max("_share")).first())
     if anywhere and total <= 1:
@@ -70,6 +76,13 @@ def in_ranges(
     tasks = task_count(rows.sparkSession, total)
     if largest <= 1:
         return step(rows.repartitionByRange(tasks, *exact))
+    if divisible and floats:
+        # Like grouping, the hash takes both zeros for equal, and all NaNs.
+        hashed = rows.withColumn("_hash", F.xxhash64(*floats))
+        finer = in_ranges(
+            hashed, [*key, "_hash"], lambda part: step(part, "_hash"), text=text, thin=thin
+        )
+        return finer.drop("_hash")
     crowded = measured(shares.where(F.col("_share") > 1).drop("_share"))
     few, many = (join_null_safe(rows, crowded, exact, how) for how in ("left_anti", "left_semi"))
     reduced = step(thin(many) if thin else many).repartitionByRange(tasks, *key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spindrift.definitions import named_queries, sql_definition
 from spindrift.operators import latest, ranges
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import HOME_STATION, add_tables, observation, values
+from tests.rows import HOME_STATION, add_tables, forecast, observation, values
 
 SHARE = 50
 
@@ -34,6 +34,17 @@ def most_sorted(spark, tmp_path, monkeypatch):
     return run
 
 
+def grid():
+    """Two issues for two hours at very many points, each loaded twice."""
+    return [
+        forecast(f"2024-01-0{issue}", hour, f"2024-06-0{load}", latitude=n / 4, wave_height=load)
+        for issue in (1, 2)
+        for hour in ("2024-01-03 23:00", "2024-01-04 00:00")
+        for load in (2 + issue, 1)
+        for n in range(SHARE)
+    ]
+
+
 def test_beaten_rows_of_a_crowded_key_are_dropped_unsorted(most_sorted):
     rows = [
         observation(time, f"2024-06-0{1 + n % 3}", wvht=float(n))
@@ -50,3 +61,18 @@ def test_a_crowded_key_has_one_winner_despite_nulls_and_copies(spark):
     table = spark.createDataFrame(rows * 2 * SHARE, "key string, load int, line int, value int")
     found = latest.keep_latest(table, ["key"], ["load", F.abs("line")])
     assert values(found) == [(None, None, None, 3), ("a", 1, 0, None), ("b", 2, None, 5)]
+
+
+@pytest.mark.parametrize("name", ["stage_forecasts", "unchanged_reissues"])
+def test_the_points_of_one_hour_are_staged_in_many_tasks(most_sorted, name):
+    assert SHARE / 2 < most_sorted(name, raw_marine_forecasts=grid()) < 1.5 * SHARE
+
+
+@pytest.mark.parametrize("loads", [SHARE // 4, 2 * SHARE])
+def test_coordinates_that_group_together_are_never_dealt_apart(spark, loads):
+    places = (0.0, -0.0, float("nan"), -float("nan"), None, 1.0)
+    rows = [(1, place, load) for load, place in enumerate(places * loads)]
+    table = spark.createDataFrame(rows, "time long, place double, load long")
+    found = latest.keep_latest(table, ["place", "time"], ["load"], "time")
+    expected = [rows[-5], *rows[-3:]]
+    assert repr([tuple(row) for row in found.sort("load").collect()]) == repr(expected)
