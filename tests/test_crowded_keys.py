@@ -76,3 +76,7 @@ def test_coordinates_that_group_together_are_never_dealt_apart(spark, loads):
     found = latest.keep_latest(table, ["place", "time"], ["load"], "time")
     expected = [rows[-5], *rows[-3:]]
     assert repr([tuple(row) for row in found.sort("load").collect()]) == repr(expected)
+
+
+def test_the_forecast_mart_of_a_grid_is_built_in_many_tasks(most_sorted):
+    assert most_sorted("forecast_mart", raw_marine_forecasts=grid()) < 1.5 * SHARE
