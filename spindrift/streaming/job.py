@@ -49,11 +49,14 @@ class Changes:
     """`rows` that are to replace or join those of their keys in a table, and their `periods`.
 
     A job commits what it derives from changes before the changes themselves. If it is stopped in
-    between, the repeated batch then finds the same changes again.
+    between, the repeated batch then finds the same changes again. Rows that are `ranged` by the
+    table's time fill new periods where they lie, so the write keeps the size of their tasks.
     """
 
-    def __init__(self, table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> None:
-        self.table, self.key = table, key
+    def __init__(
+        self, table: VersionedTable, rows: DataFrame, key: Sequence[str], ranged: bool = False
+    ) -> None:
+        self.table, self.key, self.ranged = table, key, ranged
         self.rows = checkpoint(rows)
         self.periods = table.periods_of(self.rows)
 
@@ -65,7 +68,7 @@ class Changes:
         """Rewrite the changed periods; beside few changes, the other rows are not shuffled."""
         if self.periods:
             is_new = self.table.partitions().keys().isdisjoint(self.periods)
-            self.table.replace_periods(self.applied(), rebalance=is_new)
+            self.table.replace_periods(self.applied(), rebalance=is_new and not self.ranged)
 
 
 def newer_rows(
@@ -75,7 +78,7 @@ def newer_rows(
 
     The ordering columns are stored, so the order of arrival never decides.
     """
-    offered = Changes(table, keep_latest(batch, key, order), key)
+    offered = Changes(table, keep_latest(batch, key, order, table.time_column), key, ranged=True)
     if table.partitions().keys().isdisjoint(offered.periods):
         return offered
     keys = sized(offered.rows.select(*key), offered.rows.count())

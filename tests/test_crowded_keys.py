@@ -80,3 +80,18 @@ def test_coordinates_that_group_together_are_never_dealt_apart(spark, loads):
 
 def test_the_forecast_mart_of_a_grid_is_built_in_many_tasks(most_sorted):
     assert most_sorted("forecast_mart", raw_marine_forecasts=grid()) < 1.5 * SHARE
+
+
+def test_a_backlog_of_grids_is_ranked_in_many_tasks(most_sorted):
+    assert most_sorted("stream_latest_forecast", raw_marine_forecasts=grid()) < 1.5 * SHARE
+
+
+def test_a_busy_day_of_a_backlog_is_written_by_many_tasks(run):
+    rows = [
+        forecast("2024-01-01", f"2024-01-02 {hour:02d}:00", latitude=float(n))
+        for hour in range(24)
+        for n in range(10)
+    ]
+    stored = run("stream_latest_forecast", raw_marine_forecasts=rows)
+    files = values(stored.groupBy(F.input_file_name()).count(), "count")
+    assert sum(files) == len(rows) and max(files) < 1.5 * SHARE
