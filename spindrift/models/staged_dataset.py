@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from spindrift.functions.time import lead_day
 from spindrift.functions.values import all_present
 from spindrift.models.marts import lead_time, match_by_hour
 from spindrift.models.staging import stage, with_whole_key
+from spindrift.operators.latest import contenders
 from spindrift.operators.ranges import in_ranges, tasks_beyond_session
-from spindrift.schemas import FORECASTS, OBSERVATIONS, POINT, Series
+from spindrift.schemas import FORECASTS, LOAD_ORDER, OBSERVATIONS, POINT, Series
 from spindrift.sources.dataset import Dataset
 
 
@@ -69,8 +70,9 @@ class StagedDataset(Dataset):
         def staged(rows: DataFrame, *also: str) -> DataFrame:
             return stage(replace(FORECASTS, key=(*also, *FORECASTS.key)), rows, lazy=True)
 
-        key = [FORECASTS.event_time, *POINT]
-        return in_ranges(self.keyed(FORECASTS), key, staged, anywhere=True, divisible=True)
+        raw, key = self.keyed(FORECASTS), [FORECASTS.event_time, *POINT]
+        thin = partial(contenders, key=FORECASTS.key, order=LOAD_ORDER)
+        return in_ranges(raw, key, staged, anywhere=True, thin=thin, divisible=True)
 
     @cached_property
     def pairs(self) -> DataFrame:

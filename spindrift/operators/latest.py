@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindrift.operators.joins import join_null_safe, measured, sized
-from spindrift.operators.ranges import in_ranges, led_by
+from spindrift.operators.ranges import fits_one_task, in_ranges, led_by
 
 
 def top_per_key(
@@ -45,7 +45,7 @@ def keep_latest(
 
     if lazy:
         return latest(rows)
-    ranged, thin = led_by(along, key), partial(_greatest, key=key, order=order)
+    ranged, thin = led_by(along, key), partial(contenders, key=key, order=order)
     return in_ranges(rows, ranged, latest, anywhere=not along, thin=thin, divisible=True)
 
 
@@ -96,16 +96,25 @@ def overlay(
     return untouched.union(changes.select(*target.columns))
 
 
-def _greatest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The rows that tie for the greatest `order` of their key, for a few keys with very many rows.
+def contenders(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Rows that tie for the greatest `order` of their key, for a few keys with very many rows.
 
     Spark would sort all rows for the maximum of a struct, so the columns are taken one at a time.
+    If more rows tie than a task should sort, as masses of copies do, one stands in for its like.
     """
     for each in order:
         ranked = rows.withColumn("_rank", F.col(each) if isinstance(each, str) else each)
         best = measured(ranked.groupBy(*key).agg(F.max("_rank").alias("_rank")))
         rows = join_null_safe(ranked, best, [*key, "_rank"], "left_semi").drop("_rank")
-    return rows
+    return rows if fits_one_task(rows) else _without_copies(rows, key)
+
+
+def _without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One whole row of those that agree in their key and texts."""
+    # Spark would sort to carry a text along, but hashes one that it compares. It also turns a
+    # compared -0.0 into 0.0, so a copy of the key is compared and the key itself is carried along.
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumn("_key", F.struct(*key)).dropDuplicates(["_key", *texts]).drop("_key")
 
 
 def _stacked(target: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:

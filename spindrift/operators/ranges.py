@@ -89,6 +89,11 @@ def in_ranges(
     return step(few.repartitionByRange(tasks, *exact)).union(reduced)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows, which are counted at once, fill no more than one task's share."""
+    return rows.count() <= ROWS_PER_TASK
+
+
 def tasks_beyond_session(*tables: DataFrame) -> int | None:
     """The tasks that stored tables need together, or None if the session's partitions suffice."""
     spark = tables[0].sparkSession

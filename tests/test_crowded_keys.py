@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spindrift.definitions import named_queries, sql_definition
 from spindrift.operators import latest, ranges
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import explain
 from tests.rows import HOME_STATION, add_tables, forecast, observation, values
 
 SHARE = 50
@@ -82,6 +83,25 @@ def test_the_forecast_mart_of_a_grid_is_built_in_many_tasks(most_sorted):
     assert most_sorted("forecast_mart", raw_marine_forecasts=grid()) < 1.5 * SHARE
 
 
+@pytest.mark.parametrize("name", ["forecast_mart", "unchanged_reissues"])
+def test_copies_of_a_winning_forecast_are_dropped_unsorted(most_sorted, name):
+    rows = [
+        forecast(f"2024-01-0{issue}", "2024-01-03", f"2024-06-0{load}", wave_height=load)
+        for issue in (1, 2)
+        for load in (1, 2)
+    ]
+    assert most_sorted(name, raw_marine_forecasts=rows * 4 * SHARE) == 2
+
+
+def test_copies_collapse_by_hashing_and_keep_their_values(spark):
+    rows = [(-0.0, 1, "calm", -0.0), (None, 2, None, float("nan")), (1.0, 3, "", None)]
+    schema = "place double, load int, label string, value double"
+    found = latest.keep_latest(spark.createDataFrame(rows * 2 * SHARE, schema), ["place"], ["load"])
+    plan = explain(found)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert repr([tuple(row) for row in found.sort("load").collect()]) == repr(rows)
+
+
 def test_a_backlog_of_grids_is_ranked_in_many_tasks(most_sorted):
     assert most_sorted("stream_latest_forecast", raw_marine_forecasts=grid()) < 1.5 * SHARE
 
