Stage each raw table once per look in publish_lasting_views

Symptom: Summarising the six lasting views scanned and shuffled both raw tables twice, and read those shuffles again for views that only rename columns.
Evidence: The accuracy view's joins pushed null filters into the raw scans, so Spark could not reuse the staging shuffle. On 0.09 GB the history phase wrote 224 MB of forecasts and 48 MB of observations twice each.
Fix: Give all views one staging plan. The accuracy view joins null-safely and rules out null keys on the station list and the pair, and the summary reads every view under common column names. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4062 -> 2383 s, shuffle 17.95 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.35 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 15317 -> 8892 s, shuffle 119.88 -> 89.98 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 10.58 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 3146 -> 2616 s, shuffle 17.98 -> 13.13 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.37 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -129,6 +129,8 @@ def _marts(home: str, zone: str) -> dict[str, str]:
                 wind_wave_period AS wind_wave_period_s,
                 {bearings("wind_wave_direction", "wind_wave_direction")}
             FROM {home}.{FORECASTS.staging_model}""",
+        # With `=`, Spark would add null filters to the raw scans, and a query of this view and
+        # another would stage each raw table twice. Null keys still pair with nothing.
         marts.ACCURACY_MART: f"""
             SELECT /*+ MERGE(f) */ o.station_id, o.timestamp AS observed_at,
                 f.valid_time, f.forecast_issued_at, f.lead_time_hours,
@@ -140,8 +142,10 @@ def _marts(home: str, zone: str) -> dict[str, str]:
                 o.swell_height_m AS observed_swell_height_m,
                 o.swell_height_m - f.swell_height_m AS swell_height_error_m
             FROM {home}.{marts.METRIC_CONDITIONS_MART} o
-            JOIN {home}.{STATIONS_TABLE} s ON s.station_id = o.station_id
+            JOIN {home}.{STATIONS_TABLE} s ON s.station_id <=> o.station_id
             JOIN {home}.{marts.FORECAST_MART} f
-                ON f.latitude = s.latitude AND f.longitude = s.longitude
-                AND f.valid_time = {hour_floor("o.timestamp")}""",
+                ON f.valid_time <=> {hour_floor("o.timestamp")}
+                AND f.latitude <=> s.latitude AND f.longitude <=> s.longitude
+            WHERE s.station_id IS NOT NULL AND s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+                AND (f.valid_time IS NOT NULL OR o.timestamp IS NOT NULL)""",
     }
