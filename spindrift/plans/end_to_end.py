@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from spindrift.functions.time import DEFAULT_ZONE
-from spindrift.plans.build import run_tests, update_models
+from spindrift.plans.build import Models, run_tests, update_models
 from spindrift.plans.ingest import IngestReport, ingest, saved_snapshots
 from spindrift.plans.load import LoadReport, load
 from spindrift.schemas import BOTH_SERIES, Series
@@ -23,6 +23,7 @@ class RunReport:
     ingested: dict[Series, IngestReport]
     loaded: dict[Series, LoadReport]
     tests: DataFrame
+    models: Models
 
 
 def run(
@@ -42,7 +43,8 @@ def run(
         return ingested, load(warehouse, saved_snapshots(warehouse, series, only_new=True))
 
     ingested, loaded = zip(*for_each(warehouse.spark, take_in, BOTH_SERIES))
-    update_models(warehouse, stations, zone)
+    models = update_models(warehouse, stations, zone)
+    tests = run_tests(warehouse, models)
     return RunReport(
-        dict(zip(BOTH_SERIES, ingested)), dict(zip(BOTH_SERIES, loaded)), run_tests(warehouse)
+        dict(zip(BOTH_SERIES, ingested)), dict(zip(BOTH_SERIES, loaded)), tests, models
     )

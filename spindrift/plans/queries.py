@@ -193,7 +193,7 @@ def feeds_to_accuracy(spark: SparkSession, data_dir: str, into: str | None = Non
     for test in report.tests.collect():
         level = logging.INFO if test.passed else logging.WARNING
         log.log(level, "%s.%s: %d failures", test.model, test.test_name, test.failures)
-    return build.model_table(warehouse, marts.ACCURACY_MART).read()
+    return report.models[marts.ACCURACY_MART]
 
 
 def upsert_observations(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
